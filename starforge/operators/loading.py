@@ -1,0 +1,119 @@
+"""Loading staged text into a warehouse, accounting for every line."""
+
+import functools
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starforge.errors import RejectedLinesError
+from starforge.operators.columns import count_true
+from starforge.operators.conform import conform, is_faulty
+from starforge.operators.dedupe import first_per_key
+from starforge.operators.joins import lookup
+from starforge.sources import files
+from starforge.sources.warehouse import SOURCE, Warehouse
+from starforge.specs import TableSpec, load_order
+from starforge.workspace import concurrently, materialize
+
+
+def quarantine(conformed: DataFrame, path: str) -> DataFrame:
+    """Keep the faulty lines, whole and with their reasons, at ``path``; return them from there."""
+    faulty = conformed.where(is_faulty()).drop("row")
+    files.replace_folder(path, faulty.write.parquet)
+    return conformed.sparkSession.read.schema(faulty.schema).parquet(path)
+
+
+def load_staged(
+    warehouse: Warehouse,
+    staged: Mapping[str, DataFrame],
+    order: str,
+    reset: bool = False,
+    strict: bool = False,
+    verify: bool = False,
+) -> dict[str, DataFrame]:
+    """Load all-text tables, given by table name, and return their conformed lines.
+
+    Every line is checked before any table is touched, so in ``strict`` mode one rejected line
+    leaves the warehouse as it was. Each table is then committed on its own, after those it points
+    at. Without ``reset`` stored keys are skipped, so a load that stopped can simply be run again.
+    ``verify`` checks the keys of the written rows once more before each commit.
+    """
+    spark = warehouse.spark
+    by_name = {spec.name: spec for spec in warehouse.specs}
+    specs = [by_name[name] for name in staged]
+
+    def screen(spec: TableSpec) -> tuple[str, DataFrame]:
+        lines = materialize(conform(staged[spec.name], spec, [order]))
+        path = warehouse.quarantine_path(spec)
+        rejected = quarantine(lines, path)
+        if strict and (count := rejected.count()):
+            raise RejectedLinesError(f"{count} lines do not fit {spec.name}; they are in {path}")
+        return spec.name, lines
+
+    def insert(spec: TableSpec) -> None:
+        accepted = conformed[spec.name].where(~is_faulty()).select(order, "row.*")
+        warehouse.insert_new(spec, accepted, order, verify)
+
+    conformed = dict(concurrently(spark, screen, specs))
+    if reset:
+        warehouse.reset()
+    else:
+        warehouse.create()
+    for wave in load_order(specs):
+        concurrently(spark, insert, wave)
+    return conformed
+
+
+def load_whole_files(warehouse: Warehouse, spec: TableSpec, lines: DataFrame) -> DataFrame:
+    """Empty the warehouse and load the files in which every line fits ``spec``.
+
+    ``lines`` has ``file_id``, ``row_no`` and the text cells. A key is inserted by its first line
+    in the lowest file. Gives ``n_lines``, ``n_bad`` and ``n_inserted`` for each file with lines.
+    """
+    order = ["file_id", "row_no"]
+    conformed = materialize(conform(lines, spec, order))
+    rejected = quarantine(conformed, warehouse.quarantine_path(spec))
+    failed_files = rejected.select("file_id", F.lit(True).alias("failed")).distinct()
+    accepted = lookup(conformed, failed_files, ["file_id"]).where(F.col("failed").isNull())
+    firsts = first_per_key(accepted.select(*order, "row.*"), [spec.key], order)
+
+    warehouse.reset()
+    warehouse.append(spec, firsts.withColumnRenamed("file_id", SOURCE), verify=False)
+
+    inserted = warehouse.read_with_source(spec).select(F.col(SOURCE).alias("file_id"))
+    return (
+        conformed.select("file_id", is_faulty().alias("bad"))
+        .unionByName(inserted, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            F.count("bad").alias("n_lines"),
+            F.count_if("bad").alias("n_bad"),
+            F.count_if(F.col("bad").isNull()).alias("n_inserted"),
+        )
+    )
+
+
+def load_report(warehouse: Warehouse, conformed: Mapping[str, DataFrame]) -> DataFrame:
+    """For a load into empty tables: each table's lines, split into loaded, skipped and rejected.
+
+    ``n_loaded`` and ``n_null_keys``, the null foreign key cells, are counted in the table itself.
+    """
+
+    def account(spec: TableSpec) -> DataFrame:
+        null_keys = count_true(F.col(name).isNull() for name in spec.foreign_keys)
+        lines = conformed[spec.name].select(is_faulty().alias("rejected"))
+        rows = warehouse.read(spec).select(null_keys.alias("null_keys"))
+        n_lines, n_loaded = F.count("rejected"), F.count("null_keys")
+        n_rejected = F.count_if("rejected")
+        return lines.unionByName(rows, allowMissingColumns=True).agg(
+            F.lit(spec.name).alias("table_name"),
+            n_lines.alias("n_lines"),
+            n_loaded.alias("n_loaded"),
+            (n_lines - n_loaded - n_rejected).alias("n_skipped"),
+            n_rejected.alias("n_rejected"),
+            F.coalesce(F.sum("null_keys"), F.lit(0)).alias("n_null_keys"),
+        )
+
+    loaded = [spec for spec in warehouse.specs if spec.name in conformed]
+    return functools.reduce(DataFrame.unionByName, map(account, loaded))

@@ -1,0 +1,115 @@
+"""Folder operations on any file system that Spark can reach.
+
+Output is published by renaming a finished folder, which is atomic on HDFS, on local disks and on
+object stores with a hierarchical namespace. Content that gets replaced is moved aside, never
+deleted. One writer per folder is assumed.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark import SparkContext
+
+Writer = Callable[[str], None]
+
+
+def _locate(path: str):
+    context = SparkContext.getOrCreate()
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def exists(path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    system, location = _locate(path)
+    return system.exists(location)
+
+
+def qualified(path: str) -> str:
+    """The absolute form of ``path``, with its scheme."""
+    system, location = _locate(path)
+    return system.makeQualified(location).toString()
+
+
+def size(path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(path)
+    return system.getContentSummary(location).getLength()
+
+
+def is_file(path: str) -> bool:
+    """Whether a plain file is at ``path``."""
+    system, location = _locate(path)
+    return system.isFile(location)
+
+
+def names_in(folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark treats as hidden."""
+    system, location = _locate(folder)
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(path: str) -> None:
+    """Create a folder and its parents, if absent."""
+    system, location = _locate(path)
+    system.mkdirs(location)
+
+
+def make_temporary_folder(path: str) -> None:
+    """Create a folder that does not exist yet and have it removed when the application ends."""
+    system, location = _locate(path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def move(source: str, target: str) -> None:
+    """Rename ``source`` to a path that does not exist yet."""
+    system, location = _locate(target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.rename(_locate(source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def unique_name() -> str:
+    """A folder name that sorts by time and never repeats."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def versions_folder(path: str) -> str:
+    """The hidden sibling of ``path`` that holds its unfinished and replaced versions."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f"_{name}.versions")
+
+
+def set_aside(path: str) -> None:
+    """Move whatever is at ``path`` among its replaced versions."""
+    if exists(path):
+        make_folder(versions_folder(path))
+        move(path, f"{versions_folder(path)}/replaced-{unique_name()}")
+
+
+def replace_folder(path: str, write: Writer) -> None:
+    """Put what ``write`` produces at ``path``, in place of any earlier content.
+
+    ``write`` gets a new path, so it may read the content that it replaces. A stop before it
+    returns leaves ``path`` as it was. After a later stop, `finish_replacement` completes the swap.
+    """
+    finish_replacement(path)
+    draft = f"{versions_folder(path)}/draft-{unique_name()}"
+    write(draft)
+    move(draft, f"{versions_folder(path)}/next")
+    finish_replacement(path)
+
+
+def finish_replacement(path: str) -> None:
+    """Swap in a version of ``path`` that was fully written, if one is waiting."""
+    waiting = f"{versions_folder(path)}/next"
+    if exists(waiting):
+        set_aside(path)
+        move(waiting, path)
