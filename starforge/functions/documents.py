@@ -229,9 +229,8 @@ def _respell(compact: Column) -> Column:
         )
 
     tokens = F.regexp_extract_all(compact, F.lit(_TOKEN), 0)
-    return F.when(
-        compact.rlike(r"\\uD[89AB]|\dE-?\d"), F.array_join(F.transform(tokens, respelled), "")
-    ).otherwise(compact)
+    affected = compact.contains("\\uD") | compact.rlike(r"E(?<=\dE)[-\d]")
+    return F.when(affected, F.array_join(F.transform(tokens, respelled), "")).otherwise(compact)
 
 
 def _respell_number(scientific: Column) -> Column:

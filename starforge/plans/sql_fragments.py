@@ -41,7 +41,7 @@ def whole(text: str) -> str:
 
 def folded(name: str) -> str:
     """A name without differences of case and spacing."""
-    return f"upper(regexp_replace(trim({name}, ' '), ' +', ' ', 'g'))"
+    return f"upper(regexp_replace(trim(replace({name}, 'ß', 'ss'), ' '), ' +', ' ', 'g'))"
 
 
 def is_absent(text: str) -> str:

@@ -99,7 +99,7 @@ def land_responses(responses: DataFrame, folder: str, strict: bool = False) -> D
             "request_id",
             "record.element_no",
             (F.col("n_before") + F.col("index") + 1).alias("record_no"),
-            "record.record_json",
+            documents.encode(documents.object_value(F.col("record.record_json"))).alias("record_json"),
         )
     )
     replace_tables({"records": records, "failed": failures}, folder, "json")
