@@ -17,6 +17,7 @@ DECIMAL_NUMBER = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 # A decimal number whose exponent, if any, follows a point: ``1e3`` may well be a parcel code.
 NUMERAL = r"^ *+[+-]?(?:\d++|(?:\d++\.\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+\z"
 
+_DAY = r"^(?!0000)\d{4}-\d\d-\d\d(?:T|\z)"
 _TIDY_NUMERAL = r"^(?:0|-?[1-9]\d*+)(?:\.\d*+)?\z"
 # Spelling out a larger exponent would let a cell of a few bytes fill the memory.
 _LARGEST_EXPONENT = 9999
@@ -67,7 +68,7 @@ def strip_leading_zeros(cell: Column) -> Column:
 
 def parse_day(cell: Column) -> Column:
     """The real ``yyyy-MM-dd`` day that stands alone or before a ``T``, with no zone shift."""
-    return F.regexp_extract(cell, r"^((?!0000)\d{4}-\d\d-\d\d)(?:T|\z)", 1).try_cast("date")
+    return F.when(cell.rlike(_DAY), F.substring_index(cell, "T", 1).try_cast("date"))
 
 
 def parse_cell(cell: Column, sql_type: str) -> Column:

@@ -1,13 +1,12 @@
-"""Strict JSON decoding that keeps key order, on top of ``from_json``.
+"""Strict decoding of whole JSON documents, on top of ``from_json``.
 
-A decoded *value* is a struct of ``kind`` and ``text``. ``kind`` is one of ``object``, ``array``,
-``string``, ``number``, ``boolean`` and ``null``, or ``absent`` or ``invalid`` where there is no
-value. ``text`` is the content of a string and the compact JSON of anything else.
-
-Spark's variant type is no substitute: it sorts keys, prints ``2.0`` as ``2``, refuses repeated
+Results are *compact* JSON text: no white space outside strings, and keys in their given order.
+Spark's variant type is no substitute. It sorts keys, prints ``2.0`` as ``2``, refuses repeated
 keys and reads ``2 car garage`` as the number 2.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,220 +16,116 @@ from starforge.functions.binding import let
 ABSENT = "NaN"
 EMPTY_OBJECT = "{}"
 
+_WHITE_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_KIND_BY_INITIAL = "map('{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null')"
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^"\d-]++'
 
 
-def decode(text: Column) -> Column:
-    """Decode JSON text exactly once. SQL null and the bare token ``NaN`` are absent."""
-    return F.when(_is_absent(text), _no_value("absent")).otherwise(_parse(text))
+def is_absent(text: Column) -> Column:
+    """Whether a cell is SQL null or the bare token ``NaN``."""
+    return text.isNull() | (F.trim(text, F.lit(_WHITE_SPACE)) == ABSENT)
 
 
-def unwrap(text: Column) -> Column:
-    """Decode JSON text, and again while the result is a string, to any depth.
+def parse_whole(text: Column, sql_type: str, if_null: str | None = None) -> Column:
+    """The one JSON value that fills ``text``, as ``sql_type``; null if there is no such value.
 
-    The value has one more field, ``layers``: the number of decodings that gave a string.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an array
+    that ends with the text's own hash, which comes second only if exactly one value precedes it.
     """
 
-    def peel(state: Column, _: Column) -> Column:
-        peeled = let(
-            _content(state["text"]),
-            lambda inner: _peeling(inner, state["layers"] + inner.isNotNull().cast("int")),
+    def parse(bound: Column) -> Column:
+        seal = F.concat(F.lit("["), F.xxhash64(bound).cast("string"), F.lit("]"))
+        sealed = F.concat(F.lit("["), bound, F.lit(","), seal, F.lit("]"))
+        return let(
+            F.from_json(sealed, f"array<{sql_type}>", _STRICT),
+            lambda pair: F.when(
+                F.get(pair, 1).cast("string") == seal, F.coalesce(pair[0], F.lit(if_null))
+            ),
         )
-        return F.when(_opens_string(state["text"]), peeled).otherwise(state)
 
-    def finish(state: Column) -> Column:
-        value = F.when(_is_absent(text), _no_value("absent")).otherwise(_parse(state["text"]))
-        return let(value, lambda parsed: parsed.withField("layers", state["layers"]))
+    return let(text, parse)
+
+
+def decode(text: Column) -> Column:
+    """Decode exactly once, into compact JSON; null if the text is malformed."""
+    content = _content(text)
+    return F.when(_opens_string(text), quote(content)).otherwise(content)
+
+
+def peel(text: Column) -> Column:
+    """A struct of the ``text`` inside all layers of JSON string, and the number of ``layers``."""
+
+    def state(inside: Column, layers: Column) -> Column:
+        return F.struct(inside.alias("text"), layers.alias("layers"))
+
+    def step(outer: Column, _: Column) -> Column:
+        inner = let(
+            _content(outer["text"]),
+            lambda inside: state(inside, outer["layers"] + inside.isNotNull().cast("int")),
+        )
+        return F.when(_opens_string(outer["text"]), inner).otherwise(outer)
 
     # A layer must escape the quotes and backslashes of those inside it, so n layers take more
     # than n * n characters.
     most_layers = F.when(_opens_string(text), F.sqrt(F.length(text)).cast("int")).otherwise(0)
-    steps = F.array_repeat(F.lit(0), most_layers)
-    return F.aggregate(steps, _peeling(text, F.lit(0)), peel, finish)
-
-
-def encode(value: Column) -> Column:
-    """A value as compact JSON: ``NaN`` if it is absent and SQL null if it is invalid."""
-    return let(
-        value,
-        lambda bound: F.when(bound.isNull() | (bound["kind"] == "absent"), ABSENT)
-        .when(bound["kind"] == "string", quote(bound["text"]))
-        .otherwise(_respell(bound["text"])),
-    )
+    return F.aggregate(F.array_repeat(F.lit(0), most_layers), state(text, F.lit(0)), step)
 
 
-def encode_unless_string(value: Column) -> Column:
-    """Like `encode`, but a string stays bare, and an absent or null value is SQL null."""
-    return F.when(value["kind"] == "string", value["text"]).when(
-        value["kind"] != "null", _respell(value["text"])
-    )
+def unwrap(text: Column) -> Column:
+    """Decode, and again while the result is a string, into compact JSON; null if a step fails."""
+    return _content(peel(text)["text"])
 
 
 def normalise(text: Column) -> Column:
     """One spelling for a document however often it was encoded; ``{}`` if it is broken."""
-    return F.coalesce(encode(unwrap(text)), F.lit(EMPTY_OBJECT))
+    found = F.coalesce(respell(unwrap(text)), F.lit(EMPTY_OBJECT))
+    return F.when(is_absent(text), ABSENT).otherwise(found)
 
 
 def repair(text: Column) -> Column:
     """Undo one surplus encoding. Text that does not decode is kept whole, as a JSON string."""
-    twice = let(
-        decode(text),
-        lambda once: F.when(once["kind"] == "string", _parse(once["text"])).otherwise(once),
-    )
-    return F.coalesce(encode(twice), quote(text))
-
-
-def quote(text: Column) -> Column:
-    """Plain text as a JSON string."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
-def object_value(compact: Column) -> Column:
-    """The value of text that is known to be the ``text`` of an object, without checking it."""
-    return _value(F.lit("object"), compact)
-
-
-def members(value: Column) -> Column:
-    """An object as a map from key to value; null for other kinds. A repeated key's last wins."""
-
-    def distinct_entries(marked: Column) -> Column:
-        keys, values = F.map_keys(marked), F.map_values(marked)
-
-        def last_value(key: Column) -> Column:
-            return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
-
-        def paired(distinct: Column) -> Column:
-            kept = F.when(F.size(distinct) == F.size(keys), values).otherwise(
-                F.transform(distinct, last_value)
-            )
-            return F.map_from_arrays(
-                F.transform(distinct, _unmarked_string), F.transform(kept, _unmarked_value)
-            )
-
-        return let(F.array_distinct(keys), paired)
-
-    return let(_split(value, "object", "map<string,string>"), distinct_entries)
-
-
-def elements(value: Column) -> Column:
-    """An array as an array of values; null for other kinds."""
-    return F.transform(_split(value, "array", "array<string>"), _unmarked_value)
-
-
-def as_string(value: Column) -> Column:
-    """The content of a JSON string; null for other kinds."""
-    return F.when(value["kind"] == "string", value["text"])
-
-
-def as_number(value: Column) -> Column:
-    """A JSON number as a double; null for other kinds."""
-    return F.when(value["kind"] == "number", value["text"].try_cast("double"))
-
-
-def as_boolean(value: Column) -> Column:
-    """JSON ``true`` or ``false``; null for other kinds."""
-    return F.when(value["kind"] == "boolean", value["text"] == "true")
+    inner = F.when(_opens_string(text), _content(text)).otherwise(text)
+    repaired = F.coalesce(respell(let(inner, decode)), quote(text))
+    return F.when(is_absent(text), ABSENT).otherwise(repaired)
 
 
-def is_integer(value: Column) -> Column:
-    """Whether the value is a number written without a point or an exponent."""
-    return (value["kind"] == "number") & value["text"].rlike(r"^-?\d+\z")
+def kind(compact: Column) -> Column:
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null for SQL null."""
+    kinds = _KINDS | dict.fromkeys("-0123456789", "number")
+    return F.from_json(F.lit(json.dumps(kinds)), "map<string,string>")[F.substring(compact, 1, 1)]
 
 
-def _value(kind: Column, text: Column) -> Column:
-    return F.struct(kind.alias("kind"), text.alias("text"))
-
+def quote(text: Column) -> Column:
+    """Plain text as a JSON string."""
+    return F.to_json(text.cast("variant"))
 
-def _no_value(kind: str) -> Column:
-    return _value(F.lit(kind), F.lit(None).cast("string"))
 
+def respell(compact: Column) -> Column:
+    """Compact JSON for output, without Spark's ``1.25E7`` and its escapes for emoji."""
 
-def _peeling(text: Column, layers: Column) -> Column:
-    return F.struct(text.alias("text"), layers.alias("layers"))
+    def respell_token(token: Column) -> Column:
+        return (
+            F.when(token.startswith('"'), F.to_json(F.try_parse_json(token)))
+            .when(token.contains("E"), _respell_number(token))
+            .otherwise(token)
+        )
 
+    def respell_text(text: Column) -> Column:
+        tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respell_token)
+        affected = text.contains("\\uD") | (text.contains("E") & text.rlike(r"E(?<=\dE)[-\d]"))
+        return F.when(affected, F.array_join(tokens, "")).otherwise(text)
 
-def _is_absent(text: Column) -> Column:
-    return text.isNull() | text.rlike(rf"^[ \t\r\n]*+{ABSENT}[ \t\r\n]*+\z")
+    return let(compact, respell_text)
 
 
 def _opens_string(text: Column) -> Column:
-    return text.rlike(r'^\s*+"')
-
-
-def _kind_of_compact(text: Column) -> Column:
-    return F.coalesce(F.expr(_KIND_BY_INITIAL)[F.substring(text, 1, 1)], F.lit("number"))
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith('"')
 
 
 def _content(text: Column) -> Column:
-    """The ``text`` of the one JSON value that fills ``text``, or null.
-
-    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an array
-    that ends with the text's own hash, which comes second only if exactly one value precedes it.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return let(
-        F.from_json(sealed, "array<string>", _STRICT),
-        lambda pair: F.when(F.get(pair, 1) == seal, F.coalesce(pair[0], F.lit("null"))),
-    )
-
-
-def _parse(text: Column) -> Column:
-    def described(content: Column) -> Column:
-        kind = (
-            F.when(content.isNull(), "invalid")
-            .when(_opens_string(text), "string")
-            .otherwise(_kind_of_compact(content))
-        )
-        return _value(kind, content)
-
-    return let(_content(text), described)
-
-
-def _split(value: Column, kind: str, schema: str) -> Column:
-    """Split an object or array into marked parts.
-
-    Read as strings, ``12`` and ``"12"`` would come out alike. A space after every quote changes
-    no structure, but makes exactly the strings start with a space.
-    """
-
-    def marked(bound: Column) -> Column:
-        return F.when(bound["kind"] == kind, F.replace(bound["text"], F.lit('"'), F.lit('" ')))
-
-    return F.from_json(let(value, marked), schema)
-
-
-def _unmarked(part: Column) -> Column:
-    return F.replace(part, F.lit('" '), F.lit('"'))
-
-
-def _unmarked_string(part: Column) -> Column:
-    return _unmarked(F.substr(part, F.lit(2)))
-
-
-def _unmarked_value(part: Column) -> Column:
-    return (
-        F.when(part.isNull(), _value(F.lit("null"), F.lit("null")))
-        .when(part.startswith(" "), _value(F.lit("string"), _unmarked_string(part)))
-        .otherwise(_value(_kind_of_compact(part), _unmarked(part)))
-    )
-
-
-def _respell(compact: Column) -> Column:
-    """Undo two habits of Spark's JSON writer: ``1.25E7``, and escapes for emoji and the like."""
-
-    def respelled(token: Column) -> Column:
-        return (
-            F.when(token.startswith('"'), F.to_json(F.try_parse_json(token)))
-            .when(token.contains("E"), _respell_number(token))
-            .otherwise(token)
-        )
-
-    tokens = F.regexp_extract_all(compact, F.lit(_TOKEN), 0)
-    affected = compact.contains("\\uD") | compact.rlike(r"E(?<=\dE)[-\d]")
-    return F.when(affected, F.array_join(F.transform(tokens, respelled), "")).otherwise(compact)
+    """What a JSON string holds, or any other value as compact JSON."""
+    return parse_whole(text, "string", if_null="null")
 
 
 def _respell_number(scientific: Column) -> Column:

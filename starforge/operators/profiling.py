@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import cells, documents
-from starforge.operators.columns import is_missing, with_costly_columns
+from starforge.functions import cells, documents, parts
+from starforge.operators.columns import is_missing
 from starforge.specs import CellRules
 
 
@@ -45,9 +45,13 @@ def profile(rows: DataFrame, placeholders: Mapping[str, Sequence] | None = None)
 
 def kind_census(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """How many cells of each JSON column hold each kind of value, and the first that does."""
+    text = F.col("text")
+    kind = F.when(documents.is_absent(text), "absent").otherwise(
+        F.coalesce(documents.kind(documents.decode(text)), F.lit("invalid"))
+    )
     return (
         rows.unpivot(order, list(columns), "column_name", "text")
-        .groupBy("column_name", documents.decode(F.col("text"))["kind"].alias("kind"))
+        .groupBy("column_name", kind.alias("kind"))
         .agg(F.count("*").alias("n_records"), F.min(order).alias(f"first_{order}"))
     )
 
@@ -55,31 +59,37 @@ def kind_census(rows: DataFrame, columns: Sequence[str], order: str) -> DataFram
 def key_census(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key paths, two levels deep, and the kinds of value in each column's JSON objects.
 
-    Top-level keys that start with a digit, such as years and days, are written ``*``.
+    Top-level keys that start with a digit, such as years and days, are written ``*``. Documents
+    are first counted by their shape, so that only the few distinct shapes are exploded.
     """
 
-    def leaf(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("key_path"), value["kind"].alias("kind"))
+    def leaf(path: Column, part: Column) -> Column:
+        return F.struct(path.alias("key_path"), parts.kind(part).alias("kind"))
 
     def leaves(entry: Column) -> Column:
-        outer = F.when(entry["key"].rlike(r"^\d"), "*").otherwise(entry["key"])
+        key, part = entry["key"], entry["value"]
+        outer = F.when(F.substring(key, 1, 1).between("0", "9"), "*").otherwise(key)
         nested = F.transform(
-            F.map_entries(documents.members(entry["value"])),
+            parts.entries(part),
             lambda inner: leaf(F.concat_ws(".", outer, inner["key"]), inner["value"]),
         )
-        return F.coalesce(nested, F.array(leaf(outer, entry["value"])))
+        return F.when(parts.is_object(part), nested).otherwise(F.array(leaf(outer, part)))
 
     def flag_first(found: Column, index: Column) -> Column:
-        return found.withField("is_first", ~found.eqNullSafe(F.get("leaves", index - 1)))
+        return found.withField("is_first", F.array_position("shape", found) == index + 1)
 
-    entries = F.map_entries(documents.members(documents.unwrap(F.col("text"))))
+    shape = F.flatten(F.transform(parts.entries(parts.from_document(F.col("text"))), leaves))
     return (
         rows.unpivot([], list(columns), "column_name", "text")
         .where(F.col("text").isNotNull())
-        .transform(with_costly_columns, leaves=F.sort_array(F.flatten(F.transform(entries, leaves))))
-        .select("column_name", F.inline(F.transform("leaves", flag_first)))
+        .groupBy("column_name", shape.alias("shape"))
+        .count()
+        .select("column_name", "count", F.inline(F.transform("shape", flag_first)))
         .groupBy("column_name", "key_path", "kind")
-        .agg(F.count("*").alias("n_values"), F.count_if("is_first").alias("n_records"))
+        .agg(
+            F.sum("count").alias("n_values"),
+            F.sum(F.when(F.col("is_first"), F.col("count"))).alias("n_records"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import documents
+from starforge.functions import parts
 from starforge.functions.cells import DECIMAL_NUMBER, is_one_of, parse_cell, words_to_null
 from starforge.workspace import materialize
 
@@ -81,20 +81,20 @@ def with_inferred_types(lines: DataFrame) -> DataFrame:
 
 
 def infer_field_types(records: DataFrame, record: Column, origin: str) -> DataFrame:
-    """Per top-level key of the decoded objects in ``record``, its type and how often it occurs.
+    """Per top-level key of the objects in the part ``record``, its type and how often it occurs.
 
     ``first_origin`` is the lowest ``origin`` with the key, which shows fields that appear late.
     """
     # One null entry per record lets the same pass count the records.
-    entries = F.array_append(F.map_entries(documents.members(record)), None)
-    kind = F.when(F.col("value.kind") != "null", F.col("value.kind"))
+    entries = F.array_append(parts.entries(record), None)
+    kind = F.when(F.col("value").isNotNull(), parts.kind(F.col("value")))
     counts = materialize(
         records.select(origin, F.inline(entries))
         .groupBy(F.col("key").alias("field_name"))
         .agg(
             F.count("*").alias("n_present"),
-            F.count(kind).alias("n_values"),
-            F.count_if(documents.is_integer(F.col("value"))).alias("n_integers"),
+            F.count("value").alias("n_values"),
+            F.count_if(parts.is_integer(F.col("value"))).alias("n_integers"),
             F.collect_set(kind).alias("kinds"),
             F.min(origin).alias("first_origin"),
         )

@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions import parts
 from starforge.functions.cells import parse_day, words_to_null
 from starforge.functions.values import if_positive
 from starforge.operators.columns import with_costly_columns
@@ -17,7 +18,7 @@ from starforge.operators.joins import lookup_all
 from starforge.operators.learning import classify, cluster, estimate_positive
 from starforge.plans import model
 from starforge.plans.inputs import read_table
-from starforge.plans.nested import document
+from starforge.plans.nested import document_fields
 from starforge.registry import job
 
 SOLD_CUTOFF = date(2023, 1, 1)
@@ -43,10 +44,10 @@ def predict_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("last_sale_date").isNotNull() & (F.col("last_sale_price") > 0)
     )
     locations = read_table(spark, data_dir, "stored_location")
-    traits = (
-        read_table(spark, data_dir, "stored_features")
-        .transform(with_costly_columns, traits=document("features"))
-        .select("features_id", *(F.col("traits")[key]["text"].alias(key) for key in _PRICED_FEATURES))
+    members = read_table(spark, data_dir, "stored_features")
+    opened = with_costly_columns(members, traits=document_fields("features", *_PRICED_FEATURES))
+    traits = opened.select(
+        "features_id", *(parts.as_text(F.col("traits")[key]).alias(key) for key in _PRICED_FEATURES)
     )
     sold_on = F.col("last_sale_date")
     rows = lookup_all(sales, [(locations, ["location_id"]), (traits, ["features_id"])]).transform(

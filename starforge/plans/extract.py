@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import documents
 from starforge.operators.skew import spread
 from starforge.operators.type_inference import infer_field_types
 from starforge.plans import model
@@ -47,12 +46,12 @@ def fetch_records(
 def land_records(responses: DataFrame, folder: str, strict: bool = False) -> DataFrame:
     """Land the responses' records and list them, with each one's id and number of fields."""
     landed = landing.land_responses(responses, folder, strict)
-    return landing.with_fields(spread(landed)).select(
+    return spread(landed).select(
         "request_id",
         "element_no",
         "record_no",
-        documents.as_string(F.col("fields")["id"]).alias("id"),
-        F.size("fields").alias("n_fields"),
+        landing.record_string("id").alias("id"),
+        F.size(F.array_distinct(F.json_object_keys("record_json"))).alias("n_fields"),
         "record_json",
     )
 
@@ -79,8 +78,7 @@ def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that the source sends, to spot those that appear late or change type."""
-    record = documents.object_value(F.col("record_json"))
-    fields = infer_field_types(_records(spark, data_dir), record, origin="request_id")
+    fields = infer_field_types(_records(spark, data_dir), landing.record_part(), "request_id")
     return fields.withColumnRenamed("first_origin", "first_request_id")
 
 
@@ -90,13 +88,8 @@ def encode_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An absent field gives ``NaN``. ``features_plain`` does not encode a string a second time.
     """
-    fields = F.col("fields")
-    return landing.with_fields(_records(spark, data_dir)).select(
-        "request_id",
-        "element_no",
-        *(documents.encode(fields[key]).alias(name) for name, (key, _) in model.NESTED_FIELDS.items()),
-        documents.encode_unless_string(fields["features"]).alias("features_plain"),
-    )
+    fields = model.NESTED_FIELDS | {"features_plain": ("features", "text")}
+    return landing.typed_records(_records(spark, data_dir), fields).drop("n_mistyped")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ SCALAR_COLUMNS = ", ".join(
     f"{member('record', key, wanted)} AS {name}" for name, (key, wanted) in model.SCALAR_FIELDS.items()
 )
 
-LANDED_RECORDS = f"""
+LANDED_RECORDS = rf"""
 SELECT request_id, element_no, record_no, {member("record", "id", "string")} AS id,
-    len(list_distinct(json_keys(record)))::INT AS n_fields, record::VARCHAR AS record_json
+    len(list_distinct(json_keys(record)))::INT AS n_fields,
+    regexp_replace(record::VARCHAR, '(":-?[\d.]+e)(\d)', '\1+\2', 'g') AS record_json
 FROM {RAW_RECORDS}"""
 
 _MISTYPED = " + ".join(

@@ -7,7 +7,7 @@ a report aggregates the fact by its foreign key first and joins the much smaller
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import documents
+from starforge.functions import documents, parts
 from starforge.operators.dedupe import top_per_key
 from starforge.operators.joins import join_null_safe, lookup, lookup_all
 from starforge.operators.medians import exact_median
@@ -113,12 +113,14 @@ def price_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     value = F.col("value")
-    entries = documents.members(documents.decode(F.col("features")))
+    entries = parts.entries(parts.from_compact(documents.decode(F.col("features"))))
+    is_plain = parts.as_boolean(value).isNotNull() | parts.is_integer(value)
+    text = F.when(is_plain, value).otherwise(parts.as_string(value))
     return (
         usage.join(read_table(spark, data_dir, "stored_features"), "features_id")
-        .select("*", F.explode(entries).alias("feature_name", "value"))
-        .where(value["kind"].isin("string", "boolean") | documents.is_integer(value))
-        .groupBy("feature_name", value["text"].alias("feature_value"))
+        .select("*", F.inline(entries))
+        .where(text.isNotNull())
+        .groupBy(F.col("key").alias("feature_name"), text.alias("feature_value"))
         .agg(
             F.sum("n_properties").alias("n_properties"),
             F.sum("n_priced").alias("n_priced"),

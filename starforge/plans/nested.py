@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import documents
+from starforge.functions import documents, parts
 from starforge.functions.binding import let
 from starforge.functions.cells import parse_day
-from starforge.functions.documents import as_boolean, as_number, as_string, members
+from starforge.functions.parts import as_boolean, as_number, as_string
 from starforge.operators.columns import with_costly_columns
 from starforge.operators.dedupe import last_per_key
 from starforge.operators.skew import spread
@@ -26,15 +26,20 @@ _FEATURE_COLUMNS = {
 }
 
 
-def document(name: str) -> Column:
-    """The members of the object in a column, however often it was encoded; null if it has none."""
-    return members(documents.unwrap(F.col(name)))
+def document_fields(name: str, *keys: str) -> Column:
+    """The parts under ``keys`` of the object in a column, however often it was encoded."""
+    return parts.fields(parts.from_document(F.col(name)), keys)
 
 
-def yearly_entries(name: str) -> Column:
-    """The entries of a document that are keyed by a four-digit year, each opened into a map."""
-    yearly = F.map_filter(document(name), lambda key, _: key.rlike(r"^\d{4}\z"))
-    return F.transform_values(yearly, lambda _, entry: members(entry))
+def yearly_fields(name: str, *keys: str) -> Column:
+    """A map from each four-digit year in a column's object to that year's parts under ``keys``."""
+
+    def opened(entry: Column) -> Column:
+        return F.struct(entry["key"].cast("int"), parts.fields(entry["value"], keys))
+
+    entries = parts.entries(parts.from_document(F.col(name)))
+    yearly = F.filter(entries, lambda entry: entry["key"].rlike(r"^\d{4}\z"))
+    return F.map_from_entries(F.transform(yearly, opened))
 
 
 def history_events() -> Column:
@@ -43,31 +48,35 @@ def history_events() -> Column:
     def event(entry: Column) -> Column:
         day = F.when(F.length(entry["key"]) == len("yyyy-MM-dd"), parse_day(entry["key"]))
         return let(
-            members(entry["value"]),
-            lambda fields: F.when(
-                day.isNotNull() & fields.isNotNull(),
-                F.struct(
-                    day.alias("event_date"),
-                    as_string(fields["event"]).alias("event_name"),
-                    as_number(fields["price"]).alias("price"),
-                ),
+            parts.fields(entry["value"], ["event", "price"]),
+            lambda found: F.struct(
+                F.when(found.isNotNull(), day).alias("event_date"),
+                as_string(found["event"]).alias("event_name"),
+                as_number(found["price"]).alias("price"),
             ),
         )
 
-    return F.array_compact(F.transform(F.map_entries(document("history")), event))
+    events = F.transform(parts.entries(parts.from_document(F.col("history"))), event)
+    return F.filter(events, lambda found: found["event_date"].isNotNull())
 
 
 @job
 def unwrap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peel every string encoding off the feature documents, and tell how deep each one was."""
     records = read_table(spark, data_dir, "property_records").select("record_seq", "features")
-    value = F.col("value")
-    outcome = F.when(value["kind"] == "absent", "absent").when(value["kind"] == "invalid", "fallback")
-    return with_costly_columns(spread(records), value=documents.unwrap(F.col("features"))).select(
-        "record_seq",
-        F.coalesce(documents.encode(value), F.lit(documents.EMPTY_OBJECT)).alias("features"),
-        outcome.otherwise("decoded").alias("outcome"),
-        value["layers"].alias("n_layers"),
+    absent, value = documents.is_absent(F.col("features")), F.col("value")
+    stand_in = F.when(absent, documents.ABSENT).otherwise(documents.EMPTY_OBJECT)
+    outcome = F.when(absent, "absent").when(value.isNull(), "fallback").otherwise("decoded")
+    return (
+        spread(records)
+        .transform(with_costly_columns, peeled=documents.peel(F.col("features")))
+        .transform(with_costly_columns, value=documents.decode(F.col("peeled.text")))
+        .select(
+            "record_seq",
+            F.coalesce(documents.respell(value), stand_in).alias("features"),
+            outcome.alias("outcome"),
+            F.col("peeled.layers").alias("n_layers"),
+        )
     )
 
 
@@ -86,15 +95,15 @@ def repair_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each staged feature document parses, decoding it exactly once."""
     lines = read_table(spark, data_dir, "staged_features")
-    value = F.col("value")
-    missing = value["kind"].isin("absent", "null") | (F.col("features") == "")
-    kind = F.when(missing, "missing").when(value["kind"] == "invalid", "malformed")
-    return with_costly_columns(lines, value=documents.decode(F.col("features"))).select(
+    text, value = F.col("features"), F.col("value")
+    missing = documents.is_absent(text) | (text == "") | value.eqNullSafe("null")
+    kind = F.when(missing, "missing").when(value.isNull(), "malformed")
+    return with_costly_columns(lines, value=documents.decode(text)).select(
         "line_no",
         "features_id",
-        kind.otherwise(value["kind"]).alias("kind"),
-        F.when(~missing, documents.encode(value)).alias("parsed"),
-        F.array_size(F.map_keys(members(value))).alias("n_keys"),
+        kind.otherwise(documents.kind(value)).alias("kind"),
+        F.when(~missing, documents.respell(value)).alias("parsed"),
+        F.array_size(F.array_distinct(F.json_object_keys(value))).alias("n_keys"),
     )
 
 
@@ -103,11 +112,12 @@ def flatten_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each property's features and association fee into typed columns."""
     properties = with_costly_columns(
         first_records(spark, data_dir, "features", "hoa"),
-        traits=document("features"),
-        hoa_fee=let(document("hoa")["fee"], as_number),
+        traits=document_fields("features", *(key for key, _ in _FEATURE_COLUMNS.values())),
+        dues=document_fields("hoa", "fee"),
     )
-    typed = (read(F.col("traits")[key]).alias(name) for name, (key, read) in _FEATURE_COLUMNS.items())
-    return properties.select("id", *typed, "hoa_fee")
+    traits = F.col("traits")
+    typed = (read(traits[key]).alias(name) for name, (key, read) in _FEATURE_COLUMNS.items())
+    return properties.select("id", *typed, as_number(F.col("dues.fee")).alias("hoa_fee"))
 
 
 @job
@@ -115,23 +125,28 @@ def flatten_tax_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each property's assessment and tax by year, with the tax rate and the value's growth."""
     properties = with_costly_columns(
         first_records(spark, data_dir, "tax_assessments", "property_taxes"),
-        assessed=yearly_entries("tax_assessments"),
-        taxed=yearly_entries("property_taxes"),
+        assessed=yearly_fields("tax_assessments", "value", "land", "improvements"),
+        taxed=yearly_fields("property_taxes", "total"),
     )
-    years = F.flatten(F.array_compact(F.array(F.map_keys("assessed"), F.map_keys("taxed"))))
-    year = F.col("year")
     assessed, taxed = F.col("assessed"), F.col("taxed")
-    value, tax = as_number(assessed[year]["value"]), as_number(taxed[year]["total"])
-    value_before = as_number(assessed[F.format_string("%04d", year.cast("int") - 1)]["value"])
-    return properties.withColumn("year", F.explode(F.array_distinct(years))).select(
-        "id",
-        year.cast("int").alias("tax_year"),
-        value.alias("assessed_value"),
-        as_number(assessed[year]["land"]).alias("land_value"),
-        as_number(assessed[year]["improvements"]).alias("improvement_value"),
-        tax.alias("tax_total"),
-        F.when(value > 0, tax / value).alias("tax_rate"),
-        F.when(value_before > 0, value / value_before).alias("value_ratio"),
+
+    def figures(year: Column) -> Column:
+        return F.struct(
+            year.alias("tax_year"),
+            as_number(assessed[year]["value"]).alias("assessed_value"),
+            as_number(assessed[year]["land"]).alias("land_value"),
+            as_number(assessed[year]["improvements"]).alias("improvement_value"),
+            as_number(taxed[year]["total"]).alias("tax_total"),
+            as_number(assessed[year - 1]["value"]).alias("value_before"),
+        )
+
+    years = F.flatten(F.array_compact(F.array(F.map_keys(assessed), F.map_keys(taxed))))
+    value, value_before = F.col("assessed_value"), F.col("value_before")
+    return (
+        properties.select("id", F.inline(F.transform(F.array_distinct(years), figures)))
+        .withColumn("tax_rate", F.when(value > 0, F.col("tax_total") / value))
+        .withColumn("value_ratio", F.when(value_before > 0, value / value_before))
+        .drop("value_before")
     )
 
 

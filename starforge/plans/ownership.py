@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import documents
+from starforge.functions import parts
 from starforge.functions.cells import words_to_null
 from starforge.functions.values import fold_name
 from starforge.operators.columns import with_costly_columns
@@ -11,7 +11,7 @@ from starforge.operators.components import label_components
 from starforge.operators.joins import lookup
 from starforge.plans import model
 from starforge.plans.inputs import first_records, identified_records
-from starforge.plans.nested import document
+from starforge.plans.nested import document_fields
 from starforge.registry import job
 from starforge.workspace import materialize
 
@@ -83,6 +83,7 @@ def resolve_same_property(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_owners(properties: DataFrame) -> DataFrame:
     """Add ``owners``: the distinct names in the owner document, without case or extra spaces."""
-    listed = documents.elements(document("owner")["names"])
-    names = F.transform(listed, lambda name: fold_name(documents.as_string(name)))
-    return with_costly_columns(properties, owners=F.array_distinct(F.filter(names, lambda name: name != "")))
+    listed = parts.elements(document_fields("owner", "names")["names"])
+    names = F.transform(listed, lambda name: fold_name(parts.as_string(name)))
+    owners = F.array_distinct(F.filter(names, lambda name: name != ""))
+    return with_costly_columns(properties, owners=owners)

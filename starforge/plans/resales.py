@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.cells import parse_day
-from starforge.functions.documents import as_number
+from starforge.functions.parts import as_number
 from starforge.functions.values import is_positive
 from starforge.operators.columns import fill_defaults, with_costly_columns
 from starforge.operators.medians import exact_median
 from starforge.operators.price_index import chained_index
 from starforge.plans import model
 from starforge.plans.inputs import first_records
-from starforge.plans.nested import history_events, yearly_entries
+from starforge.plans.nested import history_events, yearly_fields
 from starforge.registry import job
 
 # A transfer for this much or less is a gift or a formality, not a market price.
@@ -68,12 +68,13 @@ def sale_to_assessment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each county's median ratio of sale price to the assessment in force at the sale."""
 
     def in_force(entry: Column) -> Column:
-        year, value = entry["key"].cast("int"), as_number(entry["value"]["value"])
+        year, value = entry["key"], as_number(entry["value"]["value"])
         applies = (year <= F.col("sale_year")) & (value > 0)
         return F.when(applies, F.struct(year.alias("year"), value.alias("value")))
 
     columns = ["state", "county", "last_sale_date", "last_sale_price", "tax_assessments"]
-    assessment = F.array_max(F.transform(F.map_entries(yearly_entries("tax_assessments")), in_force))
+    assessments = F.map_entries(yearly_fields("tax_assessments", "value"))
+    assessment = F.array_max(F.transform(assessments, in_force))
     ratios = (
         fill_defaults(first_records(spark, data_dir, *columns), {"county": model.UNKNOWN})
         .withColumn("sale_year", F.year(parse_day(F.col("last_sale_date"))))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.errors import ExtractError
-from starforge.functions import documents
+from starforge.functions import documents, parts
+from starforge.functions.binding import let
 from starforge.operators.columns import count_true, with_costly_columns
 from starforge.operators.ordering import number_rows, total_before
 from starforge.sources.tables import replace_tables
@@ -20,10 +21,12 @@ RECORD_SCHEMA = "request_id bigint, element_no int, record_json string"
 LANDED_SCHEMA = f"{RECORD_SCHEMA}, record_no bigint"
 FAILED_SCHEMA = "request_id bigint, url string, status_code int, outcome string, body string"
 
-_SCALAR_READERS = {
-    "string": documents.as_string,
-    "double": documents.as_number,
-    "boolean": documents.as_boolean,
+_FIELD_READERS = {
+    "string": parts.as_string,
+    "double": parts.as_number,
+    "boolean": parts.as_boolean,
+    "json": parts.as_json,
+    "text": parts.as_text,
 }
 
 
@@ -47,14 +50,14 @@ def open_responses(responses: DataFrame) -> DataFrame:
     """
 
     def numbered(element: Column, index: Column) -> Column:
-        record = F.struct((index + 1).alias("element_no"), element["text"].alias("record_json"))
-        return F.when(element["kind"] == "object", record)
+        place, text = (index + 1).alias("element_no"), parts.as_json(element).alias("record_json")
+        return F.when(parts.is_object(element), F.struct(place, text))
 
     succeeded = F.col("status_code").eqNullSafe(200)
-    parts = documents.elements(documents.decode(F.when(succeeded, F.col("body"))))
+    elements = F.when(succeeded, parts.parse_array(F.col("body")))
     opened = with_costly_columns(
         responses.dropDuplicates(["request_id"]),
-        records=F.array_compact(F.transform(parts, numbered)),
+        records=F.array_compact(F.transform(elements, numbered)),
     )
     landed = F.col("records").isNotNull()
     return opened.select(
@@ -99,7 +102,7 @@ def land_responses(responses: DataFrame, folder: str, strict: bool = False) -> D
             "request_id",
             "record.element_no",
             (F.col("n_before") + F.col("index") + 1).alias("record_no"),
-            documents.encode(documents.object_value(F.col("record.record_json"))).alias("record_json"),
+            "record.record_json",
         )
     )
     replace_tables({"records": records, "failed": failures}, folder, "json")
@@ -116,26 +119,39 @@ def read_failed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(f"{folder}/failed", FAILED_SCHEMA, mode="FAILFAST")
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the map from each key of ``record_json`` to its decoded value."""
-    record = documents.object_value(F.col("record_json"))
-    return with_costly_columns(records, fields=documents.members(record))
+def record_part() -> Column:
+    """A landed record, ready to be taken apart."""
+    return parts.from_compact(F.col("record_json"))
+
+
+def record_string(key: str) -> Column:
+    """What a landed record holds under ``key``, if that is a JSON string."""
+    return let(parts.fields(record_part(), [key])[key], parts.as_string)
 
 
 def typed_records(records: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Turn ``record_json`` into columns. ``fields`` maps each column to its key and type.
 
-    The types ``string``, ``double`` and ``boolean`` take only JSON values of that kind. Another
-    kind gives null and counts in ``n_mistyped``. The type ``json`` takes anything, as JSON text.
+    The types ``string``, ``double`` and ``boolean`` take only JSON values of that kind; another
+    kind gives null and counts in ``n_mistyped``. ``json`` takes anything as JSON text, with ``NaN``
+    for an absent key. ``text`` is like it, but leaves strings bare and missing values null.
     """
-    columns, mistyped = [], []
+    columns, mistyped, null_documents = [], [], []
     for name, (key, field_type) in fields.items():
-        value = F.col("fields")[key]
+        part = F.col("_parts")[key]
+        typed = _FIELD_READERS[field_type](part)
         if field_type == "json":
-            columns.append(documents.encode(value).alias(name))
-        else:
-            typed = _SCALAR_READERS[field_type](value)
-            columns.append(typed.alias(name))
-            mistyped.append(typed.isNull() & (value["kind"] != "null"))
+            null_documents.append(part.isNull())
+            missing = F.when(F.array_contains("_keys", key), "null").otherwise(documents.ABSENT)
+            typed = F.coalesce(typed, missing)
+        elif field_type != "text":
+            mistyped.append(part.isNotNull() & typed.isNull())
+        columns.append(typed.alias(name))
+
+    keys = dict.fromkeys(key for key, _ in fields.values())
+    # Only the list of keys tells a null document from an absent one.
+    sent_keys = F.when(count_true(null_documents) > 0, F.json_object_keys("record_json"))
+    opened = with_costly_columns(records, _parts=parts.fields(record_part(), keys))
+    opened = with_costly_columns(opened, _keys=sent_keys)
     kept = [name for name in records.columns if name != "record_json"]
-    return with_fields(records).select(*kept, *columns, count_true(mistyped).alias("n_mistyped"))
+    return opened.select(*kept, *columns, count_true(mistyped).alias("n_mistyped"))

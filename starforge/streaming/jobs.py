@@ -9,7 +9,6 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import documents
 from starforge.functions.values import nan_to_null, utc_day
 from starforge.plans import loaded_form, model
 from starforge.plans.inputs import SCHEMAS, has_id, read_table, table_path
@@ -27,11 +26,9 @@ def stream_land_responses(
     """Land records as responses arrive, once per request, and tell what became of each request."""
     responses = _arrivals(spark, data_dir, "api_responses")
     requests, records = sinks.land(responses, output or scratch_path(spark, "landing"), interval)
-    record_id = documents.as_string(F.col("fields")["id"])
-    counts = (
-        landing.with_fields(records)
-        .groupBy("request_id")
-        .agg(F.count("*").alias("n_records"), F.count_if(record_id != "").alias("n_with_id"))
+    counts = records.groupBy("request_id").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(landing.record_string("id") != "").alias("n_with_id"),
     )
     return requests.join(counts, "request_id", "left").fillna(0)
 
