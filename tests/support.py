@@ -1,9 +1,8 @@
 """Helpers that several test modules share."""
 
-import contextlib
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -28,17 +27,12 @@ def data_folder(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
-@contextlib.contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A sibling session with other settings, which leaves ``spark`` as it is."""
+    sibling = spark.newSession()
     for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        sibling.conf.set(name, value)
+    return sibling
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
