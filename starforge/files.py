@@ -5,9 +5,10 @@ object stores with a hierarchical namespace. Content that gets replaced is moved
 deleted. One writer per folder is assumed.
 """
 
+import contextlib
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 from pyspark import SparkContext
@@ -58,13 +59,25 @@ def make_folder(path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(path: str) -> None:
-    """Create a folder that does not exist yet and have it removed when the application ends."""
+def application_folder(parent: str, prefix: str) -> str:
+    """Create a folder with a new name, which is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextlib.contextmanager
+def temporary_folder(parent: str) -> Iterator[str]:
+    """Create a folder with a new name, which is removed when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
 
 
 def move(source: str, target: str) -> None:

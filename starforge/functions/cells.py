@@ -19,6 +19,7 @@ NUMERAL = r"^ *+[+-]?(?:\d++|(?:\d++\.\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+\z"
 
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d(?:T|\z)"
 _TIDY_NUMERAL = r"^(?:0|-?[1-9]\d*+)(?:\.\d*+)?\z"
+_SHORT_NUMERAL = r"^[+-]?\d{1,18}+(?:\.\d*+)?\z"
 # Spelling out a larger exponent would let a cell of a few bytes fill the memory.
 _LARGEST_EXPONENT = 9999
 
@@ -45,14 +46,18 @@ def whole_number(cell: Column) -> Column:
 
     It works on the digits, so no numeral is too long and none is rounded on the way.
     """
-    return F.when(cell.rlike(_TIDY_NUMERAL), F.substring_index(cell, ".", 1)).when(
-        cell.rlike(NUMERAL), let(cell, _truncate_digits)
+    before_point = F.substring_index(cell, ".", 1)
+    return (
+        F.when(cell.rlike(_TIDY_NUMERAL), before_point)
+        .when(cell.rlike(_SHORT_NUMERAL), before_point.cast("bigint").cast("string"))
+        .when(cell.rlike(NUMERAL), let(cell, _truncate_digits))
     )
 
 
 def truncate_numeral(cell: Column) -> Column:
     """Like `whole_number`, but text that is no numeral stays as it is."""
-    return F.coalesce(whole_number(cell), cell)
+    # A numeral starts with a character below the colon, which spares most text the patterns.
+    return F.coalesce(F.when((cell < ":") & cell.rlike(NUMERAL), whole_number(cell)), cell)
 
 
 def has_fraction(numeral: Column) -> Column:

@@ -74,7 +74,7 @@ def peel(text: Column) -> Column:
 
 def unwrap(text: Column) -> Column:
     """Decode, and again while the result is a string, into compact JSON; null if a step fails."""
-    return _content(peel(text)["text"])
+    return _content(F.when(text.startswith("{"), text).otherwise(peel(text)["text"]))
 
 
 def normalise(text: Column) -> Column:
@@ -120,7 +120,7 @@ def respell(compact: Column) -> Column:
 
 
 def _opens_string(text: Column) -> Column:
-    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith('"')
+    return ~text.startswith("{") & F.ltrim(text, F.lit(_WHITE_SPACE)).startswith('"')
 
 
 def _content(text: Column) -> Column:

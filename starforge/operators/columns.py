@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.errors import SchemaError
+from starforge.functions.values import nan_to_null
 
 _FLOATING_TYPES = ("float", "double")
 _NESTED_TYPES = ("struct", "map", "array", "variant")
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that may hold dots and spaces."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise `SchemaError`, naming all of them, if ``rows`` lacks any of the columns."""
     present = {name.lower() for name in rows.columns}
@@ -23,16 +29,22 @@ def project(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the declared columns, in their order and with their SQL types."""
     require_columns(rows, columns)
     return rows.selectExpr(
-        *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+        *(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
     )
 
 
 def is_missing(name: str, sql_type: str) -> Column:
     """Whether a cell is null, or NaN in a floating-point column."""
-    cell = F.col(f"`{name}`")
+    cell = F.col(quoted(name))
     return cell.isNull() | F.isnan(cell) if sql_type in _FLOATING_TYPES else cell.isNull()
 
 
+def nans_to_null(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null in every floating-point column."""
+    numbers = [name for name, sql_type in rows.dtypes if sql_type in _FLOATING_TYPES]
+    return rows.withColumns({name: nan_to_null(F.col(quoted(name))) for name in numbers})
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row."""
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
@@ -64,7 +76,7 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, even if later steps filter on them.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it. It
-    cannot do that to a generator.
+    cannot do that through a generator, so the columns are passed through one.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    computed = rows.withColumns(columns)
+    return computed.select(*map(quoted, rows.columns), F.inline(F.array(F.struct(*columns))))

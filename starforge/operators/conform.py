@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from starforge.errors import SchemaError
 from starforge.functions import cells
-from starforge.operators.columns import with_costly_columns
+from starforge.operators.columns import quoted, with_costly_columns
 from starforge.specs import CellRules, TableSpec
 
 
 def clean_cell(cell: Column, rules: CellRules) -> Column:
     """A text cell after the loader's cleaning, still as text."""
-    return F.when(~is_empty(cell, rules), _convert(cell, "string", rules))
+    return _typed(cell, "string", rules)
 
 
 def is_empty(cell: Column, rules: CellRules) -> Column:
@@ -32,8 +32,8 @@ def conform(lines: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFram
     sources = _match_cells(staged, spec)
     row = F.struct(
         *(
-            F.when(~is_empty(cell, spec.rules), _convert(cell, spec.columns[name], spec.rules)).alias(name)
-            for name, cell in sources.items()
+            _typed(sources[name], sql_type, spec.rules).alias(name)
+            for name, sql_type in spec.columns.items()
         )
     )
     checked = [
@@ -43,7 +43,7 @@ def conform(lines: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFram
     ]
     faults = F.array_compact(F.array(*(_fault(name, sources[name], spec) for name in checked)))
     typed = with_costly_columns(with_costly_columns(lines, _row=row), _faults=faults)
-    whole_line = F.struct(*(f"`{name}`" for name in staged))
+    whole_line = F.struct(*map(quoted, staged))
     return typed.select(
         *(F.col(name).cast("bigint") for name in order),
         F.col("_row").alias("row"),
@@ -60,13 +60,14 @@ def is_faulty() -> Column:
 def _match_cells(staged: Sequence[str], spec: TableSpec) -> dict[str, Column]:
     ignored = {_folded(name) for name in spec.ignored}
     names = [name for name in staged if _folded(name) not in ignored]
-    given = {_folded(name): F.col(f"`{name}`") for name in names}
+    given = {_folded(name): F.col(quoted(name)) for name in names}
     if not spec.by_name:
         if len(names) != len(spec.columns):
             raise SchemaError(f"{spec.name} takes the cells {list(spec.columns)}, not {names}")
         return dict(zip(spec.columns, given.values()))
     if _folded(spec.key) not in given or not given.keys() <= set(map(_folded, spec.columns)):
-        raise SchemaError(f"{spec.name} takes {spec.key} and any of {list(spec.columns)}, not {names}")
+        expected = f"{spec.key} and any of {list(spec.columns)}"
+        raise SchemaError(f"{spec.name} takes {expected}, not {names}")
     return {name: given.get(_folded(name), F.lit(None).cast("string")) for name in spec.columns}
 
 
@@ -74,12 +75,14 @@ def _folded(name: str) -> str:
     return name.lower().replace("_", "")
 
 
-def _convert(cell: Column, sql_type: str, rules: CellRules) -> Column:
+def _typed(cell: Column, sql_type: str, rules: CellRules) -> Column:
     if rules.truncate_numerals and cells.is_number_type(sql_type):
-        return cells.whole_number(cell).try_cast(sql_type)
-    if rules.truncate_numerals and sql_type == "string":
-        return cells.truncate_numeral(cell)
-    return cells.parse_cell(cell, sql_type)
+        value = cells.whole_number(cell).try_cast(sql_type)
+    elif rules.truncate_numerals and sql_type == "string":
+        value = cells.truncate_numeral(cell)
+    else:
+        value = cells.parse_cell(cell, sql_type)
+    return F.when(~is_empty(cell, rules), value)
 
 
 def _fault(name: str, cell: Column, spec: TableSpec) -> Column:
@@ -96,6 +99,5 @@ def _fault(name: str, cell: Column, spec: TableSpec) -> Column:
         faulty, reason = untyped, F.when(empty, f"missing_{name}").otherwise(misfit)
     else:
         faulty, reason = untyped & ~empty, misfit
-    return F.when(
-        faulty, F.struct(F.lit(name).alias("column_name"), cell.alias("cell"), reason.alias("reason"))
-    )
+    fault = F.struct(F.lit(name).alias("column_name"), cell.alias("cell"), reason.alias("reason"))
+    return F.when(faulty, fault)

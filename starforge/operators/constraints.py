@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.errors import KeyViolationError
 from starforge.operators.dedupe import top_per_key
+from starforge.operators.joins import relevant_part, without_keys
 from starforge.specs import TableSpec
 
 
@@ -27,7 +28,7 @@ def key_violations(
             (spec.key, "unique"): _repeated_keys(lines, spec.key, order),
         }
         for name, parent in spec.foreign_keys.items():
-            known = tables[parent.name].select(parent.key)
+            known = tables[parent.name].select(parent.key).distinct()
             checks[name, "references"] = _orphan_keys(lines, name, known, order)
         counts += [
             found.agg(
@@ -50,7 +51,8 @@ def assert_keys_hold(
     ``known_keys`` maps each foreign key column to the keys that it may take.
     """
     key = F.col(spec.key)
-    clashes = added.select(key).union(stored_keys).groupBy(key).count()
+    taken = relevant_part(stored_keys, added, [spec.key])
+    clashes = added.select(key).union(taken).groupBy(key).count()
     faults = {f"null or repeated {spec.key}": clashes.where(key.isNull() | (F.col("count") > 1))}
     for name, known in known_keys.items():
         faults[f"unknown {name}"] = _orphan_keys(added, name, known, order=name)
@@ -62,8 +64,8 @@ def assert_keys_hold(
 
 
 def _lines_per_value(lines: DataFrame, column: str, order: str) -> DataFrame:
-    filled = lines.where(F.col(column).isNotNull())
-    return filled.groupBy(column).agg(F.count("*").alias("n_lines"), F.min(order).alias("first_line"))
+    values = lines.where(F.col(column).isNotNull()).groupBy(column)
+    return values.agg(F.count("*").alias("n_lines"), F.min(order).alias("first_line"))
 
 
 def _null_keys(lines: DataFrame, key: str, order: str) -> DataFrame:
@@ -80,5 +82,4 @@ def _repeated_keys(lines: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def _orphan_keys(lines: DataFrame, column: str, known: DataFrame, order: str) -> DataFrame:
-    distinct_known = known.toDF(column).distinct()
-    return _lines_per_value(lines, column, order).join(distinct_known, column, "left_anti")
+    return without_keys(_lines_per_value(lines, column, order), known.toDF(column), [column])

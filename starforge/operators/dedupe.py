@@ -25,6 +25,18 @@ def last_per_key(
     return _pick(F.max_by, rows, keys, order, totals)
 
 
+def last_known_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Each key's last non-null value in every other column, plus any aggregates over its rows."""
+    known = (
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
+        for name in rows.columns
+        if name not in (*keys, *order)
+    )
+    return rows.groupBy(*keys).agg(*known, *totals)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str
 ) -> DataFrame:

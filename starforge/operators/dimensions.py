@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.columns import fill_defaults, require_columns
 from starforge.operators.dedupe import first_seen
-from starforge.operators.joins import join_null_safe, lookup_all
+from starforge.operators.joins import lookup_all, without_keys
 from starforge.operators.ordering import number_rows
 from starforge.specs import DimensionSpec, StarSpec
 from starforge.workspace import concurrently
@@ -25,8 +25,8 @@ def new_members(
 
     Their keys start one past ``above``, which defaults to the greatest stored key.
     """
-    known = distinct_stored_members(stored, spec).select(*spec.columns)
-    unseen = join_null_safe(_distinct_members(rows, spec, order), known, spec.columns, "left_anti")
+    known = distinct_stored_members(stored, spec)
+    unseen = without_keys(_distinct_members(rows, spec, order), known, spec.columns)
     if above is None:
         above = stored.agg(F.max(spec.key)).first()[0] or 0
     return _numbered(unseen, spec, order, start=above + 1)

@@ -35,7 +35,6 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     ``outcome`` tells whether a row was ``inserted``, ``updated``, ``unchanged`` by its change,
     or ``untouched`` because it had none.
     """
-    values = F.struct(*(name for name in stored.columns if name != key))
     old, new = F.col("_old"), F.col("_new")
     outcome = (
         F.when(old.isNull(), "inserted")
@@ -44,13 +43,36 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        stored.select(key, values.alias("_old"))
-        .join(changes.select(key, values.alias("_new")), key, "full")
+        _side_by_side(stored, changes, key)
         .select(key, F.coalesce(new, old).alias("_row"), outcome.alias("outcome"))
         .select(key, "_row.*", "outcome")
     )
 
 
+def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows differ between two tables, each unique in ``key``. Nulls are equal.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; for the last, ``changed_columns`` names
+    the columns of ``before`` that differ.
+    """
+    values = [name for name in before.columns if name != key]
+    old, new = F.col("_old"), F.col("_new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    names = (F.when(~old[name].eqNullSafe(new[name]), name) for name in values)
+    changed_columns = F.when(change == "changed", F.concat_ws(",", *names))
+    return (
+        _side_by_side(before, after, key)
+        .where(~old.eqNullSafe(new))
+        .select(key, change.alias("change"), changed_columns.alias("changed_columns"))
+    )
+
+
+def _side_by_side(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    values = F.struct(*(name for name in old.columns if name != key))
+    old, new = old.select(key, values.alias("_old")), new.select(key, values.alias("_new"))
+    return old.join(new, key, "full")
+
+
 def _periods(
     states: DataFrame, key: str, order: Sequence[str], neighbours: _Neighbours
 ) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from starforge.operators.skew import hot_key_hashes, reads_at_most, size_setting
+from starforge.operators.skew import hot_key_hashes, is_small, shuffle_partitions
+from starforge.workspace import concurrently, materialize
 
 _SALT = "_salt"
 
@@ -25,41 +27,77 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Do several `lookup` joins, each on columns that ``rows`` has from the start.
 
-    Spark broadcasts a table that lies under the session's threshold. For the others, one pass
-    over ``rows`` finds the hot keys, and those are salted.
+    A table under the session's broadcast threshold is broadcast. For the others, one pass over
+    ``rows`` finds the hot keys, and those are salted.
     """
-    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    shuffled = [tuple(on) for table, on in tables if not reads_at_most(table, threshold)]
-    hot = dict(zip(shuffled, hot_key_hashes(rows, shuffled)))
-    for table, on in tables:
-        if hashes := hot.get(tuple(on)):
-            rows = _salted_lookup(rows, table, on, hashes)
+    large = {index: on for index, (table, on) in enumerate(tables) if not is_small(table)}
+    hot = dict(zip(large, hot_key_hashes(rows, list(large.values()))))
+    joined = rows
+    for index, (table, on) in enumerate(tables):
+        if index not in large:
+            joined = join_null_safe(joined, F.broadcast(table), on, "left")
+        elif hot[index]:
+            joined = _salted_lookup(joined, table, on, hot[index])
         else:
-            rows = join_null_safe(rows, table, on, "left")
-    return rows
+            joined = join_null_safe(joined, relevant_part(table, rows, on), on, "left")
+    return joined
+
+
+def without_keys(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among ``known``. Null matches null."""
+    return join_null_safe(rows, relevant_part(known.select(*on), rows, on), on, "left_anti")
+
+
+def relevant_part(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``table``, less what cannot match ``rows`` if their keys are few enough to broadcast.
+
+    A small batch then costs a scan of a large stored table, but no shuffle of it.
+    """
+    keys = rows.select(*on)
+    if is_small(table) or not is_small(keys):
+        return table
+    return join_null_safe(table, F.broadcast(keys), on, "left_semi")
 
 
 def resolve_foreign_keys(rows: DataFrame, known_keys: Mapping[str, DataFrame]) -> DataFrame:
     """Turn foreign keys that match nothing into null, keeping their rows.
 
-    ``known_keys`` maps each foreign key column to a one-column table of distinct keys.
+    ``known_keys`` maps each foreign key column to a one-column table of distinct keys. Where that
+    table is large, the orphans are first worked out from the key column alone. They are mostly few
+    enough to broadcast, which spares the wide rows a shuffle for each key.
     """
-    tables = [
-        (keys.toDF(name).withColumn(f"_known_{name}", F.col(name)), [name])
-        for name, keys in known_keys.items()
-    ]
-    resolved = {name: F.col(f"_known_{name}") for name in known_keys}
-    return lookup_all(rows, tables).withColumns(resolved).select(*rows.columns)
+
+    def plan(name: str) -> tuple[DataFrame, Column]:
+        known, listed = known_keys[name].toDF(name), f"_listed_{name}"
+        if is_small(known):
+            return known.withColumn(listed, F.lit(True)), F.col(listed).isNotNull()
+        orphans = materialize(without_keys(rows.select(name).distinct(), known, [name]))
+        return orphans.withColumn(listed, F.lit(True)), F.col(listed).isNull()
+
+    plans = dict(zip(known_keys, concurrently(rows.sparkSession, plan, known_keys)))
+    joined = lookup_all(rows, [(keys, [name]) for name, (keys, _) in plans.items()])
+    resolved = {name: F.when(is_known, F.col(name)) for name, (_, is_known) in plans.items()}
+    return joined.withColumns(resolved).select(*rows.columns)
 
 
 def _salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot_hashes: Sequence[int]
 ) -> DataFrame:
-    """Keep the rows of a hot key spread as they arrive, and copy its match to each share."""
-    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Deal the rows of each hot key out to all tasks, and copy its match to each of them.
+
+    A row's salt comes from its partition and its first other column. A random one would not do:
+    a task that runs again after an executor is lost must send every row where it went before.
+    """
+    shares = shuffle_partitions(rows)
     keys = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
     is_hot = F.xxhash64(*keys).isin(*hot_hashes)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % shares).otherwise(0))
+    others = [
+        field.name
+        for field in rows.schema
+        if field.name not in on and isinstance(field.dataType, (NumericType, StringType))
+    ]
+    share = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(shares))
+    salted = rows.withColumn(_SALT, F.when(is_hot, share).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(salts))
     return join_null_safe(salted, copied, [*on, _SALT], "left").drop(_SALT)

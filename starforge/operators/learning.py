@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starforge.errors import StarforgeError
 from starforge.functions.values import clamp
 from starforge.operators.joins import lookup
+from starforge.operators.skew import spread
 from starforge.workspace import materialize
 
 _REGRESSION_BUCKETS = 256
@@ -46,17 +47,15 @@ def estimate_positive(
         inputs[f"_{name}"] = F.coalesce(number.cast("double"), F.lit(0.0))
         inputs[f"_no_{name}"] = number.isNull().cast("double")
     tokens = _tokens(categories)
-    examples = materialize(
-        rows.withColumns({**inputs, **tokens, "_label": F.log(target), "_group": group}).select(
-            *keep, *inputs, *tokens, "_label", "_group"
-        )
-    )
+    derived = {**inputs, **tokens, "_label": F.log(target), "_group": group}
+    flat = spread(rows.withColumns(derived).select(*keep, *derived))
+    assembler = VectorAssembler(inputCols=[*inputs, "_hashed"], outputCol="_features")
+    vectors = assembler.transform(_hashed(flat, list(tokens), _REGRESSION_BUCKETS))
+    examples = materialize(vectors.select(*keep, "_features", "_label", "_group"))
+
     lowest, highest = examples.agg(F.min("_label"), F.max("_label")).first()
     if lowest is None:
         return examples.select(*keep, F.lit(None).cast("double").alias("estimate"))
-
-    assembler = VectorAssembler(inputCols=[*inputs, "_hashed"], outputCol="_features")
-    examples = assembler.transform(_hashed(examples, list(tokens), _REGRESSION_BUCKETS))
     first = _with_fitted(examples, F.col("_label"), F.lit(0.0))
     is_outlier = F.abs(F.col("_label") - F.col("_fitted")) > math.log(_OUTLIER_FACTOR)
     tamed = F.when(is_outlier, F.col("_fitted")).otherwise(F.col("_label"))
@@ -73,18 +72,22 @@ def classify(
     null. It is made of counts, so it takes one pass and does not depend on the partitioning.
     """
     tokens = _tokens(categories)
-    examples = materialize(rows.withColumns({**tokens, "_label": label}).select(*keep, *tokens, "_label"))
+    derived = {**tokens, "_label": label}
+    examples = materialize(spread(rows.withColumns(derived).select(*keep, *derived)))
     distinct = examples.select("_label").dropna().distinct().take(_MOST_CLASSES + 1)
     classes = sorted(name for (name,) in distinct)
     if len(classes) > _MOST_CLASSES:
         raise StarforgeError(f"the label has more than {_MOST_CLASSES} values; it is no category")
     if len(classes) < 2:
-        return examples.select(*keep, F.lit(min(classes, default=None)).cast("string").alias("predicted"))
+        only_class = F.lit(min(classes, default=None)).cast("string")
+        return examples.select(*keep, only_class.alias("predicted"))
 
     examples = _hashed(examples, list(tokens), _CLASSIFIER_BUCKETS)
     indexer = StringIndexerModel.from_labels(classes, inputCol="_label", outputCol="_class")
     training = indexer.transform(examples.where(F.col("_label").isNotNull()))
-    bayes = NaiveBayes(featuresCol="_hashed", labelCol="_class", predictionCol="_best", smoothing=0.01)
+    bayes = NaiveBayes(
+        featuresCol="_hashed", labelCol="_class", predictionCol="_best", smoothing=0.01
+    )
     namer = IndexToString(inputCol="_best", outputCol="predicted", labels=classes)
     return namer.transform(bayes.fit(training).transform(examples)).select(*keep, "predicted")
 
@@ -96,32 +99,40 @@ def cluster(points: DataFrame, key: str, n_segments: int) -> DataFrame:
     numbered from 1 by falling size, then by lowest key.
     """
     axes = [name for name in points.columns if name != key]
-    n_points, *moments = points.agg(
-        F.count("*"), *(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)
-    ).first()
+    moments = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in axes)
+    n_points, *scales = points.agg(F.count("*"), *moments).first()
     if not n_points:
         return points.select(key, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
     scaled = points.withColumns(
         {
             axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
-            for axis, (mean, deviation, varies) in zip(axes, moments)
+            for axis, (mean, deviation, varies) in zip(axes, scales)
         }
     )
 
+    vectors = VectorAssembler(inputCols=axes, outputCol="_point").transform(scaled)
+    kmeans = KMeans(
+        featuresCol="_point", predictionCol="_cluster", k=n_segments, seed=0, tol=0.02, maxIter=100
+    )
     # The starting centres are drawn per partition, so the layout must depend on the data alone.
     partitions = max(_FEWEST_PARTITIONS, n_points // _POINTS_PER_PARTITION)
-    vectors = VectorAssembler(inputCols=axes, outputCol="_point").transform(scaled)
-    kmeans = KMeans(featuresCol="_point", predictionCol="_cluster", k=n_segments, seed=0, tol=0.02, maxIter=100)
-    assigned = kmeans.fit(vectors.repartition(partitions, key).sortWithinPartitions(key)).transform(vectors)
+    fitted = kmeans.fit(vectors.repartition(partitions, key).sortWithinPartitions(key))
+    return _numbered_segments(fitted.transform(vectors), key, axes)
+
 
+def _numbered_segments(assigned: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
     summary = assigned.groupBy("_cluster").agg(
-        F.count("*").alias("size"), F.min(key).alias("lowest"), F.array(*map(F.avg, axes)).alias("mean")
+        F.count("*").alias("size"),
+        F.min(key).alias("lowest"),
+        F.array(*map(F.avg, axes)).alias("mean"),
     )
     ranked = sorted(summary.collect(), key=lambda found: (-found["size"], found["lowest"]))
-    segment = F.array_position(F.lit([found["_cluster"] for found in ranked]), F.col("_cluster")).cast("int")
-    mean = F.element_at(F.lit([found["mean"] for found in ranked]), segment)
-    squares = sum(((F.col(axis) - mean[index]) ** 2 for index, axis in enumerate(axes)), F.lit(0.0))
-    return assigned.select(key, segment.alias("segment"), F.sqrt(squares).alias("distance"))
+    clusters, means = (F.lit([found[name] for found in ranked]) for name in ("_cluster", "mean"))
+    segment = F.array_position(clusters, F.col("_cluster")).cast("int")
+    mean = F.element_at(means, segment)
+    squares = ((F.col(axis) - mean[index]) ** 2 for index, axis in enumerate(axes))
+    distance = F.sqrt(sum(squares, F.lit(0.0)))
+    return assigned.select(key, segment.alias("segment"), distance.alias("distance"))
 
 
 def _tokens(categories: Mapping[str, Column]) -> dict[str, Column]:
@@ -141,7 +152,11 @@ def _with_fitted(examples: DataFrame, label: Column, known_effect: Column) -> Da
     examples = examples.withColumns({"_label": label, "_rest": label - known_effect})
     examples = examples.drop("_linear", "_effect")
     regression = LinearRegression(
-        featuresCol="_features", labelCol="_rest", predictionCol="_linear", regParam=1e-4, solver="normal"
+        featuresCol="_features",
+        labelCol="_rest",
+        predictionCol="_linear",
+        regParam=1e-4,
+        solver="normal",
     )
     is_training = F.col("_label").isNotNull()
     scored = regression.fit(examples.where(is_training)).transform(examples)

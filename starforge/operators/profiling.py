@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import cells, documents, parts
-from starforge.operators.columns import is_missing
+from starforge.operators.columns import is_missing, quoted
+from starforge.operators.joins import lookup
 from starforge.specs import CellRules
+from starforge.workspace import materialize
 
 
 def profile(rows: DataFrame, placeholders: Mapping[str, Sequence] | None = None) -> DataFrame:
@@ -18,7 +20,7 @@ def profile(rows: DataFrame, placeholders: Mapping[str, Sequence] | None = None)
     described = []
     for place, (name, sql_type) in enumerate(rows.dtypes, start=1):
         stand_ins = (placeholders or {}).get(sql_type)
-        is_placeholder = F.col(f"`{name}`").isin(*stand_ins) if stand_ins else F.lit(False)
+        is_placeholder = F.col(quoted(name)).isin(*stand_ins) if stand_ins else F.lit(False)
         described.append(
             F.struct(
                 F.lit(name).alias("column_name"),
@@ -43,6 +45,37 @@ def profile(rows: DataFrame, placeholders: Mapping[str, Sequence] | None = None)
     )
 
 
+def missing_value_drift(rows: DataFrame, group: str) -> DataFrame:
+    """Per ``group`` and other column, the share of missing cells against that in all other groups.
+
+    ``z_score`` is that of the two-proportion test. It is null if there is nothing to compare.
+    """
+    missing = {name: is_missing(name, sql_type) for name, sql_type in rows.dtypes if name != group}
+    counters = (F.count_if(flag).alias(name) for name, flag in missing.items())
+    counts = materialize(
+        rows.groupBy(group)
+        .agg(F.count("*").alias("n_rows"), *counters)
+        .unpivot([group, "n_rows"], list(map(quoted, missing)), "column_name", "n_missing")
+    )
+    totals = counts.groupBy("column_name").agg(
+        F.sum("n_rows").alias("all_rows"), F.sum("n_missing").alias("all_missing")
+    )
+    n_rows, n_missing = F.col("n_rows"), F.col("n_missing")
+    n_others = F.nullifzero(F.col("all_rows") - n_rows)
+    share, other_share = n_missing / n_rows, (F.col("all_missing") - n_missing) / n_others
+    pooled = F.col("all_missing") / F.col("all_rows")
+    deviation = F.sqrt(pooled * (1 - pooled) * (1 / n_rows + 1 / n_others))
+    return lookup(counts, materialize(totals), ["column_name"]).select(
+        group,
+        "column_name",
+        n_rows,
+        n_missing,
+        share.alias("missing_share"),
+        other_share.alias("other_share"),
+        F.try_divide(share - other_share, deviation).alias("z_score"),
+    )
+
+
 def kind_census(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """How many cells of each JSON column hold each kind of value, and the first that does."""
     text = F.col("text")
@@ -99,10 +132,11 @@ def coercion_losses(lines: DataFrame, columns: Sequence[str], rules: CellRules)
     nulled = cells.is_one_of(cell, ["", *rules.null_words], rules.ignore_case)
     near_miss = ~nulled & cells.is_one_of(cell, rules.null_words, ignore_case=True)
     numeral = cell.rlike(cells.NUMERAL)
-    every_column = lines.sparkSession.range(1).select(F.explode(F.lit(list(columns))), F.lit(None))
+    by_name = F.map_from_arrays(F.lit(list(columns)), F.array(*columns))
+    names = lines.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
     return (
-        lines.unpivot([], list(columns), "column_name", "cell")
-        .union(every_column)
+        lines.select(F.explode(by_name).alias("column_name", "cell"))
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.count_if(nulled).alias("n_nulled"),

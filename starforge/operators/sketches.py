@@ -29,8 +29,8 @@ def distinct_growth(rows: DataFrame, period: str, keys: Mapping[str, Column]) ->
             "key_name",
             period,
             "n_records",
-            F.hll_sketch_estimate("sketch").alias("distinct_in_period"),
-            F.hll_sketch_estimate(so_far).alias("distinct_so_far"),
+            _estimate(F.col("sketch")).alias("distinct_in_period"),
+            _estimate(so_far).alias("distinct_so_far"),
         )
     )
 
@@ -44,7 +44,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     found = rows.stat.freqItems(list(columns), share / 2).first()
     candidates = rows.select(
         *(
-            F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name)).alias(name)
+            F.when(F.col(name).isin(values), F.col(name)).alias(name)
             for name, values in zip(columns, found)
         )
     )
@@ -55,3 +55,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         .withColumn("n_rows", F.sum("n_matches").over(Window.partitionBy("column_name")))
         .where(F.col("value").isNotNull() & (F.col("n_matches") / F.col("n_rows") >= share))
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    # Until it is merged, a sketch estimates from the order in which its values came.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -2,52 +2,45 @@
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.sources import files
-
 # The session setting for the number of rows from which a key is split over several tasks.
 HOT_KEY_ROWS = "spark.starforge.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_DEFAULT_HOT_KEY_ROWS = 2_000
+_SAMPLED_ROWS_PER_HOT_KEY = 20
 # A key outside the most frequent thousand holds under 0.1% of the rows and is left whole.
 _MOST_HOT_KEYS = 1000
+_FEWEST_BYTES_PER_TASK = 128 * 1024
 
 
-def size_setting(spark: SparkSession, name: str) -> int:
-    """A session setting such as ``128m`` or ``-1``, in bytes."""
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).lower()).groups()
-    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins. It is huge where the true size is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def reads_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` is known to come from files of at most ``limit`` bytes in all."""
-    paths, total = rows.inputFiles(), 0
-    for path in paths:
-        total += files.size(unquote(path))
-        if total > limit:
-            return False
-    return bool(paths)
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` lies under the session's broadcast threshold."""
+    return estimated_bytes(rows) <= _size_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole input is no more than Spark would give to a single task anyway."""
-    return reads_at_most(rows, size_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes"))
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` feeds."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal an input that would leave cores idle out to them, ahead of costly per-row work.
 
-    A Parquet row group cannot be split, so a small table is scanned by one task. A large table
-    is left as it is.
+    A Parquet row group cannot be split, so a table of a few files may be scanned by as few tasks.
+    A large table is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if fits_one_task(rows) and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores)
-    return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if size > cores * _size_setting(rows, "spark.sql.files.maxPartitionBytes"):
+        return rows
+    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
 
 
 def hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
@@ -57,20 +50,29 @@ def hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[l
     never changes a result.
     """
     found: list[list[int]] = [[] for _ in key_sets]
-    if not key_sets or fits_one_task(rows):
+    if not key_sets or is_small(rows):
         return found
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
+    # Unlike ``sample``, a filter is applied before any costly key column is computed.
     frequent = (
-        rows.select(hashes.alias("hashes"))
-        .sample(fraction=fraction, seed=0)
-        .select(F.posexplode("hashes").alias("key_set", "hash"))
+        rows.where(F.rand(seed=0) < fraction)
+        .select(F.posexplode(hashes).alias("key_set", "hash"))
         .groupBy("key_set", "hash")
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
     )
-    for key_set, key_hash, _ in frequent.take(_MOST_HOT_KEYS * len(key_sets)):
+    # No more keys than twice the tasks can each fill half a task.
+    most_keys = min(2 * shuffle_partitions(rows), _MOST_HOT_KEYS)
+    for key_set, key_hash, _ in frequent.take(most_keys * len(key_sets)):
         found[key_set].append(key_hash)
     return found
+
+
+def _size_setting(rows: DataFrame, name: str) -> int:
+    """A session setting such as ``128m`` or ``-1``, in bytes."""
+    setting = rows.sparkSession.conf.get(name).strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import parts
 from starforge.functions.cells import DECIMAL_NUMBER, is_one_of, parse_cell, words_to_null
+from starforge.operators.columns import quoted
 from starforge.workspace import materialize
 
 # The spellings of a missing value that spreadsheets and pandas put into CSV files.
@@ -68,7 +69,7 @@ def infer_cell_types(cells: DataFrame) -> DataFrame:
 
 def with_inferred_types(lines: DataFrame) -> DataFrame:
     """An all-text table with missing-value tokens as null and each column in its inferred type."""
-    columns = {name: F.col(f"`{name}`") for name in lines.columns}
+    columns = {name: F.col(quoted(name)) for name in lines.columns}
     cells = lines.unpivot([], list(columns.values()), "column_name", "cell")
     inferred = infer_cell_types(cells.withColumn("is_cell", F.lit(True)))
     types = dict(inferred.select("column_name", "inferred_type").collect())

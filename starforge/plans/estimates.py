@@ -92,7 +92,7 @@ def impute_square_footage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def classify_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the property type from size, zoning and the like, to propose one where it is missing."""
+    """Learn the property type from size, zoning and the like, to propose it where missing."""
     known_type = words_to_null(F.col("property_type"), ["", model.UNKNOWN])
     sizes = _logs("square_footage", "lot_size", "bedrooms")
     predicted = classify(

@@ -56,6 +56,14 @@ def land_records(responses: DataFrame, folder: str, strict: bool = False) -> Dat
     )
 
 
+@job
+def fetch_live_records(
+    spark: SparkSession, endpoint: str, output: str, headers: Mapping[str, str], pages: int = 1
+) -> DataFrame:
+    """Fetch pages of 100,000 records from the HTTP service and land them as JSON files."""
+    return fetch_records(page_requests(spark, endpoint, pages), headers, output)
+
+
 @job
 def extract_and_land(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False

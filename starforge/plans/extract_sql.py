@@ -6,7 +6,9 @@ from starforge.plans.sql_fragments import kind, member, strict_json
 RESPONSES = f"""(
     SELECT request_id, status_code,
         CASE WHEN status_code = 200 AND json_type(parsed) = 'ARRAY' THEN parsed END AS elements
-    FROM (SELECT DISTINCT request_id, status_code, {strict_json("body")} AS parsed FROM api_responses))"""
+    FROM (
+        SELECT DISTINCT request_id, status_code, {strict_json("body")} AS parsed
+        FROM api_responses))"""
 
 RAW_RECORDS = f"""(
     SELECT request_id, element.key::INT + 1 AS element_no, element.value AS record,
@@ -15,7 +17,8 @@ RAW_RECORDS = f"""(
     WHERE element.type = 'OBJECT')"""
 
 SCALAR_COLUMNS = ", ".join(
-    f"{member('record', key, wanted)} AS {name}" for name, (key, wanted) in model.SCALAR_FIELDS.items()
+    f"{member('record', key, wanted)} AS {name}"
+    for name, (key, wanted) in model.SCALAR_FIELDS.items()
 )
 
 LANDED_RECORDS = rf"""

@@ -10,6 +10,9 @@ from starforge.plans import model
 from starforge.sources.http import RESPONSE_COLUMNS
 from starforge.specs import TableSpec
 
+# The first cell of every staged line: the record's or member's place in the extract.
+LINE_NO = "line_no"
+
 STAGED = {
     model.DIM_LOCATION.name: "staged_location",
     model.DIM_SALE.name: "staged_sale",
@@ -20,7 +23,7 @@ STORED = {table: staged.replace("staged_", "stored_") for table, staged in STAGE
 
 
 def _staged_columns(spec: TableSpec) -> dict[str, str]:
-    return {"line_no": "bigint", **dict.fromkeys([*spec.columns, *spec.ignored], "string")}
+    return {LINE_NO: "bigint", **dict.fromkeys([*spec.columns, *spec.ignored], "string")}
 
 
 SCHEMAS = {

@@ -17,14 +17,14 @@ def _is_filled(spec: TableSpec, name: str) -> str:
     return f"coalesce({cell} NOT IN ({blanks}), false)"
 
 
-def _typed(spec: TableSpec, name: str, sql_type: str) -> str:
+def typed_cell(spec: TableSpec, name: str, sql_type: str) -> str:
     if sql_type == "date":
         value = day(name)
     elif sql_type == "string":
         value = f"coalesce({whole(name)}, {name})"
     elif spec is model.DIM_SALE:
         shape = INTEGER if sql_type == "bigint" else DECIMAL_NUMBER
-        value = f"CASE WHEN regexp_full_match({name}, {shape}) THEN try_cast({name} AS {sql_type}) END"
+        value = f"if(regexp_full_match({name}, {shape}), try_cast({name} AS {sql_type}), NULL)"
     else:
         value = f"try_cast({whole(name)} AS {sql_type})"
     return f"CASE WHEN {_is_filled(spec, name)} THEN {value} END"
@@ -32,7 +32,9 @@ def _typed(spec: TableSpec, name: str, sql_type: str) -> str:
 
 def _checked(spec: TableSpec, lines: str) -> str:
     """The lines with their ``typed`` row and whether it ``fits``."""
-    row = ", ".join(f"'{name}': {_typed(spec, name, kind)}" for name, kind in spec.columns.items())
+    row = ", ".join(
+        f"'{name}': {typed_cell(spec, name, kind)}" for name, kind in spec.columns.items()
+    )
     fits = " AND ".join(
         f"(typed.{name} IS NOT NULL OR NOT {_is_filled(spec, name)})"
         for name in spec.columns
@@ -48,7 +50,8 @@ def loaded_tables(lines_of: Callable[[TableSpec], str]) -> str:
 
     def load(spec: TableSpec) -> str:
         columns = (
-            f"(SELECT {name} FROM {spec.foreign_keys[name].name} WHERE {name} = typed.{name}) AS {name}"
+            f"""(SELECT {name} FROM {spec.foreign_keys[name].name}
+                WHERE {name} = typed.{name}) AS {name}"""
             if name in spec.foreign_keys
             else f"typed.{name} AS {name}"
             for name in spec.columns
@@ -64,29 +67,30 @@ checked_{spec.name} AS {_checked(spec, lines_of(spec))},
     return ",".join(map(load, model.TABLES))
 
 
-_LOADED = f"WITH {loaded_tables(lambda spec: STAGED[spec.name])}"
+WITH_LOADED_TABLES = f"WITH {loaded_tables(lambda spec: STAGED[spec.name])}"
 
-LOADED_LOCATIONS = f"{_LOADED} SELECT * EXCLUDE (line_no) FROM dim_location"
-LOADED_SALES = f"{_LOADED} SELECT * EXCLUDE (line_no) FROM dim_sale"
-LOADED_FEATURES = f"{_LOADED} SELECT * EXCLUDE (line_no) FROM dim_features"
-LOADED_FACT = f"{_LOADED} SELECT * EXCLUDE (line_no) FROM fact_property"
+LOADED_LOCATIONS = f"{WITH_LOADED_TABLES} SELECT * EXCLUDE (line_no) FROM dim_location"
+LOADED_SALES = f"{WITH_LOADED_TABLES} SELECT * EXCLUDE (line_no) FROM dim_sale"
+LOADED_FEATURES = f"{WITH_LOADED_TABLES} SELECT * EXCLUDE (line_no) FROM dim_features"
+LOADED_FACT = f"{WITH_LOADED_TABLES} SELECT * EXCLUDE (line_no) FROM fact_property"
 
 
 def _null_cells(columns) -> str:
     return " + ".join(["0::BIGINT", *(f"count(*) - count({name})" for name in columns)])
 
 
-LOAD_ACCOUNT = _LOADED + " UNION ALL".join(
+LOAD_ACCOUNT = WITH_LOADED_TABLES + " UNION ALL".join(
     f"""
 SELECT '{spec.name}' AS table_name, n_lines, n_loaded, n_fitting - n_loaded AS n_skipped,
     n_lines - n_fitting AS n_rejected, n_null_keys
 FROM (SELECT count(*) AS n_lines, count(*) FILTER (fits) AS n_fitting FROM checked_{spec.name})
 POSITIONAL JOIN (
-    SELECT count(*) AS n_loaded, {_null_cells(spec.foreign_keys)} AS n_null_keys FROM {spec.name})"""
+    SELECT count(*) AS n_loaded, {_null_cells(spec.foreign_keys)} AS n_null_keys
+    FROM {spec.name})"""
     for spec in model.TABLES
 )
 
-LOADED_ROW_ORIGINS = _LOADED + " UNION ALL".join(
+LOADED_ROW_ORIGINS = WITH_LOADED_TABLES + " UNION ALL".join(
     f" SELECT '{spec.name}' AS table_name, {spec.key}::VARCHAR AS row_key, line_no FROM {spec.name}"
     for spec in model.TABLES
 )
@@ -113,7 +117,10 @@ SELECT '{spec.name}' AS table_name, count(*) AS n_rows,
     {f"sum({STORED[spec.name]}.last_sale_price)" if "last_sale_price" in spec.columns else "NULL"}
         ::DECIMAL(38,6) AS total_price
 FROM {STORED[spec.name]}
-{" ".join(f"LEFT JOIN {STORED[to.name]} USING ({name})" for name, to in spec.foreign_keys.items())}"""
+{" ".join(
+        f"LEFT JOIN {STORED[parent.name]} USING ({name})"
+        for name, parent in spec.foreign_keys.items()
+    )}"""
     for spec in model.TABLES
 )
 
@@ -126,14 +133,18 @@ SELECT '{STAGED[spec.name]}' AS table_name, '{column}' AS column_name, '{name}'
 FROM (SELECT line_no, {violates} AS violates FROM {keys(spec, column)})"""
 
     def keys(table: TableSpec, column: str) -> str:
-        return f"(SELECT line_no, {_typed(_FACT, column, 'string')} AS key FROM {STAGED[table.name]})"
+        key = typed_cell(_FACT, column, "string")
+        return f"(SELECT line_no, {key} AS key FROM {STAGED[table.name]})"
 
     repeats = "key IS NOT NULL AND line_no > min(line_no) OVER (PARTITION BY key)"
     orphans = "key IS NOT NULL AND key NOT IN (SELECT key FROM {} WHERE key IS NOT NULL)"
     return [
         check(spec.key, "not_null", "key IS NULL"),
         check(spec.key, "unique", repeats),
-        *(check(name, "references", orphans.format(keys(to, name))) for name, to in spec.foreign_keys.items()),
+        *(
+            check(name, "references", orphans.format(keys(parent, name)))
+            for name, parent in spec.foreign_keys.items()
+        ),
     ]
 
 
@@ -144,7 +155,7 @@ def _faulty_cells(name: str, sql_type: str) -> str:
     reason = f"if(regexp_full_match({name}, {NUMERAL}), 'out_of_range', 'not_a_number')"
     return f"""
 SELECT line_no, '{name}', {name}, {"'not_a_date'" if sql_type == "date" else reason}
-FROM staged_fact WHERE {_is_filled(_FACT, name)} AND {_typed(_FACT, name, sql_type)} IS NULL"""
+FROM staged_fact WHERE {_is_filled(_FACT, name)} AND {typed_cell(_FACT, name, sql_type)} IS NULL"""
 
 
 REJECTED_CELLS = f"""

@@ -5,9 +5,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.cells import blank_to_null
-from starforge.functions.values import nan_to_null
-from starforge.operators.dedupe import last_per_key
+from starforge import files
+from starforge.functions.cells import blank_to_null, words_to_null
+from starforge.operators.columns import nans_to_null
+from starforge.operators.dedupe import last_known_per_key, last_per_key
 from starforge.operators.dimensions import attach_keys, distinct_stored_members, new_members
 from starforge.operators.history import upsert, validity_periods
 from starforge.operators.joins import lookup, lookup_all
@@ -16,7 +17,6 @@ from starforge.plans.inputs import STORED, identified_records, read_table
 from starforge.plans.load import property_warehouse
 from starforge.plans.refresh import copy_stored
 from starforge.registry import job
-from starforge.sources import files
 from starforge.sources.tables import replace_partitioned, replace_tables
 from starforge.workspace import materialize, scratch_path
 
@@ -84,10 +84,26 @@ def upsert_latest_properties(
 @job
 def property_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history that a first-row-wins load loses: one period per state of each property."""
-    records = identified_records(spark, data_dir, "fetched_at", *_MEASURES, "owner_occupied")
-    numbers = [name for name, sql_type in records.dtypes if sql_type == "double"]
-    cleaned = records.withColumns({name: nan_to_null(F.col(name)) for name in numbers})
-    return validity_periods(cleaned, "id", ["fetched_at", "record_seq"], [*_MEASURES, "owner_occupied"])
+    tracked = [*_MEASURES, "owner_occupied"]
+    records = nans_to_null(identified_records(spark, data_dir, "fetched_at", *tracked))
+    return validity_periods(records, "id", ["fetched_at", "record_seq"], tracked)
+
+
+@job
+def merge_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine each property's records into one, taking every column's latest known value.
+
+    Where the latest record has a gap, an earlier one often fills it better than a default would.
+    Null, NaN, an empty text and ``unknown`` are gaps.
+    """
+    known = (
+        words_to_null(F.col(name), ["", model.UNKNOWN]).alias(name) if kind == "string" else name
+        for name, (_, kind) in model.SCALAR_FIELDS.items()
+        if name != "id"
+    )
+    records = nans_to_null(identified_records(spark, data_dir, "fetched_at", *known))
+    n_records = F.count("*").alias("n_records")
+    return last_known_per_key(records, ["id"], ["fetched_at", "record_seq"], n_records)
 
 
 @job
@@ -117,11 +133,12 @@ def prune_unused_members(
 
 @job
 def merge_equal_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge sale members that became equal when loaded as days, and point the facts at the first."""
+    """Merge sale members that became equal when loaded as days, and point facts at the first."""
     sales = read_table(spark, data_dir, "stored_sale")
     facts = read_table(spark, data_dir, "stored_fact")
     survivors = distinct_stored_members(sales, model.SALE)
-    moves = lookup(sales.withColumnRenamed("sales_id", "old_sales_id"), survivors, model.SALE.columns)
+    members = sales.withColumnRenamed("sales_id", "old_sales_id")
+    moves = lookup(members, survivors, model.SALE.columns)
     repointed = lookup(
         facts.withColumnRenamed("sales_id", "old_sales_id"),
         materialize(moves.select("old_sales_id", "sales_id", "n_members")),

@@ -30,7 +30,8 @@ ANTI JOIN stored_sale AS member ON {SAME_SALE}
 GROUP BY last_sale_date, last_sale_price"""
 
 UPSERTED_MEASURES = f"""
-WITH stored AS (SELECT id, bedrooms, square_footage, last_sale_date, last_sale_price FROM stored_fact),
+WITH stored AS (
+    SELECT id, bedrooms, square_footage, last_sale_date, last_sale_price FROM stored_fact),
 latest AS (
     SELECT id, {fit_or_zero("trunc(bedrooms)", "INT")} AS bedrooms,
         {fit_or_zero("trunc(square_footage)", AMOUNT)} AS square_footage,
@@ -46,7 +47,8 @@ UNION ALL SELECT *, 'updated' FROM (FROM latest EXCEPT FROM stored) SEMI JOIN st
 PROPERTY_VERSIONS = f"""
 WITH states AS (
     SELECT id, fetched_at, record_seq, struct_pack(
-        bedrooms := {no_nan("bedrooms")}, square_footage := {no_nan("square_footage")}, last_sale_date,
+        bedrooms := {no_nan("bedrooms")}, square_footage := {no_nan("square_footage")},
+        last_sale_date,
         last_sale_price := {no_nan("last_sale_price")}, owner_occupied) AS state
     FROM property_records WHERE {HAS_ID}),
 changes AS (
@@ -54,7 +56,8 @@ changes AS (
         lag(state) OVER (PARTITION BY id ORDER BY fetched_at, record_seq) AS changed
     FROM states),
 numbered AS (
-    SELECT *, count_if(changed) OVER (PARTITION BY id ORDER BY fetched_at, record_seq)::INT AS version_no
+    SELECT *,
+        count_if(changed) OVER (PARTITION BY id ORDER BY fetched_at, record_seq)::INT AS version_no
     FROM changes)
 SELECT id, version_no, min(fetched_at) AS valid_from,
     lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version_no) AS valid_to,
@@ -83,3 +86,17 @@ FROM stored_fact
 LEFT JOIN stored_location USING (location_id)
 LEFT JOIN stored_sale AS sale USING (sales_id)
 LEFT JOIN stored_features USING (features_id)"""
+
+_IS_KNOWN = {
+    "string": "{} NOT IN ('', 'unknown')",
+    "double": "NOT isnan({})",
+    "boolean": "{} IS NOT NULL",
+}
+_LATEST_KNOWN = ", ".join(
+    f"first({name} {LATEST_FIRST}) FILTER ({_IS_KNOWN[kind].format(name)}) AS {name}"
+    for name, (_, kind) in model.SCALAR_FIELDS.items()
+    if name != "id"
+)
+MERGED_RECORDS = f"""
+SELECT id, {_LATEST_KNOWN}, count(*) AS n_records
+FROM property_records WHERE {HAS_ID} GROUP BY id"""

@@ -36,7 +36,7 @@ def _has_price_and_area() -> Column:
 
 @job
 def price_rollup_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the properties, with total and median sale price, by city, county, state and overall."""
+    """Count properties, with total and median sale price, by city, county, state and overall."""
 
     def level(depth: int) -> Column:
         name = _PLACE[depth - 1] if depth else "all"
@@ -69,15 +69,16 @@ def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = (
         read_table(spark, data_dir, "stored_sale")
         .where(F.col("last_sale_date").isNotNull() & (F.col("last_sale_price") > 0))
-        .select("sales_id", F.trunc("last_sale_date", "month").alias("sale_month"), "last_sale_price")
+        .withColumn("sale_month", F.trunc("last_sale_date", "month"))
+        .select("sales_id", "sale_month", F.col("last_sale_price").alias("price"))
     )
     states = read_table(spark, data_dir, "stored_location").select("location_id", "state")
-    facts = read_table(spark, data_dir, "stored_fact").select("location_id", "sales_id")
+    facts = read_table(spark, data_dir, "stored_fact")
     sold = lookup_all(facts, [(sales, ["sales_id"]), (states, ["location_id"])])
 
     month_no = F.year("sale_month") * 12 + F.month("sale_month")
     months = Window.partitionBy("state").orderBy(month_no)
-    return exact_median(sold, ["state", "sale_month"], "last_sale_price").select(
+    return exact_median(sold, ["state", "sale_month"], "price").select(
         "state",
         "sale_month",
         F.col("n_values").alias("n_sales"),
@@ -176,8 +177,11 @@ def comparable_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     comparable_to = F.explode(F.sequence(F.col("bedrooms") - 1, F.col("bedrooms") + 1))
     year_before = (
-        Window.partitionBy("location_id", "bedrooms").orderBy("day").rangeBetween(-_COMPARABLE_DAYS, -1)
+        Window.partitionBy("location_id", "bedrooms")
+        .orderBy("day")
+        .rangeBetween(-_COMPARABLE_DAYS, -1)
     )
+    rate = F.sum("price").over(year_before) / F.sum("area").over(year_before)
     rates = (
         sales.withColumn("bedrooms", comparable_to)
         .groupBy(*market_day)
@@ -185,7 +189,7 @@ def comparable_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             *market_day,
             F.coalesce(F.sum("n").over(year_before), F.lit(0)).alias("n_comparables"),
-            (F.sum("price").over(year_before) / F.sum("area").over(year_before)).alias("price_per_sqft"),
+            rate.alias("price_per_sqft"),
         )
     )
     return lookup(sales, rates, market_day).select(
@@ -207,7 +211,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("price_per_sqft", _ratio(F.col("last_sale_price"), F.col("square_footage")))
     )
     medians = exact_median(rates, area, "price_per_sqft").where(F.col("n_values") >= _FEWEST_PEERS)
-    direction = F.when(rate > median * _OUTLIER_FACTOR, "high").when(rate < median / _OUTLIER_FACTOR, "low")
+    is_high, is_low = rate > median * _OUTLIER_FACTOR, rate < median / _OUTLIER_FACTOR
+    direction = F.when(is_high, "high").when(is_low, "low")
     return (
         lookup(rates, medians, area)
         .select(

@@ -36,8 +36,10 @@ WHERE last_sale_price > 0 QUALIFY price_rank <= 10"""
 
 PRICE_BY_FEATURE = f"""
 WITH traits AS (
-    SELECT features_id, found.key AS feature_name, json_extract_string(found.value, '$') AS feature_value
-    FROM (SELECT features_id, {only_object(strict_json("features"))} AS opened FROM stored_features),
+    SELECT features_id, found.key AS feature_name,
+        json_extract_string(found.value, '$') AS feature_value
+    FROM (SELECT features_id, {only_object(strict_json("features"))} AS opened
+        FROM stored_features),
         json_each(opened) AS found
     WHERE found.type IN ('VARCHAR', 'BOOLEAN', 'BIGINT', 'UBIGINT'))
 SELECT feature_name, feature_value, count(*) AS n_properties, count(*) FILTER (priced) AS n_priced,
@@ -47,7 +49,8 @@ JOIN traits USING (features_id) GROUP BY feature_name, feature_value"""
 
 HOUSING_STOCK = """
 SELECT state, if(year_built > 0, year_built // 10 * 10, NULL) AS decade, count(*) AS n_properties,
-    count(*) FILTER (bedrooms IN (1, 2)) AS n_small, count(*) FILTER (bedrooms IN (3, 4)) AS n_medium,
+    count(*) FILTER (bedrooms IN (1, 2)) AS n_small,
+    count(*) FILTER (bedrooms IN (3, 4)) AS n_medium,
     count(*) FILTER (bedrooms >= 5) AS n_large,
     count(*) FILTER (bedrooms IS NULL OR bedrooms < 1) AS n_unknown,
     avg(square_footage) FILTER (square_footage > 0) AS mean_square_footage,
@@ -74,7 +77,8 @@ SELECT id, state, zip_code, if(rate > typical, 'high', 'low') AS direction, rate
     typical AS median_price_per_sqft, n_peers
 FROM (
     SELECT id, state, zip_code, last_sale_price / square_footage AS rate,
-        median(last_sale_price / square_footage) OVER peers AS typical, count(*) OVER peers AS n_peers
+        median(last_sale_price / square_footage) OVER peers AS typical,
+        count(*) OVER peers AS n_peers
     FROM stored_fact JOIN stored_location USING (location_id)
     WHERE last_sale_price > 0 AND square_footage > 0 AND zip_code IS NOT NULL
     WINDOW peers AS (PARTITION BY state, zip_code))

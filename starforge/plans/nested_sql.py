@@ -27,7 +27,8 @@ def _repaired(name: str) -> str:
     once = strict_json(name)
     twice = strict_json(f"json_extract_string({once}, '$')")
     return f"""CASE WHEN {is_absent(name)} THEN 'NaN' ELSE coalesce(
-        if(json_type({once}) = 'VARCHAR', {twice}, {once}), to_json({name}))::VARCHAR END AS {name}"""
+        if(json_type({once}) = 'VARCHAR', {twice}, {once}),
+        to_json({name}))::VARCHAR END AS {name}"""
 
 
 REPAIRED_DOCUMENTS = f"""
@@ -40,7 +41,8 @@ SELECT line_no, features_id,
     CASE WHEN {is_absent("features")} OR features = '' OR json_type(value) = 'NULL' THEN 'missing'
         ELSE coalesce({kind("value")}, 'malformed') END AS kind,
     nullif(value::VARCHAR, 'null') AS parsed,
-    CASE WHEN json_type(value) = 'OBJECT' THEN len(list_distinct(json_keys(value)))::INT END AS n_keys
+    CASE WHEN json_type(value) = 'OBJECT'
+        THEN len(list_distinct(json_keys(value)))::INT END AS n_keys
 FROM (SELECT *, {strict_json("features")} AS value FROM staged_features)"""
 
 FLAT_FEATURES = f"""
@@ -53,14 +55,16 @@ SELECT id, {member("traits", "architectureType", "string")} AS architecture_type
     {member("traits", "floorCount", "double")} AS floor_count,
     {member("traits", "garageSpaces", "double")} AS garage_spaces,
     {member("dues", "fee", "double")} AS hoa_fee
-FROM (SELECT id, {document("features")} AS traits, {document("hoa")} AS dues FROM {FIRST_RECORDS})"""
+FROM (SELECT id, {document("features")} AS traits, {document("hoa")} AS dues
+    FROM {FIRST_RECORDS})"""
 
 
 def entries(records: str, name: str) -> str:
     """The records, once for each ``entry_key`` and ``entry`` of the document in a column."""
     return f"""(
     SELECT records.*, found.key AS entry_key, found.value AS entry
-    FROM (SELECT *, {document(name)} AS opened FROM {records}) AS records, json_each(opened) AS found)"""
+    FROM (SELECT *, {document(name)} AS opened FROM {records}) AS records,
+        json_each(opened) AS found)"""
 
 
 def yearly(name: str) -> str:
@@ -88,11 +92,13 @@ WITH assessed AS (
 taxed AS (
     SELECT id, tax_year, {member("entry", "total", "double")} AS tax_total
     FROM {yearly("property_taxes")})
-SELECT * EXCLUDE (earlier), CASE WHEN assessed_value > 0 THEN tax_total / assessed_value END AS tax_rate,
+SELECT * EXCLUDE (earlier),
+    CASE WHEN assessed_value > 0 THEN tax_total / assessed_value END AS tax_rate,
     CASE WHEN earlier > 0 THEN assessed_value / earlier END AS value_ratio
 FROM (SELECT * FROM assessed FULL JOIN taxed USING (id, tax_year))
 LEFT JOIN (
-    SELECT id, tax_year + 1 AS tax_year, assessed_value AS earlier FROM assessed) USING (id, tax_year)"""
+    SELECT id, tax_year + 1 AS tax_year, assessed_value AS earlier
+    FROM assessed) USING (id, tax_year)"""
 
 SALE_HISTORY = f"""
 SELECT id, event_date, event_name, price, count(*) OVER (PARTITION BY id, event_date) AS n_records

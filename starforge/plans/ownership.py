@@ -66,12 +66,14 @@ def resolve_same_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that name one property because a chain of shared parcel numbers links them."""
     records = identified_records(spark, data_dir, *_PARCEL)
     blanks = ["", model.UNKNOWN.upper()]
-    parts = (words_to_null(F.upper(F.trim(name)), blanks).alias(name) for name in _PARCEL)
-    claims = records.select("id", *parts).dropna().distinct()
-    anchors = claims.groupBy(*_PARCEL).agg(F.min("id").alias("anchor"))
-    links = lookup(claims, anchors, _PARCEL).select("id", "anchor")
+    parcel = (words_to_null(F.upper(F.trim(name)), blanks).alias(name) for name in _PARCEL)
+    claims = materialize(records.select("id", *parcel).dropna().distinct())
+    parcels = claims.groupBy(*_PARCEL).agg(F.min("id").alias("anchor"), F.count("*").alias("n"))
+    links = lookup(claims, parcels.where(F.col("n") > 1), _PARCEL).select("id", "anchor")
 
-    ids = records.groupBy("id").agg(F.min("record_seq").alias("first_seen"), F.count("*").alias("n"))
+    ids = records.groupBy("id").agg(
+        F.min("record_seq").alias("first_seen"), F.count("*").alias("n")
+    )
     labelled = materialize(label_components(ids, "id", links))
     properties = labelled.groupBy("component").agg(
         F.min_by("id", "first_seen").alias("canonical_id"),

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.cells import is_one_of
-from starforge.functions.values import fold_name, nan_to_null
+from starforge.functions.values import fold_name
 from starforge.operators import profiling
-from starforge.operators.columns import fill_defaults
-from starforge.operators.dedupe import first_per_key
+from starforge.operators.columns import fill_defaults, nans_to_null
 from starforge.operators.joins import lookup
 from starforge.operators.ordering import head_rows
 from starforge.operators.skew import spread
@@ -30,7 +29,14 @@ _COMPARED_COLUMNS = [
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five records in arrival order."""
     records = read_table(spark, data_dir, "property_records").select(
-        "record_seq", "id", "city", "state", "zip_code", "property_type", "last_sale_date", "features"
+        "record_seq",
+        "id",
+        "city",
+        "state",
+        "zip_code",
+        "property_type",
+        "last_sale_date",
+        "features",
     )
     return head_rows(records, "record_seq", 5, "row_no")
 
@@ -61,7 +67,7 @@ def nested_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fractions, leading zeros and placeholders that the fact loader would destroy."""
     fact = model.FACT_PROPERTY
-    lines = read_table(spark, data_dir, "staged_fact")
+    lines = spread(read_table(spark, data_dir, "staged_fact"))
     return profiling.coercion_losses(lines, list(fact.columns), fact.rules)
 
 
@@ -92,9 +98,7 @@ def batch_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a first-row-wins load discards: repeated ids, and where their records differ."""
-    records = identified_records(spark, data_dir, *_COMPARED_COLUMNS)
-    numbers = [name for name, sql_type in records.dtypes if sql_type == "double"]
-    records = records.withColumns({name: nan_to_null(F.col(name)) for name in numbers})
+    records = nans_to_null(identified_records(spark, data_dir, *_COMPARED_COLUMNS))
     repeated = (
         records.groupBy("id")
         .agg(
@@ -154,8 +158,9 @@ def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_records"), F.min("record_seq").alias("first_seen"))
         .withColumns(place)
     )
+    commonest_first = F.struct(-F.col("n_records"), "first_seen")
     places = spellings.groupBy(*place).agg(
-        F.min_by(F.struct("city", "state"), F.struct(-F.col("n_records"), "first_seen")).alias("best"),
+        F.min_by(F.struct("city", "state"), commonest_first).alias("best"),
         F.count("*").alias("n_spellings"),
     )
     return (

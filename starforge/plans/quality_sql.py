@@ -30,7 +30,8 @@ FROM property_records"""
 
 
 RECORD_PROFILE = " UNION ALL".join(
-    _column_profile(place, *column) for place, column in enumerate(SCHEMAS["property_records"].items(), 1)
+    _column_profile(place, *column)
+    for place, column in enumerate(SCHEMAS["property_records"].items(), 1)
 )
 
 _NESTED_CELLS = f"""(
@@ -39,13 +40,15 @@ _NESTED_CELLS = f"""(
 
 JSON_KIND_CENSUS = f"""
 SELECT column_name,
-    CASE WHEN {is_absent("cell")} THEN 'absent' ELSE coalesce({kind("value")}, 'invalid') END AS kind,
+    CASE WHEN {is_absent("cell")} THEN 'absent'
+        ELSE coalesce({kind("value")}, 'invalid') END AS kind,
     count(*) AS n_records, min(record_seq) AS first_record_seq
 FROM (SELECT *, {strict_json("cell")} AS value FROM {_NESTED_CELLS}) GROUP BY ALL"""
 
 NESTED_KEY_CENSUS = rf"""
 WITH outers AS (
-    SELECT record_seq, column_name, if(regexp_matches(entry_key, '^\d'), '*', entry_key) AS stem, entry
+    SELECT record_seq, column_name,
+        if(regexp_matches(entry_key, '^\d'), '*', entry_key) AS stem, entry
     FROM {entries(_NESTED_CELLS, "cell")}),
 leaves AS (
     SELECT record_seq, column_name, stem AS key_path, entry FROM outers
@@ -74,7 +77,8 @@ FROM (
 BATCH_YIELD = f"""
 SELECT batch_id, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
     count(*) AS n_records, count(*) FILTER (NOT has_id) AS n_no_id,
-    count(*) FILTER (has_id AND new_id) AS n_new, count(*) FILTER (has_id AND NOT new_id) AS n_repeated,
+    count(*) FILTER (has_id AND new_id) AS n_new,
+    count(*) FILTER (has_id AND NOT new_id) AS n_repeated,
     count(*) FILTER (new_location) AS n_new_locations
 FROM (
     SELECT *, {HAS_ID} AS has_id, record_seq = min(record_seq) OVER (PARTITION BY id) AS new_id,
@@ -120,19 +124,22 @@ WHERE sale.sales_id IS NULL OR fact.last_sale_date IS DISTINCT FROM sale.last_sa
 
 SPELLING_VARIANTS = f"""
 SELECT city, state, first_value(city) OVER commonest AS canonical_city,
-    first_value(state) OVER commonest AS canonical_state, n_records, count(*) OVER place AS n_spellings
+    first_value(state) OVER commonest AS canonical_state, n_records,
+    count(*) OVER place AS n_spellings
 FROM (
     SELECT city, state, count(*) AS n_records, min(record_seq) AS first_seen FROM property_records
     WHERE {folded("city")} <> '' AND {folded("state")} <> '' GROUP BY city, state)
 WINDOW place AS (PARTITION BY {folded("city")}, {folded("state")}),
-    commonest AS (PARTITION BY {folded("city")}, {folded("state")} ORDER BY n_records DESC, first_seen)
+    commonest AS (
+        PARTITION BY {folded("city")}, {folded("state")} ORDER BY n_records DESC, first_seen)
 QUALIFY n_spellings > 1"""
 
 PROPOSED_COUNTIES = """
 WITH best AS (
     SELECT state, zip_code, county AS proposed_county, count(*) AS n_support,
         sum(count(*)) OVER (PARTITION BY state, zip_code)::BIGINT AS n_evidence
-    FROM property_records WHERE lower(county) NOT IN ('', 'unknown') AND state <> '' AND zip_code <> ''
+    FROM property_records
+    WHERE lower(county) NOT IN ('', 'unknown') AND state <> '' AND zip_code <> ''
     GROUP BY state, zip_code, county
     QUALIFY row_number() OVER (PARTITION BY state, zip_code ORDER BY count(*) DESC, county) = 1)
 SELECT record_seq, state, zip_code, proposed_county, coalesce(n_support, 0) AS n_support,

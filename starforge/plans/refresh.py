@@ -1,36 +1,52 @@
 """The end-to-end jobs: rebuild the warehouse from responses, or add an extract to it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.errors import ExtractError
 from starforge.operators.dedupe import first_per_key
 from starforge.operators.dimensions import attach_keys, distinct_stored_members, new_members
 from starforge.operators.joins import lookup, lookup_all
-from starforge.operators.loading import load_staged
 from starforge.operators.skew import spread
 from starforge.plans import loaded_form, model
-from starforge.plans.inputs import STORED, has_id, read_table
+from starforge.plans.extract import page_requests
+from starforge.plans.inputs import LINE_NO, STORED, has_id, read_table
 from starforge.plans.load import property_warehouse
-from starforge.plans.staging import LINE_NO, stage_star
+from starforge.plans.staging import stage_star
 from starforge.registry import job
-from starforge.sources import landing
+from starforge.sources import http, landing
+from starforge.sources.jdbc import Database
+from starforge.sources.loading import load_report, load_staged
 from starforge.sources.warehouse import SOURCE, Warehouse
 from starforge.specs import DimensionSpec, TableSpec
 from starforge.workspace import concurrently, materialize, scratch_path
 
 
-def refresh(responses: DataFrame, staging: str, warehouse: Warehouse, strict: bool = False) -> None:
-    """Land the responses, stage their star as CSV, then reset the warehouse and load it.
+def refresh(
+    responses: DataFrame,
+    staging: str,
+    warehouse: Warehouse,
+    strict: bool = False,
+    database: Database | None = None,
+) -> DataFrame:
+    """Land the responses, stage their star as CSV, reset and load the warehouse, and report on it.
 
     The landing and the CSV files are kept in ``landing`` and ``csv`` under ``staging``. With
     ``strict``, a staged line that does not fit fails the run before the warehouse is touched.
+    A ``database`` is then reset as well, and loaded from the warehouse.
     """
     landed = landing.land_responses(responses, f"{staging}/landing")
     numbered = landed.select(F.col("record_no").alias(model.PROPERTY_STAR.order), "record_json")
     fields = {**model.SCALAR_FIELDS, "features": model.NESTED_FIELDS["features"]}
     records = materialize(landing.typed_records(spread(numbered), fields).drop("n_mistyped"))
     staged = stage_star(records, f"{staging}/csv")
-    load_staged(warehouse, staged, LINE_NO, reset=True, strict=strict, verify=True)
+    lines = load_staged(warehouse, staged, LINE_NO, reset=True, strict=strict, verify=True)
+    if database:
+        database.create_tables(model.TABLES, reset=True)
+        database.load(model.TABLES, {spec.name: warehouse.read(spec) for spec in model.TABLES})
+    return load_report(warehouse, lines)
 
 
 def add_extract(records: DataFrame, warehouse: Warehouse) -> None:
@@ -99,6 +115,34 @@ def full_refresh(
     )
 
 
+@job
+def refresh_from_service(
+    spark: SparkSession,
+    endpoint: str,
+    output: str,
+    headers: Mapping[str, str],
+    pages: int = 1,
+    strict: bool = False,
+    database: Database | None = None,
+) -> DataFrame:
+    """Rebuild the warehouse from pages of 100,000 records fetched from the HTTP service."""
+    responses = http.fetch_responses(page_requests(spark, endpoint, pages), headers)
+    return _refresh_unless_empty(responses, output, strict, database)
+
+
+@job
+def refresh_from_files(
+    spark: SparkSession,
+    json_path: str,
+    output: str,
+    strict: bool = False,
+    database: Database | None = None,
+) -> DataFrame:
+    """Rebuild the warehouse from saved extracts, taken in the order of their paths."""
+    responses = landing.read_json_arrays(spark, json_path)
+    return _refresh_unless_empty(responses, output, strict, database)
+
+
 @job
 def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the records to a copy of the stored star, keeping its keys, and list all facts.
@@ -132,3 +176,13 @@ def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None =
         "sale_date",
         "sale_price",
     )
+
+
+def _refresh_unless_empty(
+    responses: DataFrame, output: str, strict: bool, database: Database | None
+) -> DataFrame:
+    # An outage or an expired key must not replace the warehouse with an empty one.
+    if not landing.holds_records(responses):
+        raise ExtractError("no response holds a record; the warehouse was left as it is")
+    warehouse = property_warehouse(responses.sparkSession, f"{output}/warehouse")
+    return refresh(responses, f"{output}/staging", warehouse, strict, database)

@@ -36,11 +36,13 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate five percentiles of the sale prices in each state, to within 0.2% in rank."""
     facts = read_table(spark, data_dir, "stored_fact").where(F.col("last_sale_price") > 0)
     shares = [percent / 100 for percent in _PERCENTILES]
-    prices = F.percentile_approx(F.col("last_sale_price").cast("double"), shares, _QUANTILE_ACCURACY)
+    price = F.col("last_sale_price").cast("double")
+    prices = F.percentile_approx(price, shares, _QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(_PERCENTILES), prices)
     return (
         with_location(facts, data_dir, "state")
         .groupBy("state")
-        .agg(F.count("*").alias("n_priced"), F.map_from_arrays(F.lit(_PERCENTILES), prices).alias("at"))
+        .agg(F.count("*").alias("n_priced"), by_percent.alias("at"))
         .select("*", F.explode("at").alias("pct", "price"))
         .select("state", "pct", "n_priced", "price")
     )

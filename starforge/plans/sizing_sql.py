@@ -7,7 +7,8 @@ WITH keys AS (
     SELECT date_trunc('month', fetched_at AT TIME ZONE 'UTC')::DATE AS fetch_month,
         unnest(['property', 'location', 'sale', 'features']) AS key_name,
         unnest([id, to_json([city, state, zip_code, coalesce(county, 'unknown')])::VARCHAR,
-            coalesce(last_sale_date, 'unknown') || ' ' || coalesce({no_nan("last_sale_price")} + 0, 0),
+            coalesce(last_sale_date, 'unknown') || ' '
+                || coalesce({no_nan("last_sale_price")} + 0, 0),
             to_json([features])::VARCHAR]) AS key
     FROM property_records)
 SELECT key_name, fetch_month, count(*) AS n_records, count(DISTINCT key) AS distinct_in_month,

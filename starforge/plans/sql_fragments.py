@@ -53,7 +53,8 @@ def strict_json(text: str) -> str:
     """The text as compact JSON, or null. DuckDB alone would accept NaN and trailing commas."""
     outside_strings = r"""regexp_replace(raw, '"([^"\\]|\\.)*"', '""', 'g')"""
     return rf"""list_transform([{text}], lambda raw: CASE WHEN json_valid(raw)
-        AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]') THEN json(raw) END)[1]"""
+        AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]')
+        THEN json(raw) END)[1]"""
 
 
 def peeled(text: str) -> str:

@@ -5,19 +5,17 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge import files
 from starforge.operators.columns import count_true
 from starforge.operators.dimensions import build_star
 from starforge.operators.skew import spread
 from starforge.operators.type_inference import infer_cell_types
 from starforge.plans import model
-from starforge.plans.inputs import read_table
+from starforge.plans.inputs import LINE_NO, read_table
 from starforge.registry import job
-from starforge.sources import csv_files, csv_tables, files
+from starforge.sources import csv_files, csv_tables
 from starforge.workspace import concurrently, scratch_path
 
-# The first cell of every staged line: the record's or member's place in the extract.
-LINE_NO = "line_no"
-
 
 def staged_lines(records: DataFrame) -> dict[str, DataFrame]:
     """The four data sets of the records' star, under the source's names for the columns."""
@@ -61,7 +59,9 @@ def finish_staging(records: DataFrame, folder: str, save: list[str], use: list[s
         lines, found = csv_files.read_csv_or(records.sparkSession, f"{folder}/{name}", fallback)
         origin = "written" if name in written else "kept" if found else "fallback"
         return lines.agg(
-            F.lit(name).alias("dataset"), F.lit(origin).alias("origin"), F.count("*").alias("n_rows")
+            F.lit(name).alias("dataset"),
+            F.lit(origin).alias("origin"),
+            F.count("*").alias("n_rows"),
         )
 
     written = [
@@ -91,6 +91,14 @@ def transform_and_stage(spark: SparkSession, data_dir: str, output: str | None =
     return functools.reduce(DataFrame.unionByName, map(describe, staged, staged.values()))
 
 
+@job
+def resume_staging(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Stage whichever of the four data sets a staging folder lacks, and keep the finished ones."""
+    names = [spec.name for spec in model.TABLES]
+    records = read_table(spark, data_dir, "property_records")
+    return finish_staging(records, output, save=names, use=names)
+
+
 @job
 def rewrite_staged_files(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -111,7 +119,8 @@ def read_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read fact files whose headers differ in order, case and number into one table of text."""
     columns = [*model.FACT_PROPERTY.columns, *model.FACT_PROPERTY.ignored]
     fact_files = spread(read_table(spark, data_dir, "fact_csv_files"))
-    return csv_tables.rows_by_header(fact_files, dict(zip(columns, columns)), ignore_underscores=True)
+    headers = {name: name for name in columns}
+    return csv_tables.rows_by_header(fact_files, headers, ignore_underscores=True)
 
 
 @job

@@ -19,7 +19,9 @@ SELECT '{spec.name}' AS dataset, '{header}' AS header, count(*) AS n_rows,
 FROM (SELECT {distinct} {", ".join(spec.columns)} FROM keyed)"""
 
 
-STAGED_DATA_SETS = f"WITH keyed AS {KEYED_RECORDS}" + " UNION ALL".join(map(_described, model.TABLES))
+STAGED_DATA_SETS = f"WITH keyed AS {KEYED_RECORDS}" + " UNION ALL".join(
+    map(_described, model.TABLES)
+)
 
 REWRITTEN_FACT = "SELECT line_no, nullif(COLUMNS(* EXCLUDE (line_no, hoa)), '') FROM staged_fact"
 
@@ -30,7 +32,8 @@ _CSV_LINES = r"""(
             regexp_extract_all(csv_text || chr(10), '("([^"]|"")*"|[^,\n]*?)(,|\r?\n)') AS tokens
         FROM fact_csv_files),
     tokens AS (
-        SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM files),
+        SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place
+        FROM files),
     cells AS (
         SELECT file_id, place, regexp_replace(token, '(,|\r?\n)$', '') AS cell,
             count(*) FILTER (NOT ends_with(token, ',')) OVER (PARTITION BY file_id ORDER BY place
@@ -45,14 +48,16 @@ _CSV_LINES = r"""(
 def csv_rows(headers: Mapping[str, str], ignored: str = "") -> str:
     """The files' data lines, with the cell under each header; ``ignored`` does not count in one."""
     cells = ", ".join(
-        f"nullif(cells[list_position(header, '{header.lower().replace(ignored, '')}')], '') AS {name}"
+        f"nullif(cells[list_position(header, '{header.lower().replace(ignored, '')}')], '')"
+        f" AS {name}"
         for name, header in headers.items()
     )
     return f"""
 WITH lines AS {_CSV_LINES}
 SELECT file_id, row_no, {cells}
 FROM lines JOIN (
-    SELECT file_id, list_transform(cells, lambda name: replace(lower(name), '{ignored}', '')) AS header
+    SELECT file_id,
+        list_transform(cells, lambda name: replace(lower(name), '{ignored}', '')) AS header
     FROM lines WHERE row_no = 0) USING (file_id)
 WHERE row_no > 0"""
 

@@ -67,7 +67,7 @@ def build_fact_property(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_from_other_schema(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build and write a star of the event log. Only its description differs from the properties'."""
+    """Build and write a star of the event log, from nothing but another description."""
     star = build_star(read_table(spark, data_dir, "events"), EVENT_STAR)
     written = replace_tables(star, output or scratch_path(spark, "event-star"))
     return written[EVENT_STAR.fact_name]

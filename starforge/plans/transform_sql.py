@@ -25,7 +25,8 @@ def keyed(records: str) -> str:
         SELECT *, min(record_seq) OVER (PARTITION BY {LOCATION}) AS first_location,
             min(record_seq) OVER (PARTITION BY {SALE}) AS first_sale,
             min(record_seq) OVER (PARTITION BY features) AS first_features
-        FROM (SELECT * REPLACE ({_FILLED}, {normalised("features")} AS features) FROM {records})))"""
+        FROM (SELECT * REPLACE ({_FILLED}, {normalised("features")} AS features)
+            FROM {records})))"""
 
 
 KEYED_RECORDS = keyed("property_records")

@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge import files
 from starforge.operators.columns import nested_as_json
 from starforge.operators.type_inference import with_inferred_types
-from starforge.sources import files
 
 # Spark's defaults trim cells, treat a backslash as an escape and rewrite line ends inside cells.
 _DIALECT = {"header": "true", "escape": '"'}

@@ -44,8 +44,8 @@ def cells_by_header(csv_files: DataFrame) -> DataFrame:
 
     ``is_cell`` is false in the single row that each header of a file without data lines gives.
     """
-    named = F.transform("header", lambda name, index: F.struct(name.alias("name"), index.alias("at")))
-    distinct = F.filter(named, lambda head: F.array_position("header", head["name"]) == head["at"] + 1)
+    named = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    distinct = F.filter(named, lambda head, at: F.array_position("header", head["name"]) == at + 1)
     return (
         _split_files(csv_files)
         .transform(with_costly_columns, heads=distinct)

@@ -14,12 +14,14 @@ from starforge.functions import documents, parts
 from starforge.functions.binding import let
 from starforge.operators.columns import count_true, with_costly_columns
 from starforge.operators.ordering import number_rows, total_before
+from starforge.sources.http import RESPONSE_COLUMNS
 from starforge.sources.tables import replace_tables
+from starforge.specs import ddl
 from starforge.workspace import materialize
 
 RECORD_SCHEMA = "request_id bigint, element_no int, record_json string"
 LANDED_SCHEMA = f"{RECORD_SCHEMA}, record_no bigint"
-FAILED_SCHEMA = "request_id bigint, url string, status_code int, outcome string, body string"
+FAILED_SCHEMA = ddl({**RESPONSE_COLUMNS, "outcome": "string"})
 
 _FIELD_READERS = {
     "string": parts.as_string,
@@ -53,23 +55,28 @@ def open_responses(responses: DataFrame) -> DataFrame:
         place, text = (index + 1).alias("element_no"), parts.as_json(element).alias("record_json")
         return F.when(parts.is_object(element), F.struct(place, text))
 
-    succeeded = F.col("status_code").eqNullSafe(200)
-    elements = F.when(succeeded, parts.parse_array(F.col("body")))
     opened = with_costly_columns(
         responses.dropDuplicates(["request_id"]),
-        records=F.array_compact(F.transform(elements, numbered)),
+        records=F.array_compact(F.transform(_elements(), numbered)),
     )
     landed = F.col("records").isNotNull()
+    outcome = F.when(landed, "landed").when(_succeeded(), "unreadable").otherwise("failed")
     return opened.select(
         "request_id",
         "url",
+        "fetched_at",
         "status_code",
-        F.when(landed, "landed").when(succeeded, "unreadable").otherwise("failed").alias("outcome"),
+        outcome.alias("outcome"),
         F.when(~landed, F.col("body")).alias("body"),
         "records",
     )
 
 
+def holds_records(responses: DataFrame) -> bool:
+    """Whether landing would give any record. It stops at the first response that has one."""
+    return not responses.where(F.exists(_elements(), parts.is_object)).isEmpty()
+
+
 def records_of(opened: DataFrame) -> DataFrame:
     """``request_id``, ``element_no`` and ``record_json`` of every record in opened responses."""
     return opened.select("request_id", F.inline("records"))
@@ -155,3 +162,11 @@ def typed_records(records: DataFrame, fields: Mapping[str, tuple[str, str]]) ->
     opened = with_costly_columns(opened, _keys=sent_keys)
     kept = [name for name in records.columns if name != "record_json"]
     return opened.select(*kept, *columns, count_true(mistyped).alias("n_mistyped"))
+
+
+def _succeeded() -> Column:
+    return F.col("status_code") == 200
+
+
+def _elements() -> Column:
+    return F.when(_succeeded(), parts.parse_array(F.col("body")))

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge import files
 from starforge.errors import RejectedLinesError
 from starforge.operators.columns import count_true
 from starforge.operators.conform import conform, is_faulty
 from starforge.operators.dedupe import first_per_key
 from starforge.operators.joins import lookup
-from starforge.sources import files
+from starforge.operators.skew import spread
 from starforge.sources.warehouse import SOURCE, Warehouse
 from starforge.specs import TableSpec, load_order
 from starforge.workspace import concurrently, materialize
@@ -31,20 +32,24 @@ def load_staged(
     reset: bool = False,
     strict: bool = False,
     verify: bool = False,
+    load_id: str | None = None,
 ) -> dict[str, DataFrame]:
     """Load all-text tables, given by table name, and return their conformed lines.
 
     Every line is checked before any table is touched, so in ``strict`` mode one rejected line
     leaves the warehouse as it was. Each table is then committed on its own, after those it points
     at. Without ``reset`` stored keys are skipped, so a load that stopped can simply be run again.
+    Given the ``load_id`` of that load, the tables that it finished are not even read.
     ``verify`` checks the keys of the written rows once more before each commit.
     """
     spark = warehouse.spark
     by_name = {spec.name: spec for spec in warehouse.specs}
     specs = [by_name[name] for name in staged]
+    if load_id and not reset:
+        specs = [spec for spec in specs if not warehouse.has_load(spec, load_id)]
 
     def screen(spec: TableSpec) -> tuple[str, DataFrame]:
-        lines = materialize(conform(staged[spec.name], spec, [order]))
+        lines = materialize(conform(spread(staged[spec.name]), spec, [order]))
         path = warehouse.quarantine_path(spec)
         rejected = quarantine(lines, path)
         if strict and (count := rejected.count()):
@@ -53,7 +58,7 @@ def load_staged(
 
     def insert(spec: TableSpec) -> None:
         accepted = conformed[spec.name].where(~is_faulty()).select(order, "row.*")
-        warehouse.insert_new(spec, accepted, order, verify)
+        warehouse.insert_new(spec, accepted, order, verify, load_id)
 
     conformed = dict(concurrently(spark, screen, specs))
     if reset:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from starforge import files
 from starforge.operators.dedupe import last_per_key
-from starforge.sources import files
 from starforge.workspace import concurrently
 
 
@@ -18,7 +18,9 @@ def replace_tables(
     spark = next(iter(tables.values())).sparkSession
 
     def write(draft: str) -> None:
-        concurrently(spark, lambda name: tables[name].write.save(f"{draft}/{name}", file_format), tables)
+        concurrently(
+            spark, lambda name: tables[name].write.save(f"{draft}/{name}", file_format), tables
+        )
 
     files.replace_folder(folder, write)
     return {
@@ -62,16 +64,12 @@ class AppendTable:
         return files.exists(f"{self.path}/{commit}")
 
     def append(
-        self,
-        rows: DataFrame,
-        commit: str | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, commit: str, audit: Callable[[DataFrame], None] | None = None
     ) -> None:
-        """Add rows as one commit. A named commit that already exists is not made again.
+        """Add rows as one named commit. A commit that already exists is not made again.
 
         ``audit`` sees the written rows before anyone else does, and stops the commit by raising.
         """
-        commit = commit or f"load-{files.unique_name()}"
         if self.has_commit(commit):
             return
         draft = f"_drafts/{files.unique_name()}"

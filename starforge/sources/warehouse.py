@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starforge import files
 from starforge.errors import StarforgeError
 from starforge.operators.constraints import assert_keys_hold
 from starforge.operators.dedupe import first_per_key
-from starforge.operators.joins import resolve_foreign_keys
-from starforge.sources import files
+from starforge.operators.joins import relevant_part, resolve_foreign_keys
 from starforge.sources.tables import AppendTable
 from starforge.specs import TableSpec, ddl, load_order
 
@@ -84,7 +84,13 @@ class Warehouse:
         """The primary keys that a table holds now."""
         return self.read_with_source(spec).select(spec.key)
 
-    def append(self, spec: TableSpec, rows: DataFrame, verify: bool = True) -> None:
+    def has_load(self, spec: TableSpec, load_id: str) -> bool:
+        """Whether the load of this name was committed to a table."""
+        return self._folder(spec).has_commit(f"load-{load_id}")
+
+    def append(
+        self, spec: TableSpec, rows: DataFrame, verify: bool = True, load_id: str | None = None
+    ) -> None:
         """Commit rows all at once. ``verify`` checks their keys before they become visible."""
 
         def audit(written: DataFrame) -> None:
@@ -92,21 +98,26 @@ class Warehouse:
 
         folder = self._folder(spec)
         typed = rows.to(StructType.fromDDL(folder.schema))
-        folder.append(typed, audit=audit if verify else None)
+        folder.append(typed, f"load-{load_id or files.unique_name()}", audit if verify else None)
         self.spark.catalog.refreshTable(self.name_of(spec))
 
     def insert_new(
-        self, spec: TableSpec, rows: DataFrame, order: str, verify: bool = False
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        order: str,
+        verify: bool = False,
+        load_id: str | None = None,
     ) -> None:
         """Insert rows whose key is new: a stored row wins, then the one with the lowest ``order``.
 
         A foreign key that names no stored row becomes null. Inserting twice equals inserting once.
         """
-        fresh = first_per_key(rows, [spec.key], [order])
+        resolved = resolve_foreign_keys(rows, self._parent_keys(spec))
+        fresh = first_per_key(resolved, [spec.key], [order])
         if not self.is_new(spec):
-            fresh = fresh.join(self.keys(spec), spec.key, "left_anti")
-        resolved = resolve_foreign_keys(fresh, self._parent_keys(spec))
-        self.append(spec, resolved.withColumnRenamed(order, SOURCE), verify=verify)
+            fresh = fresh.join(relevant_part(self.keys(spec), rows, [spec.key]), spec.key, "anti")
+        self.append(spec, fresh.withColumnRenamed(order, SOURCE), verify, load_id)
 
     def quarantine_path(self, spec: TableSpec) -> str:
         """Where the lines that the table's latest load rejected are kept."""

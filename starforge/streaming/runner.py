@@ -9,9 +9,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.sources import files
+from starforge import files
 from starforge.sources.tables import KeyedTable
 from starforge.specs import ddl
+from starforge.workspace import short_lived_steps
 
 
 def read_arrivals(
@@ -44,8 +45,13 @@ def run_batches(
     It returns once all files that have arrived are done. With an ``interval`` such as
     ``1 minute`` it keeps running and looks for new files that often.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     writer.start(checkpointLocation=f"{folder}/progress").awaitTermination()
 
 

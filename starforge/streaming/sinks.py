@@ -10,14 +10,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from starforge.operators.columns import fill_defaults, require_columns
 from starforge.operators.dedupe import first_per_key
 from starforge.operators.dimensions import attach_keys, new_members
+from starforge.operators.joins import relevant_part
 from starforge.sources import landing
 from starforge.sources.tables import AppendTable
 from starforge.specs import DimensionSpec, StarSpec
 from starforge.streaming.runner import commit_name, run_batches
-from starforge.workspace import cached, concurrently
+from starforge.workspace import concurrently, materialize
 
 
-def land(responses: DataFrame, folder: str, interval: str | None = None) -> tuple[DataFrame, DataFrame]:
+def land(
+    responses: DataFrame, folder: str, interval: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Append each request's raw records to ``records``, or its response to ``failed``, as JSON.
 
     Returns the ledger of requests with their outcomes, and the landed records.
@@ -29,11 +32,11 @@ def land(responses: DataFrame, folder: str, interval: str | None = None) -> tupl
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit = commit_name(batch_id)
-        unseen = landing.open_responses(batch).join(ledger.read(), "request_id", "left_anti")
-        with cached(unseen):
-            records.append(landing.records_of(unseen), commit)
-            failed.append(landing.failures_of(unseen), commit)
-            ledger.append(unseen.select("request_id", "outcome"), commit)
+        seen = relevant_part(ledger.read(), batch, ["request_id"])
+        unseen = materialize(landing.open_responses(batch).join(seen, "request_id", "left_anti"))
+        records.append(landing.records_of(unseen), commit)
+        failed.append(landing.failures_of(unseen), commit)
+        ledger.append(unseen.select("request_id", "outcome"), commit)
 
     run_batches(responses, handle, folder, interval)
     return ledger.read(), records.read()
@@ -47,7 +50,7 @@ def insert_first_seen(
     table = AppendTable(rows.sparkSession, f"{folder}/table", rows.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = stored_keys.union(table.read().select(*keys))
+        known = relevant_part(stored_keys.union(table.read().select(*keys)), batch, keys)
         fresh = first_per_key(batch, keys, [order]).join(known, keys, "left_anti")
         table.append(fresh, commit_name(batch_id))
 

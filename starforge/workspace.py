@@ -1,26 +1,20 @@
 """Shared scratch space, lineage cuts and concurrent Spark actions."""
 
 import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge import files
 from starforge.errors import StarforgeError
-from starforge.sources import files
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks of the session see this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
+_steps_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("steps", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -29,19 +23,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     It lies in the shared folder named by ``spark.checkpoint.dir``. Only a session on a single
     machine may go without that setting.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_on_one_machine(spark):
-            raise StarforgeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return f"{_run_folder(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-@functools.cache
-def _run_folder(context, shared: str) -> str:
-    folder = f"{shared.rstrip('/')}/starforge-{uuid.uuid4().hex}"
-    files.make_temporary_folder(folder)
-    return folder
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,24 +33,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning and a true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = f"{_steps_folder.get() or _scratch_folder(spark)}/step-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextlib.contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a few actions. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Free what `materialize` writes in a block at its end, not when the application ends."""
+    with files.temporary_folder(_scratch_folder(spark)) as folder:
+        outer = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(outer)
 
 
-def concurrently(
+def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run a Spark action for each of a few items at once, so that small ones fill idle cores."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(
+                contextvars.copy_context().run, inheritable_thread_target(spark)(action), item
+            )
+            for item in items
+        ]
     return [future.result() for future in running]
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise StarforgeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _application_folder(context, shared or f"file://{tempfile.gettempdir()}")
+
+
+@functools.cache
+def _application_folder(context: SparkContext, shared: str) -> str:
+    return files.application_folder(shared.rstrip("/"), f"starforge-{context.applicationId}")

@@ -26,7 +26,9 @@ ARROW_TYPES = {
 }
 
 NAN, INFINITY = float("nan"), float("inf")
+NOT_FINITE = (NAN, INFINITY, -INFINITY)
 BLANKS = [None, "", "unknown", "Unknown", " "]
+ODD_IDS = [*BLANKS, "007", "7", *["hot"] * 25]
 FREE_TEXT = [
     *BLANKS,
     'LOT 2, "BLK" A',
@@ -69,17 +71,28 @@ DAYS = [
 ]
 NUMBER_CELLS = [
     *BLANKS,
-    *["3", "3.0", "-2.5", "-0.5", "+4", " 5 ", ".5", "6.", "007", "1.25E7", "1.5e-3", "1e3", "1.5d"],
+    *["3", "3.0", "-2.5", "-0.5", "+4", " 5 ", ".5", "6.", "007"],
+    *["1.25E7", "1.5e-3", "1e3", "1.5d"],
     *["2147483647.9", "2147483648", "9" * 32, "9" * 33, "1,850", "True", "NaN", "٣", "4\n", "\t4"],
 ]
 KEY_CELLS = [*BLANKS, *map(str, range(1, 9)), "7.0", "07", " 3", "+2", "-1", "2.9", "x", "9" * 19]
+ID_CELLS = [*BLANKS, "p-1", "007", "7.0", "7"]
+EXTRA_CELLS = ["", "7", "TRUE", "1e3", "n/a", "9" * 19, " 5 ", "-1", "x"]
+ROOFS = ['5" Tile', "Château 🏠", " a\\", "1E5", ""]
 BROKEN_DOCUMENTS = [
     *[None, "", " ", "NaN", " NaN ", "null", "{}", "[]", "[1, 2]", "12", "2.50", "true", "hello"],
-    *['"hello"', '"12"', '"NaN"', '""', '"null"', "2 car garage", "1,2", "{} x", "[1]]", "{'a': 1}"],
+    *['"hello"', '"12"', '"NaN"', '""', '"null"'],
+    *["2 car garage", "1,2", "{} x", "[1]]", "{'a': 1}"],
     *['{"a": 1,}', '{"a": NaN}', '{"a": "cut', '"{\\"a\\": 1', '"a" "b"'],
 ]
-VALUES = [None, True, "yes", "12", 0, -5, 2, 2.0, 2.5, 900, 5000, 12500000.5, [1], {"deep": {"x": 1}}]
-NAMES = ["Ann  Lee", " ann lee", "Straße LLC", "STRASSE LLC", "", " ", 7, None, ["Bo"], "Zoë 🏠", "ｚ"]
+VALUES = [
+    *[None, True, "yes", "12", 0, -5, 2, 2.0, 2.5, 900, 5000, 12500000.5],
+    *[[1], {"deep": {"x": 1}}],
+]
+NAMES = [
+    *["Ann  Lee", " ann lee", "Straße LLC", "STRASSE LLC"],
+    *["", " ", 7, None, ["Bo"], "Zoë 🏠", "ｚ"],
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -92,7 +105,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file with the columns of the named table."""
-    schema = pa.schema((column, ARROW_TYPES[sql_type]) for column, sql_type in SCHEMAS[name].items())
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items())
     pq.write_table(pa.Table.from_pylist(rows, schema), path, row_group_size=100)
 
 
@@ -111,7 +124,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "staged_fact": [{"line_no": index, **maker.fact_cells()} for index in range(400)],
         "stored_location": [maker.stored_location(key) for key in range(1, 40)],
         "stored_sale": [{"sales_id": key, **maker.stored_sale()} for key in range(1, 60, 2)],
-        "stored_features": [{"features_id": key, "features": maker.features()} for key in range(30)],
+        "stored_features": [{"features_id": n, "features": maker.features()} for n in range(30)],
         "stored_fact": [maker.stored_fact(f"P-{index}") for index in range(0, 900, 3)],
     }
     for rows in tables.values():
@@ -124,7 +137,8 @@ class _Maker(random.Random):
         return usual if self.random() < share else self.choice(odd)
 
     def some(self, entries: dict) -> dict:
-        return dict(self.sample(list(entries.items()), self.randint(len(entries) // 2, len(entries))))
+        count = self.randint(len(entries) // 2, len(entries))
+        return dict(self.sample(list(entries.items()), count))
 
     def document(self, value) -> str | None:
         text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
@@ -134,7 +148,7 @@ class _Maker(random.Random):
 
     def features(self) -> str | None:
         traits = {
-            "roofType": self.mostly(self.choice(['5" Tile', "Château 🏠", " a\\", "1E5", ""]), VALUES),
+            "roofType": self.mostly(self.choice(ROOFS), VALUES),
             "pool": self.mostly(self.random() < 0.5, VALUES),
             "floorCount": self.choice(VALUES),
             "Pool": True,
@@ -144,7 +158,8 @@ class _Maker(random.Random):
     def by_year(self, *fields: str) -> str | None:
         years = ["2019", "2021", "2022", "2023", "0999", "22", "20222", "year"]
         entries = (self.some({field: self.choice(VALUES) for field in fields}) for _ in years)
-        return self.document(self.some({year: self.mostly(next(entries), VALUES) for year in years}))
+        yearly = {year: self.mostly(next(entries), VALUES) for year in years}
+        return self.document(self.some(yearly))
 
     def history(self) -> str | None:
         days = ["2001-01-05", "2001-11-30", "2010-06-01", "2020-02-29", "2021-02-29", "2015-01-01T"]
@@ -155,10 +170,12 @@ class _Maker(random.Random):
             }
             for day in days
         }
-        return self.document(self.some({day: self.mostly(events[day], VALUES, 0.9) for day in days}))
+        daily = {day: self.mostly(events[day], VALUES, 0.9) for day in days}
+        return self.document(self.some(daily))
 
     def owner(self) -> str | None:
-        names = [self.mostly(f"Owner {self.randrange(200)}", NAMES) for _ in range(self.randrange(4))]
+        count = self.randrange(4)
+        names = [self.mostly(f"Owner {self.randrange(200)}", NAMES) for _ in range(count)]
         return self.document({"names": self.mostly(names, ["Ann Lee", {"a": "Bo"}, None], 0.9)})
 
     def location(self) -> dict:
@@ -176,7 +193,7 @@ class _Maker(random.Random):
             "record_seq": record_seq,
             "batch_id": self.randrange(5),
             "fetched_at": self.moment(),
-            "id": self.mostly(f"P-{self.randrange(300)}", [*BLANKS, "007", "7", *["hot"] * 25], 0.55),
+            "id": self.mostly(f"P-{self.randrange(300)}", ODD_IDS, 0.55),
             **self.location(),
             "property_type": self.mostly(self.choice(["Condo", "Land"]), BLANKS),
             **{name: self.mostly(3.0, NUMBERS, 0.85) for name in numbers},
@@ -197,14 +214,17 @@ class _Maker(random.Random):
         def element():
             record = self.record(0)
             fields = {key: record[name] for name, key in model.SOURCE_KEYS.items()}
-            fields = {key: value for key, value in fields.items() if value not in (NAN, INFINITY, -INFINITY)}
-            fields["features"] = self.mostly(self.some({"b": 2.0, "a": '🏠" '}), [fields["features"]])
+            fields = {key: value for key, value in fields.items() if value not in NOT_FINITE}
+            traits = self.some({"b": 2.0, "a": '🏠" '})
+            fields["features"] = self.mostly(traits, [fields["features"]])
             fields[self.choice([*fields, "ID", "extra"])] = self.choice(VALUES)
-            return self.mostly(self.some(fields), [None, 0, "end", '{"id": "x"}', [{"id": "y"}], {}], 0.9)
+            no_records = [None, 0, "end", '{"id": "x"}', [{"id": "y"}], {}]
+            return self.mostly(self.some(fields), no_records, 0.9)
 
         elements = [element() for _ in range(self.randrange(9))]
         body = json.dumps(elements, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5)
-        broken = [None, "", body[:-1], f"{body} x", f'{{"data": {body}}}', json.dumps(body), "<html>"]
+        wrapped = [f'{{"data": {body}}}', json.dumps(body)]
+        broken = [None, "", body[:-1], f"{body} x", *wrapped, "<html>"]
         return {
             "request_id": request_id,
             "url": f"https://records.example/{request_id}",
@@ -216,29 +236,35 @@ class _Maker(random.Random):
     def fact_cells(self, clean: float = 0.9) -> dict:
         pools = {"string": FREE_TEXT, "bigint": KEY_CELLS}
         cells = {
-            name: self.choice(pools[kind]) if kind in pools else self.mostly("2.5", NUMBER_CELLS, clean)
+            name: self.choice(pools[kind])
+            if kind in pools
+            else self.mostly("2.5", NUMBER_CELLS, clean)
             for name, kind in model.FACT_PROPERTY.columns.items()
         }
         return cells | {
-            "id": self.mostly(f"P-{self.randrange(250)}", [*BLANKS, "p-1", "007", "7.0", "7"], clean),
+            "id": self.mostly(f"P-{self.randrange(250)}", ID_CELLS, clean),
             "last_sale_date": self.mostly("2021-07-09T00:00:00.000Z", DAYS, clean),
             "hoa": self.choice(BROKEN_DOCUMENTS),
         }
 
     def csv_file(self, file_id: int) -> dict:
         columns = [*model.FACT_PROPERTY.columns, "hoa"]
-        columns = self.mostly(columns, [self.sample(columns, 12), ["id"], [*columns, "bedrooms"]], 0.5)
+        layouts = [self.sample(columns, 12), ["id"], [*columns, "bedrooms"]]
+        columns = self.mostly(columns, layouts, 0.5)
         spell = self.choice([str, str.upper, str.lower])
         text = io.StringIO()
         ending = self.choice(["\n", "\r\n"])
-        writer = csv.writer(text, lineterminator=ending, quoting=self.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL]))
-        writer.writerow([*(spell(model.SOURCE_KEYS.get(name, name)) for name in columns), f"x{file_id % 9}"])
+        quoting = self.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL])
+        writer = csv.writer(text, lineterminator=ending, quoting=quoting)
+        header = [spell(model.SOURCE_KEYS.get(name, name)) for name in columns]
+        writer.writerow([*header, f"x{file_id % 9}"])
         for _ in range(self.randrange(6) if file_id % 9 else 0):
             cells = [self.fact_cells(0.98)[name] for name in columns]
-            cells += [["", "7", "TRUE", "1e3", "n/a", "9" * 19, " 5 ", "-1", "x"][file_id % 9], "surplus"]
+            cells += [EXTRA_CELLS[file_id % 9], "surplus"]
             writer.writerow(cells[: self.mostly(len(cells), [1, 5, len(cells) - 1])])
             text.write(self.mostly("", [ending], 0.9))
-        whole = self.mostly(text.getvalue(), [text.getvalue().removesuffix(ending), "", ending], 0.8)
+        whole = text.getvalue()
+        whole = self.mostly(whole, [whole.removesuffix(ending), "", ending], 0.8)
         return {"file_id": file_id, "file_name": f"{file_id}.csv", "csv_text": whole}
 
     def event(self) -> dict:
@@ -262,7 +288,8 @@ class _Maker(random.Random):
         }
 
     def staged_features(self, line_no: int) -> dict:
-        return {"line_no": line_no, "features_id": self.choice(KEY_CELLS), "features": self.features()}
+        key = self.choice(KEY_CELLS)
+        return {"line_no": line_no, "features_id": key, "features": self.features()}
 
     def stored_location(self, key: int) -> dict:
         return {"location_id": key, **self.location(), "zip_code": self.mostly("2134", ZIP_CODES)}
@@ -270,13 +297,19 @@ class _Maker(random.Random):
     def stored_sale(self) -> dict:
         sold = date(2021, 12, 31) + timedelta(days=self.choice([0, 1, 31, 364, 365, 366, 730]))
         prices = [None, *map(Decimal, ["0", "-2", "-2.5", "1", "100", "100.75", "250", "9000"])]
-        return {"last_sale_date": self.mostly(sold, [None], 0.85), "last_sale_price": self.choice(prices)}
+        return {
+            "last_sale_date": self.mostly(sold, [None], 0.85),
+            "last_sale_price": self.choice(prices),
+        }
 
     def stored_fact(self, property_id: str) -> dict:
         areas = [None, *map(Decimal, ["0", "-1", "10", "25", "1850"])]
         return {
             "id": self.mostly(property_id, [f"{property_id} ", f"🏠{property_id}"], 0.9),
-            **{name: self.mostly(self.randrange(70), [None, 1, 1, 1], 0.5) for name in model.FACT_PROPERTY.foreign_keys},
+            **{
+                name: self.mostly(self.randrange(70), [None, 1, 1, 1], 0.5)
+                for name in model.FACT_PROPERTY.foreign_keys
+            },
             "bedrooms": self.choice([None, -1, 0, 1, 2, 3, 4, 5, 99]),
             "bathrooms": self.choice([None, 0, 2]),
             "square_footage": self.choice(areas),
