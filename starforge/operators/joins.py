@@ -10,6 +10,8 @@ from starforge.operators.skew import hot_key_hashes, is_small, shuffle_partition
 from starforge.workspace import concurrently, materialize
 
 _SALT = "_salt"
+# Salts are hashed to tasks, so with only a few of them some task would get several.
+_FEWEST_SALTS = 256
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -88,7 +90,7 @@ def _salted_lookup(
     A row's salt comes from its partition and its first other column. A random one would not do:
     a task that runs again after an executor is lost must send every row where it went before.
     """
-    shares = shuffle_partitions(rows)
+    shares = max(shuffle_partitions(rows), _FEWEST_SALTS)
     keys = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
     is_hot = F.xxhash64(*keys).isin(*hot_hashes)
     others = [

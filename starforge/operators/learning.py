@@ -101,7 +101,7 @@ def cluster(points: DataFrame, key: str, n_segments: int) -> DataFrame:
     axes = [name for name in points.columns if name != key]
     moments = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in axes)
     n_points, *scales = points.agg(F.count("*"), *moments).first()
-    if not n_points:
+    if not any(varies for _, _, varies in scales):
         return points.select(key, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
     scaled = points.withColumns(
         {

@@ -17,6 +17,11 @@ SELECT key_name, fetch_month, count(*) AS n_records, count(DISTINCT key) AS dist
         AS distinct_so_far
 FROM keys GROUP BY key_name, fetch_month"""
 
+SORTED_PRICES = """
+SELECT state, list(last_sale_price::DOUBLE ORDER BY last_sale_price) AS prices
+FROM stored_fact LEFT JOIN stored_location USING (location_id)
+WHERE last_sale_price > 0 GROUP BY state"""
+
 HOT_JOIN_KEYS = """
 SELECT column_name, key_value, count(*) AS estimated_rows,
     (SELECT count(*) FROM stored_fact) AS n_facts

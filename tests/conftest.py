@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.fallback": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.log.level": "ERROR",
         },
     )

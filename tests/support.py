@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starforge.operators.skew import HOT_KEY_ROWS
 
@@ -22,6 +24,10 @@ AS_IF_HUGE = {
 }
 
 
+class Stop(Exception):
+    """Raised by a test to cut a job short."""
+
+
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
@@ -35,6 +41,21 @@ def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession
     return sibling
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table of the given rows that needs no Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]
+) -> list:
+    """The value of a column function for each of the texts."""
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return [value for (value,) in rows.select(function(rows.text)).collect()]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -45,9 +66,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the order they came in."""
-    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
@@ -60,9 +81,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
-def physical_plan(frame: DataFrame) -> str:
+def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: tuple) -> list:
