@@ -13,3 +13,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     a document would be parsed again for every use.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def apply(function: str, value: Column) -> Column:
+    """Like `let`, for a body that is given as a SQL lambda such as ``x -> x + 1``."""
+    return F.call_function("transform", F.array(value), F.expr(function))[0]

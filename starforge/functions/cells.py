@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starforge.functions.binding import let
+from starforge.functions.binding import apply
 
 INTEGER = r"^ *+[+-]?\d++ *+\z"
 DECIMAL_NUMBER = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -20,8 +20,18 @@ NUMERAL = r"^ *+[+-]?(?:\d++|(?:\d++\.\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+\z"
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d(?:T|\z)"
 _TIDY_NUMERAL = r"^(?:0|-?[1-9]\d*+)(?:\.\d*+)?\z"
 _SHORT_NUMERAL = r"^[+-]?\d{1,18}+(?:\.\d*+)?\z"
+
+# Digit arithmetic on a ``numeral``. It is SQL text because every column of a table needs a copy,
+# and building those from column objects would take longer than a small load does.
+_DIGITS = r"regexp_replace(numeral, r'[eE].*|\D', '')"
+_EXPONENT = r"coalesce(double(nullif(regexp_extract(numeral, r'[eE]([+-]?\d+)'), '')), 0)"
+_POINT = rf"greatest(length(regexp_extract(numeral, r'^[ +-]*(\d*)')) + {_EXPONENT}, 0)"
+_WHOLE_DIGITS = f"trim(LEADING '0' FROM rpad({_DIGITS}, try_cast({_POINT} AS int), '0'))"
 # Spelling out a larger exponent would let a cell of a few bytes fill the memory.
-_LARGEST_EXPONENT = 9999
+_TRUNCATED = rf"""numeral -> CASE WHEN {_EXPONENT} <= 9999 THEN
+    regexp_replace(regexp_extract(numeral, '^ *(-?)') || {_WHOLE_DIGITS}, r'^-?\z', '0') END"""
+_HAS_FRACTION = f"""numeral ->
+    substr({_DIGITS}, int(least({_POINT}, length(numeral))) + 1) RLIKE '[1-9]'"""
 
 
 def blank_to_null(cell: Column) -> Column:
@@ -50,7 +60,7 @@ def whole_number(cell: Column) -> Column:
     return (
         F.when(cell.rlike(_TIDY_NUMERAL), before_point)
         .when(cell.rlike(_SHORT_NUMERAL), before_point.cast("bigint").cast("string"))
-        .when(cell.rlike(NUMERAL), let(cell, _truncate_digits))
+        .when(cell.rlike(NUMERAL), apply(_TRUNCATED, cell))
     )
 
 
@@ -62,8 +72,7 @@ def truncate_numeral(cell: Column) -> Column:
 
 def has_fraction(numeral: Column) -> Column:
     """Whether the value of a numeral is not whole."""
-    after_point = F.least(_digits_before_point(numeral), F.length(numeral)).cast("int") + 1
-    return F.substr(_digits(numeral), after_point).rlike("[1-9]")
+    return numeral.rlike(r"[eE]|\.0*+[1-9]") & apply(_HAS_FRACTION, numeral)
 
 
 def strip_leading_zeros(cell: Column) -> Column:
@@ -97,23 +106,3 @@ def is_integer_type(sql_type: str) -> bool:
 def is_number_type(sql_type: str) -> bool:
     """Whether ``sql_type`` names one of Spark's numeric types."""
     return is_integer_type(sql_type) or sql_type.startswith(("decimal", "double", "float"))
-
-
-def _digits(numeral: Column) -> Column:
-    return F.regexp_replace(numeral, r"[eE].*|\D", "")
-
-
-def _exponent(numeral: Column) -> Column:
-    written = F.regexp_extract(numeral, r"[eE]([+-]?\d+)", 1)
-    return F.when(written == "", 0.0).otherwise(written.try_cast("double"))
-
-
-def _digits_before_point(numeral: Column) -> Column:
-    written = F.length(F.regexp_extract(numeral, r"^[ +-]*(\d*)", 1))
-    return F.greatest(written + _exponent(numeral), F.lit(0))
-
-
-def _truncate_digits(numeral: Column) -> Column:
-    kept = F.rpad(_digits(numeral), _digits_before_point(numeral).try_cast("int"), "0")
-    signed = F.concat(F.regexp_extract(numeral, "^ *(-?)", 1), F.ltrim(kept, F.lit("0")))
-    return F.when(_exponent(numeral) <= _LARGEST_EXPONENT, F.regexp_replace(signed, r"^-?\z", "0"))

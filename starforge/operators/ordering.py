@@ -19,6 +19,7 @@ PLACE = "_place"
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+_ROWS_PER_FINE_SLICE = 20_000
 
 
 def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -75,7 +76,9 @@ def with_neighbours_sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
     """Like `with_neighbours`, for keys of any size."""
-    sliced = range_slices(rows, [*keys, *order])
+    # Slices are hashed to tasks, which evens out only if each task gets many small ones.
+    finer = F.struct(SLICE, F.floor(F.col(PLACE) / _ROWS_PER_FINE_SLICE).alias("piece"))
+    sliced = range_slices(rows, [*keys, *order]).withColumn(SLICE, finer)
     whole = Window.partitionBy(*keys)
     across = whole.orderBy(SLICE)
     parts = sliced.groupBy(*keys, SLICE).agg(

@@ -181,4 +181,4 @@ def export_wide_properties(
         "sale_price",
         "features",
     )
-    return replace_partitioned(wide, output or scratch_path(spark, "export"), "state")
+    return replace_partitioned(wide, output or scratch_path(spark, "export"), "state", "id")

@@ -39,7 +39,10 @@ def stage_star(records: DataFrame, folder: str) -> dict[str, DataFrame]:
         concurrently(spark, lambda name: csv_files.write_csv(lines[name], f"{draft}/{name}"), lines)
 
     files.replace_folder(folder, write)
-    return {name: csv_files.read_csv(spark, f"{folder}/{name}") for name in lines}
+    return {
+        name: csv_files.read_csv(spark, f"{folder}/{name}", written.columns)
+        for name, written in lines.items()
+    }
 
 
 def finish_staging(records: DataFrame, folder: str, save: list[str], use: list[str]) -> DataFrame:

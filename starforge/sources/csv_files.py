@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge import files
 from starforge.operators.columns import nested_as_json
 from starforge.operators.type_inference import with_inferred_types
+from starforge.specs import ddl
 
 # Spark's defaults trim cells, treat a backslash as an escape and rewrite line ends inside cells.
 _DIALECT = {"header": "true", "escape": '"'}
@@ -45,12 +46,13 @@ def write_csv_if_absent(rows: Callable[[], DataFrame], path: str) -> bool:
     return True
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or data set under its header, with every cell as text and empty cells as null.
+def read_csv(spark: SparkSession, path: str, header: Sequence[str] = ()) -> DataFrame:
+    """Read a file or data set with every cell as text and empty cells as null.
 
-    A file whose header differs from that of the others fails the read.
+    A file fails the read unless it has the given ``header``, or else that of the other files.
     """
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+    schema = ddl(dict.fromkeys(header, "string")) or None
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema)
 
 
 def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -29,12 +29,13 @@ def replace_tables(
     }
 
 
-def replace_partitioned(rows: DataFrame, folder: str, column: str) -> DataFrame:
+def replace_partitioned(rows: DataFrame, folder: str, column: str, key: str) -> DataFrame:
     """Replace ``folder`` by one Parquet subfolder per value of ``column``, and read it back.
 
-    Rebalancing gives rare values few files and splits frequent ones over many tasks.
+    Sorting by the unique ``key`` as well gives rare values few files, splits frequent ones over
+    many tasks, and lets readers skip files when they look for a key.
     """
-    files.replace_folder(folder, rows.hint("rebalance", column).write.partitionBy(column).parquet)
+    files.replace_folder(folder, rows.orderBy(column, key).write.partitionBy(column).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

@@ -72,8 +72,8 @@ def test_a_keyed_table_keeps_the_newest_rows_through_replays_and_snapshots(spark
 
 def test_a_partitioned_export_replaces_all_earlier_folders(spark, tmp_path):
     schema, folder = "state string, id int", tmp_path / "export"
-    replace_partitioned(frame(spark, schema, [("gone", 1)]), str(folder), "state")
-    exported = replace_partitioned(frame(spark, schema, [("07", 2)]), str(folder), "state")
+    replace_partitioned(frame(spark, schema, [("gone", 1)]), str(folder), "state", "id")
+    exported = replace_partitioned(frame(spark, schema, [("07", 2)]), str(folder), "state", "id")
     assert rows_of(exported) == [("07", 2)]
     assert [path.name for path in folder.glob("state=*")] == ["state=07"]
 
