@@ -16,7 +16,7 @@ from starforge.functions.binding import let
 ABSENT = "NaN"
 EMPTY_OBJECT = "{}"
 
-_WHITE_SPACE = " \t\r\n"
+_SPACES = r"[ \t\r\n]*+"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^"\d-]++'
@@ -24,7 +24,7 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^"\d-]++'
 
 def is_absent(text: Column) -> Column:
     """Whether a cell is SQL null or the bare token ``NaN``."""
-    return text.isNull() | (F.trim(text, F.lit(_WHITE_SPACE)) == ABSENT)
+    return text.isNull() | _starts_like(text, rf"{ABSENT}{_SPACES}\z")
 
 
 def parse_whole(text: Column, sql_type: str, if_null: str | None = None) -> Column:
@@ -120,7 +120,12 @@ def respell(compact: Column) -> Column:
 
 
 def _opens_string(text: Column) -> Column:
-    return ~text.startswith("{") & F.ltrim(text, F.lit(_WHITE_SPACE)).startswith('"')
+    return _starts_like(text, '"')
+
+
+def _starts_like(text: Column, pattern: str) -> Column:
+    # Most documents are plain objects, which the first byte rules out more cheaply.
+    return ~text.startswith("{") & text.rlike(f"^{_SPACES}{pattern}")
 
 
 def _content(text: Column) -> Column:

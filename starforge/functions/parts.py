@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import documents
 from starforge.functions.binding import let
+from starforge.specs import quoted
 
 _MARK = " "
 
@@ -45,7 +46,8 @@ def fields(part: Column, keys: Iterable[str]) -> Column:
     Key case counts, and of a repeated key the last value. Other keys are skipped unread.
     """
     names = list(keys)
-    marked, plain = (", ".join(f"`{mark}{name}` string" for name in names) for mark in (_MARK, ""))
+    marked = ", ".join(f"{quoted(_marked_key(name))} string" for name in names)
+    plain = ", ".join(f"{quoted(name)} string" for name in names)
     return F.from_json(_starting_with(part, "{"), marked).cast(f"struct<{plain}>")
 
 
@@ -116,6 +118,10 @@ def _starting_with(part: Column, bracket: str) -> Column:
     return let(part, lambda bound: F.when(bound.startswith(bracket), bound))
 
 
+def _marked_key(key: str) -> str:
+    return _MARK + key.replace('"', f'"{_MARK}')
+
+
 def _unmarked(part: Column) -> Column:
     return F.replace(part, F.lit(f'"{_MARK}'), F.lit('"'))
 

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from starforge.errors import SchemaError
 from starforge.functions.values import nan_to_null
+from starforge.specs import quoted
 
 _FLOATING_TYPES = ("float", "double")
 _NESTED_TYPES = ("struct", "map", "array", "variant")
 
 
-def quoted(name: str) -> str:
-    """A column name in a form that may hold dots and spaces."""
-    return f"`{name.replace('`', '``')}`"
-
-
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise `SchemaError`, naming all of them, if ``rows`` lacks any of the columns."""
     present = {name.lower() for name in rows.columns}

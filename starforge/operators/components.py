@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup, lookup_all
+from starforge.operators.skew import measured
 from starforge.workspace import materialize
 
 
@@ -29,7 +30,7 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     while merges:
         followed = lookup(merges.pop(), labels.toDF("leader", "final"), ["leader"])
         labels = followed.select("node", F.coalesce("final", "leader"))
-    labelled = lookup(nodes, labels.toDF(node, "component"), [node])
+    labelled = lookup(measured(nodes), labels.toDF(node, "component"), [node])
     return labelled.withColumn("component", F.coalesce("component", node))
 
 

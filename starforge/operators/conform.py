@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starforge.errors import SchemaError
 from starforge.functions import cells
-from starforge.operators.columns import quoted, with_costly_columns
-from starforge.specs import CellRules, TableSpec
+from starforge.operators.columns import with_costly_columns
+from starforge.specs import CellRules, TableSpec, quoted
 
 
 def clean_cell(cell: Column, rules: CellRules) -> Column:

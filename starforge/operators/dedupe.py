@@ -5,6 +5,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.skew import is_small, spread
+from starforge.workspace import materialize
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows that share a key are copies of each other.
+
+    If the repeated keys are few enough to broadcast, only their rows are shuffled.
+    """
+    if is_small(rows):
+        return rows.dropDuplicates([key])
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if not is_small(repeated):
+        return rows.dropDuplicates([key])
+    singles = spread(rows).join(F.broadcast(repeated), key, "left_anti")
+    copies = rows.join(F.broadcast(repeated), key, "left_semi")
+    return singles.unionByName(copies.dropDuplicates([key]))
+
 
 def first_seen(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """The distinct values of ``columns``, each with its lowest ``order``. Nulls are equal."""
@@ -56,7 +74,8 @@ def _pick(
     totals: Sequence[Column],
 ) -> DataFrame:
     payload = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(payload, F.struct(*order)).alias("_row"), *totals)
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    chosen = rows.groupBy(*keys).agg(choose(payload, rank).alias("_row"), *totals)
     total_names = chosen.columns[len(keys) + 1 :]
     restored = (name if name in keys else f"_row.{name}" for name in rows.columns)
     return chosen.select(*restored, *total_names)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starforge.operators.columns import fill_defaults, require_columns
 from starforge.operators.dedupe import first_seen
-from starforge.operators.joins import lookup_all, without_keys
+from starforge.operators.joins import lookup, lookup_all, without_keys
 from starforge.operators.ordering import number_rows
 from starforge.specs import DimensionSpec, StarSpec
-from starforge.workspace import concurrently
+from starforge.workspace import concurrently, materialize
 
 
 def build_dimension(rows: DataFrame, spec: DimensionSpec, order: str) -> DataFrame:
@@ -64,13 +64,31 @@ def build_star(records: DataFrame, spec: StarSpec) -> dict[str, DataFrame]:
     filled = fill_defaults(records, spec.defaults)
     built = concurrently(
         records.sparkSession,
-        lambda dimension: (dimension.name, build_dimension(filled, dimension, spec.order)),
+        lambda dimension: _members_and_spellings(filled, dimension, spec.order),
         spec.dimensions,
     )
-    dimensions = dict(built)
-    keyed = attach_keys(filled, spec.dimensions, dimensions)
-    fact = keyed.select(*dict.fromkeys([spec.order, *spec.fact_columns]))
-    return {**dimensions, spec.fact_name: fact}
+    star, lookups = {}, []
+    for dimension, (members, spellings) in zip(spec.dimensions, built):
+        star[dimension.name] = members
+        lookups.append((spellings, dimension.columns))
+    fact = lookup_all(filled, lookups).select(*dict.fromkeys([spec.order, *spec.fact_columns]))
+    return {**star, spec.fact_name: fact}
+
+
+def _members_and_spellings(
+    rows: DataFrame, spec: DimensionSpec, order: str
+) -> tuple[DataFrame, DataFrame]:
+    """A dimension, and the key of each value as ``rows`` spells it.
+
+    Normalising is costly, so it is done once per distinct spelling and never per row.
+    """
+    if not spec.normalisers:
+        members = build_dimension(rows, spec, order)
+        return members, members
+    distinct = first_seen(rows, spec.columns, order).withColumn("_raw", F.struct(*spec.columns))
+    spellings = materialize(_normalised(distinct, spec))
+    members = _numbered(first_seen(spellings, spec.columns, order), spec, order, start=1)
+    return members, materialize(lookup(spellings, members, spec.columns).select(spec.key, "_raw.*"))
 
 
 def _normalised(rows: DataFrame, spec: DimensionSpec) -> DataFrame:

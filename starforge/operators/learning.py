@@ -21,8 +21,10 @@ _CLASSIFIER_BUCKETS = 8192
 _MOST_CLASSES = 1000
 # A target more than this factor off its first estimate is taken for a typo or a token value.
 _OUTLIER_FACTOR = 3.0
-# A group's effect is shrunk as if it had this many more rows that show none.
+# An effect is shrunk as if there were this many more rows that show none.
 _PRIOR_ROWS = 2.0
+# Without some penalty, inputs that imply each other would leave the regression unsolvable.
+_LEAST_PENALTY = 1e-4
 _POINTS_PER_PARTITION = 250_000
 _FEWEST_PARTITIONS = 8
 
@@ -53,13 +55,15 @@ def estimate_positive(
     vectors = assembler.transform(_hashed(flat, list(tokens), _REGRESSION_BUCKETS))
     examples = materialize(vectors.select(*keep, "_features", "_label", "_group"))
 
-    lowest, highest = examples.agg(F.min("_label"), F.max("_label")).first()
-    if lowest is None:
+    labels = examples.agg(F.count("_label"), F.min("_label"), F.max("_label"))
+    n_training, lowest, highest = labels.first()
+    if not n_training:
         return examples.select(*keep, F.lit(None).cast("double").alias("estimate"))
-    first = _with_fitted(examples, F.col("_label"), F.lit(0.0))
+    penalty = max(_PRIOR_ROWS / n_training, _LEAST_PENALTY)
+    first = _with_fitted(examples, F.col("_label"), F.lit(0.0), penalty)
     is_outlier = F.abs(F.col("_label") - F.col("_fitted")) > math.log(_OUTLIER_FACTOR)
     tamed = F.when(is_outlier, F.col("_fitted")).otherwise(F.col("_label"))
-    second = _with_fitted(first, tamed, F.col("_effect"))
+    second = _with_fitted(first, tamed, F.col("_effect"), penalty)
     return second.select(*keep, F.exp(clamp(F.col("_fitted"), lowest, highest)).alias("estimate"))
 
 
@@ -147,7 +151,9 @@ def _hashed(rows: DataFrame, tokens: list[str], buckets: int) -> DataFrame:
     return FeatureHasher(inputCols=tokens, outputCol="_hashed", numFeatures=buckets).transform(rows)
 
 
-def _with_fitted(examples: DataFrame, label: Column, known_effect: Column) -> DataFrame:
+def _with_fitted(
+    examples: DataFrame, label: Column, known_effect: Column, penalty: float
+) -> DataFrame:
     """Fit the regression to what ``known_effect`` leaves of ``label``, then the group effects."""
     examples = examples.withColumns({"_label": label, "_rest": label - known_effect})
     examples = examples.drop("_linear", "_effect")
@@ -155,7 +161,7 @@ def _with_fitted(examples: DataFrame, label: Column, known_effect: Column) -> Da
         featuresCol="_features",
         labelCol="_rest",
         predictionCol="_linear",
-        regParam=1e-4,
+        regParam=penalty,
         solver="normal",
     )
     is_training = F.col("_label").isNotNull()

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import cells, documents, parts
-from starforge.operators.columns import is_missing, quoted
+from starforge.operators.columns import is_missing
 from starforge.operators.joins import lookup
-from starforge.specs import CellRules
+from starforge.specs import CellRules, quoted
 from starforge.workspace import materialize
 
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.workspace import materialize
+
 # The session setting for the number of rows from which a key is split over several tasks.
 HOT_KEY_ROWS = "spark.starforge.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 2_000
@@ -25,6 +27,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _size_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate with its true size. Spark takes one to be about as large as its input."""
+    return summary if is_small(summary) else materialize(summary)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of ``rows`` feeds."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import parts
 from starforge.functions.cells import DECIMAL_NUMBER, is_one_of, parse_cell, words_to_null
-from starforge.operators.columns import quoted
+from starforge.specs import quoted
 from starforge.workspace import materialize
 
 # The spellings of a missing value that spreadsheets and pandas put into CSV files.

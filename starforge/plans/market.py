@@ -11,6 +11,7 @@ from starforge.functions import documents, parts
 from starforge.operators.dedupe import top_per_key
 from starforge.operators.joins import join_null_safe, lookup, lookup_all
 from starforge.operators.medians import exact_median
+from starforge.operators.skew import measured
 from starforge.plans.inputs import read_table, with_location
 from starforge.registry import job
 
@@ -44,7 +45,8 @@ def price_rollup_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(F.lit(name).alias("level_name"), *_PLACE[:depth], *below)
 
     facts = read_table(spark, data_dir, "stored_fact")
-    counts = facts.groupBy("location_id", _known("last_sale_price").alias("price")).count()
+    price = _known("last_sale_price").alias("price")
+    counts = measured(facts.groupBy("location_id", price).count())
     levels = F.array(*map(level, range(len(_PLACE) + 1)))
     prices = with_location(counts, data_dir, *_PLACE).select(F.inline(levels), "price", "count")
 
@@ -192,7 +194,7 @@ def comparable_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
             rate.alias("price_per_sqft"),
         )
     )
-    return lookup(sales, rates, market_day).select(
+    return lookup(sales, measured(rates), market_day).select(
         "id",
         "n_comparables",
         "price_per_sqft",
@@ -214,7 +216,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     is_high, is_low = rate > median * _OUTLIER_FACTOR, rate < median / _OUTLIER_FACTOR
     direction = F.when(is_high, "high").when(is_low, "low")
     return (
-        lookup(rates, medians, area)
+        lookup(rates, measured(medians), area)
         .select(
             "id",
             *area,

@@ -9,6 +9,7 @@ from starforge.functions.values import fold_name
 from starforge.operators.columns import with_costly_columns
 from starforge.operators.components import label_components
 from starforge.operators.joins import lookup
+from starforge.operators.skew import measured
 from starforge.plans import model
 from starforge.plans.inputs import first_records, identified_records
 from starforge.plans.nested import document_fields
@@ -69,7 +70,8 @@ def resolve_same_property(spark: SparkSession, data_dir: str) -> DataFrame:
     parcel = (words_to_null(F.upper(F.trim(name)), blanks).alias(name) for name in _PARCEL)
     claims = materialize(records.select("id", *parcel).dropna().distinct())
     parcels = claims.groupBy(*_PARCEL).agg(F.min("id").alias("anchor"), F.count("*").alias("n"))
-    links = lookup(claims, parcels.where(F.col("n") > 1), _PARCEL).select("id", "anchor")
+    shared = measured(parcels.where(F.col("n") > 1))
+    links = lookup(claims, shared, _PARCEL).select("id", "anchor")
 
     ids = records.groupBy("id").agg(
         F.min("record_seq").alias("first_seen"), F.count("*").alias("n")

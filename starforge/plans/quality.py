@@ -9,7 +9,7 @@ from starforge.operators import profiling
 from starforge.operators.columns import fill_defaults, nans_to_null
 from starforge.operators.joins import lookup
 from starforge.operators.ordering import head_rows
-from starforge.operators.skew import spread
+from starforge.operators.skew import measured, spread
 from starforge.plans import model
 from starforge.plans.inputs import has_id, identified_records, read_table
 from starforge.registry import job
@@ -110,7 +110,7 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     differs = {name: ~F.col(name).eqNullSafe(F.col("kept")[name]) for name in _COMPARED_COLUMNS}
     conflicts = (F.when(F.bool_or(flag), name) for name, flag in differs.items())
     return (
-        lookup(records, repeated, ["id"])
+        lookup(records, measured(repeated), ["id"])
         .where(F.col("kept").isNotNull())
         .groupBy("id", "n_records", F.col("kept.record_seq").alias("kept_record_seq"))
         .agg(
@@ -151,7 +151,7 @@ def reconcile_fact_and_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spellings that split one city over several members, and name the commonest one."""
     place = {"folded_city": fold_name(F.col("city")), "folded_state": fold_name(F.col("state"))}
-    spellings = (
+    spellings = measured(
         read_table(spark, data_dir, "property_records")
         .where((F.trim("city") != "") & (F.trim("state") != ""))
         .groupBy("city", "state")
@@ -195,4 +195,4 @@ def fill_county_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     unknown = records.where(is_unknown).select("record_seq", *area)
-    return lookup(unknown, proposals, area).fillna({"n_support": 0, "n_evidence": 0})
+    return lookup(unknown, measured(proposals), area).fillna({"n_support": 0, "n_evidence": 0})

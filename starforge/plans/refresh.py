@@ -29,24 +29,23 @@ def refresh(
     staging: str,
     warehouse: Warehouse,
     strict: bool = False,
-    database: Database | None = None,
-) -> DataFrame:
-    """Land the responses, stage their star as CSV, reset and load the warehouse, and report on it.
+    allow_empty: bool = False,
+) -> dict[str, DataFrame]:
+    """Land the responses, stage their star as CSV, then reset the warehouse and load it.
 
     The landing and the CSV files are kept in ``landing`` and ``csv`` under ``staging``. With
     ``strict``, a staged line that does not fit fails the run before the warehouse is touched.
-    A ``database`` is then reset as well, and loaded from the warehouse.
+    So does an extract without any record, as after an outage, unless ``allow_empty`` is set.
+    Returns each table's conformed lines.
     """
     landed = landing.land_responses(responses, f"{staging}/landing")
+    if not allow_empty and landed.isEmpty():
+        raise ExtractError(f"no response holds a record; see {staging}/landing/failed")
     numbered = landed.select(F.col("record_no").alias(model.PROPERTY_STAR.order), "record_json")
     fields = {**model.SCALAR_FIELDS, "features": model.NESTED_FIELDS["features"]}
     records = materialize(landing.typed_records(spread(numbered), fields).drop("n_mistyped"))
     staged = stage_star(records, f"{staging}/csv")
-    lines = load_staged(warehouse, staged, LINE_NO, reset=True, strict=strict, verify=True)
-    if database:
-        database.create_tables(model.TABLES, reset=True)
-        database.load(model.TABLES, {spec.name: warehouse.read(spec) for spec in model.TABLES})
-    return load_report(warehouse, lines)
+    return load_staged(warehouse, staged, LINE_NO, reset=True, strict=strict, verify=True)
 
 
 def add_extract(records: DataFrame, warehouse: Warehouse) -> None:
@@ -103,7 +102,8 @@ def full_refresh(
     """Run the whole job, from the logged responses to a freshly loaded star, and list its facts."""
     output = output or scratch_path(spark, "refresh")
     warehouse = property_warehouse(spark, f"{output}/warehouse")
-    refresh(read_table(spark, data_dir, "api_responses"), f"{output}/staging", warehouse, strict)
+    responses = read_table(spark, data_dir, "api_responses")
+    refresh(responses, f"{output}/staging", warehouse, strict, allow_empty=True)
     zip_codes = warehouse.read(model.DIM_LOCATION).select("location_id", "zip_code")
     return lookup(warehouse.read(model.FACT_PROPERTY), zip_codes, ["location_id"]).select(
         "id",
@@ -127,7 +127,7 @@ def refresh_from_service(
 ) -> DataFrame:
     """Rebuild the warehouse from pages of 100,000 records fetched from the HTTP service."""
     responses = http.fetch_responses(page_requests(spark, endpoint, pages), headers)
-    return _refresh_unless_empty(responses, output, strict, database)
+    return _refresh_and_publish(responses, output, strict, database)
 
 
 @job
@@ -140,7 +140,7 @@ def refresh_from_files(
 ) -> DataFrame:
     """Rebuild the warehouse from saved extracts, taken in the order of their paths."""
     responses = landing.read_json_arrays(spark, json_path)
-    return _refresh_unless_empty(responses, output, strict, database)
+    return _refresh_and_publish(responses, output, strict, database)
 
 
 @job
@@ -178,11 +178,12 @@ def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def _refresh_unless_empty(
+def _refresh_and_publish(
     responses: DataFrame, output: str, strict: bool, database: Database | None
 ) -> DataFrame:
-    # An outage or an expired key must not replace the warehouse with an empty one.
-    if not landing.holds_records(responses):
-        raise ExtractError("no response holds a record; the warehouse was left as it is")
     warehouse = property_warehouse(responses.sparkSession, f"{output}/warehouse")
-    return refresh(responses, f"{output}/staging", warehouse, strict, database)
+    lines = refresh(responses, f"{output}/staging", warehouse, strict)
+    if database:
+        database.create_tables(model.TABLES, reset=True)
+        database.load(model.TABLES, {spec.name: warehouse.read(spec) for spec in model.TABLES})
+    return load_report(warehouse, lines)

@@ -9,11 +9,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.errors import ExtractError
+from starforge.errors import ExtractError, SchemaError
 from starforge.functions import documents, parts
 from starforge.functions.binding import let
 from starforge.operators.columns import count_true, with_costly_columns
+from starforge.operators.dedupe import drop_copies
 from starforge.operators.ordering import number_rows, total_before
+from starforge.operators.type_inference import infer_field_types
 from starforge.sources.http import RESPONSE_COLUMNS
 from starforge.sources.tables import replace_tables
 from starforge.specs import ddl
@@ -30,6 +32,8 @@ _FIELD_READERS = {
     "json": parts.as_json,
     "text": parts.as_text,
 }
+_INFERRED_FIELD_TYPES = {"integer": "double", "double": "double", "boolean": "boolean"}
+_MOST_FIELDS = 2000
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
@@ -55,12 +59,14 @@ def open_responses(responses: DataFrame) -> DataFrame:
         place, text = (index + 1).alias("element_no"), parts.as_json(element).alias("record_json")
         return F.when(parts.is_object(element), F.struct(place, text))
 
+    succeeded = F.col("status_code") == 200
+    elements = F.when(succeeded, parts.parse_array(F.col("body")))
     opened = with_costly_columns(
-        responses.dropDuplicates(["request_id"]),
-        records=F.array_compact(F.transform(_elements(), numbered)),
+        drop_copies(responses, "request_id"),
+        records=F.array_compact(F.transform(elements, numbered)),
     )
     landed = F.col("records").isNotNull()
-    outcome = F.when(landed, "landed").when(_succeeded(), "unreadable").otherwise("failed")
+    outcome = F.when(landed, "landed").when(succeeded, "unreadable").otherwise("failed")
     return opened.select(
         "request_id",
         "url",
@@ -72,11 +78,6 @@ def open_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def holds_records(responses: DataFrame) -> bool:
-    """Whether landing would give any record. It stops at the first response that has one."""
-    return not responses.where(F.exists(_elements(), parts.is_object)).isEmpty()
-
-
 def records_of(opened: DataFrame) -> DataFrame:
     """``request_id``, ``element_no`` and ``record_json`` of every record in opened responses."""
     return opened.select("request_id", F.inline("records"))
@@ -123,7 +124,8 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_failed(spark: SparkSession, folder: str) -> DataFrame:
     """The failed and unreadable responses of a landing."""
-    return spark.read.json(f"{folder}/failed", FAILED_SCHEMA, mode="FAILFAST")
+    reader = spark.read.option("maxStringLen", 2**31 - 1)
+    return reader.json(f"{folder}/failed", FAILED_SCHEMA, mode="FAILFAST")
 
 
 def record_part() -> Column:
@@ -164,9 +166,14 @@ def typed_records(records: DataFrame, fields: Mapping[str, tuple[str, str]]) ->
     return opened.select(*kept, *columns, count_true(mistyped).alias("n_mistyped"))
 
 
-def _succeeded() -> Column:
-    return F.col("status_code") == 200
+def inferred_records(records: DataFrame) -> DataFrame:
+    """Like `typed_records`, with a column for every key that any record has, in its own type.
 
-
-def _elements() -> Column:
-    return F.when(_succeeded(), parts.parse_array(F.col("body")))
+    Nested values and keys whose kind varies become text.
+    """
+    inferred = infer_field_types(records, record_part(), "request_id")
+    types = inferred.select("field_name", "inferred_type").take(_MOST_FIELDS + 1)
+    if len(types) > _MOST_FIELDS:
+        raise SchemaError(f"the records have over {_MOST_FIELDS} keys; declare the wanted fields")
+    fields = {key: (key, _INFERRED_FIELD_TYPES.get(kind, "text")) for key, kind in sorted(types)}
+    return typed_records(records, fields).drop("n_mistyped")

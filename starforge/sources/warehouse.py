@@ -12,7 +12,7 @@ from starforge.operators.constraints import assert_keys_hold
 from starforge.operators.dedupe import first_per_key
 from starforge.operators.joins import relevant_part, resolve_foreign_keys
 from starforge.sources.tables import AppendTable
-from starforge.specs import TableSpec, ddl, load_order
+from starforge.specs import TableSpec, ddl, load_order, quoted
 
 # Stored beside each row but outside its declared columns: the line, record or file it is from.
 SOURCE = "source_no"
@@ -39,7 +39,10 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the schema and any table that is absent, keeping all stored rows."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION r'{self.location}'")
+        self.spark.sql(
+            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
+            {"schema": quoted(self.schema), "location": self.location},
+        )
         for spec in self.specs:
             if not self.spark.catalog.tableExists(self.name_of(spec)):
                 self.spark.catalog.createTable(
@@ -54,18 +57,24 @@ class Warehouse:
 
     def reset(self) -> None:
         """Drop the tables, facts first, and create them empty. Their old files are set aside."""
+        catalog = self.spark.catalog
+        existing = list(filter(catalog.tableExists, map(self.name_of, reversed(self.specs))))
+        # Such a table was made by someone else, and dropping it would delete its files.
+        if managed := [name for name in existing if catalog.getTable(name).tableType == "MANAGED"]:
+            raise StarforgeError(f"{managed} do not belong to the warehouse at {self.location}")
+        for name in existing:
+            self.spark.sql(f"DROP TABLE {name}")
         for spec in reversed(self.specs):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(spec)}")
             files.set_aside(f"{self.location}/{spec.name}")
         self.create()
 
     def name_of(self, spec: TableSpec) -> str:
         """The table's name for SQL."""
-        return f"`{self.schema}`.`{spec.name}`"
+        return f"{quoted(self.schema)}.{quoted(spec.name)}"
 
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in the schema."""
-        listed = self.spark.sql(f"SHOW TABLES IN `{self.schema}`").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.schema)}").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)
 
     def is_new(self, spec: TableSpec) -> bool:

@@ -6,9 +6,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 
 
+def quoted(name: str) -> str:
+    """A name in a form that may hold dots and spaces."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping of column names to SQL types as a schema string."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
 
 
 @dataclass(frozen=True)

@@ -14,13 +14,14 @@ from starforge.sources.tables import KeyedTable
 from starforge.specs import ddl
 from starforge.workspace import short_lived_steps
 
+# The session setting that bounds a batch. Without it, a batch takes all files that are waiting.
+FILES_PER_BATCH = "spark.starforge.filesPerBatch"
 
-def read_arrivals(
-    spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int | None = None
-) -> DataFrame:
+
+def read_arrivals(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The Parquet files at ``path`` as a stream with declared columns, oldest file first."""
     reader = spark.readStream.schema(ddl(columns))
-    if files_per_batch:
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(path):
         # A file stream takes a folder or a pattern, but not the name of one file.

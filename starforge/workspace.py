@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge import files
 from starforge.errors import StarforgeError
 
+# By default Parquet buffers 100 rows before it looks at their size, and a row may be a whole page
+# of 100,000 records.
+_PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 _steps_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("steps", default=None)
 
 
@@ -34,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_steps_folder.get() or _scratch_folder(spark)}/step-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -103,3 +103,11 @@ def test_a_landing_is_replaced_unless_a_strict_extract_fails(spark, tmp_path):
         landing.land_responses(later, folder, strict=True)
     assert rows_of(landing.read_landed(spark, folder).select("request_id")) == [(1,)]
     assert rows_of(landing.land_responses(later, folder).select("request_id")) == [(2,)]
+
+
+def test_columns_are_inferred_from_all_records(spark):
+    bodies = '[{"zip": "02134", "beds": 2, "odd": 1}]', '[{"odd": "x", "hoa": {"fee": 9}}]'
+    opened = landing.open_responses(responses(spark, (1, 200, bodies[0]), (2, 200, bodies[1])))
+    records = landing.inferred_records(landing.records_of(opened)).drop("element_no")
+    assert records.columns == ["request_id", "beds", "hoa", "odd", "zip"]
+    assert rows_of(records) == [(1, 2.0, None, "1", "02134"), (2, None, '{"fee":9}', "x", None)]

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from starforge.errors import KeyViolationError, RejectedLinesError, SchemaError
+from starforge.errors import KeyViolationError, RejectedLinesError, SchemaError, StarforgeError
 from starforge.sources.loading import load_report, load_staged, load_whole_files
 from starforge.sources.warehouse import Warehouse
 from starforge.specs import TableSpec
@@ -68,6 +68,14 @@ def test_a_reset_leaves_empty_typed_tables(spark, warehouse, staged):
         assert table.isEmpty() and dict(table.dtypes) == spec.columns
 
 
+def test_a_reset_spares_a_table_that_someone_else_made(spark, warehouse):
+    spark.sql(f"CREATE SCHEMA {warehouse.schema}")
+    spark.range(1).write.saveAsTable(warehouse.name_of(SHOP))
+    with pytest.raises(StarforgeError, match="do not belong"):
+        warehouse.reset()
+    assert rows_of(spark.table(warehouse.name_of(SHOP))) == [(0,)]
+
+
 def test_a_restart_does_not_read_finished_tables(spark, warehouse, staged, monkeypatch):
     insert_new = warehouse.insert_new
 

@@ -64,7 +64,7 @@ def test_an_extract_without_records_does_not_empty_the_warehouse(spark, tmp_path
     (tmp_path / "2.json").write_text("[]")
     with pytest.raises(ExtractError):
         refresh.refresh_from_files(spark, f"{tmp_path}/*.json", f"{tmp_path}/out")
-    assert not (tmp_path / "out").exists()
+    assert not (tmp_path / "out/warehouse").exists()
 
 
 def test_a_second_full_refresh_gives_the_same_rows(spark, awkward_dir, tmp_path):

@@ -4,10 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from starforge.plans.inputs import SCHEMAS
 from starforge.sources.tables import AppendTable
 from starforge.streaming import jobs
-from starforge.streaming.runner import read_arrivals, run_batches
+from starforge.streaming.runner import FILES_PER_BATCH
 from tests.awkward_tables import awkward_tables, write_table
 from tests.stated_results import STATED_RESULTS
 from tests.support import Stop, assert_same_rows, run_sql, session_with
@@ -82,10 +81,9 @@ def test_a_stop_between_the_tables_of_a_batch_is_made_good(
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
-    feed, sizes = Feed(spark, tmp_path, jobs.stream_daily_quality), []
+    feed = Feed(spark, tmp_path, jobs.stream_daily_quality)
+    feed.spark.conf.set(FILES_PER_BATCH, "1")
     for third in range(3):
         feed.deliver(third)
-    path = f"{feed.data}/{feed.table}.parquet"
-    stream = read_arrivals(spark, path, SCHEMAS[feed.table], files_per_batch=1)
-    run_batches(stream, lambda batch, _: sizes.append(batch.count()), str(feed.output))
-    assert sizes == [len(feed.rows) // 3] * 3
+    assert_same_rows(feed.run(), feed.expected())
+    assert len(list(feed.output.glob("table/*-changes-*"))) == 3
