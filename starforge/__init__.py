@@ -1,3 +1,7 @@
 """Turn semi-structured records into a loaded, checked star schema with Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

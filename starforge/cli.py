@@ -7,6 +7,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import os
 import pkgutil
 import sys
@@ -64,6 +65,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job, and write its result or show the first rows. Returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path = JOBS[options.pop("job")], options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starforge").setLevel(logging.INFO)
     spark = spark or build_session()
     if "headers" in inspect.signature(job).parameters:
         options["headers"] = _secrets(HEADERS_VARIABLE)

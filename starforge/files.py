@@ -6,6 +6,7 @@ deleted. One writer per folder is assumed.
 """
 
 import contextlib
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,6 +14,8 @@ from datetime import datetime, timezone
 
 from pyspark import SparkContext
 
+logger = logging.getLogger(__name__)
+
 Writer = Callable[[str], None]
 
 
@@ -126,3 +129,4 @@ def finish_replacement(path: str) -> None:
     if exists(waiting):
         set_aside(path)
         move(waiting, path)
+        logger.info("published %s", path)

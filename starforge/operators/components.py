@@ -1,12 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup, lookup_all
 from starforge.operators.skew import measured
 from starforge.workspace import materialize
 
+# A graph with fewer edges has no hub that is worth a pass of its own.
+_HUB_EDGES = 500
+
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: equal for rows whose ``node`` is joined by any chain of ``edges``.
@@ -14,12 +17,14 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     ``edges`` has two columns of nodes. In each pass every node merges into the neighbour, or
     itself, with the lowest hash. That removes a quarter of the nodes or more on average, whatever
     the shape of the graph, so even a long chain takes a logarithmic number of shrinking passes.
+    In every other pass a node with one neighbour always merges into it, which folds a hub at once.
     The label is some node of the component.
     """
     merges = []
     edges = _distinct_edges(edges)
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+    while n_edges := edges.count():
+        fold_hubs = len(merges) % 2 == 1 and n_edges >= _HUB_EDGES
+        leaders = materialize(_leaders(edges, len(merges), fold_hubs))
         merges.append(leaders)
         ends = [(leaders.toDF(end, f"{end}_leader"), [end]) for end in ("a", "b")]
         edges = _distinct_edges(lookup_all(edges, ends).select("a_leader", "b_leader"))
@@ -39,11 +44,13 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ends.where(F.col("a") != F.col("b")).distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    best = F.least(*ranked).alias("best")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), best)
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+def _leaders(edges: DataFrame, seed: int, fold_hubs: bool) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    leader = F.min(F.least(ranked("a"), ranked("b")))["node"]
+    if fold_hubs:
+        neighbour = F.when(F.col("node") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+        leader = F.when(F.count("*") == 1, F.min(neighbour)).otherwise(leader)
+    both_ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return both_ends.groupBy("node").agg(leader.alias("leader"))

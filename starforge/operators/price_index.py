@@ -1,6 +1,7 @@
 """The repeat-sales index of Bailey, Muth and Nourse (JASA, 1963)."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from starforge.errors import StarforgeError
 _BASE_VALUE = 100.0
 # Enough for every combination of a thousand periods.
 _MOST_LINKS = 500_000
+_SCHEMA = pa.schema({"period": pa.int32(), "n_pairs": pa.int64(), "index": pa.float64()})
 
 
 def chained_index(pairs: DataFrame) -> DataFrame:
@@ -28,8 +30,8 @@ def chained_index(pairs: DataFrame) -> DataFrame:
     )
     if len(links) > _MOST_LINKS:
         raise StarforgeError(f"over {_MOST_LINKS} combinations of periods; use longer periods")
-    rows = _solve(links) if links else []
-    return pairs.sparkSession.createDataFrame(rows, "period int, n_pairs bigint, index double")
+    rows = [dict(zip(_SCHEMA.names, row)) for row in _solve(links)] if links else []
+    return pairs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
 
 
 def _solve(links: list[tuple[int, int, int, float]]) -> list[tuple[int, int, float]]:

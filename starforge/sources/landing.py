@@ -4,6 +4,7 @@ A response is ``landed`` if its status is 200 and its whole body is one JSON arr
 if only the body is wrong, and ``failed`` otherwise. The objects in landed arrays are the records.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from starforge.sources.tables import replace_tables
 from starforge.specs import ddl
 from starforge.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 RECORD_SCHEMA = "request_id bigint, element_no int, record_json string"
 LANDED_SCHEMA = f"{RECORD_SCHEMA}, record_no bigint"
 FAILED_SCHEMA = ddl({**RESPONSE_COLUMNS, "outcome": "string"})
@@ -97,8 +100,12 @@ def land_responses(responses: DataFrame, folder: str, strict: bool = False) -> D
     opened = open_responses(responses)
     opened = materialize(opened.withColumn("n_records", F.array_size("records")))
     failures = failures_of(opened.drop("n_records"))
-    if strict and (failure := failures.select("request_id", "outcome").first()):
-        raise ExtractError(f"the response to request {failure[0]} is {failure[1]}")
+    n_failures, first_failure = failures.agg(F.count("*"), F.min("request_id")).first()
+    if n_failures:
+        problem = f"{n_failures} failed or unreadable responses, first request {first_failure}"
+        if strict:
+            raise ExtractError(problem)
+        logger.warning(problem)
 
     filled = opened.where(F.col("n_records") > 0)
     sizes = filled.select("request_id", "n_records")

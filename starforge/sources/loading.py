@@ -1,6 +1,7 @@
 """Loading staged text into a warehouse, accounting for every line."""
 
 import functools
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from starforge.sources.warehouse import SOURCE, Warehouse
 from starforge.specs import TableSpec, load_order
 from starforge.workspace import concurrently, materialize
 
+logger = logging.getLogger(__name__)
+
 
 def quarantine(conformed: DataFrame, path: str) -> DataFrame:
     """Keep the faulty lines, whole and with their reasons, at ``path``; return them from there."""
@@ -51,9 +54,11 @@ def load_staged(
     def screen(spec: TableSpec) -> tuple[str, DataFrame]:
         lines = materialize(conform(spread(staged[spec.name]), spec, [order]))
         path = warehouse.quarantine_path(spec)
-        rejected = quarantine(lines, path)
-        if strict and (count := rejected.count()):
-            raise RejectedLinesError(f"{count} lines do not fit {spec.name}; they are in {path}")
+        if n_rejected := quarantine(lines, path).count():
+            problem = f"{n_rejected} lines do not fit {spec.name}; they are in {path}"
+            if strict:
+                raise RejectedLinesError(problem)
+            logger.warning(problem)
         return spec.name, lines
 
     def insert(spec: TableSpec) -> None:

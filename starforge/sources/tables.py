@@ -1,5 +1,6 @@
 """Folders of Parquet or JSON files that change wholly or not at all."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from starforge import files
 from starforge.operators.dedupe import last_per_key
 from starforge.workspace import concurrently
 
+logger = logging.getLogger(__name__)
+
 
 def replace_tables(
     tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
@@ -78,6 +81,7 @@ class AppendTable:
         if audit:
             audit(self.read([draft]))
         files.move(f"{self.path}/{draft}", f"{self.path}/{commit}")
+        logger.info("committed %s to %s", commit, self.path)
 
 
 class KeyedTable:
@@ -102,6 +106,7 @@ class KeyedTable:
     def merge(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows by key. Versions must rise; repeating one changes nothing."""
         versioned = changes.withColumn(self._VERSION, F.lit(version).cast("bigint"))
+        # A repeated version is written again, as a stream saves its state only when it is read.
         self._log.append(versioned, f"{version:012d}-changes-{files.unique_name()}")
         base, *later = live = self._live_commits()
         if len(later) >= self._MOST_CHANGE_SETS or sum(map(self._size, later)) > self._size(base):

@@ -19,15 +19,15 @@ def components(spark, n_nodes: int, edges: list[tuple]) -> set[frozenset]:
 def test_a_long_chain_a_hub_and_scattered_links(spark):
     pick = random.Random(0)
     chain = [(node, node + 1) for node in range(300)]
-    hub = [(400, node) for node in range(401, 700)]
+    hub = [(400, node) for node in range(1000, 4000)]
     scattered = [(pick.randrange(700, 1000), pick.randrange(700, 1000)) for _ in range(120)]
     edges = chain + hub + scattered + scattered
 
-    expected = {node: frozenset([node]) for node in range(1000)}
+    expected = {node: frozenset([node]) for node in range(4000)}
     for one, other in edges:
         merged = expected[one] | expected[other]
-        expected.update(dict.fromkeys(merged, merged))
-    assert components(spark, 1000, edges) == set(expected.values())
+        expected |= dict.fromkeys(merged, merged)
+    assert components(spark, 4000, edges) == set(expected.values())
 
 
 def test_loops_and_null_ends_link_nothing(spark):

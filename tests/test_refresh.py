@@ -29,10 +29,15 @@ BATCH = [
 SOLD, PRICE = date(2022, 5, 3), Decimal("100.75")
 
 
-def test_saved_extracts_become_the_expected_star_in_a_database(spark, tmp_path):
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as database:
+        yield database
+
+
+def test_saved_extracts_become_the_expected_star_in_a_database(spark, database, tmp_path):
     (tmp_path / "2.json").write_text(json.dumps(BATCH[2:]))
     (tmp_path / "1.json").write_text(json.dumps(BATCH[:2], indent=4))
-    database = embedded_database(spark)
     report = refresh.refresh_from_files(
         spark, f"{tmp_path}/*.json", f"{tmp_path}/out", strict=True, database=database
     )
