@@ -68,16 +68,16 @@ def infer_cell_types(cells: DataFrame) -> DataFrame:
 
 
 def with_inferred_types(lines: DataFrame) -> DataFrame:
-    """An all-text table with missing-value tokens as null and each column in its inferred type."""
-    columns = {name: F.col(quoted(name)) for name in lines.columns}
-    cells = lines.unpivot([], list(columns.values()), "column_name", "cell")
+    """Give each text column the narrowest type of its cells, with missing-value tokens as null."""
+    texts = {name: F.col(quoted(name)) for name, sql_type in lines.dtypes if sql_type == "string"}
+    cells = lines.unpivot([], list(texts.values()), "column_name", "cell")
     inferred = infer_cell_types(cells.withColumn("is_cell", F.lit(True)))
     types = dict(inferred.select("column_name", "inferred_type").collect())
-    return lines.select(
-        *(
-            words_to_null(cell, MISSING_TOKENS).cast(types.get(name, "double")).alias(name)
-            for name, cell in columns.items()
-        )
+    return lines.withColumns(
+        {
+            name: words_to_null(cell, MISSING_TOKENS).cast(types.get(name, "double"))
+            for name, cell in texts.items()
+        }
     )
 
 

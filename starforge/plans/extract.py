@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.skew import spread
-from starforge.operators.type_inference import infer_field_types
 from starforge.plans import model
 from starforge.plans.inputs import read_table
 from starforge.registry import job
 from starforge.sources import http, landing
-from starforge.workspace import scratch_path
+from starforge.sources.record_fields import (
+    field_types,
+    inferred_records,
+    record_string,
+    typed_records,
+)
+from starforge.workspace import materialize, scratch_path
 
 RECORDS_PER_REQUEST = 100_000
 
@@ -50,7 +55,7 @@ def land_records(responses: DataFrame, folder: str, strict: bool = False) -> Dat
         "request_id",
         "element_no",
         "record_no",
-        landing.record_string("id").alias("id"),
+        record_string("id").alias("id"),
         F.size(F.array_distinct(F.json_object_keys("record_json"))).alias("n_fields"),
         "record_json",
     )
@@ -80,14 +85,19 @@ def extract_and_land(
 @job
 def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the responses' records into typed columns, counting values of the wrong JSON type."""
-    return landing.typed_records(_records(spark, data_dir), model.SCALAR_FIELDS)
+    return typed_records(_records(spark, data_dir), model.SCALAR_FIELDS)
 
 
 @job
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that the source sends, to spot those that appear late or change type."""
-    fields = infer_field_types(_records(spark, data_dir), landing.record_part(), "request_id")
-    return fields.withColumnRenamed("first_origin", "first_request_id")
+    return field_types(_records(spark, data_dir))
+
+
+@job
+def parse_inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the responses' records into a column per field sent, including undeclared ones."""
+    return inferred_records(materialize(_records(spark, data_dir)))
 
 
 @job
@@ -97,7 +107,7 @@ def encode_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     An absent field gives ``NaN``. ``features_plain`` does not encode a string a second time.
     """
     fields = model.NESTED_FIELDS | {"features_plain": ("features", "text")}
-    return landing.typed_records(_records(spark, data_dir), fields).drop("n_mistyped")
+    return typed_records(_records(spark, data_dir), fields).drop("n_mistyped")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.errors import ExtractError
 from starforge.operators.dedupe import first_per_key
 from starforge.operators.dimensions import attach_keys, distinct_stored_members, new_members
-from starforge.operators.joins import lookup, lookup_all
+from starforge.operators.joins import lookup, lookup_all, relevant_part
 from starforge.operators.skew import spread
 from starforge.plans import loaded_form, model
 from starforge.plans.extract import page_requests
@@ -19,6 +19,7 @@ from starforge.registry import job
 from starforge.sources import http, landing
 from starforge.sources.jdbc import Database
 from starforge.sources.loading import load_report, load_staged
+from starforge.sources.record_fields import typed_records
 from starforge.sources.warehouse import SOURCE, Warehouse
 from starforge.specs import DimensionSpec, TableSpec
 from starforge.workspace import concurrently, materialize, scratch_path
@@ -43,7 +44,7 @@ def refresh(
         raise ExtractError(f"no response holds a record; see {staging}/landing/failed")
     numbered = landed.select(F.col("record_no").alias(model.PROPERTY_STAR.order), "record_json")
     fields = {**model.SCALAR_FIELDS, "features": model.NESTED_FIELDS["features"]}
-    records = materialize(landing.typed_records(spread(numbered), fields).drop("n_mistyped"))
+    records = materialize(typed_records(spread(numbered), fields).drop("n_mistyped"))
     staged = stage_star(records, f"{staging}/csv")
     return load_staged(warehouse, staged, LINE_NO, reset=True, strict=strict, verify=True)
 
@@ -65,7 +66,8 @@ def add_extract(records: DataFrame, warehouse: Warehouse) -> None:
         F.struct(*map(loaded_form.fact_column, measures)).alias("measures"),
     )
     firsts = first_per_key(candidates, [fact.key], [star.order])
-    fresh = materialize(firsts.join(warehouse.keys(fact), fact.key, "left_anti"))
+    stored_ids = relevant_part(warehouse.keys(fact), records, [fact.key])
+    fresh = materialize(firsts.join(stored_ids, fact.key, "left_anti"))
 
     def extend(dimension: DimensionSpec) -> tuple[str, DataFrame]:
         table = fact.foreign_keys[dimension.key]

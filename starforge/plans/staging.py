@@ -9,12 +9,12 @@ from starforge import files
 from starforge.operators.columns import count_true
 from starforge.operators.dimensions import build_star
 from starforge.operators.skew import spread
-from starforge.operators.type_inference import infer_cell_types
+from starforge.operators.type_inference import infer_cell_types, with_inferred_types
 from starforge.plans import model
 from starforge.plans.inputs import LINE_NO, read_table
 from starforge.registry import job
 from starforge.sources import csv_files, csv_tables
-from starforge.workspace import concurrently, scratch_path
+from starforge.workspace import concurrently, materialize, scratch_path
 
 
 def staged_lines(records: DataFrame) -> dict[str, DataFrame]:
@@ -131,3 +131,9 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column in the fact files, and count its missing cells."""
     fact_files = spread(read_table(spark, data_dir, "fact_csv_files"))
     return infer_cell_types(csv_tables.cells_by_header(fact_files))
+
+
+@job
+def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the fact files with missing-value tokens as null and every column's type inferred."""
+    return with_inferred_types(materialize(read_csv_text(spark, data_dir)))

@@ -19,7 +19,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One refresh generates more classes than the default of 100 would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression triples the time to build wide plans.
+    # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

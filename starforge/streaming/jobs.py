@@ -13,7 +13,7 @@ from starforge.functions.values import nan_to_null, utc_day
 from starforge.plans import loaded_form, model
 from starforge.plans.inputs import SCHEMAS, has_id, read_table, table_path
 from starforge.registry import job
-from starforge.sources import landing
+from starforge.sources.record_fields import record_string
 from starforge.streaming import sinks
 from starforge.streaming.runner import keep_current, read_arrivals
 from starforge.workspace import scratch_path
@@ -28,7 +28,7 @@ def stream_land_responses(
     requests, records = sinks.land(responses, output or scratch_path(spark, "landing"), interval)
     counts = records.groupBy("request_id").agg(
         F.count("*").alias("n_records"),
-        F.count_if(landing.record_string("id") != "").alias("n_with_id"),
+        F.count_if(record_string("id") != "").alias("n_with_id"),
     )
     return requests.join(counts, "request_id", "left").fillna(0)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.functions.csv_text import split_cells, split_lines
 from starforge.plans import staging
 from starforge.sources import csv_files
-from tests.awkward_tables import FREE_TEXT
+from tests.awkward_tables import FREE_TEXT, write_tables
 from tests.support import Stop, evaluate, frame, rows_of
 
 SCHEMA = "id string, note string, hoa string"
@@ -92,6 +92,15 @@ def test_types_are_inferred_after_missing_value_tokens(spark, tmp_path):
     assert rows_of(typed) == [(1, 2.0, True, "x", None), (None, 2.5, None, "7", None)]
 
 
+def test_one_type_per_column_is_inferred_over_files_with_other_headers(spark, tmp_path):
+    texts = ['id,bedrooms,lotSize\r\n007, 3 ,NULL\r\n"a,b"', "LOTSIZE,id\n\n1e3,n/a\n", ""]
+    fact_files = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
+    typed = staging.read_csv_typed(spark, write_tables(tmp_path, {"fact_csv_files": fact_files}))
+    shown = typed.orderBy("file_id", "row_no").select("id", "bedrooms", "lot_size")
+    assert [kind for _, kind in shown.dtypes] == ["string", "bigint", "double"]
+    assert shown.collect() == [("007", 3, None), ("a,b", None, None), (None, None, 1000.0)]
+
+
 def test_text_is_split_like_python_splits_it(spark):
     pick = random.Random(0)
 

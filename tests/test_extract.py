@@ -9,9 +9,10 @@ import urllib.response
 import pytest
 
 from starforge.errors import ExtractError
-from starforge.plans.extract import page_requests
+from starforge.plans.extract import page_requests, parse_inferred_records
 from starforge.sources import http, landing
 from starforge.specs import ddl
+from tests.awkward_tables import write_tables
 from tests.support import frame, physical_plan, rows_of
 
 # Made up for the tests; it opens nothing.
@@ -105,9 +106,27 @@ def test_a_landing_is_replaced_unless_a_strict_extract_fails(spark, tmp_path):
     assert rows_of(landing.land_responses(later, folder).select("request_id")) == [(2,)]
 
 
-def test_columns_are_inferred_from_all_records(spark):
-    bodies = '[{"zip": "02134", "beds": 2, "odd": 1}]', '[{"odd": "x", "hoa": {"fee": 9}}]'
-    opened = landing.open_responses(responses(spark, (1, 200, bodies[0]), (2, 200, bodies[1])))
-    records = landing.inferred_records(landing.records_of(opened)).drop("element_no")
-    assert records.columns == ["request_id", "beds", "hoa", "odd", "zip"]
-    assert rows_of(records) == [(1, 2.0, None, "1", "02134"), (2, None, '{"fee":9}', "x", None)]
+def test_columns_are_inferred_from_all_records(spark, tmp_path):
+    bodies = [
+        '[{"zip": "02134", "beds": 2, "odd": 1, "a.\\"b`": true}, 7]',
+        '[{"odd": "x", "hoa": {"fee": 9}, "Zip": null, "beds": 2.5, "request_id": "own"}]',
+        '[{"cut": "off"',
+    ]
+    log = [{"request_id": n, "status_code": 200, "body": body} for n, body in enumerate(bodies)]
+    records = parse_inferred_records(spark, write_tables(tmp_path, {"api_responses": log * 2}))
+    assert records.orderBy("request_id").toArrow().to_pydict() == {
+        "request_id": [0, 1],
+        "element_no": [1, 1],
+        "Zip": [None, None],
+        'a."b`': [True, None],
+        "beds": [2.0, 2.5],
+        "hoa": [None, '{"fee":9}'],
+        "odd": ["1", "x"],
+        "request_id_2": [None, "own"],
+        "zip_2": ["02134", None],
+    }
+
+
+def test_no_records_give_no_inferred_columns(spark, tmp_path):
+    records = parse_inferred_records(spark, write_tables(tmp_path, {}))
+    assert records.columns == ["request_id", "element_no"] and records.isEmpty()
