@@ -1,4 +1,8 @@
-"""Building and extending dimensions, and keying records against them."""
+"""Building and extending dimensions, and keying records against them.
+
+Normalising a value can be costly, so it is done once per distinct spelling, and rows then find
+their key by that spelling.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -15,21 +19,49 @@ from starforge.workspace import concurrently, materialize
 
 def build_dimension(rows: DataFrame, spec: DimensionSpec, order: str) -> DataFrame:
     """The distinct members in ``rows``, numbered from 1 without gaps by first appearance."""
-    return _numbered(_distinct_members(rows, spec, order), spec, order, start=1)
+    return _numbered(first_seen(_values(rows, spec, order), spec.columns, order), spec, order)
+
 
+def build_star(records: DataFrame, spec: StarSpec) -> dict[str, DataFrame]:
+    """The dimensions and the fact of a star, by name.
 
-def new_members(
+    The fact has one row per record and starts with the column that orders the records.
+    """
+    require_columns(records, [*spec.input_columns, *spec.defaults])
+    filled = fill_defaults(records, spec.defaults)
+
+    def build(dimension: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+        values = _values(filled, dimension, spec.order)
+        distinct = first_seen(values, dimension.columns, spec.order)
+        members = _numbered(distinct, dimension, spec.order)
+        return members, _keys_by_spelling(values, members, dimension)
+
+    built = concurrently(records.sparkSession, build, spec.dimensions)
+    star, lookups = {}, []
+    for dimension, (members, keys) in zip(spec.dimensions, built):
+        star[dimension.name] = members
+        lookups.append((keys, dimension.columns))
+    fact = lookup_all(filled, lookups).select(*dict.fromkeys([spec.order, *spec.fact_columns]))
+    return {**star, spec.fact_name: fact}
+
+
+def extend_dimension(
     rows: DataFrame, stored: DataFrame, spec: DimensionSpec, order: str, above: int | None = None
-) -> DataFrame:
-    """The members in ``rows`` that ``stored`` lacks, numbered without gaps by first appearance.
+) -> tuple[DataFrame, DataFrame]:
+    """The members in ``rows`` that ``stored`` lacks, and a table to `lookup` every row's key in.
 
-    Their keys start one past ``above``, which defaults to the greatest stored key.
+    New members are numbered without gaps by first appearance, starting one past ``above``, which
+    defaults to the greatest stored key. Of equal stored members, the lowest key is used.
     """
-    known = distinct_stored_members(stored, spec)
-    unseen = without_keys(_distinct_members(rows, spec, order), known, spec.columns)
     if above is None:
         above = stored.agg(F.max(spec.key)).first()[0] or 0
-    return _numbered(unseen, spec, order, start=above + 1)
+    known = distinct_stored_members(stored, spec).drop("n_members")
+    if spec.normalisers:
+        known = materialize(known)
+    values = _values(rows, spec, order)
+    unseen = without_keys(first_seen(values, spec.columns, order), known, spec.columns)
+    added = _numbered(unseen, spec, order, start=above + 1)
+    return added, _keys_by_spelling(values, known.unionByName(added), spec)
 
 
 def distinct_stored_members(stored: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -50,45 +82,11 @@ def attach_keys(
     already has is kept, so attaching twice changes nothing.
     """
     wanted = [spec for spec in specs if spec.key not in rows.columns]
-    for spec in wanted:
-        rows = _normalised(rows, spec)
-    return lookup_all(rows, [(members[spec.name], spec.columns) for spec in wanted])
-
-
-def build_star(records: DataFrame, spec: StarSpec) -> dict[str, DataFrame]:
-    """The dimensions and the fact of a star, by name.
-
-    The fact has one row per record and starts with the column that orders the records.
-    """
-    require_columns(records, [*spec.input_columns, *spec.defaults])
-    filled = fill_defaults(records, spec.defaults)
-    built = concurrently(
-        records.sparkSession,
-        lambda dimension: _members_and_spellings(filled, dimension, spec.order),
-        spec.dimensions,
-    )
-    star, lookups = {}, []
-    for dimension, (members, spellings) in zip(spec.dimensions, built):
-        star[dimension.name] = members
-        lookups.append((spellings, dimension.columns))
-    fact = lookup_all(filled, lookups).select(*dict.fromkeys([spec.order, *spec.fact_columns]))
-    return {**star, spec.fact_name: fact}
-
-
-def _members_and_spellings(
-    rows: DataFrame, spec: DimensionSpec, order: str
-) -> tuple[DataFrame, DataFrame]:
-    """A dimension, and the key of each value as ``rows`` spells it.
-
-    Normalising is costly, so it is done once per distinct spelling and never per row.
-    """
-    if not spec.normalisers:
-        members = build_dimension(rows, spec, order)
-        return members, members
-    distinct = first_seen(rows, spec.columns, order).withColumn("_raw", F.struct(*spec.columns))
-    spellings = materialize(_normalised(distinct, spec))
-    members = _numbered(first_seen(spellings, spec.columns, order), spec, order, start=1)
-    return members, materialize(lookup(spellings, members, spec.columns).select(spec.key, "_raw.*"))
+    lookups = [
+        (_keys_by_spelling(_values(rows, spec), members[spec.name], spec), spec.columns)
+        for spec in wanted
+    ]
+    return lookup_all(rows, lookups)
 
 
 def _normalised(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -96,13 +94,22 @@ def _normalised(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     return rows.withColumns(respelled) if respelled else rows
 
 
-def _distinct_members(rows: DataFrame, spec: DimensionSpec, order: str) -> DataFrame:
-    spellings = first_seen(rows, spec.columns, order)
+def _values(rows: DataFrame, spec: DimensionSpec, order: str | None = None) -> DataFrame:
+    """Rows with the values as members hold them; where that takes work, one per ``_spelling``."""
+    if not spec.normalisers:
+        return rows
+    columns = spec.columns
+    spellings = first_seen(rows, columns, order) if order else rows.select(*columns).distinct()
+    return materialize(_normalised(spellings.withColumn("_spelling", F.struct(*columns)), spec))
+
+
+def _keys_by_spelling(values: DataFrame, members: DataFrame, spec: DimensionSpec) -> DataFrame:
     if not spec.normalisers:
-        return spellings
-    return first_seen(_normalised(spellings, spec), spec.columns, order)
+        return members
+    found = members.drop(*spec.columns).columns
+    return materialize(lookup(values, members, spec.columns).select(*found, "_spelling.*"))
 
 
-def _numbered(members: DataFrame, spec: DimensionSpec, order: str, start: int) -> DataFrame:
+def _numbered(members: DataFrame, spec: DimensionSpec, order: str, start: int = 1) -> DataFrame:
     numbered = number_rows(members, [order, *spec.columns], spec.key, start)
     return numbered.select(spec.key, *spec.columns)

@@ -9,7 +9,7 @@ from starforge import files
 from starforge.functions.cells import blank_to_null, words_to_null
 from starforge.operators.columns import nans_to_null
 from starforge.operators.dedupe import last_known_per_key, last_per_key
-from starforge.operators.dimensions import attach_keys, distinct_stored_members, new_members
+from starforge.operators.dimensions import attach_keys, distinct_stored_members, extend_dimension
 from starforge.operators.history import upsert, validity_periods
 from starforge.operators.joins import lookup, lookup_all
 from starforge.plans import loaded_form, model
@@ -52,7 +52,7 @@ def extend_dim_sale(spark: SparkSession, data_dir: str, output: str | None = Non
     copy_stored(data_dir, warehouse, [model.DIM_SALE])
     records = read_table(spark, data_dir, "property_records")
     sales = records.select("record_seq", *loaded_form.sale_columns())
-    added = new_members(sales, warehouse.read(model.DIM_SALE), model.SALE, "record_seq")
+    added, _ = extend_dimension(sales, warehouse.read(model.DIM_SALE), model.SALE, "record_seq")
     warehouse.append(model.DIM_SALE, added, verify=False)
 
     greatest_old = read_table(spark, data_dir, "stored_sale").select(F.max("sales_id")).scalar()

@@ -1,13 +1,13 @@
 """The end-to-end jobs: rebuild the warehouse from responses, or add an extract to it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.errors import ExtractError
 from starforge.operators.dedupe import first_per_key
-from starforge.operators.dimensions import attach_keys, distinct_stored_members, new_members
+from starforge.operators.dimensions import extend_dimension
 from starforge.operators.joins import lookup, lookup_all, relevant_part
 from starforge.operators.skew import spread
 from starforge.plans import loaded_form, model
@@ -57,30 +57,32 @@ def add_extract(records: DataFrame, warehouse: Warehouse) -> None:
     """
     fact, star = model.FACT_PROPERTY, model.PROPERTY_STAR
     measures = [name for name in fact.columns if name != fact.key and name not in fact.foreign_keys]
-    candidates = records.where(has_id()).select(
-        fact.key,
-        star.order,
-        *loaded_form.location_columns(),
-        *loaded_form.sale_columns(),
-        "features",
-        F.struct(*map(loaded_form.fact_column, measures)).alias("measures"),
+    candidates = records.where(has_id()).select(*star.input_columns)
+    stored_ids = relevant_part(warehouse.keys(fact), candidates, [fact.key])
+    fresh = materialize(
+        first_per_key(candidates, [fact.key], [star.order])
+        .join(stored_ids, fact.key, "left_anti")
+        .select(
+            fact.key,
+            star.order,
+            *loaded_form.location_columns(),
+            *loaded_form.sale_columns(),
+            "features",
+            F.struct(*map(loaded_form.fact_column, measures)).alias("measures"),
+        )
     )
-    firsts = first_per_key(candidates, [fact.key], [star.order])
-    stored_ids = relevant_part(warehouse.keys(fact), records, [fact.key])
-    fresh = materialize(firsts.join(stored_ids, fact.key, "left_anti"))
 
-    def extend(dimension: DimensionSpec) -> tuple[str, DataFrame]:
+    def extend(dimension: DimensionSpec) -> tuple[DataFrame, Sequence[str]]:
         table = fact.foreign_keys[dimension.key]
         stored = warehouse.read(table)
         # A stored fact may hold a key without a member, which no new member must be given.
         taken = warehouse.keys(table).union(warehouse.read(fact).select(dimension.key))
         greatest = taken.agg(F.max(dimension.key)).first()[0] or 0
-        warehouse.append(table, new_members(fresh, stored, dimension, star.order, above=greatest))
-        members = distinct_stored_members(warehouse.read(table), dimension)
-        return dimension.name, members.drop("n_members")
+        added, keys = extend_dimension(fresh, stored, dimension, star.order, above=greatest)
+        warehouse.append(table, added)
+        return keys, dimension.columns
 
-    members = dict(concurrently(warehouse.spark, extend, star.dimensions))
-    keyed = attach_keys(fresh, star.dimensions, members)
+    keyed = lookup_all(fresh, concurrently(warehouse.spark, extend, star.dimensions))
     source = F.col(star.order).alias(SOURCE)
     warehouse.append(fact, keyed.select(fact.key, *fact.foreign_keys, "measures.*", source))
 

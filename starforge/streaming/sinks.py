@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.operators.columns import fill_defaults, require_columns
 from starforge.operators.dedupe import first_per_key
-from starforge.operators.dimensions import attach_keys, new_members
+from starforge.operators.dimensions import attach_keys, extend_dimension
 from starforge.operators.joins import relevant_part
 from starforge.sources import landing
 from starforge.sources.tables import AppendTable
@@ -80,7 +80,8 @@ def grow_star(
 
         def extend(dimension: DimensionSpec) -> tuple[str, DataFrame]:
             members = tables[dimension.name]
-            members.append(new_members(batch, members.read(), dimension, spec.order), commit)
+            added, _ = extend_dimension(batch, members.read(), dimension, spec.order)
+            members.append(added, commit)
             return dimension.name, members.read()
 
         extended = dict(concurrently(batch.sparkSession, extend, spec.dimensions))

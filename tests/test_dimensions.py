@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starforge.errors import SchemaError
 from starforge.operators.columns import fill_defaults, nested_as_json
-from starforge.operators.dimensions import attach_keys, build_star, new_members
+from starforge.operators.dimensions import attach_keys, build_star, extend_dimension
+from starforge.operators.joins import lookup
 from starforge.specs import DimensionSpec, StarSpec
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -43,9 +44,19 @@ def test_a_described_column_that_is_missing_fails(spark):
 def test_new_members_follow_the_stored_keys_and_are_added_once(spark):
     records = frame(spark, SCHEMA, RECORDS)
     stored = frame(spark, "shop_id bigint, shop string, till int", [(4, "z", None), (6, "z", None)])
-    added = new_members(records, stored, SHOP, "seq")
+    added, _ = extend_dimension(records, stored, SHOP, "seq")
     assert rows_of(added) == [(7, None, 1), (8, "?", 1), (9, "a", 1)]
-    assert new_members(records, stored.union(added), SHOP, "seq").isEmpty()
+    assert extend_dimension(records, stored.union(added), SHOP, "seq")[0].isEmpty()
+
+
+def test_rows_find_the_lowest_stored_key_under_any_spelling(spark):
+    spec = dataclasses.replace(SHOP, normalisers={"shop": F.upper})
+    records = frame(spark, SCHEMA, [(1, "b", 1, 0.0), (2, "ab", 1, 0.0), (3, "B", 1, 0.0)])
+    stored = frame(spark, "shop_id bigint, shop string, till int", [(6, "AB", 1), (4, "Ab", 1)])
+    added, keys = extend_dimension(records, stored, spec, "seq", above=10)
+    keyed = lookup(records, keys, spec.columns)
+    assert rows_of(added) == [(11, "B", 1)]
+    assert rows_of(keyed.select("seq", "shop_id")) == [(1, 11), (2, 4), (3, 11)]
 
 
 def test_spellings_share_a_member_and_attaching_twice_changes_nothing(spark):

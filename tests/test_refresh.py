@@ -12,6 +12,7 @@ from starforge.plans.inputs import read_table
 from starforge.plans.load import property_warehouse
 from starforge.sources.jdbc import embedded_database
 from starforge.sources.warehouse import Warehouse
+from tests.awkward_tables import write_tables
 from tests.support import Stop, assert_same_rows, rows_of
 
 ZED = {"city": "Zed", "state": "MA", "zipCode": "02134", "county": "North", "lastSalePrice": 100.75}
@@ -99,6 +100,27 @@ def test_an_incremental_refresh_that_stopped_adds_nothing_twice(
         assert_same_rows(stopped.read(spec), unbroken.read(spec))
 
 
+def test_an_added_fact_is_complete_and_reuses_stored_members(spark, tmp_path):
+    record = {"bathrooms": 2.5, "zoning": "", "subdivision": "Oaks", "owner_occupied": True}
+    tables = {
+        "stored_features": [{"features_id": 3, "features": '{"pool": true}'}],
+        "stored_fact": [{"id": "old", "features_id": 8}],
+        "property_records": [
+            {"record_seq": 1, "id": "old", "features": "[1]"},
+            {"record_seq": 2, "id": "a", "features": json.dumps('{"pool":true}'), **record},
+            {"record_seq": 3, "id": "b", "features": "junk"},
+        ],
+    }
+    refresh.incremental_refresh(spark, write_tables(tmp_path / "in", tables), f"{tmp_path}/out")
+    warehouse = property_warehouse(spark, f"{tmp_path}/out")
+    assert rows_of(warehouse.read(model.DIM_FEATURES)) == [(3, '{"pool": true}'), (9, "{}")]
+    assert rows_of(warehouse.read(model.FACT_PROPERTY).select("id", "features_id", *record)) == [
+        ("a", 3, 2, None, "Oaks", 1),
+        ("b", 9, 0, None, None, 0),
+        ("old", 8, None, None, None, None),
+    ]
+
+
 def test_extending_the_sales_again_adds_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(maintenance.extend_dim_sale(spark, awkward_dir, str(tmp_path)))
     assert rows_of(maintenance.extend_dim_sale(spark, awkward_dir, str(tmp_path))) == first
