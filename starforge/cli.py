@@ -13,6 +13,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import plans, streaming
@@ -74,7 +75,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["database"] = Database(spark, options["database"], _secrets(DATABASE_VARIABLE))
     try:
         result = job(spark, **options)
-    except StarforgeError as error:
+    except (StarforgeError, AnalysisException) as error:
         print(f"{job.__name__} failed: {error}", file=sys.stderr)
         return 1
     if result_path:

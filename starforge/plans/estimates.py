@@ -1,6 +1,6 @@
 """Models that estimate what the records leave out, instead of filling in a default.
 
-Each supervised model learns from the rows before a cut-off and is judged on the later ones, which
+Each supervised model learns from the rows before a cut-off and is scored on the later ones, which
 its output marks as ``train`` and ``test``.
 """
 

@@ -35,11 +35,11 @@ def refresh(
     """Land the responses, stage their star as CSV, then reset the warehouse and load it.
 
     The landing and the CSV files are kept in ``landing`` and ``csv`` under ``staging``. With
-    ``strict``, a staged line that does not fit fails the run before the warehouse is touched.
-    So does an extract without any record, as after an outage, unless ``allow_empty`` is set.
-    Returns each table's conformed lines.
+    ``strict``, a failed response or a staged line that does not fit fails the run before the
+    warehouse is touched. So does an extract without any record, as after an outage, unless
+    ``allow_empty`` is set. Returns each table's conformed lines.
     """
-    landed = landing.land_responses(responses, f"{staging}/landing")
+    landed = landing.land_responses(responses, f"{staging}/landing", strict)
     if not allow_empty and landed.isEmpty():
         raise ExtractError(f"no response holds a record; see {staging}/landing/failed")
     numbered = landed.select(F.col("record_no").alias(model.PROPERTY_STAR.order), "record_json")

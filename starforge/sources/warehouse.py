@@ -97,6 +97,11 @@ class Warehouse:
         """Whether the load of this name was committed to a table."""
         return self._folder(spec).has_commit(f"load-{load_id}")
 
+    def can_resume(self, load_id: str) -> bool:
+        """Whether a load got past its reset. If not, its keys would mix with an older load's."""
+        started = any(self.has_load(spec, load_id) for spec in self.specs)
+        return started or all(map(self.is_new, self.specs))
+
     def append(
         self, spec: TableSpec, rows: DataFrame, verify: bool = True, load_id: str | None = None
     ) -> None:

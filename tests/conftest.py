@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.codegen.fallback": "false",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.log.level": "ERROR",

@@ -31,6 +31,11 @@ def test_bad_input_ends_a_strict_run_with_a_message(spark, awkward_dir, capsys):
     assert "do not fit dim_sale" in capsys.readouterr().err
 
 
+def test_a_missing_table_ends_the_run_with_a_message(spark, tmp_path, capsys):
+    assert cli.main(["profile_records", str(tmp_path)], spark) == 1
+    assert "property_records.parquet" in capsys.readouterr().err
+
+
 def test_request_headers_come_from_the_environment(spark, monkeypatch):
     # Made up for the test; it opens nothing.
     headers, calls = {"Authorization": "made-up-token"}, []

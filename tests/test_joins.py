@@ -44,6 +44,16 @@ def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(huge):
     assert max(row.size for row in sizes) < 1200
 
 
+def test_a_retried_task_would_salt_its_rows_alike_in_whatever_order_they_come(huge):
+    def placed(order):
+        rows = huge.range(0, 400, numPartitions=2).withColumn("key", F.least("id", F.lit(1)))
+        names = frame(huge, "key bigint, name string", NAMES.items())
+        joined = lookup(rows.sortWithinPartitions(order).checkpoint(), names, ["key"])
+        return rows_of(joined.select("id", "name", F.spark_partition_id()))
+
+    assert placed(F.asc("id")) == placed(F.desc("id"))
+
+
 def test_a_small_batch_narrows_a_large_table_before_the_shuffle(spark):
     table = spark.range(10**9).withColumn("twice", F.col("id") * 2)
     plan = physical_plan(lookup(spark.range(3), table, ["id"]))

@@ -89,6 +89,7 @@ def test_a_restart_does_not_read_finished_tables(spark, warehouse, staged, monke
         load_staged(warehouse, staged, "line_no", reset=True, load_id="monday")
 
     restarted = Warehouse(spark, warehouse.location, [SALE, SHOP])
+    assert restarted.can_resume("monday") and not restarted.can_resume("tuesday")
     assert list(load_staged(restarted, staged, "line_no", load_id="monday")) == ["sale"]
     assert (rows_of(restarted.read(SHOP)), rows_of(restarted.read(SALE))) == (SHOPS, SALES)
 
