@@ -9,6 +9,15 @@ from starforge.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import AS_IF_HUGE, session_with
 
+# Most tests run many jobs on a few rows, where compiling code takes longer than running it.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -16,15 +25,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            **QUICK_START,
             "spark.driver.memory": "6g",
-            # Tests spend their time planning tiny jobs, which the optimising compiler only delays.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.sql.codegen.fallback": "false",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.log.level": "ERROR",
         },

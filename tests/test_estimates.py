@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from starforge.plans import estimates
+from starforge.workspace import concurrently
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -80,8 +81,11 @@ def test_models_find_a_planted_rule_without_seeing_test_values(
     spoiled = market(spoil_test_rows=True)
     for record in spoiled["property_records"]:
         record.update(spoiled_values if record["spoiled"] else {})
-    result = job(spark, write_tables(tmp_path / "true", market()))
-    other = job(huge, write_tables(tmp_path / "spoiled", spoiled))
+    runs = [
+        (spark, write_tables(tmp_path / "true", market())),
+        (huge, write_tables(tmp_path / "spoiled", spoiled)),
+    ]
+    result, other = concurrently(spark, lambda run: job(*run), runs)
     assert error_against_baseline(result.toPandas()) < 0.25
     key, *_, prediction = result.columns
     pd.testing.assert_frame_equal(

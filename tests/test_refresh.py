@@ -12,6 +12,7 @@ from starforge.plans.inputs import read_table
 from starforge.plans.load import property_warehouse
 from starforge.sources.jdbc import embedded_database
 from starforge.sources.warehouse import Warehouse
+from starforge.workspace import concurrently
 from tests.awkward_tables import write_tables
 from tests.support import Stop, assert_same_rows, rows_of
 
@@ -83,6 +84,9 @@ def test_an_incremental_refresh_that_stopped_adds_nothing_twice(
 ):
     append = Warehouse.append
 
+    def run(folder: str) -> None:
+        refresh.incremental_refresh(spark, awkward_dir, f"{tmp_path}/{folder}")
+
     def stop_at_new_facts(warehouse, spec, rows, verify=True):
         if spec is model.FACT_PROPERTY and verify:
             raise Stop
@@ -90,9 +94,9 @@ def test_an_incremental_refresh_that_stopped_adds_nothing_twice(
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Warehouse, "append", stop_at_new_facts)
-        refresh.incremental_refresh(spark, awkward_dir, f"{tmp_path}/stopped")
-    for folder in ("stopped", "stopped", "unbroken"):
-        refresh.incremental_refresh(spark, awkward_dir, f"{tmp_path}/{folder}")
+        run("stopped")
+    concurrently(spark, run, ["stopped", "unbroken"])
+    run("stopped")
 
     stopped = property_warehouse(spark, f"{tmp_path}/stopped")
     unbroken = property_warehouse(spark, f"{tmp_path}/unbroken")
