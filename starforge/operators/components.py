@@ -18,6 +18,7 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     itself, with the lowest hash. That removes a quarter of the nodes or more on average, whatever
     the shape of the graph, so even a long chain takes a logarithmic number of shrinking passes.
     In every other pass a node with one neighbour always merges into it, which folds a hub at once.
+    The first pass takes the lowest node instead, which settles stars around their lowest node.
     The label is some node of the component.
     """
     merges = []
@@ -46,7 +47,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int, fold_hubs: bool) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     leader = F.min(F.least(ranked("a"), ranked("b")))["node"]
     if fold_hubs:
