@@ -9,88 +9,97 @@ The work depends on the capacity, not on the number of pieces.
 
 import bisect
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
 # How many sequences are filled in each way; lengths are in descending order.
 Plan = dict[tuple[int, ...], int]
 
-# One round covers at most this share of a length's demand.
-_STEP = 0.25
+# One round covers this share of a length's demand at most, or else this many pieces.
+_STEP, _LEAST_STEP = 0.5, 4
 # A price falls by the factor exp(-_DECAY) while the demand is covered.
-_DECAY = 0.05
+_DECAY = 0.01
 # Prices start a little steeper than lengths, so long pieces are seated while fillers are left.
-_STEEPNESS = 1.05
+_STEEPNESS = 1.02
 # Configurations worth this share of the best one are used in the same round.
-_NEARLY_BEST = 0.98
+_NEARLY_BEST = 0.97
+_TOLERANCE = 1e-4
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Configurations that hold exactly the pieces of ``histogram``, a count for each length.
 
-    The fractional solution is rounded down. Configurations are then rounded up, largest remainder
-    first, as far as pieces are left for them, and the last pieces go where they fit best.
+    The fractional solution is rounded down. That leaves less than one sequence's pieces for each
+    configuration, however large the counts are, and those go where they fit best.
     """
-    fractional = solve_relaxation(histogram, capacity)
-    left, plan = Counter(histogram), Counter()
-
-    def take(lengths: tuple[int, ...], wanted: int) -> None:
+    left, plan = Counter(histogram), {}
+    for lengths, amount in solve_relaxation(histogram, capacity).items():
         needs = Counter(lengths)
-        if repeats := min(wanted, *(left[length] // count for length, count in needs.items())):
-            plan[lengths] += repeats
+        in_stock = (left[length] // count for length, count in needs.items())
+        if repeats := min(int(amount + _TOLERANCE), *in_stock):
+            plan[lengths] = repeats
             left.subtract({length: count * repeats for length, count in needs.items()})
-
-    for lengths, amount in fractional.items():
-        take(lengths, int(amount + 1e-6))
     return _best_fit(plan, +left, capacity)
 
 
 def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[tuple[int, ...], float]:
-    """Fractional amounts of configurations that together cover the histogram."""
+    """Fractional amounts of configurations that together cover the histogram.
+
+    One knapsack table prices the dearest configuration around every length, so a round uses all
+    that are nearly the best, until the lengths in them have had their step.
+    """
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     uncovered, amounts = demand.copy(), defaultdict(float)
     first_prices = (np.arange(capacity + 1) / capacity) ** _STEEPNESS
-    while len(lengths := np.flatnonzero(uncovered > 1e-9 * demand)):
-        prices = first_prices * np.exp(-_DECAY * (1 - uncovered / np.maximum(demand, 1)))
-        allowance = np.minimum(uncovered, np.maximum(_STEP * demand, 1))
-        for configuration in price_configurations(lengths, prices, capacity):
+    while len(lengths := np.flatnonzero(uncovered > _TOLERANCE)):
+        prices = np.full(capacity + 1, -np.inf)
+        covered = 1 - uncovered[lengths] / demand[lengths]
+        prices[lengths] = first_prices[lengths] * np.exp(-_DECAY * covered)
+        allowance = np.minimum(uncovered, np.maximum(_STEP * demand, _LEAST_STEP))
+        for configuration in _dear_configurations(prices):
             needs = Counter(configuration)
             amount = min(allowance[length] / count for length, count in needs.items())
-            if amount > 1e-12:
-                amounts[configuration] += amount
-                for length, count in needs.items():
-                    allowance[length] -= amount * count
-                    uncovered[length] -= amount * count
+            amounts[configuration] += amount
+            for length, count in needs.items():
+                allowance[length] -= amount * count
+                uncovered[length] -= amount * count
+                if allowance[length] <= _TOLERANCE:
+                    prices[length] = -np.inf
     return amounts
 
 
-def price_configurations(
-    lengths: np.ndarray, prices: np.ndarray, capacity: int
-) -> list[tuple[int, ...]]:
-    """The dearest configuration around each of ``lengths``, if nearly the best; dearest first."""
-    worth, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for length in lengths[lengths <= capacity - lengths[0]].tolist():
-        size, price = length, prices[length]
-        if price <= worth[length]:
-            continue
-        while size <= capacity:
-            offer = worth[:-size] + price
-            better = offer > worth[size:]
-            np.copyto(worth[size:], offer, where=better)
-            np.copyto(last[size:], length, where=better)
-            size, price = 2 * size, 2 * price
-    values = prices[lengths] + worth[capacity - lengths]
-    order = np.argsort(-values, kind="stable")
-    configurations, last = [], last.tolist()
-    for length in lengths[order[values[order] >= _NEARLY_BEST * values.max()]].tolist():
-        chosen, room = [length], capacity - length
-        while last[room]:
-            chosen.append(last[room])
-            room -= last[room]
-        configurations.append(tuple(sorted(chosen, reverse=True)))
-    return configurations
+def knapsack_table(prices: np.ndarray) -> np.ndarray:
+    """For each room, the most that pieces within it are worth, given a price for each length."""
+    worth = np.zeros(len(prices))
+    for length in np.flatnonzero(prices > 0).tolist():
+        price = prices[length]
+        while length < len(worth) and price > worth[length]:
+            np.maximum(worth[length:], worth[:-length] + price, out=worth[length:])
+            length, price = 2 * length, 2 * price
+    return worth
+
+
+def _dear_configurations(prices: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """Configurations that are nearly the dearest, of lengths whose price has not been withdrawn.
+
+    The caller withdraws a price after each. The table then still guides the search, but what it
+    leads to is used only if it is as full as the table promised.
+    """
+    capacity, worth = len(prices) - 1, knapsack_table(prices)
+    values = prices + worth[::-1]
+    least = _NEARLY_BEST * values.max()
+    for first in np.argsort(-values, kind="stable")[: np.count_nonzero(values >= least)].tolist():
+        promised = first + np.searchsorted(worth, worth[capacity - first] * (1 - 1e-12))
+        while prices[first] > 0:
+            chosen, room = [first], capacity - first
+            while length := int((prices[: room + 1] + worth[room::-1]).argmax()):
+                chosen.append(length)
+                room -= length
+            if sum(chosen) < promised or prices[chosen].sum() < least:
+                break
+            yield tuple(sorted(chosen, reverse=True))
 
 
 def _best_fit(plan: Plan, left: Mapping[int, int], capacity: int) -> Plan:
@@ -99,7 +108,8 @@ def _best_fit(plan: Plan, left: Mapping[int, int], capacity: int) -> Plan:
     for length, waiting in sorted(left.items(), reverse=True):
         while waiting:
             place = bisect.bisect_left(shelves, (length,))
-            room, held, count = shelves.pop(place) if place < len(shelves) else (capacity, (), waiting)
+            empty = (capacity, (), waiting)
+            room, held, count = shelves.pop(place) if place < len(shelves) else empty
             each = min(room // length, waiting)
             used = min(count, waiting // each)
             bisect.insort(shelves, (room - each * length, held + (length,) * each, used))
