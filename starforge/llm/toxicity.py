@@ -19,14 +19,16 @@ from starforge.llm.jaccard_join import shingles
 from starforge.llm.words import characters_before, folded, hash_ranges, split_words
 from starforge.operators.dedupe import first_per_key
 
-# A token's features are the whole word, and its first and last bytes in these lengths.
-_PREFIXES, _SUFFIXES = (4, 5, 6), (4,)
+# A token's features, from general to specific: its last bytes, its first bytes, and the word.
+_SUFFIXES, _PREFIXES = (4,), (4, 5, 6)
 _N_FEATURES = 1 + len(_PREFIXES) + len(_SUFFIXES)
 _SEQUENCE_TOKENS = 16
 
 # A cue is a feature whose documents are toxic in this share, with this log-likelihood ratio.
 _CUE_PRECISION, _CUE_EVIDENCE = 0.9, 7.0
-_MOST_CUES = 100_000
+# Any other feature that is in this many clean documents clears a word of its more general cues.
+_CLEARING_DOCS = 2
+_MOST_RATED = 1_000_000
 # A word explains a toxic document if its cue has this share of the document's best evidence.
 _EXPLAINING_SHARE = 0.4
 
@@ -41,12 +43,12 @@ def infer_toxic_spans(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     sample = labelled_sample(docs, labels, docs_per_label)
     families = sample.withColumn("family", F.array_min(shingles(5)))
     sample = step(first_per_key(families, ["family", "label"], ["doc_id"]))
-    cues = _cues(sample).toArrow()
-    keys = cues["feature"].to_numpy().view(np.uint64)
-    explain = functools.partial(_explain, np.sort(keys), cues["evidence"].take(np.argsort(keys)))
+    rated = _rated_features(sample).toArrow()
+    features, evidence = rated["feature"].to_numpy().view(np.uint64), rated["evidence"].to_numpy()
+    explain = functools.partial(_explain, np.sort(features), evidence[np.argsort(features)])
     schema = "spans array<struct<start: int, stop: int>>"
     spans = over_texts(explain, schema, F.col("text"), F.col("label"))["spans"]
-    return sample.select("text", spans.alias("spans"))
+    return step(sample.select("text", spans.alias("spans")))
 
 
 def train_span_tagger(tagged: DataFrame, sequences_per_kind: int = 10_000) -> ChainModel:
@@ -119,10 +121,10 @@ class _Tokens:
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[self.words] = np.arange(len(self.words))
         starts, ends = units.starts[examples], units.ends[examples]
-        parts = [(starts, np.minimum(ends, starts + size)) for size in _PREFIXES]
-        parts += [(np.maximum(starts, ends - size), ends) for size in _SUFFIXES]
+        parts = [(np.maximum(starts, ends - size), ends) for size in _SUFFIXES]
+        parts += [(starts, np.minimum(ends, starts + size)) for size in _PREFIXES]
         affixes = (hash_ranges(units.data, first, stop - first) for first, stop in parts)
-        self.features = np.column_stack((encoded.dictionary.to_numpy(), *affixes))
+        self.features = np.column_stack((*affixes, encoded.dictionary.to_numpy()))
         self.features += np.arange(_N_FEATURES, dtype=np.uint64)
 
     def greatest_per_text(self, values: np.ndarray) -> np.ndarray:
@@ -144,8 +146,11 @@ class _Tokens:
         return records(owners, len(self.units.counts), start=start, stop=stop, **fields)
 
 
-def _cues(sample: DataFrame) -> DataFrame:
-    """The features that are nearly confined to toxic documents, with their ``evidence``."""
+def _rated_features(sample: DataFrame) -> DataFrame:
+    """Each cue, a ``feature`` that is nearly confined to toxic documents, with its ``evidence``.
+
+    Features that clear a word have an evidence of -1.
+    """
     sizes = dict(sample.groupBy("label").count().collect())
     prior = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
     partial = sample.mapInArrow(_count_features, "feature bigint, toxic bigint, total bigint")
@@ -155,11 +160,16 @@ def _cues(sample: DataFrame) -> DataFrame:
         return F.coalesce(count * F.log(count / total / expected), F.lit(0.0))
 
     rated = partial.groupBy("feature").agg(
+        total.alias("total"),
+        (total - toxic).alias("clean"),
         (toxic / total).alias("precision"),
         (term(toxic, prior) + term(total - toxic, 1 - prior)).alias("evidence"),
     )
     is_cue = (F.col("precision") >= _CUE_PRECISION) & (F.col("evidence") >= _CUE_EVIDENCE)
-    return rated.where(is_cue).orderBy(F.desc("evidence"), "feature").limit(_MOST_CUES)
+    telling = rated.where(is_cue | (F.col("clean") >= _CLEARING_DOCS))
+    commonest = telling.orderBy(F.desc("total"), "feature").limit(_MOST_RATED)
+    evidence = F.when(is_cue, F.col("evidence")).otherwise(-1.0)
+    return commonest.select("feature", evidence.alias("evidence"))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +191,12 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _explain(cues: np.ndarray, evidence: pa.ChunkedArray, texts: pa.Array, toxic: pa.Array):
+def _explain(features: np.ndarray, evidence: np.ndarray, texts: pa.Array, toxic: pa.Array) -> tuple:
     tokens = _Tokens(texts)
-    strength = values_of(tokens.features, cues, evidence.to_numpy()).max(axis=1)[tokens.words]
-    strength *= toxic.to_numpy(zero_copy_only=False)[tokens.owners]
+    strength = np.zeros(len(tokens.features))
+    for rating in values_of(tokens.features, features, evidence).T:
+        strength = np.where(rating < 0, 0, np.maximum(strength, rating))
+    strength = strength[tokens.words] * toxic.to_numpy(zero_copy_only=False)[tokens.owners]
     needed = _EXPLAINING_SHARE * tokens.greatest_per_text(strength)
     chosen = np.flatnonzero(strength > needed[tokens.owners])
     return (tokens.spans(chosen, chosen),)
