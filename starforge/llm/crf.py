@@ -1,12 +1,16 @@
 """A linear-chain conditional random field with two tags: 0 outside a span and 1 inside."""
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-_TRAINING_PASSES = 40
-_LEARNING_RATE = 0.5
-_PENALTY = 0.05
+_TRAINING_PASSES = 60
+_LONGEST_STEP = 1.0
+# Training ends early once no expected count is off by this many tokens.
+_FLAT = 0.1
+_FEATURE_PENALTY, _MOVE_PENALTY = 0.05, 0.5
 
 
 @dataclass(frozen=True)
@@ -67,19 +71,37 @@ def fit_chain(features: np.ndarray, tags: np.ndarray, opens: np.ndarray) -> Chai
         at_starts = pairs[:, :, opens].sum(axis=2)
         excess = np.vstack((pairs.sum(axis=2) - at_starts, at_starts.sum(axis=0))) - seen_moves
         errors = pairs[:, 1].sum(axis=0) - tags
-        slope = np.concatenate((np.bincount(numbers, errors[tokens], len(known)), excess.ravel()))
-        return np.append(slope + _PENALTY * parameters[:-1], errors.sum())
+        of_features = np.bincount(numbers, errors[tokens], len(known))
+        return np.hstack((of_features, excess.ravel(), errors.sum())) + penalties * parameters
 
-    parameters = np.zeros(len(known) + 7)
-    parameters[-1] = np.log((tags.sum() + 0.01) / (len(tags) + 1))
-    momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-    for _ in range(_TRAINING_PASSES):
-        slope = slope_at(parameters)
-        momentum, spread = 0.7 * momentum + 0.3 * slope, 0.7 * spread + 0.3 * slope**2
-        parameters -= _LEARNING_RATE * momentum / (np.sqrt(spread) + 1)
+    penalties = np.repeat([_FEATURE_PENALTY, _MOVE_PENALTY, 0], [len(known), 6, 1])
+    start = np.append(np.zeros(len(known) + 6), np.log((tags.sum() + 0.01) / (len(tags) + 1)))
+    parameters = _minimum(slope_at, start)
     return ChainModel(known, parameters[:-7], moves_of(parameters))
 
 
+def _minimum(slope_at: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
+    """Descend a convex function by limited-memory BFGS, with steps of bounded length."""
+    slope, history = slope_at(point), deque(maxlen=10)
+    for _ in range(_TRAINING_PASSES):
+        if np.abs(slope).max() < _FLAT:
+            break
+        direction, shares = -slope, []
+        for moved, bent in reversed(history):
+            shares.append(moved @ direction / (moved @ bent))
+            direction = direction - shares[-1] * bent
+        for moved, bent in list(history)[-1:]:
+            direction *= moved @ bent / (bent @ bent)
+        for moved, bent in history:
+            direction += moved * (shares.pop() - bent @ direction / (moved @ bent))
+        moved = direction / max(np.abs(direction).max() / _LONGEST_STEP, 1)
+        bent = slope_at(point + moved) - slope
+        point, slope = point + moved, slope + bent
+        if moved @ bent > 0:
+            history.append((moved, bent))
+    return point
+
+
 def _sweep(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The forward message into each step and the backward message out of it, up to a factor.
 
