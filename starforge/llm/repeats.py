@@ -34,8 +34,6 @@ from starforge.llm.words import Units, window_hashes, window_minima
 
 Splitter = Callable[[pa.Array], Units]
 
-MARKS = "doc_id bigint, start int, length int, weight int"
-
 # A stretch is this many windows of one text. It limits what one text draws into one group.
 _STRETCH = 2048
 
@@ -45,10 +43,10 @@ def marked(rows: DataFrame, weight: int) -> DataFrame:
     return rows.select("doc_id", "start", "length", F.lit(weight).alias("weight"))
 
 
-def first_occurrences(rows: DataFrame, content: str) -> DataFrame:
+def first_occurrences(rows: DataFrame, *content: str) -> DataFrame:
     """For each ``content``, its range with the smallest ``doc_id``, then the earliest ``start``."""
     first = F.min(F.struct("doc_id", "start", "length")).alias("first")
-    return rows.groupBy(content).agg(first).select(content, "first.*")
+    return rows.groupBy(*content).agg(first).select(*content, "first.*")
 
 
 @dataclass(frozen=True)
@@ -66,8 +64,8 @@ class Windows:
         """The runs of windows that may repeat, and marks for the texts that are later copies.
 
         Copies take no further part, so a group of them costs no more than one text. A run has
-        ``doc_id``, ``start`` and ``length``, and its anchor's ``occurrences`` and ``group``. The
-        group is named after one stretch that holds the anchor, so a long repeat has few groups.
+        ``doc_id``, ``start``, ``length`` and ``anchor``, with its ``occurrences`` and ``group``.
+        The group is named after one stretch that holds the anchor, so a long repeat has few groups.
         """
         schema = "length int, runs array<struct<anchor: bigint, start: int, length: int>>"
         found = over_texts(self._task(_anchor), schema, text_bytes(), slice_bytes=1 << 17)
@@ -80,16 +78,17 @@ class Windows:
             F.count("*").alias("occurrences"), F.min(stretch).alias("group")
         )
         shared = runs.join(step(anchors.where(F.col("occurrences") > 1)), "anchor")
-        return step(shared.drop("anchor")), marked(copies.withColumn("start", F.lit(0)), 1)
+        return step(shared), marked(copies.withColumn("start", F.lit(0)), 1)
 
-    def passages(self, docs: DataFrame, runs: DataFrame, group: Column) -> DataFrame:
-        """``doc_id``, ``start``, ``length``, ``group`` and the bytes, ``text``, of the ``runs``.
+    def passages(self, docs: DataFrame, runs: DataFrame, group: Column, alone: Column) -> DataFrame:
+        """``doc_id``, ``start``, ``length``, ``group``, ``alone`` and the binary ``text`` of runs.
 
-        Adjacent runs with the same non-null ``group`` become one passage.
+        Adjacent runs of one ``group`` become one passage, unless they are to stay ``alone``.
         """
-        listed = F.sort_array(F.collect_list(F.struct("start", "length", group.cast("bigint"))))
-        wanted = runs.groupBy("doc_id").agg(listed.alias("runs"))
-        schema = "found array<struct<start: int, length: int, group: bigint, text: binary>>"
+        run = F.struct("start", "length", group.cast("bigint"), alone)
+        wanted = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
+        fields = "start: int, length: int, group: bigint, alone: boolean, text: binary"
+        schema = f"found array<struct<{fields}>>"
         cut = over_texts(self._task(_cut), schema, text_bytes(), F.col("runs"))
         texts = docs.select("doc_id", "text").join(wanted, "doc_id")
         return step(texts.select("doc_id", F.inline(cut["found"])))
@@ -143,19 +142,16 @@ def _anchor(split: Splitter, length: int, texts: pa.Array) -> tuple:
 
 def _cut(split: Splitter, length: int, texts: pa.Array, runs: pa.ListArray) -> tuple:
     units, owners = split(texts), owners_of(runs)
-    starts, lengths, groups = runs.flatten().flatten()
-    starts, lengths = starts.to_numpy(), lengths.to_numpy()
-    alone = groups.is_null().to_numpy(zero_copy_only=False)
+    starts, lengths, groups, alone = map(np.asarray, runs.flatten().flatten())
     gaps_so_far = starts - offsets_of(lengths)[:-1]
-    opens = changes(owners, gaps_so_far, alone, groups.fill_null(0).to_numpy()) | alone
-    firsts = np.flatnonzero(opens)
+    firsts = np.flatnonzero(changes(owners, gaps_so_far, alone, groups) | alone)
     owners, starts, lengths = owners[firsts], starts[firsts], np.add.reduceat(lengths, firsts)
     first_units = units.offsets[owners] + starts
     first_bytes = units.starts[first_units]
     sizes = units.ends[first_units + lengths + length - 2] - first_bytes
     cut = byte_strings(units.data[ranges(first_bytes, sizes)], offsets_of(sizes))
-    fields = {"start": starts, "length": lengths, "group": groups.take(firsts), "text": cut}
-    return (records(owners, len(texts), **fields),)
+    fields = {"start": starts, "length": lengths, "group": groups[firsts], "alone": alone[firsts]}
+    return (records(owners, len(texts), **fields, text=cut),)
 
 
 def _remove(split: Splitter, length: int, texts: pa.Array, marks: pa.ListArray) -> tuple:

@@ -32,7 +32,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     docs = identified(docs)
     windows = Windows(split_words, min_words)
     runs, copies = windows.shared_runs(docs)
-    passages = windows.passages(docs, runs, F.lit(0)).withColumnRenamed("start", "passage")
+    passages = windows.passages(docs, runs, group=F.lit(0), alone=F.lit(False))
+    passages = passages.withColumnRenamed("start", "passage")
 
     walks = _walks(passages, min_words)
     spans = _verified_spans(passages, walks, _path_ends(_repeated_edges(walks)), min_words)

@@ -6,18 +6,23 @@ one by one and then merged, and its repeats are the intervals of the merged orde
 prefixes are long enough.
 """
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.batches import changes, flat_bytes, ranges
+from starforge.llm.batches import byte_strings, changes, flat_bytes, offsets_of, ranges
 from starforge.llm.bwt import merge, transform
-from starforge.llm.corpus import digest, identified
-from starforge.llm.repeats import MARKS, Windows, first_occurrences, marked
+from starforge.llm.corpus import digest, identified, step
+from starforge.llm.repeats import Windows, first_occurrences, marked
 from starforge.llm.words import split_bytes
 
 _SHARDS_PER_BUCKET = 8
+# A hot group is split if it is larger than this many buckets of the mean size.
+_BUCKETS_PER_GROUP = 8
+_FOUND = "doc_id bigint, start int, length int, text binary"
 
 
 def remove_repeated_bytes(
@@ -32,53 +37,74 @@ def remove_repeated_bytes(
     A null, empty or short text loses nothing. A later copy of a longer text loses everything. Rows
     without an id are left out, and a repeated id counts once.
 
-    ``bucket_bytes`` and ``hot_anchor`` change no result. The first is the mean size of a merge.
-    An anchor with more occurrences than the second would overfill its bucket, so its strings are
-    spread over all tasks instead.
+    ``bucket_bytes``, the mean size of a merge, and ``hot_anchor`` change no result. Equal passages
+    of an anchor with more occurrences than that are merged only once, and the others may be split
+    over several buckets.
     """
     docs = identified(docs)
     windows = Windows(split_bytes, min_bytes)
     runs, copies = windows.shared_runs(docs)
-    group = F.when(F.col("occurrences") <= hot_anchor, F.col("group"))
-    passages = windows.passages(docs, runs, group)
-
-    grouped = passages.where(F.col("group").isNotNull())
-    total_bytes = grouped.agg(F.sum(F.col("length") + min_bytes)).first()[0] or 0
-    bucket = F.pmod("group", F.lit(total_bytes // bucket_bytes + 1))
-    merged = (
-        grouped.withColumn("bucket", bucket)
+    is_hot = F.col("occurrences") > hot_anchor
+    group = F.when(is_hot, F.col("anchor")).otherwise(F.col("group"))
+    passages = windows.passages(docs, runs, group, alone=is_hot)
+
+    hot, usual = passages.where(F.col("alone")), passages.where(~F.col("alone"))
+    distinct = step(first_occurrences(hot, "group", "text"))
+    merging = _salted(distinct, _BUCKETS_PER_GROUP * bucket_bytes).unionByName(
+        usual.withColumnRenamed("alone", "is_split")
+    )
+    total_bytes = merging.agg(F.sum(F.col("length") + min_bytes)).first()[0] or 0
+    found = step(
+        merging.withColumn("bucket", F.pmod("group", F.lit(total_bytes // bucket_bytes + 1)))
         .groupBy("bucket")
-        .applyInArrow(lambda table: _mark_bucket(table, min_bytes), MARKS)
+        .applyInArrow(lambda bucket: _judge_bucket(bucket, min_bytes), _FOUND)
     )
-    hot = _mark_hot(passages.where(F.col("group").isNull()), min_bytes)
-    return windows.remove(docs, merged.union(hot).union(copies), "kept_bytes", "n_bytes")
+
+    firsts = _firsts_across_buckets(found.where(F.col("text").isNotNull()), min_bytes)
+    marks = [copies, marked(hot, 1), marked(distinct, -1), marked(found, 1), marked(firsts, -1)]
+    return windows.remove(docs, functools.reduce(DataFrame.union, marks), "kept_bytes", "n_bytes")
+
+
+def _salted(passages: DataFrame, group_bytes: int) -> DataFrame:
+    """Split each ``group`` of over ``group_bytes`` into several, and say which ``is_split``."""
+    n_parts = F.ceil(F.sum(F.length("text")) / group_bytes).alias("n_parts")
+    sized = passages.join(step(passages.groupBy("group").agg(n_parts)), "group")
+    part = F.xxhash64("group", F.pmod(F.xxhash64("text"), "n_parts"))
+    return sized.withColumns({"group": part, "is_split": F.col("n_parts") > 1}).drop("n_parts")
 
 
-def _mark_bucket(passages: pa.Table, min_bytes: int) -> pa.Table:
-    """Marks for the strings of a bucket that are not the first of their interval."""
+def _judge_bucket(passages: pa.Table, min_bytes: int) -> pa.Table:
+    """The runs of strings that are not the first of their interval, without ``text``.
+
+    Where a group is split, another bucket may hold an earlier occurrence. There, the runs of first
+    strings are given as well, with their ``text``.
+    """
     passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, bounds = flat_bytes(passages["text"].combine_chunks())
     places, common = _merged_suffixes(data, bounds, passages["group"].to_numpy(), min_bytes)
 
-    fits = np.zeros(len(data), bool)
-    fits[ranges(bounds[:-1], passages["length"].to_numpy())] = True
-    whole = fits[places]
-    places, opens = places[whole], changes(np.cumsum(common < min_bytes)[whole])
-    fits[np.minimum.reduceat(places, np.flatnonzero(opens))] = False
-
-    repeated = np.flatnonzero(fits)
-    owners = np.searchsorted(bounds, repeated, "right") - 1
-    firsts = np.flatnonzero(changes(owners, repeated - np.arange(len(repeated))))
-    owners = owners[firsts]
-    starts = passages["start"].to_numpy()[owners] + repeated[firsts] - bounds[owners]
-    return pa.table(
-        {
-            "doc_id": passages["doc_id"].take(owners).cast(pa.int64()),
-            "start": starts.astype(np.int32),
-            "length": np.diff(firsts, append=len(repeated)).astype(np.int32),
-            "weight": np.ones(len(firsts), np.int32),
-        }
-    )
+    repeated = np.zeros(len(data), bool)
+    repeated[ranges(bounds[:-1], passages["length"].to_numpy())] = True
+    is_whole = repeated[places]
+    intervals = np.flatnonzero(changes(np.cumsum(common < min_bytes)[is_whole]))
+    firsts = np.minimum.reduceat(places[is_whole], intervals)
+    repeated[firsts] = False
+    is_split = np.repeat(passages["is_split"].to_numpy(), np.diff(bounds))
+
+    def runs(strings: np.ndarray, with_text: bool) -> pa.Table:
+        owners = np.searchsorted(bounds, strings, "right") - 1
+        opening = np.flatnonzero(changes(owners, strings - np.arange(len(strings))))
+        owners, lengths = owners[opening], np.diff(opening, append=len(strings))
+        starts = passages["start"].to_numpy()[owners] + strings[opening] - bounds[owners]
+        texts, sizes = pa.nulls(len(opening), pa.binary()), lengths + min_bytes - 1
+        if with_text:
+            texts = byte_strings(data[ranges(strings[opening], sizes)], offsets_of(sizes))
+        ids = passages["doc_id"].take(owners).cast(pa.int64())
+        columns = [ids, starts.astype(np.int32), lengths.astype(np.int32), texts]
+        return pa.table(columns, ["doc_id", "start", "length", "text"])
+
+    undecided = np.sort(firsts[is_split[firsts]])
+    return pa.concat_tables([runs(np.flatnonzero(repeated), False), runs(undecided, True)])
 
 
 def _merged_suffixes(
@@ -100,17 +126,13 @@ def _merged_suffixes(
     return np.concatenate(places)[rows], common
 
 
-def _mark_hot(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """Marks for the passages of hot anchors, by two aggregates that shrink before each shuffle.
-
-    The inside of a frequent passage is the same everywhere and falls to the first of them.
-    """
-    distinct = first_occurrences(passages, "text")
-    shifted = distinct.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+def _firsts_across_buckets(runs: DataFrame, min_bytes: int) -> DataFrame:
+    """Of the strings that are first in their bucket, those that are first in all."""
+    shifted = runs.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
     strings = shifted.select(
         "doc_id",
         (F.col("start") + F.col("shift")).alias("start"),
         F.lit(1).alias("length"),
         digest(F.substring("text", F.col("shift") + 1, min_bytes)).alias("digest"),
     )
-    return marked(passages, 1).union(marked(first_occurrences(strings, "digest"), -1))
+    return first_occurrences(strings, "digest")
