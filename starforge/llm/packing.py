@@ -26,6 +26,7 @@ from starforge.llm.batches import (
 from starforge.llm.configuration_lp import Plan, plan_packing
 from starforge.llm.corpus import identified, spare_name, step, valid_text, with_fields
 from starforge.llm.token_counts import encode_words, load_tokenizer
+from starforge.llm.word_cache import WordCache
 from starforge.operators.ordering import number_rows
 
 
@@ -40,9 +41,13 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold one token or more")
-    cut = functools.partial(_cut, load_tokenizer(tokenizer_path), end_id, capacity)
+    tokenizer, cache = load_tokenizer(tokenizer_path), WordCache(docs.sparkSession)
+
+    def cut(texts: pa.Array) -> tuple:
+        return (_cut(_encode(tokenizer, cache, texts), end_id, capacity),)
+
     schema = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-    pieces = over_texts(cut, schema, valid_text(), slice_bytes=12 << 20)["pieces"]
+    pieces = over_texts(cut, schema, valid_text(), slice_bytes=8 << 20)["pieces"]
     return identified(docs.select("doc_id", "text")).select("doc_id", F.inline(pieces))
 
 
@@ -73,7 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids`` and, in order, its ``doc_ids`` and ``lengths``."""
+    """A row per ``sequence_id`` with its ``ids`` and, in order, its ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
@@ -94,19 +99,18 @@ def _seats(plan: Plan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return offsets_of(repeats)[:-1], sequences, offsets
 
 
-def _cut(tokenizer: Tokenizer, end_id: int, capacity: int, texts: pa.Array) -> tuple:
-    encoded = _encode(tokenizer, texts)
+def _cut(encoded: pa.ListArray, end_id: int, capacity: int) -> pa.ListArray:
     sizes = encoded.value_lengths().to_numpy().astype(np.int64)
     ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id)
     n_pieces = sizes // capacity + 1
-    owners, numbers = np.repeat(np.arange(len(texts)), n_pieces), ranges(0, n_pieces)
+    owners, numbers = np.repeat(np.arange(len(encoded)), n_pieces), ranges(0, n_pieces)
     lengths = np.minimum(sizes[owners] + 1 - numbers * capacity, capacity)
     packed = byte_strings(ids.astype("<u4", copy=False), 4 * offsets_of(lengths))
     fields = {"piece": numbers, "start": numbers * capacity, "length": lengths, "ids": packed}
-    return (records(owners, len(texts), **fields),)
+    return records(owners, len(encoded), **fields)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+def _encode(tokenizer: Tokenizer, cache: WordCache, texts: pa.Array) -> pa.ListArray:
     """The ids of each text. If white space only parts words, each distinct word is encoded once."""
 
     def ids_of(text: str) -> list[int]:
@@ -115,10 +119,13 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     if ids_of(" a  b\t,\n.\v1\f2\rc ") != [number for word in "ab,.12c" for number in ids_of(word)]:
         return pa.array(map(ids_of, texts.to_pylist()), pa.list_(pa.uint32()))
     split = pc.ascii_split_whitespace(texts)
-    words, offsets = split.flatten().dictionary_encode(), offsets_of(split.value_lengths())
-    ids, sizes = [], []
-    for encoding, counts in encode_words(tokenizer, words.dictionary):
-        ids.append(np.array(encoding.ids, np.uint32))
-        sizes.append(counts)
-    of_words = lists(offsets_of(np.concatenate(sizes)), np.concatenate(ids))
-    return chain_lists(of_words.take(words.indices), offsets)
+    ids = cache.encode(split.flatten(), functools.partial(_ids_of_words, tokenizer))
+    return chain_lists(ids, offsets_of(split.value_lengths()))
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    parts = [
+        lists(offsets_of(sizes), np.array(encoding.ids, np.uint32))
+        for encoding, sizes in encode_words(tokenizer, words)
+    ]
+    return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()

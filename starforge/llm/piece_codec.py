@@ -24,6 +24,7 @@ from starforge.llm.batches import (
     over_texts,
 )
 from starforge.llm.corpus import valid_text, with_fields
+from starforge.llm.word_cache import WordCache
 from starforge.llm.words import code_points
 
 _SPACE = "▁"
@@ -45,10 +46,10 @@ def encode_pieces(docs: DataFrame, model_path: str, check_every_text: bool = Fal
     ids and the decoding of the first whole text, or of all with ``check_every_text``. A difference
     fails the job.
     """
-    codec = PieceCodec(Path(model_path).read_bytes())
+    codec, cache = PieceCodec(Path(model_path).read_bytes()), WordCache(docs.sparkSession)
 
     def round_trip(texts: pa.Array) -> tuple:
-        ids = codec.encode(texts)
+        ids = codec.encode(texts, cache)
         decoded = codec.decode(ids)
         checked = len(texts) if check_every_text else 1
         codec.check(texts[:checked], ids[:checked], decoded[:checked])
@@ -103,20 +104,11 @@ class PieceCodec:
             for number in range(self.size)
         )
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, cache: WordCache) -> pa.ListArray:
         """The ids of each text."""
         normalised = pa.array(map(self.library.normalize, texts.to_pylist()), pa.string())
         words, offsets = _split_before_spaces(normalised)
-        words = words.dictionary_encode()
-        distinct = words.dictionary.view(pa.string())
-        encoded = [pa.array([], pa.list_(pa.int32()))]
-        for first in range(0, len(distinct), _WORDS_AT_ONCE):
-            some = distinct[first : first + _WORDS_AT_ONCE]
-            encoded.append(self._encode_words(some))
-            # The library puts the first space back, unless nothing is left.
-            bare, is_checked = pc.utf8_slice_codeunits(some, 1), pc.not_equal(some, _SPACE)
-            self.check(bare.filter(is_checked), encoded[-1].filter(is_checked))
-        return chain_lists(pa.concat_arrays(encoded).take(words.indices), offsets)
+        return chain_lists(cache.encode(words.view(pa.string()), self._checked_ids), offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Each byte that is not part of a character gives U+FFFD."""
@@ -138,6 +130,16 @@ class PieceCodec:
         if decoded is not None and list(map(self.library.decode, expected)) != decoded.to_pylist():
             raise ValueError("a decoded text differs from the library's")
 
+    def _checked_ids(self, words: pa.Array) -> pa.ListArray:
+        parts = []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE]
+            parts.append(self._encode_words(some))
+            # The library puts the first space back, unless nothing is left.
+            bare, is_checked = pc.utf8_slice_codeunits(some, 1), pc.not_equal(some, _SPACE)
+            self.check(bare.filter(is_checked), parts[-1].filter(is_checked))
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         points = code_points(flat_bytes(words)[0].tobytes().decode())
         alphabet = np.flatnonzero(np.bincount(points))
