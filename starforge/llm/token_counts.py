@@ -25,6 +25,7 @@ _CONTRACTION = re.compile("'s|'t|'re|'ve|'m|'ll|'d")
 
 _LONGEST_BROADCAST_BYTES = 24
 _WORDS_PER_CALL = 256
+_FREQUENCIES = "found array<struct<pre_token: string, frequency: int>>"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, most_broadcast: int = 500_000) -> DataFrame:
@@ -40,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, most_broadcast: int = 500
     _check_byte_level(tokenizer)
     docs = identified(docs.select("doc_id", "text"))
     frequencies = pre_token_frequencies(docs, tokenizer)
-    vocabulary = _count_pieces(frequencies.groupBy("pre_token").count(), tokenizer)
+    vocabulary = _count_pieces(_vocabulary(docs, tokenizer), tokenizer)
 
     common = F.broadcast(_most_frequent(vocabulary, most_broadcast))
     unresolved = F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token")
@@ -59,12 +60,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, most_broadcast: int = 500
 
 def pre_token_frequencies(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id``, ``pre_token`` and ``frequency`` for the distinct pre-tokens of each row."""
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-    count = functools.partial(_frequencies, re.compile(f"({longest_first or '(?!)'})"))
-    schema = "found array<struct<pre_token: string, frequency: int>>"
-    found = over_texts(count, schema, valid_text(), slice_bytes=1 << 18)["found"]
-    return docs.select("doc_id", F.inline(found))
+    count = functools.partial(_frequencies, _special_strings(tokenizer))
+    return docs.select("doc_id", F.inline(over_texts(count, _FREQUENCIES, valid_text())["found"]))
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -95,6 +92,24 @@ def _check_byte_level(tokenizer: Tokenizer) -> None:
         raise ValueError("the tokenizer must split unchanged text by the byte-level pattern alone")
 
 
+def _special_strings(tokenizer: Tokenizer) -> re.Pattern:
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
+    return re.compile(f"({longest_first or '(?!)'})")
+
+
+def _vocabulary(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each distinct ``pre_token`` with its ``count``. A slice's first row carries its counts."""
+    special = _special_strings(tokenizer)
+
+    def count(texts: pa.Array) -> tuple:
+        pre_tokens, counts = _pre_tokens(special, texts.to_pylist())[0].value_counts().flatten()
+        return (records(np.zeros(len(counts)), len(texts), pre_token=pre_tokens, frequency=counts),)
+
+    found = over_texts(count, _FREQUENCIES, valid_text(), slice_bytes=1 << 21)["found"]
+    return docs.select(F.inline(found)).groupBy("pre_token").agg(F.sum("frequency").alias("count"))
+
+
 def _count_pieces(vocabulary: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count(pre_tokens: pa.Array) -> tuple:
         return (np.concatenate([sizes for _, sizes in encode_words(tokenizer, pre_tokens)]),)
@@ -139,7 +154,7 @@ def _pre_tokens(special: re.Pattern, texts: list[str]) -> tuple[pa.Array, np.nda
     cuts[ranges(bounds[:-1][is_special] + 1, sizes[is_special] - 1)] = False
 
     places, data = np.flatnonzero(cuts), np.frombuffer(joined.encode(), np.uint8)
-    byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    byte_of = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
     counts = np.diff(np.searchsorted(places, bounds[offsets_of(n_parts)]))
     return byte_strings(data, byte_of[places]), np.repeat(np.arange(len(texts)), counts)
 
