@@ -1,12 +1,15 @@
 """Table-level building blocks that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+import contextlib
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.components import label_components
 from starforge.operators.dedupe import top_per_key
 from starforge.operators.joins import lookup
-from starforge.workspace import materialize
+from starforge.workspace import materialize, scratch_path, short_lived_steps
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -28,13 +31,17 @@ def digest(content: Column) -> Column:
 
 def step(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and free the shuffle files that it took to compute them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+
+
+def last_step(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `step` for the result of ``compute``, but the steps that led to it are freed too."""
+    path = scratch_path(spark, "step")
+    with short_lived_steps(spark), _freeing_shuffles(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def spare_name(rows: DataFrame) -> str:
@@ -80,17 +87,30 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return step(lookup(labelled, smallest, ["component"]).drop("component"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, per_label: int, most_labels: int = 2
+) -> DataFrame:
     """``doc_id``, ``label`` and ``text`` of at most ``per_label`` documents for each label.
 
     ``labels`` has ``doc_id`` and ``label``; rows that lack either are ignored. The choice follows
-    a hash of the id, so it does not depend on partitioning. Only the chosen texts are shuffled.
+    a hash of the id, so it does not depend on partitioning. Only the ``most_labels`` most frequent
+    labels are sampled, which bounds the ids that are broadcast and the texts that are shuffled.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = step(labels.groupBy("label").count())
+    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most_labels)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    thinned = lookup(labels, sizes, ["label"]).where(draw * F.col("count") < 2 * per_label)
+    thinned = labels.join(F.broadcast(sizes), "label").where(draw * F.col("count") < 2 * per_label)
     chosen = top_per_key(thinned, ["label"], [draw, F.col("doc_id")], per_label, "rank")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.select("doc_id", "label", valid_text().alias("text"))
     return step(top_per_key(texts, ["doc_id", "label"], [F.desc("text")], 1, "rank").drop("rank"))
+
+
+@contextlib.contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

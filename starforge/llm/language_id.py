@@ -61,14 +61,18 @@ class LanguageModel:
         return as_ones @ ones.T + as_minus_ones @ (self.bit_weights - ones).T
 
 
-def train_language_model(docs: DataFrame, docs_per_language: int = 2_000) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, docs_per_language: int = 2_000, most_languages: int = 256
+) -> LanguageModel:
     """Learn from the whole ``text`` of at most ``docs_per_language`` documents for each ``lang``.
 
-    Rows without an id, a language or a letter teach nothing. Each classifier weighs an n-gram by
-    its log odds between the languages on the two sides of its bit, and is then calibrated.
+    The sample takes the ``most_languages`` most frequent ones. Rows without an id, a language or a
+    letter teach nothing. Each classifier weighs an n-gram by its log odds between the languages on
+    the two sides of its bit, and is then calibrated.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(docs, labels, docs_per_language).where(F.col("text").rlike(r"\p{L}"))
+    sample = labelled_sample(docs, labels, docs_per_language, most_languages)
+    sample = sample.where(F.col("text").rlike(r"\p{L}"))
     partial = sample.mapInArrow(_count_grams, "label string, gram int, count bigint")
     counts = partial.groupBy("label", "gram").agg(F.sum("count").alias("count")).toArrow()
     languages = pc.unique(counts["label"]).sort()

@@ -19,6 +19,7 @@ from starforge.llm.token_counts import count_tokens
 from starforge.llm.toxicity import infer_toxic_spans, score_toxicity, train_span_tagger
 from starforge.operators.skew import spread
 from starforge.plans.inputs import table_path
+from starforge.workspace import short_lived_steps
 
 CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 4096
@@ -122,12 +123,14 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def language_model(docs: DataFrame) -> LanguageModel:
     """A model of the languages of the documents that are not held out."""
-    return train_language_model(docs.where(~held_out()))
+    with short_lived_steps(docs.sparkSession):
+        return train_language_model(docs.where(~held_out()))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ChainModel:
     """A tagger for what the labels that are not held out call toxic."""
-    return train_span_tagger(infer_toxic_spans(docs, labels.where(~held_out())))
+    with short_lived_steps(docs.sparkSession):
+        return train_span_tagger(infer_toxic_spans(docs, labels.where(~held_out())))
 
 
 def held_out() -> Column:
