@@ -5,11 +5,13 @@ their values, whatever their names, so stages can be left out or run in another
 gives an empty result for an empty table.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import queries
-from starforge.llm.corpus import identified, step
+from starforge.llm.corpus import identified, last_step
 from starforge.llm.jaccard_join import near_duplicate_groups
 from starforge.llm.language_id import language_of_text
 from starforge.llm.substring_dedup import remove_repeated_passages
@@ -38,8 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words stay. Rows without an id go, and a repeated id stays once.
     """
-    groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
-    later = step(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+
+    def later_members() -> DataFrame:
+        groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
+        return groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+
+    later = last_step(spark, later_members)
     return identified(docs).join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
@@ -55,9 +61,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         shortened = shortened.withField("n_chars", n_chars)
     is_whole = F.col("n_removed") == 0
     left = cut.where(is_whole | (F.col("n_removed") < F.col("n_words")))
-    return left.select(F.when(is_whole, F.col("row")).otherwise(shortened).alias("row")).select(
-        "row.*"
-    )
+    row = F.when(is_whole, F.col("row")).otherwise(shortened)
+    return left.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +83,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing and rereading each one's result."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = step(stage(spark, docs, sf_dir))
+        docs = last_step(spark, functools.partial(stage, spark, docs, sf_dir))
     return docs
