@@ -67,7 +67,7 @@ def near_duplicate_groups(
     copies = later_copies(prefixes.where(F.col("size") > 0).select("doc_id", "digest"))
 
     postings = _shared_postings(prefixes.join(copies, "doc_id", "left_anti"))
-    required = step(_required_matches(postings))
+    required = step(_required_matches(postings, least))
     members = _candidate_groups(postings, required, least, long_list)
     wanted = prefixes.join(members.select("doc_id").distinct().join(required, "doc_id"), "doc_id")
     sets = docs.join(wanted, "doc_id").select(
@@ -152,10 +152,11 @@ def _shared_postings(prefixes: DataFrame) -> DataFrame:
     return step(postings.join(step(inverted.where(F.col("n_docs") > 1)), "shingle"))
 
 
-def _required_matches(postings: DataFrame) -> DataFrame:
+def _required_matches(postings: DataFrame, least: Fraction) -> DataFrame:
     """For each document, the number of matches, ``required``, with the least estimated cost.
 
-    A longer prefix reads more list entries, but it takes more of them to make one candidate.
+    A longer prefix reads more list entries, but it takes more of them to make one candidate. No
+    document may require more matches than the least overlap of a link.
     """
 
     def option(matches: int) -> Column:
@@ -163,7 +164,8 @@ def _required_matches(postings: DataFrame) -> DataFrame:
         entries = F.sum(F.when(within, F.col("n_docs") - 1).otherwise(0))
         candidates = F.when(F.count_if(within) >= matches, entries / matches).otherwise(0)
         cost = entries * _PROBE_COST + candidates * F.col("size")
-        return F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
+        is_sure = (matches - 1) * least.denominator < F.col("size") * least.numerator
+        return F.when(is_sure, F.struct(cost.alias("cost"), F.lit(matches).alias("matches")))
 
     cheapest = F.least(*map(option, range(1, _MOST_MATCHES + 1)))["matches"]
     return postings.groupBy("doc_id", "size").agg(cheapest.alias("required")).drop("size")

@@ -13,7 +13,6 @@ from starforge.llm.substring_dedup import remove_repeated_passages
 from starforge.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.brute_force import repeated_units, runs_of, words_of
 from tests.llm.corpora import documents, unruly_ids, with_repeats
-from tests.support import rows_of
 
 
 def tangled() -> dict[int, str]:

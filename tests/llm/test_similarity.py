@@ -23,6 +23,7 @@ def families() -> dict[int, str | None]:
         *(edited(base, seed, seed % 4) for seed in range(60)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 60, 4)),
         *(" ".join(distinct[:size]) for size in (22, 20, 18, 14, 12)),
+        *(gap.join(distinct[:size]) for size in range(1, 9) for gap in " \n"),
         *("Mixed Case Ünits", "mixed case Ünits", "mixed case ünits"),
     ]
     return with_repeats() | {10_000 - 3 * number: text for number, text in enumerate(texts)}
@@ -42,9 +43,11 @@ def test_a_prefix_grows_only_while_that_is_cheaper_than_verifying(spark):
     cheap_lists = [(1, 900, level, 3) for level in (1, 1, 2, 3, 4)]
     dear_lists = [(2, 30, 1, 2), (2, 30, 2, 5_000), (2, 30, 3, 5_000), (2, 30, 4, 5_000)]
     one_chance_match = [(3, 900, 1, 9)]
+    one_shingle = [(4, 1, 1, 9)]
     columns = "doc_id bigint, size bigint, level int, n_docs bigint"
-    postings = frame(spark, columns, cheap_lists + dear_lists + one_chance_match)
-    assert rows_of(jaccard_join._required_matches(postings)) == [(1, 4), (2, 1), (3, 2)]
+    postings = frame(spark, columns, cheap_lists + dear_lists + one_chance_match + one_shingle)
+    required = jaccard_join._required_matches(postings, Fraction("0.9"))
+    assert rows_of(required) == [(1, 4), (2, 1), (3, 2), (4, 1)]
 
 
 def test_vector_links_equal_those_of_all_pairs_with_a_hot_cell_split(huge):
