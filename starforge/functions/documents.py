@@ -10,6 +10,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starforge.functions import json_tokens
 from starforge.functions.binding import let
 
 # The text that stands for a field the source did not send.
@@ -17,9 +18,15 @@ ABSENT = "NaN"
 EMPTY_OBJECT = "{}"
 
 _SPACES = r"[ \t\r\n]*+"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's limits that an option can lift.
+UNLIMITED = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+# The others: levels of nesting, and characters in a key.
+_DEEPEST, _LONGEST_KEY = 1_000, 50_000
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **UNLIMITED}
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^"\d-]++'
+# The parser prints a number that overflows a double as one of these strings.
+_OVERFLOWS = ('"Infinity"', '"-Infinity"')
 
 
 def is_absent(text: Column) -> Column:
@@ -27,6 +34,14 @@ def is_absent(text: Column) -> Column:
     return text.isNull() | _starts_like(text, rf"{ABSENT}{_SPACES}\z")
 
 
+def may_exceed_parser(text: Column) -> Column:
+    """Whether a text is large enough for ``from_json`` to refuse it although it is valid."""
+    # Marking the quotes in a key can lengthen it, though not to twice its size.
+    size = F.octet_length(text)
+    n_brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+    return (2 * size > _LONGEST_KEY) | ((size > _DEEPEST) & (n_brackets >= _DEEPEST - 1))
+
+
 def parse_whole(text: Column, sql_type: str, if_null: str | None = None) -> Column:
     """The one JSON value that fills ``text``, as ``sql_type``; null if there is no such value.
 
@@ -49,8 +64,8 @@ def parse_whole(text: Column, sql_type: str, if_null: str | None = None) -> Colu
 
 def decode(text: Column) -> Column:
     """Decode exactly once, into compact JSON; null if the text is malformed."""
-    content = _content(text)
-    return F.when(_opens_string(text), quote(content)).otherwise(content)
+    as_string = quote(parse_whole(text, "string"))
+    return F.when(_opens_string(text), as_string).otherwise(_compact(text))
 
 
 def peel(text: Column) -> Column:
@@ -61,7 +76,7 @@ def peel(text: Column) -> Column:
 
     def step(outer: Column, _: Column) -> Column:
         inner = let(
-            _content(outer["text"]),
+            parse_whole(outer["text"], "string"),
             lambda inside: state(inside, outer["layers"] + inside.isNotNull().cast("int")),
         )
         return F.when(_opens_string(outer["text"]), inner).otherwise(outer)
@@ -74,7 +89,7 @@ def peel(text: Column) -> Column:
 
 def unwrap(text: Column) -> Column:
     """Decode, and again while the result is a string, into compact JSON; null if a step fails."""
-    return _content(F.when(text.startswith("{"), text).otherwise(peel(text)["text"]))
+    return _compact(F.when(text.startswith("{"), text).otherwise(peel(text)["text"]))
 
 
 def normalise(text: Column) -> Column:
@@ -85,7 +100,7 @@ def normalise(text: Column) -> Column:
 
 def repair(text: Column) -> Column:
     """Undo one surplus encoding. Text that does not decode is kept whole, as a JSON string."""
-    inner = F.when(_opens_string(text), _content(text)).otherwise(text)
+    inner = F.when(_opens_string(text), parse_whole(text, "string")).otherwise(text)
     repaired = F.coalesce(respell(let(inner, decode)), quote(text))
     return F.when(is_absent(text), ABSENT).otherwise(repaired)
 
@@ -101,12 +116,23 @@ def quote(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
+def reprint(token: Column) -> Column:
+    """One token as compact JSON has it. A number too large for a double keeps its digits."""
+    wrapped = F.from_json(F.concat(F.lit("[["), token, F.lit("]]")), "array<string>", UNLIMITED)
+    printed = F.btrim(wrapped[0], F.lit("[]"))
+    return (
+        F.when(F.length(token) == 1, token)
+        .when(~token.startswith('"') & printed.isin(*_OVERFLOWS), F.lower(token))
+        .otherwise(printed)
+    )
+
+
 def respell(compact: Column) -> Column:
     """Compact JSON for output, without Spark's ``1.25E7`` and its escapes for emoji."""
 
     def respell_token(token: Column) -> Column:
         return (
-            F.when(token.startswith('"'), F.to_json(F.try_parse_json(token)))
+            F.when(token.startswith('"'), F.coalesce(F.to_json(F.try_parse_json(token)), token))
             .when(token.contains("E"), _respell_number(token))
             .otherwise(token)
         )
@@ -128,9 +154,19 @@ def _starts_like(text: Column, pattern: str) -> Column:
     return ~text.startswith("{") & text.rlike(f"^{_SPACES}{pattern}")
 
 
-def _content(text: Column) -> Column:
-    """What a JSON string holds, or any other value as compact JSON."""
-    return parse_whole(text, "string", if_null="null")
+def _compact(text: Column) -> Column:
+    """Any value but a string as compact JSON."""
+
+    def checked(source: Column, parsed: Column) -> Column:
+        is_doubtful = F.coalesce(parsed.contains("Infinity"), may_exceed_parser(source))
+        by_tokens = F.array_join(F.transform(json_tokens.tokens(source), reprint), "")
+        return F.when(is_doubtful, by_tokens).otherwise(parsed)
+
+    def compact(source: Column) -> Column:
+        parsed = parse_whole(source, "string", if_null="null")
+        return let(parsed, lambda bound: checked(source, bound))
+
+    return let(text, compact)
 
 
 def _respell_number(scientific: Column) -> Column:

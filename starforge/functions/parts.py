@@ -11,11 +11,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starforge.functions import documents
+from starforge.functions import documents, json_tokens
 from starforge.functions.binding import let
 from starforge.specs import quoted
 
 _MARK = " "
+# The parser prints a number that overflows a double as a word, but one without the mark.
+_OVERFLOW = r'(?:^|")(?<sign>-?)Infinity"?'
+_LONGEST_NAME = 25_000
+# A double holds any 15 digits, so only longer numbers and those with an exponent can be rounded.
+_LONG_NUMBER = r"[:,\[]\s*+(-?[\d.]++[eE][+-]?\d++|-?[\d.]{17,}+)"
+_LONE_SURROGATE = r"\\u(?i:d[89ab]..(?!\\ud[c-f])|d[c-f](?<![^\\]\\ud[89ab]..\\ud[c-f]))"
 
 
 def from_compact(compact: Column) -> Column:
@@ -28,16 +34,39 @@ def from_document(text: Column) -> Column:
     return from_compact(documents.unwrap(text))
 
 
-def parse_array(text: Column) -> Column:
-    """The elements of text that is exactly one JSON array; null for any other text."""
+def objects_in_array(text: Column) -> Column:
+    """For text that is exactly one JSON array, each object's JSON, and null for other elements.
+
+    Nothing in an object is lost: if parsing and printing would round a number or drop half of a
+    surrogate pair, or the parser gives up, the objects are cut out of the text as they are.
+    """
+
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+
+    def is_rounded(number: Column) -> Column:
+        printed = number.try_cast("double").cast("string")
+        return ~is_integer(number) & (digits(printed) != digits(number))
+
+    def split(source: Column) -> Column:
+        numbers = F.regexp_extract_all(source, F.lit(_LONG_NUMBER), 1)
+        is_fragile = F.exists(numbers, is_rounded) | source.rlike(_LONE_SURROGATE)
+        parsed = F.when(~is_fragile, documents.parse_whole(from_compact(source), "array<string>"))
+        needs_tokens = source.rlike(r"^\s*\[") & (is_fragile | documents.may_exceed_parser(source))
+        cut = F.when(needs_tokens, json_tokens.members(json_tokens.tokens(source)))
+        return F.coalesce(
+            F.transform(parsed, lambda part: F.when(is_object(part), _printed(part))),
+            F.transform(cut, lambda member: F.when(is_object(member), member)),
+        )
+
     # A quote that is spelled as a code point would miss its mark.
-    plain = F.when(text.contains("\\u0022"), documents.decode(text)).otherwise(text)
-    return documents.parse_whole(from_compact(plain), "array<string>")
+    respelled = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
+    return let(F.when(text.contains("\\u0022"), respelled).otherwise(text), split)
 
 
 def elements(part: Column) -> Column:
     """An array's parts; null for other kinds."""
-    return F.from_json(_starting_with(part, "["), "array<string>")
+    return _parse(part, "[", "array<string>")
 
 
 def fields(part: Column, keys: Iterable[str]) -> Column:
@@ -48,26 +77,36 @@ def fields(part: Column, keys: Iterable[str]) -> Column:
     names = list(keys)
     marked = ", ".join(f"{quoted(_marked_key(name))} string" for name in names)
     plain = ", ".join(f"{quoted(name)} string" for name in names)
-    return F.from_json(_starting_with(part, "{"), marked).cast(f"struct<{plain}>")
+    return _parse(part, "{", marked).cast(f"struct<{plain}>")
 
 
 def entries(part: Column) -> Column:
     """An object as structs of ``key`` and part ``value``, one per key; null for other kinds."""
 
     def distinct(marked: Column) -> Column:
-        keys, listed = F.map_keys(marked), F.map_entries(marked)
+        names = marked["key"]
 
         def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-        repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-        return F.when(repeats, F.filter(listed, is_last)).otherwise(listed)
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(repeats, F.filter(marked, is_last)).otherwise(marked)
 
     def named(entry: Column) -> Column:
         return F.struct(_content(entry["key"]).alias("key"), entry["value"].alias("value"))
 
-    parsed = F.from_json(_starting_with(part, "{"), "map<string,string>")
-    return F.transform(let(parsed, distinct), named)
+    def listed(bound: Column) -> Column:
+        parsed = F.map_entries(F.from_json(bound, "map<string,string>", documents.UNLIMITED))
+        by_tokens = F.when(documents.may_exceed_parser(bound), _entries_by_tokens(bound))
+        return F.when(bound.startswith("{"), F.coalesce(by_tokens, parsed))
+
+    return F.transform(let(let(part, listed), distinct), named)
+
+
+def keys(compact: Column) -> Column:
+    """The distinct keys of an object in compact JSON."""
+    listed = F.array_distinct(F.json_object_keys(compact))
+    return F.coalesce(listed, entries(from_compact(compact))["key"])
 
 
 def is_object(part: Column) -> Column:
@@ -85,6 +124,7 @@ def kind(part: Column) -> Column:
     return (
         F.when(part.isNull(), "null")
         .when(part.startswith(_MARK), "string")
+        .when(_is_number(part), "number")
         .otherwise(documents.kind(part))
     )
 
@@ -95,8 +135,8 @@ def as_string(part: Column) -> Column:
 
 
 def as_number(part: Column) -> Column:
-    """A JSON number as a double; null for other kinds."""
-    return F.when(F.substring(part, 1, 1).between("-", "9"), part.cast("double"))
+    """A JSON number as a double, which is infinite if it overflows; null for other kinds."""
+    return F.when(_is_number(part), F.btrim(part, F.lit('"')).cast("double"))
 
 
 def as_boolean(part: Column) -> Column:
@@ -106,16 +146,63 @@ def as_boolean(part: Column) -> Column:
 
 def as_json(part: Column) -> Column:
     """Any value but null as compact JSON, in which a string keeps its quotes."""
-    return F.coalesce(documents.quote(as_string(part)), documents.respell(_unmarked(part)))
+    return F.coalesce(documents.quote(as_string(part)), _printed(part))
 
 
 def as_text(part: Column) -> Column:
     """Like `as_json`, but a string is not encoded a second time."""
-    return F.coalesce(as_string(part), documents.respell(_unmarked(part)))
+    return F.coalesce(as_string(part), _printed(part))
+
+
+def _is_number(part: Column) -> Column:
+    return F.substring(part, 1, 1).between('"', "I")
+
+
+def _printed(part: Column) -> Column:
+    finite = F.regexp_replace(part, _OVERFLOW, "${sign}1e999")
+    return documents.respell(_unmarked(F.when(part.contains("Infinity"), finite).otherwise(part)))
+
+
+def _parse(part: Column, bracket: str, sql_type: str) -> Column:
+    """A part that opens with ``bracket``, as ``sql_type``.
+
+    One that the parser may refuse is first flattened: its values are quoted, so that they are not
+    descended into, and keys too long to be anybody's column are dropped.
+    """
+
+    def flattened(bound: Column) -> Column:
+        if bracket == "[":
+            return F.to_json(_members_by_tokens(bound))
+        short = F.filter(_entries_by_tokens(bound), lambda e: F.length(e["key"]) <= _LONGEST_NAME)
+        pairs = F.transform(short, lambda e: F.to_json(F.create_map(e["key"], e["value"])))
+        inner = F.transform(pairs, lambda pair: F.btrim(pair, F.lit("{}")))
+        return F.concat(F.lit("{"), F.array_join(inner, ","), F.lit("}"))
+
+    def readable(bound: Column) -> Column:
+        text = F.when(documents.may_exceed_parser(bound), flattened(bound)).otherwise(bound)
+        return F.when(bound.startswith(bracket), text)
+
+    return F.from_json(let(part, readable), sql_type, documents.UNLIMITED)
+
+
+def _members_by_tokens(part: Column) -> Column:
+    def as_part(member: Column) -> Column:
+        listed = F.concat(F.lit("["), member, F.lit("]"))
+        scalar = F.from_json(listed, "array<string>", documents.UNLIMITED)[0]
+        return F.when(member.rlike(r"^[\[{]"), member).otherwise(scalar)
+
+    compact = F.transform(json_tokens.tokens(part), documents.reprint)
+    return F.transform(json_tokens.members(compact), as_part)
+
+
+def _entries_by_tokens(part: Column) -> Column:
+    def paired(members: Column) -> Column:
+        def entry(_: Column, index: Column) -> Column:
+            return F.struct(members[2 * index].alias("key"), members[2 * index + 1].alias("value"))
 
+        return F.transform(F.slice(members, 1, F.shiftright(F.size(members), 1)), entry)
 
-def _starting_with(part: Column, bracket: str) -> Column:
-    return let(part, lambda bound: F.when(bound.startswith(bracket), bound))
+    return let(_members_by_tokens(part), paired)
 
 
 def _marked_key(key: str) -> str:

@@ -1,6 +1,7 @@
 """Selecting, filling and serialising columns."""
 
-from collections.abc import Iterable, Mapping
+import itertools
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,11 @@ def nans_to_null(rows: DataFrame) -> DataFrame:
 
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row."""
-    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+    terms = [F.when(condition, 1).otherwise(0) for condition in conditions] or [F.lit(0)]
+    # Adding in pairs keeps the expression shallow, however many columns a table has.
+    while len(terms) > 1:
+        terms = [sum(rest, first) for first, *rest in itertools.batched(terms, 2)]
+    return terms[0]
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, str | float]) -> DataFrame:
@@ -76,3 +81,13 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     computed = rows.withColumns(columns)
     return computed.select(*map(quoted, rows.columns), F.inline(F.array(F.struct(*columns))))
+
+
+def free_names(keys: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
+    """A column name for each key: itself, or with a number if that is taken in any case."""
+    used = {name.lower() for name in taken}
+    for key in keys:
+        candidates = itertools.chain([key], (f"{key}_{number}" for number in itertools.count(2)))
+        name = next(name for name in candidates if name.lower() not in used)
+        used.add(name.lower())
+        yield name

@@ -6,7 +6,7 @@ each slice and then corrected by a summary that has one row per slice.
 
 import itertools
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,24 +27,27 @@ def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Slice boundaries come from sampling, so the result is written out to pin them.
     """
-    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    placed = rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), PLACE: place})
-    return materialize(placed)
+    places = {SLICE: F.spark_partition_id(), PLACE: place_in_slice()}
+    return materialize(rows.orderBy(*order).withColumns(places))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Put a first column ``name`` that numbers the rows from ``start`` without gaps."""
     sliced = range_slices(rows, order)
-    number = _total_of_earlier_slices(sliced, F.lit(1)) + F.col(PLACE) + start
+    number = earlier_total(dict(sliced.groupBy(SLICE).count().collect())) + F.col(PLACE) + start
     return sliced.select(number.alias(name), *rows.columns)
 
 
-def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add ``name``, the sum of the whole-number column ``amount`` over all earlier rows."""
-    sliced = range_slices(rows, order)
-    within = F.sum(amount).over(Window.partitionBy(SLICE).orderBy(PLACE)) - F.col(amount)
-    total = _total_of_earlier_slices(sliced, F.col(amount)) + within
-    return sliced.select(*rows.columns, total.alias(name))
+def place_in_slice() -> Column:
+    """Counts, from 0, the rows of a task for which it is evaluated."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+
+
+def earlier_total(totals: Mapping[int, int]) -> Column:
+    """The sum of the ``totals`` of all slices before a row's `SLICE`, without a join."""
+    per_slice = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    offsets = list(itertools.accumulate(per_slice, initial=0))
+    return F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(SLICE)]
 
 
 def head_rows(rows: DataFrame, order: str, count: int, name: str) -> DataFrame:
@@ -106,10 +109,3 @@ def with_neighbours_sliced(
     )
     stitched = join_null_safe(local, seams, [*keys, SLICE], "inner")
     return stitched.select(*rows.columns, around.alias("_around"))
-
-
-def _total_of_earlier_slices(sliced: DataFrame, amount: Column) -> Column:
-    totals = dict(sliced.groupBy(SLICE).agg(F.sum(amount)).collect())
-    per_slice = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    offsets = list(itertools.accumulate(per_slice, initial=0))
-    return F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(SLICE)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import parts
 from starforge.functions.cells import DECIMAL_NUMBER, is_one_of, parse_cell, words_to_null
+from starforge.operators.columns import with_costly_columns
 from starforge.specs import quoted
 from starforge.workspace import materialize
 
@@ -31,6 +32,27 @@ MISSING_TOKENS = (
     "null",
 )
 
+# Sets of types are bit masks, narrowest type first. Only a missing cell fits ``void``.
+_TYPE_BITS = {"void": 1, "bigint": 2, "double": 4, "boolean": 8}
+ANY_TYPE = sum(_TYPE_BITS.values())
+
+
+def fitting_types(value: Column) -> Column:
+    """The set of types that a text value fits, besides ``string``."""
+    return (
+        F.when(value.isNull(), ANY_TYPE)
+        .when(parse_cell(value, "bigint").isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(value.rlike(DECIMAL_NUMBER), _TYPE_BITS["double"])
+        .when(is_one_of(value, ["true", "false"], ignore_case=True), _TYPE_BITS["boolean"])
+        .otherwise(0)
+    )
+
+
+def narrowest(fits: Column) -> Column:
+    """The name of the narrowest type in a set."""
+    names = (F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
+    return F.coalesce(*names, F.lit("string"))
+
 
 def infer_cell_types(cells: DataFrame) -> DataFrame:
     """Per ``column_name``, the narrowest type of its text cells and counts of them.
@@ -38,32 +60,15 @@ def infer_cell_types(cells: DataFrame) -> DataFrame:
     ``cells`` has ``column_name``, ``cell`` and ``is_cell``, which is false in a row that only
     names a column. A column with nothing but missing cells is ``double``.
     """
-    value = F.col("value")
-    counts = (
-        cells.withColumn("value", words_to_null(F.col("cell"), MISSING_TOKENS))
-        .groupBy("column_name")
-        .agg(
-            F.count_if("is_cell").alias("n_cells"),
-            F.count(value).alias("n_values"),
-            F.count(parse_cell(value, "bigint")).alias("n_integers"),
-            F.count_if(value.rlike(DECIMAL_NUMBER)).alias("n_numeric"),
-            F.count_if(is_one_of(value, ["true", "false"], ignore_case=True)).alias("n_flags"),
-        )
-    )
-    n_values = F.col("n_values")
-    inferred = (
-        F.when(n_values == 0, "double")
-        .when(F.col("n_integers") == n_values, "bigint")
-        .when(F.col("n_numeric") == n_values, "double")
-        .when(F.col("n_flags") == n_values, "boolean")
-        .otherwise("string")
-    )
-    return counts.select(
-        "column_name",
-        inferred.alias("inferred_type"),
-        "n_cells",
-        (F.col("n_cells") - n_values).alias("n_missing"),
-        "n_numeric",
+    fits = F.col("fits")
+    value = words_to_null(F.col("cell"), MISSING_TOKENS)
+    shared = narrowest(F.bit_and(fits))
+    columns = with_costly_columns(cells, fits=fitting_types(value)).groupBy("column_name")
+    return columns.agg(
+        F.when(shared == "void", "double").otherwise(shared).alias("inferred_type"),
+        F.count_if("is_cell").alias("n_cells"),
+        F.count_if(F.col("is_cell") & (fits == ANY_TYPE)).alias("n_missing"),
+        F.count_if(narrowest(fits).isin("bigint", "double")).alias("n_numeric"),
     )
 
 
@@ -85,17 +90,20 @@ def infer_field_types(records: DataFrame, record: Column, origin: str) -> DataFr
     """Per top-level key of the objects in the part ``record``, its type and how often it occurs.
 
     ``first_origin`` is the lowest ``origin`` with the key, which shows fields that appear late.
+    ``overflows`` says that the values are integers, but not all of them fit ``bigint``.
     """
     # One null entry per record lets the same pass count the records.
     entries = F.array_append(parts.entries(record), None)
     kind = F.when(F.col("value").isNotNull(), parts.kind(F.col("value")))
+    integer = F.when(parts.is_integer(F.col("value")), F.col("value"))
     counts = materialize(
         records.select(origin, F.inline(entries))
         .groupBy(F.col("key").alias("field_name"))
         .agg(
             F.count("*").alias("n_present"),
             F.count("value").alias("n_values"),
-            F.count_if(parts.is_integer(F.col("value"))).alias("n_integers"),
+            F.count(integer).alias("n_integers"),
+            F.count(integer.try_cast("bigint")).alias("n_bigints"),
             F.collect_set(kind).alias("kinds"),
             F.min(origin).alias("first_origin"),
         )
@@ -115,4 +123,5 @@ def infer_field_types(records: DataFrame, record: Column, origin: str) -> DataFr
         (F.col("n_present") - F.col("n_values")).alias("n_null"),
         (n_records - F.col("n_present")).alias("n_absent"),
         "first_origin",
+        ((inferred == "integer") & (F.col("n_bigints") < F.col("n_values"))).alias("overflows"),
     )

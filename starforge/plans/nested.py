@@ -103,7 +103,7 @@ def parse_staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "features_id",
         kind.otherwise(documents.kind(value)).alias("kind"),
         F.when(~missing, documents.respell(value)).alias("parsed"),
-        F.array_size(F.array_distinct(F.json_object_keys(value))).alias("n_keys"),
+        F.array_size(parts.keys(value)).alias("n_keys"),
     )
 
 

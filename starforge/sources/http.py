@@ -1,5 +1,6 @@
 """Fetching HTTP responses on the executors."""
 
+import codecs
 import http.client
 import sys
 import time
@@ -19,7 +20,7 @@ from starforge.workspace import materialize
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Reply = tuple[int | None, str | None]
+Reply = tuple[int | None, str | bytes | None]
 Transport = Callable[[Mapping[str, object], Mapping[str, str], float], Reply]
 
 RESPONSE_COLUMNS = {
@@ -29,7 +30,7 @@ RESPONSE_COLUMNS = {
     "status_code": "int",
     "body": "string",
 }
-_ARROW_TYPES = (pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), pa.string())
+_ARROW_TYPES = (pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), pa.binary())
 _RESPONSE_BATCH = pa.schema(zip(RESPONSE_COLUMNS, _ARROW_TYPES))
 
 
@@ -58,7 +59,7 @@ def http_get(request: Mapping[str, object], headers: Mapping[str, str], timeout:
         except urllib.error.HTTPError as refusal:
             answer = refusal
         with answer:
-            return answer.status, answer.read().decode("utf-8-sig", errors="replace")
+            return answer.status, answer.read().removeprefix(codecs.BOM_UTF8)
     except (OSError, http.client.HTTPException):
         return None, None
 
@@ -96,4 +97,6 @@ def fetch_responses(
                 yield pa.record_batch([[value] for value in logged], schema=_RESPONSE_BATCH)
 
     dealt = requests.repartition(policy.connections, "request_id")
-    return materialize(dealt.mapInArrow(fetch_partition, ddl(RESPONSE_COLUMNS)))
+    # The cast keeps bytes that are not UTF-8, so that the landing sees them and refuses the body.
+    log = dealt.mapInArrow(fetch_partition, ddl(RESPONSE_COLUMNS | {"body": "binary"}))
+    return materialize(log.withColumn("body", log["body"].cast("string")))

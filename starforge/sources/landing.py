@@ -1,7 +1,8 @@
 """From responses that hold JSON arrays to landed records.
 
-A response is ``landed`` if its status is 200 and its whole body is one JSON array, ``unreadable``
-if only the body is wrong, and ``failed`` otherwise. The objects in landed arrays are the records.
+A response is ``landed`` if its status is 200 and its whole body is one JSON array in UTF-8,
+``unreadable`` if only the body is wrong, and ``failed`` otherwise. The objects in landed arrays are
+the records.
 """
 
 import logging
@@ -10,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.errors import ExtractError
-from starforge.functions import parts
+from starforge.functions import documents, parts
 from starforge.operators.columns import with_costly_columns
 from starforge.operators.dedupe import drop_copies
-from starforge.operators.ordering import number_rows, total_before
+from starforge.operators.ordering import PLACE, SLICE, earlier_total, number_rows, place_in_slice
 from starforge.sources.http import RESPONSE_COLUMNS
 from starforge.sources.tables import replace_tables
 from starforge.specs import ddl
@@ -44,28 +45,7 @@ def open_responses(responses: DataFrame) -> DataFrame:
 
     ``body`` is kept only where nothing landed.
     """
-
-    def numbered(element: Column, index: Column) -> Column:
-        place, text = (index + 1).alias("element_no"), parts.as_json(element).alias("record_json")
-        return F.when(parts.is_object(element), F.struct(place, text))
-
-    succeeded = F.col("status_code") == 200
-    elements = F.when(succeeded, parts.parse_array(F.col("body")))
-    opened = with_costly_columns(
-        drop_copies(responses, "request_id"),
-        records=F.array_compact(F.transform(elements, numbered)),
-    )
-    landed = F.col("records").isNotNull()
-    outcome = F.when(landed, "landed").when(succeeded, "unreadable").otherwise("failed")
-    return opened.select(
-        "request_id",
-        "url",
-        "fetched_at",
-        "status_code",
-        outcome.alias("outcome"),
-        F.when(~landed, F.col("body")).alias("body"),
-        "records",
-    )
+    return _open_distinct(drop_copies(responses, "request_id"))
 
 
 def records_of(opened: DataFrame) -> DataFrame:
@@ -83,31 +63,39 @@ def land_responses(responses: DataFrame, folder: str, strict: bool = False) -> D
 
     ``records`` holds the raw records as JSON Lines, numbered without gaps in ``record_no``, and
     ``failed`` the other responses. In strict mode any of those leaves the old landing in place.
+
+    The bodies are shuffled once. That range sort brings copies together and cuts the records into
+    slices, which are numbered on their own and then shifted.
     """
-    opened = open_responses(responses)
-    opened = materialize(opened.withColumn("n_records", F.array_size("records")))
-    failures = failures_of(opened.drop("n_records"))
-    n_failures, first_failure = failures.agg(F.count("*"), F.min("request_id")).first()
-    if n_failures:
+    ordered = responses.repartitionByRange("request_id").dropDuplicates(["request_id"])
+    opened = _open_distinct(ordered.sortWithinPartitions("request_id"))
+    is_record, has_failed = F.col("element_no").isNotNull(), F.col("outcome") != "landed"
+    rows = materialize(
+        opened.select(*RESPONSE_COLUMNS, "outcome", F.inline_outer("records")).withColumns(
+            {SLICE: F.spark_partition_id(), PLACE: F.when(is_record, place_in_slice())}
+        )
+    )
+    slices = rows.groupBy(SLICE).agg(
+        F.count_if(is_record).alias("n_records"),
+        F.count_if(has_failed).alias("n_failures"),
+        F.min(F.when(has_failed, F.col("request_id"))).alias("first_failure"),
+    )
+    slices = slices.collect()
+    if n_failures := sum(each.n_failures for each in slices):
+        first_failure = min(each.first_failure for each in slices if each.n_failures)
         problem = f"{n_failures} failed or unreadable responses, first request {first_failure}"
         if strict:
             raise ExtractError(problem)
         logger.warning(problem)
 
-    filled = opened.where(F.col("n_records") > 0)
-    sizes = filled.select("request_id", "n_records")
-    starts = total_before(sizes, ["request_id"], "n_records", "n_before").drop("n_records")
-    records = (
-        filled.join(starts, "request_id")
-        .select("request_id", "n_before", F.posexplode("records").alias("index", "record"))
-        .select(
-            "request_id",
-            "record.element_no",
-            (F.col("n_before") + F.col("index") + 1).alias("record_no"),
-            "record.record_json",
-        )
-    )
-    replace_tables({"records": records, "failed": failures}, folder, "json")
+    number = earlier_total({each[SLICE]: each.n_records for each in slices}) + F.col(PLACE) + 1
+    tables = {
+        "records": rows.where(is_record).select(
+            "request_id", "element_no", number.alias("record_no"), "record_json"
+        ),
+        "failed": rows.where(has_failed).select(*RESPONSE_COLUMNS, "outcome"),
+    }
+    replace_tables(tables, folder, "json", compression="gzip")
     return read_landed(responses.sparkSession, folder)
 
 
@@ -118,5 +106,26 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_failed(spark: SparkSession, folder: str) -> DataFrame:
     """The failed and unreadable responses of a landing."""
-    reader = spark.read.option("maxStringLen", 2**31 - 1)
+    reader = spark.read.options(**documents.UNLIMITED)
     return reader.json(f"{folder}/failed", FAILED_SCHEMA, mode="FAILFAST")
+
+
+def _open_distinct(responses: DataFrame) -> DataFrame:
+    def numbered(record: Column, index: Column) -> Column:
+        fields = ((index + 1).alias("element_no"), record.alias("record_json"))
+        return F.when(record.isNotNull(), F.struct(*fields))
+
+    succeeded = F.col("status_code") == 200
+    objects = F.when(succeeded & F.is_valid_utf8("body"), parts.objects_in_array(F.col("body")))
+    opened = with_costly_columns(responses, records=F.array_compact(F.transform(objects, numbered)))
+    landed = F.col("records").isNotNull()
+    outcome = F.when(landed, "landed").when(succeeded, "unreadable").otherwise("failed")
+    return opened.select(
+        "request_id",
+        "url",
+        "fetched_at",
+        "status_code",
+        outcome.alias("outcome"),
+        F.when(~landed, F.col("body")).alias("body"),
+        "records",
+    )

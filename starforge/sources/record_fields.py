@@ -1,28 +1,26 @@
 """Turning the ``record_json`` of landed records into columns, declared or inferred."""
 
-import itertools
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.errors import SchemaError
 from starforge.functions import documents, parts
 from starforge.functions.binding import let
-from starforge.operators.columns import count_true, with_costly_columns
+from starforge.operators.columns import count_true, free_names, with_costly_columns
 from starforge.operators.type_inference import infer_field_types
 from starforge.specs import ddl
 
 _READERS = {
     "string": parts.as_string,
     "double": parts.as_number,
+    "bigint": lambda part: F.when(parts.is_integer(part), part.try_cast("bigint")),
     "boolean": parts.as_boolean,
     "json": parts.as_json,
     "text": parts.as_text,
 }
-_TYPES_BY_KIND = {"integer": "double", "double": "double", "boolean": "boolean"}
+_TYPES_BY_KIND = {"integer": "bigint", "double": "double", "boolean": "boolean"}
 _OWN_COLUMNS = ["n_mistyped", "_parts", "_keys"]
-_MOST_COLUMNS = 2000
 
 
 def record_string(key: str) -> Column:
@@ -32,16 +30,16 @@ def record_string(key: str) -> Column:
 
 def field_types(records: DataFrame) -> DataFrame:
     """Per top-level key, its type, how often it occurs and the first request that sent it."""
-    inferred = infer_field_types(records, _record(), "request_id")
+    inferred = infer_field_types(records, _record(), "request_id").drop("overflows")
     return inferred.withColumnRenamed("first_origin", "first_request_id")
 
 
 def typed_records(records: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Read the declared columns. ``fields`` maps each column to its key and type.
 
-    The types ``string``, ``double`` and ``boolean`` take only JSON values of that kind; another
-    kind gives null and counts in ``n_mistyped``. ``json`` takes anything as JSON text, with ``NaN``
-    for an absent key. ``text`` is like it, but leaves strings bare and missing values null.
+    The types ``string``, ``double``, ``bigint`` and ``boolean`` take only JSON values of that kind;
+    another gives null and counts in ``n_mistyped``. ``json`` takes anything as JSON text, with
+    ``NaN`` for an absent key. ``text`` is like it, but leaves strings bare and missing values null.
     """
     # Keys may differ in case alone, which the names of a struct may not.
     slots = {key: f"part_{index}" for index, (key, _) in enumerate(fields.values())}
@@ -60,37 +58,27 @@ def typed_records(records: DataFrame, fields: Mapping[str, tuple[str, str]]) ->
     slot_types = f"struct<{ddl(dict.fromkeys(slots.values(), 'string'))}>"
     opened = with_costly_columns(records, _parts=parts.fields(_record(), slots).cast(slot_types))
     # Only the list of keys tells a null document from an absent one.
-    sent_keys = F.when(count_true(null_documents) > 0, F.json_object_keys("record_json"))
+    if null_documents:
+        sent_keys = F.when(count_true(null_documents) > 0, parts.keys(F.col("record_json")))
+        opened = with_costly_columns(opened, _keys=sent_keys)
     kept = [name for name in records.columns if name != "record_json"]
-    return with_costly_columns(opened, _keys=sent_keys).select(
-        *kept, *columns, count_true(mistyped).alias("n_mistyped")
-    )
+    return opened.select(*kept, *columns, count_true(mistyped).alias("n_mistyped"))
 
 
 def inferred_records(records: DataFrame) -> DataFrame:
     """Read a column for every key that any record has, in the type that all its values share.
 
-    Numbers become doubles. Nested values, and keys whose kind varies, become text. A key whose
+    Nested values, integers beyond ``bigint`` and keys whose kind varies become text. A key whose
     name is taken, in any case, gets a number after it.
     """
-    kinds = field_types(records).select("field_name", "inferred_type").take(_MOST_COLUMNS + 1)
-    if len(kinds) > _MOST_COLUMNS:
-        raise SchemaError(f"the records have over {_MOST_COLUMNS} keys; declare the wanted fields")
-    if not kinds:
+    inferred = infer_field_types(records, _record(), "request_id")
+    kinds = inferred.select("field_name", F.when(~F.col("overflows"), F.col("inferred_type")))
+    fields = [(key, _TYPES_BY_KIND.get(kind, "text")) for key, kind in sorted(kinds.collect())]
+    if not fields:
         return records.drop("record_json")
-    fields = [(key, _TYPES_BY_KIND.get(kind, "text")) for key, kind in sorted(kinds)]
-    names = _free_names((key for key, _ in fields), taken=[*records.columns, *_OWN_COLUMNS])
+    names = free_names((key for key, _ in fields), taken=[*records.columns, *_OWN_COLUMNS])
     return typed_records(records, dict(zip(names, fields))).drop("n_mistyped")
 
 
 def _record() -> Column:
     return parts.from_compact(F.col("record_json"))
-
-
-def _free_names(keys: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
-    used = {name.lower() for name in taken}
-    for key in keys:
-        candidates = itertools.chain([key], (f"{key}_{number}" for number in itertools.count(2)))
-        name = next(name for name in candidates if name.lower() not in used)
-        used.add(name.lower())
-        yield name

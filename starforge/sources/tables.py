@@ -13,17 +13,20 @@ from starforge.workspace import concurrently
 
 logger = logging.getLogger(__name__)
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def replace_tables(
-    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
+    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet", **options: str
 ) -> dict[str, DataFrame]:
     """Replace ``folder`` by one subfolder per table, all at once, and read the tables back."""
     spark = next(iter(tables.values())).sparkSession
 
     def write(draft: str) -> None:
-        concurrently(
-            spark, lambda name: tables[name].write.save(f"{draft}/{name}", file_format), tables
-        )
+        def save(name: str) -> None:
+            tables[name].write.save(f"{draft}/{name}", file_format, **options)
+
+        concurrently(spark, save, tables)
 
     files.replace_folder(folder, write)
     return {
@@ -36,10 +39,13 @@ def replace_partitioned(rows: DataFrame, folder: str, column: str, key: str) ->
     """Replace ``folder`` by one Parquet subfolder per value of ``column``, and read it back.
 
     Sorting by the unique ``key`` as well gives rare values few files, splits frequent ones over
-    many tasks, and lets readers skip files when they look for a key.
+    many tasks, and lets readers skip files when they look for a key. A text that starts like the
+    name of the folder for nulls gets an underscore after that name.
     """
-    files.replace_folder(folder, rows.orderBy(column, key).write.partitionBy(column).parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    escaped = rows.withColumn(column, F.regexp_replace(column, f"^({_NULL_FOLDER})", "$1_"))
+    files.replace_folder(folder, escaped.orderBy(column, key).write.partitionBy(column).parquet)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return stored.withColumn(column, F.regexp_replace(column, f"^({_NULL_FOLDER})_", "$1"))
 
 
 class AppendTable:
@@ -84,6 +90,56 @@ class AppendTable:
         logger.info("committed %s to %s", commit, self.path)
 
 
+class BatchTable(AppendTable):
+    """An `AppendTable` with one commit per batch of a stream, merged into ever larger tiers.
+
+    Every `TIER` commits of one size become one, so the live commits, and the times that a row is
+    rewritten, grow only with the logarithm of the number of batches. Merged commits are sorted by
+    ``order``, which lets a scan for some keys skip files. Replaced commits move to ``_merged``.
+    """
+
+    TIER = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        order: Sequence[str],
+        file_format: str = "parquet",
+    ):
+        super().__init__(spark, path, schema, file_format)
+        self.order = order
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch, unless that was done before."""
+        self.append(rows, self._name(batch_id))
+
+    def compact_before(self, batch_id: int) -> None:
+        """Merge the tier that the batches before ``batch_id`` complete, if there is one.
+
+        Call it before the batch reads the table. A merge that stopped, and so shows some rows
+        twice, is then finished when the batch runs again.
+        """
+        span = 1
+        while batch_id and batch_id % (span * self.TIER) == 0:
+            span *= self.TIER
+        if span == 1:
+            return
+        first, stop = self._name(batch_id - span), self._name(batch_id)
+        merged, names = f"{first}-span-{span}", files.names_in(self.path)
+        replaced = [name for name in names if first <= name < stop and name != merged]
+        if replaced:
+            self.append(self.read(replaced).orderBy(*self.order), merged)
+            files.make_folder(f"{self.path}/_merged")
+        for name in replaced:
+            files.move(f"{self.path}/{name}", f"{self.path}/_merged/{name}")
+
+    @staticmethod
+    def _name(batch_id: int) -> str:
+        return f"batch-{batch_id:012d}"
+
+
 class KeyedTable:
     """A table with one current row per key, merged at a cost that follows the changes.
 

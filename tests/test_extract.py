@@ -38,13 +38,13 @@ def test_credentials_are_sent_but_do_not_follow_redirects(monkeypatch):
         return urllib.response.addinfourl(io.BytesIO('["é"]'.encode()), {}, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    assert http.http_get(REQUEST, HEADERS, 1) == (200, '["é"]')
+    assert http.http_get(REQUEST, HEADERS, 1) == (200, '["é"]'.encode())
 
 
 @pytest.mark.parametrize(
     ("error", "reply"),
     [
-        (urllib.error.HTTPError("", 401, "", {}, io.BytesIO(b"denied")), (401, "denied")),
+        (urllib.error.HTTPError("", 401, "", {}, io.BytesIO(b"denied")), (401, b"denied")),
         (TimeoutError(), (None, None)),
     ],
 )

@@ -1,17 +1,11 @@
 """Work on sorted slices equals the same work done in one piece."""
 
-import itertools
 import random
 import statistics
 
 from starforge.operators.history import validity_periods
 from starforge.operators.medians import exact_median
-from starforge.operators.ordering import (
-    number_rows,
-    total_before,
-    with_neighbours,
-    with_neighbours_sliced,
-)
+from starforge.operators.ordering import number_rows, with_neighbours, with_neighbours_sliced
 from tests.support import frame, rows_of
 
 SCHEMA = "key string, place bigint, value int"
@@ -31,13 +25,6 @@ def test_rows_are_numbered_without_gaps_across_slices(huge):
     assert sorted(numbered.collect()) == [(number, *row) for number, row in enumerate(ordered, 10)]
 
 
-def test_running_totals_cross_slices(huge):
-    amounts = [index % 7 for index in range(300)]
-    rows = frame(huge, "place int, amount int", reversed(list(enumerate(amounts))))
-    totals = total_before(rows, ["place"], "amount", "before").orderBy("place").collect()
-    assert [row.before for row in totals] == list(itertools.accumulate(amounts[:-1], initial=0))
-
-
 def test_sliced_neighbours_equal_those_of_a_plain_window(huge):
     rows = frame(huge, SCHEMA, skewed_rows(400))
     sliced, plain = (
