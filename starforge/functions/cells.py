@@ -27,8 +27,11 @@ _DIGITS = r"regexp_replace(numeral, r'[eE].*|\D', '')"
 _EXPONENT = r"coalesce(double(nullif(regexp_extract(numeral, r'[eE]([+-]?\d+)'), '')), 0)"
 _POINT = rf"greatest(length(regexp_extract(numeral, r'^[ +-]*(\d*)')) + {_EXPONENT}, 0)"
 _WHOLE_DIGITS = f"trim(LEADING '0' FROM rpad({_DIGITS}, try_cast({_POINT} AS int), '0'))"
-# Spelling out a larger exponent would let a cell of a few bytes fill the memory.
-_TRUNCATED = rf"""numeral -> CASE WHEN {_EXPONENT} <= 9999 THEN
+# An exponent may add this many zeros. With more, a cell of a few bytes could fill the memory.
+MOST_ADDED_ZEROS = 1_000_000
+_TRUNCATED = rf"""numeral -> CASE
+    WHEN {_DIGITS} NOT RLIKE '[1-9]' THEN '0'
+    WHEN {_POINT} <= length({_DIGITS}) + {MOST_ADDED_ZEROS} THEN
     regexp_replace(regexp_extract(numeral, '^ *(-?)') || {_WHOLE_DIGITS}, r'^-?\z', '0') END"""
 _HAS_FRACTION = f"""numeral ->
     substr({_DIGITS}, int(least({_POINT}, length(numeral))) + 1) RLIKE '[1-9]'"""
@@ -54,7 +57,8 @@ def is_one_of(cell: Column, words: Sequence[str], ignore_case: bool = False) ->
 def whole_number(cell: Column) -> Column:
     """A numeral truncated toward zero and spelled as a plain integer; null for other text.
 
-    It works on the digits, so no numeral is too long and none is rounded on the way.
+    It works on the digits, so no numeral is too long and none is rounded on the way. One that
+    would need over `MOST_ADDED_ZEROS` zeros after its digits gives null as well.
     """
     before_point = F.substring_index(cell, ".", 1)
     return (
@@ -67,7 +71,7 @@ def whole_number(cell: Column) -> Column:
 def truncate_numeral(cell: Column) -> Column:
     """Like `whole_number`, but text that is no numeral stays as it is."""
     # A numeral starts with a character below the colon, which spares most text the patterns.
-    return F.coalesce(F.when((cell < ":") & cell.rlike(NUMERAL), whole_number(cell)), cell)
+    return F.when((cell < ":") & cell.rlike(NUMERAL), whole_number(cell)).otherwise(cell)
 
 
 def has_fraction(numeral: Column) -> Column:

@@ -39,7 +39,8 @@ def conform(lines: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFram
     checked = [
         name
         for name, sql_type in spec.columns.items()
-        if name == spec.key or (sql_type != "string" and name not in spec.foreign_keys)
+        if name == spec.key or name not in spec.foreign_keys
+        if name == spec.key or sql_type != "string" or spec.rules.truncate_numerals
     ]
     faults = F.array_compact(F.array(*(_fault(name, sources[name], spec) for name in checked)))
     typed = with_costly_columns(with_costly_columns(lines, _row=row), _faults=faults)
@@ -87,7 +88,7 @@ def _typed(cell: Column, sql_type: str, rules: CellRules) -> Column:
 
 def _fault(name: str, cell: Column, spec: TableSpec) -> Column:
     sql_type = spec.columns[name]
-    misfit = F.lit(f"not_a_{sql_type}")
+    misfit = F.lit("too_many_digits" if sql_type == "string" else f"not_a_{sql_type}")
     if cells.is_number_type(sql_type):
         shape = cells.INTEGER if cells.is_integer_type(sql_type) else cells.DECIMAL_NUMBER
         is_number = cell.rlike(cells.NUMERAL if spec.rules.truncate_numerals else shape)

@@ -10,7 +10,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.errors import StarforgeError
 from starforge.functions.values import clamp
 from starforge.operators.joins import lookup
 from starforge.operators.skew import spread
@@ -18,7 +17,6 @@ from starforge.workspace import materialize
 
 _REGRESSION_BUCKETS = 256
 _CLASSIFIER_BUCKETS = 8192
-_MOST_CLASSES = 1000
 # A target more than this factor off its first estimate is taken for a typo or a token value.
 _OUTLIER_FACTOR = 3.0
 # An effect is shrunk as if there were this many more rows that show none.
@@ -78,10 +76,7 @@ def classify(
     tokens = _tokens(categories)
     derived = {**tokens, "_label": label}
     examples = materialize(spread(rows.withColumns(derived).select(*keep, *derived)))
-    distinct = examples.select("_label").dropna().distinct().take(_MOST_CLASSES + 1)
-    classes = sorted(name for (name,) in distinct)
-    if len(classes) > _MOST_CLASSES:
-        raise StarforgeError(f"the label has more than {_MOST_CLASSES} values; it is no category")
+    classes = sorted(name for (name,) in examples.select("_label").dropna().distinct().collect())
     if len(classes) < 2:
         only_class = F.lit(min(classes, default=None)).cast("string")
         return examples.select(*keep, only_class.alias("predicted"))

@@ -5,11 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.errors import StarforgeError
-
 _BASE_VALUE = 100.0
-# Enough for every combination of a thousand periods.
-_MOST_LINKS = 500_000
 _SCHEMA = pa.schema({"period": pa.int32(), "n_pairs": pa.int64(), "index": pa.float64()})
 
 
@@ -26,10 +22,8 @@ def chained_index(pairs: DataFrame) -> DataFrame:
         pairs.where(F.col("earlier") != F.col("later"))
         .groupBy("earlier", "later")
         .agg(F.count("*"), F.sum(F.log("ratio")))
-        .take(_MOST_LINKS + 1)
+        .collect()
     )
-    if len(links) > _MOST_LINKS:
-        raise StarforgeError(f"over {_MOST_LINKS} combinations of periods; use longer periods")
     rows = [dict(zip(_SCHEMA.names, row)) for row in _solve(links)] if links else []
     return pairs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
 
