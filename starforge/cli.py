@@ -30,11 +30,13 @@ _HELP = {
     "data_dir": "folder that holds the input tables as NAME.parquet",
     "database": f"JDBC address of the target; credentials come from ${DATABASE_VARIABLE}",
     "endpoint": f"address of the service; request headers come from ${HEADERS_VARIABLE}",
+    "extract": "which staged tables to compare: 'next' or 'staged'",
     "interval": "keep running and look for new files this often, as in '1 minute'",
     "json_path": "file, folder or pattern of files that each hold one JSON array",
     "load_id": "name of this load; a restart under it skips the tables that are finished",
     "output": "folder for the tables and files that the job writes",
     "pages": "number of requests to send",
+    "staging": "folder for the landed records and the CSV files; by default inside the output",
     "strict": "fail on bad input instead of setting it aside",
 }
 
@@ -43,7 +45,8 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch and streaming job by name."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
+            if "sql" not in module.name.rpartition(".")[2].split("_"):
+                importlib.import_module(module.name)
     return dict(sorted(JOBS.items()))
 
 

@@ -27,10 +27,11 @@ def sale_columns() -> list[Column]:
 
 
 def fact_column(name: str) -> Column:
-    """A record's value for a fact column: numbers are truncated or 0, placeholders null."""
+    """A record's value for a fact column: numbers and numerals truncated, placeholders null."""
     sql_type = model.FACT_PROPERTY.columns[name]
     if cells.is_number_type(sql_type):
         return truncate_or_zero(F.col(name).cast("double"), sql_type).alias(name)
     if sql_type == "date":
         return cells.parse_day(F.col(name)).alias(name)
-    return cells.words_to_null(F.col(name), ["", model.UNKNOWN]).alias(name)
+    is_filled = ~cells.is_one_of(F.col(name), ["", model.UNKNOWN])
+    return F.when(is_filled, cells.truncate_numeral(F.col(name))).alias(name)

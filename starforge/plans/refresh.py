@@ -9,43 +9,43 @@ from starforge.errors import ExtractError
 from starforge.operators.dedupe import first_per_key
 from starforge.operators.dimensions import extend_dimension
 from starforge.operators.joins import lookup, lookup_all, relevant_part
-from starforge.operators.skew import spread
+from starforge.operators.skew import is_small, spread
 from starforge.plans import loaded_form, model
 from starforge.plans.extract import page_requests
 from starforge.plans.inputs import LINE_NO, STORED, has_id, read_table
-from starforge.plans.load import property_warehouse
+from starforge.plans.load import property_warehouse, publish
 from starforge.plans.staging import stage_star
 from starforge.registry import job
 from starforge.sources import http, landing
 from starforge.sources.jdbc import Database
-from starforge.sources.loading import load_report, load_staged
+from starforge.sources.loading import load_staged
 from starforge.sources.record_fields import typed_records
 from starforge.sources.warehouse import SOURCE, Warehouse
 from starforge.specs import DimensionSpec, TableSpec
-from starforge.workspace import concurrently, materialize, scratch_path
+from starforge.workspace import concurrently, materialize, scratch_path, short_lived_steps
 
 
 def refresh(
-    responses: DataFrame,
-    staging: str,
-    warehouse: Warehouse,
-    strict: bool = False,
-    allow_empty: bool = False,
+    responses: DataFrame, staging: str, warehouse: Warehouse, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Land the responses, stage their star as CSV, then reset the warehouse and load it.
 
     The landing and the CSV files are kept in ``landing`` and ``csv`` under ``staging``. With
     ``strict``, a failed response or a staged line that does not fit fails the run before the
-    warehouse is touched. So does an extract without any record, as after an outage, unless
-    ``allow_empty`` is set. Returns each table's conformed lines.
+    warehouse is touched. So does an extract without any record, as after an outage, if it would
+    replace stored rows. Returns each table's conformed lines.
     """
     landed = landing.land_responses(responses, f"{staging}/landing", strict)
-    if not allow_empty and landed.isEmpty():
+    if warehouse.has_rows() and landed.isEmpty():
         raise ExtractError(f"no response holds a record; see {staging}/landing/failed")
     numbered = landed.select(F.col("record_no").alias(model.PROPERTY_STAR.order), "record_json")
     fields = {**model.SCALAR_FIELDS, "features": model.NESTED_FIELDS["features"]}
-    records = materialize(typed_records(spread(numbered), fields).drop("n_mistyped"))
-    staged = stage_star(records, f"{staging}/csv")
+    # A lost block of this cache is parsed again from the landed files.
+    records = typed_records(spread(numbered), fields).drop("n_mistyped").persist()
+    try:
+        staged = stage_star(records, f"{staging}/csv")
+    finally:
+        records.unpersist()
     return load_staged(warehouse, staged, LINE_NO, reset=True, strict=strict, verify=True)
 
 
@@ -59,10 +59,15 @@ def add_extract(records: DataFrame, warehouse: Warehouse) -> None:
     measures = [name for name in fact.columns if name != fact.key and name not in fact.foreign_keys]
     candidates = records.where(has_id()).select(*star.input_columns)
     stored_ids = relevant_part(warehouse.keys(fact), candidates, [fact.key])
+    if is_small(stored_ids):
+        unseen = candidates.join(F.broadcast(stored_ids), fact.key, "left_anti")
+        firsts = first_per_key(unseen, [fact.key], [star.order])
+    else:
+        # Choosing first shrinks a hot id before the one shuffle that both steps then share.
+        firsts = first_per_key(candidates, [fact.key], [star.order])
+        firsts = firsts.join(stored_ids, fact.key, "left_anti")
     fresh = materialize(
-        first_per_key(candidates, [fact.key], [star.order])
-        .join(stored_ids, fact.key, "left_anti")
-        .select(
+        firsts.select(
             fact.key,
             star.order,
             *loaded_form.location_columns(),
@@ -71,15 +76,17 @@ def add_extract(records: DataFrame, warehouse: Warehouse) -> None:
             F.struct(*map(loaded_form.fact_column, measures)).alias("measures"),
         )
     )
+    # A stored fact may hold a key without a member, which no new member must be given.
+    taken = warehouse.read(fact).select(*fact.foreign_keys)
+    for table in fact.foreign_keys.values():
+        taken = taken.unionByName(warehouse.keys(table), allowMissingColumns=True)
+    greatest = taken.agg(*(F.max(key).alias(key) for key in fact.foreign_keys)).first()
 
     def extend(dimension: DimensionSpec) -> tuple[DataFrame, Sequence[str]]:
         table = fact.foreign_keys[dimension.key]
-        stored = warehouse.read(table)
-        # A stored fact may hold a key without a member, which no new member must be given.
-        taken = warehouse.keys(table).union(warehouse.read(fact).select(dimension.key))
-        greatest = taken.agg(F.max(dimension.key)).first()[0] or 0
-        added, keys = extend_dimension(fresh, stored, dimension, star.order, above=greatest)
-        warehouse.append(table, added)
+        above = greatest[dimension.key] or 0
+        added, keys = extend_dimension(fresh, warehouse.read(table), dimension, star.order, above)
+        warehouse.append(table, added, verify=False)
         return keys, dimension.columns
 
     keyed = lookup_all(fresh, concurrently(warehouse.spark, extend, star.dimensions))
@@ -101,13 +108,18 @@ def copy_stored(data_dir: str, warehouse: Warehouse, specs: list[TableSpec]) ->
 
 @job
 def full_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Run the whole job, from the logged responses to a freshly loaded star, and list its facts."""
+    """Run the whole job, from the logged responses to a freshly loaded star, and list its facts.
+
+    The star also replaces the one in ``database``, if that is given.
+    """
     output = output or scratch_path(spark, "refresh")
-    warehouse = property_warehouse(spark, f"{output}/warehouse")
-    responses = read_table(spark, data_dir, "api_responses")
-    refresh(responses, f"{output}/staging", warehouse, strict, allow_empty=True)
+    warehouse = _rebuild(read_table(spark, data_dir, "api_responses"), output, strict, database)
     zip_codes = warehouse.read(model.DIM_LOCATION).select("location_id", "zip_code")
     return lookup(warehouse.read(model.FACT_PROPERTY), zip_codes, ["location_id"]).select(
         "id",
@@ -129,9 +141,9 @@ def refresh_from_service(
     strict: bool = False,
     database: Database | None = None,
 ) -> DataFrame:
-    """Rebuild the warehouse from pages of 100,000 records fetched from the HTTP service."""
+    """Rebuild the warehouse from pages of 100,000 records of the HTTP service; list its facts."""
     responses = http.fetch_responses(page_requests(spark, endpoint, pages), headers)
-    return _refresh_and_publish(responses, output, strict, database)
+    return _rebuild(responses, output, strict, database).read(model.FACT_PROPERTY)
 
 
 @job
@@ -141,10 +153,15 @@ def refresh_from_files(
     output: str,
     strict: bool = False,
     database: Database | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
-    """Rebuild the warehouse from saved extracts, taken in the order of their paths."""
+    """Rebuild the warehouse from saved extracts, in the order of their paths; list its facts.
+
+    A file that is not one JSON array is reported and kept under ``landing/failed`` in the staging
+    folder, and costs no other file its records.
+    """
     responses = landing.read_json_arrays(spark, json_path)
-    return _refresh_and_publish(responses, output, strict, database)
+    return _rebuild(responses, output, strict, database, staging).read(model.FACT_PROPERTY)
 
 
 @job
@@ -182,12 +199,17 @@ def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def _refresh_and_publish(
-    responses: DataFrame, output: str, strict: bool, database: Database | None
-) -> DataFrame:
+def _rebuild(
+    responses: DataFrame,
+    output: str,
+    strict: bool,
+    database: Database | None,
+    staging: str | None = None,
+) -> Warehouse:
     warehouse = property_warehouse(responses.sparkSession, f"{output}/warehouse")
-    lines = refresh(responses, f"{output}/staging", warehouse, strict)
-    if database:
-        database.create_tables(model.TABLES, reset=True)
-        database.load(model.TABLES, {spec.name: warehouse.read(spec) for spec in model.TABLES})
-    return load_report(warehouse, lines)
+    with short_lived_steps(responses.sparkSession):
+        refresh(responses, staging or f"{output}/staging", warehouse, strict)
+        # An extract without records must not empty the database either.
+        if database and warehouse.has_rows():
+            publish(warehouse, database)
+    return warehouse

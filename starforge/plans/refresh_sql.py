@@ -15,13 +15,16 @@ def _staged(spec: TableSpec) -> str:
     return f"(SELECT line_no, {spelled} FROM (SELECT record_seq AS line_no, {cells} FROM keyed))"
 
 
-REFRESHED_FACTS = f"""
-WITH records AS (
+REFRESHED_TABLES = f"""
+records AS (
     SELECT record_no AS record_seq, {SCALAR_COLUMNS},
         json_extract(record, '$.features')::VARCHAR AS features
     FROM {RAW_RECORDS}),
 keyed AS {keyed("records")},
-{loaded_tables(_staged)}
+{loaded_tables(_staged)}"""
+
+REFRESHED_FACTS = f"""
+WITH {REFRESHED_TABLES}
 SELECT id, location_id, sales_id, features_id, zip_code, bathrooms, last_sale_date, last_sale_price
 FROM fact_property LEFT JOIN dim_location USING (location_id)"""
 

@@ -81,6 +81,11 @@ class Warehouse:
         """Whether nothing was committed to a table since it was created or reset."""
         return not files.names_in(self._folder(spec).path)
 
+    def has_rows(self) -> bool:
+        """Whether any table holds a row."""
+        made = (spec for spec in self.specs if files.exists(f"{self.location}/{spec.name}"))
+        return any(not self.read(spec).isEmpty() for spec in made)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds now."""
         return self.read_with_source(spec).drop(SOURCE)

@@ -1,18 +1,20 @@
 """The end-to-end jobs on a batch whose tables were worked out by hand, and their reruns."""
 
 import json
+import posixpath
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from starforge import files
 from starforge.errors import ExtractError
 from starforge.plans import maintenance, model, refresh
 from starforge.plans.inputs import read_table
-from starforge.plans.load import property_warehouse
+from starforge.plans.load import load_warehouse, property_warehouse
 from starforge.sources.jdbc import embedded_database
 from starforge.sources.warehouse import Warehouse
-from starforge.workspace import concurrently
+from starforge.workspace import concurrently, scratch_path
 from tests.awkward_tables import write_tables
 from tests.support import Stop, assert_same_rows, rows_of
 
@@ -40,14 +42,14 @@ def database(spark):
 def test_saved_extracts_become_the_expected_star_in_a_database(spark, database, tmp_path):
     (tmp_path / "2.json").write_text(json.dumps(BATCH[2:]))
     (tmp_path / "1.json").write_text(json.dumps(BATCH[:2], indent=4))
-    report = refresh.refresh_from_files(
+    loaded = refresh.refresh_from_files(
         spark, f"{tmp_path}/*.json", f"{tmp_path}/out", strict=True, database=database
     )
 
     def table(spec):
         return database.query(f"SELECT * FROM {database.name_of(spec.name)}")
 
-    assert ("fact_property", 5, 4, 1, 0, 0) in rows_of(report)
+    assert rows_of(loaded) == rows_of(table(model.FACT_PROPERTY).select(*loaded.columns))
     assert rows_of(table(model.DIM_LOCATION)) == [
         (1, "Zed", "MA", "2134", "North"),
         (2, None, "TX", "75001", "unknown"),
@@ -66,12 +68,42 @@ def test_saved_extracts_become_the_expected_star_in_a_database(spark, database,
     ]
 
 
-def test_an_extract_without_records_does_not_empty_the_warehouse(spark, tmp_path):
+def logged(folder, status: int, body: str) -> str:
+    response = {"request_id": 1, "status_code": status, "body": body}
+    return write_tables(folder, {"api_responses": [response]})
+
+
+def test_an_extract_without_records_empties_neither_warehouse_nor_database(
+    spark, database, tmp_path
+):
+    output, scratch = f"{tmp_path}/out", posixpath.dirname(scratch_path(spark, "any"))
+    steps = files.names_in(scratch)
+    good = logged(tmp_path / "good", 200, '[{"id": "a"}, {"id": "b", "lastSalePrice": 1e999}]')
+    facts = refresh.full_refresh(spark, good, output, database=database)
+    assert rows_of(facts.select("id")) == [("a",)]
+    assert files.names_in(scratch) == steps
+
     (tmp_path / "1.json").write_text('{"error": "key expired"}')
     (tmp_path / "2.json").write_text("[]")
     with pytest.raises(ExtractError):
-        refresh.refresh_from_files(spark, f"{tmp_path}/*.json", f"{tmp_path}/out")
-    assert not (tmp_path / "out/warehouse").exists()
+        refresh.refresh_from_files(spark, f"{tmp_path}/*.json", output, database=database)
+    with pytest.raises(ExtractError):
+        refresh.full_refresh(spark, logged(tmp_path / "outage", 401, ""), output, False, database)
+    assert property_warehouse(spark, f"{output}/warehouse").read(model.FACT_PROPERTY).count() == 1
+    assert database.totals(model.FACT_PROPERTY, "lot_size").first().n_rows == 1
+
+
+def test_a_warehouse_load_reaches_a_database_and_rejects_what_cannot_be_spelled(
+    spark, database, tmp_path
+):
+    zip_codes = ["0.0e10000", "1.0e10000", "1.0e999999999999"]
+    lines = [{"line_no": n, "location_id": str(n), "zip_code": z} for n, z in enumerate(zip_codes)]
+    folder = write_tables(tmp_path / "in", {"staged_location": lines})
+    load_warehouse(spark, folder, f"{tmp_path}/out", database=database)
+    held = database.query(f'SELECT "zip_code" FROM {database.name_of("dim_location")}')
+    assert rows_of(held) == [("0",), ("1" + "0" * 10_000,)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected/dim_location")
+    assert rows_of(rejected.select("line_no", "faults.reason")) == [(2, ["too_many_digits"])]
 
 
 def test_a_second_full_refresh_gives_the_same_rows(spark, awkward_dir, tmp_path):
@@ -106,6 +138,7 @@ def test_an_incremental_refresh_that_stopped_adds_nothing_twice(
 
 def test_an_added_fact_is_complete_and_reuses_stored_members(spark, tmp_path):
     record = {"bathrooms": 2.5, "zoning": "", "subdivision": "Oaks", "owner_occupied": True}
+    record |= {"assessor_id": "007"}
     tables = {
         "stored_features": [{"features_id": 3, "features": '{"pool": true}'}],
         "stored_fact": [{"id": "old", "features_id": 8}],
@@ -119,9 +152,9 @@ def test_an_added_fact_is_complete_and_reuses_stored_members(spark, tmp_path):
     warehouse = property_warehouse(spark, f"{tmp_path}/out")
     assert rows_of(warehouse.read(model.DIM_FEATURES)) == [(3, '{"pool": true}'), (9, "{}")]
     assert rows_of(warehouse.read(model.FACT_PROPERTY).select("id", "features_id", *record)) == [
-        ("a", 3, 2, None, "Oaks", 1),
-        ("b", 9, 0, None, None, 0),
-        ("old", 8, None, None, None, None),
+        ("a", 3, 2, None, "Oaks", 1, "7"),
+        ("b", 9, 0, None, None, 0, None),
+        ("old", 8, None, None, None, None, None),
     ]
 
 
