@@ -13,6 +13,7 @@ from starforge.operators.columns import fill_defaults, require_columns
 from starforge.operators.dedupe import first_seen
 from starforge.operators.joins import lookup, lookup_all, without_keys
 from starforge.operators.ordering import number_rows
+from starforge.operators.skew import measured
 from starforge.specs import DimensionSpec, StarSpec
 from starforge.workspace import concurrently, materialize
 
@@ -64,10 +65,17 @@ def extend_dimension(
     return added, _keys_by_spelling(values, known.unionByName(added), spec)
 
 
+def new_members(rows: DataFrame, members: DataFrame, spec: DimensionSpec, order: str) -> DataFrame:
+    """The first result of `extend_dimension`, for ``members`` that are distinct and normalised."""
+    greatest = members.agg(F.max(spec.key)).first()[0] or 0
+    seen = measured(first_seen(_values(rows, spec, order), spec.columns, order))
+    return _numbered(without_keys(seen, members, spec.columns), spec, order, start=greatest + 1)
+
+
 def distinct_stored_members(stored: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row per distinct value of a stored dimension: its lowest key and ``n_members``."""
     return (
-        _normalised(stored, spec)
+        normalised(stored, spec)
         .groupBy(*spec.columns)
         .agg(F.min(spec.key).alias(spec.key), F.count("*").alias("n_members"))
     )
@@ -89,7 +97,8 @@ def attach_keys(
     return lookup_all(rows, lookups)
 
 
-def _normalised(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+def normalised(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """``rows`` with their values spelled as the dimension's members hold them."""
     respelled = {name: normalise(F.col(name)) for name, normalise in spec.normalisers.items()}
     return rows.withColumns(respelled) if respelled else rows
 
@@ -100,7 +109,7 @@ def _values(rows: DataFrame, spec: DimensionSpec, order: str | None = None) -> D
         return rows
     columns = spec.columns
     spellings = first_seen(rows, columns, order) if order else rows.select(*columns).distinct()
-    return materialize(_normalised(spellings.withColumn("_spelling", F.struct(*columns)), spec))
+    return materialize(normalised(spellings.withColumn("_spelling", F.struct(*columns)), spec))
 
 
 def _keys_by_spelling(values: DataFrame, members: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -39,7 +39,7 @@ def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]
         if index not in large:
             joined = join_null_safe(joined, F.broadcast(table), on, "left")
         elif hot[index]:
-            joined = _salted_lookup(joined, table, on, hot[index])
+            joined = _salted_lookup(joined, relevant_part(table, rows, on), on, hot[index])
         else:
             joined = join_null_safe(joined, relevant_part(table, rows, on), on, "left")
     return joined

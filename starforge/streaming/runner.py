@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import files
-from starforge.sources.tables import KeyedTable
+from starforge.sources.tables import BatchTable, KeyedTable
 from starforge.specs import ddl
 from starforge.workspace import short_lived_steps
 
@@ -30,24 +30,23 @@ def read_arrivals(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     return reader.parquet(path)
 
 
-def commit_name(batch_id: int) -> str:
-    """The name under which a batch is appended to a table, and thus appended only once."""
-    return f"batch-{batch_id:012d}"
-
-
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     folder: str,
     interval: str | None = None,
+    tables: Sequence[BatchTable] = (),
 ) -> None:
     """Pass each batch and its number to ``handle``, going on from the progress in ``folder``.
 
     It returns once all files that have arrived are done. With an ``interval`` such as
-    ``1 minute`` it keeps running and looks for new files that often.
+    ``1 minute`` it keeps running and looks for new files that often. ``tables`` are compacted
+    between batches.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        for table in tables:
+            table.compact_before(batch_id)
         with short_lived_steps(batch.sparkSession):
             handle(batch, batch_id)
 

@@ -2,21 +2,29 @@
 
 The tables themselves are the memory of what was seen, so nothing expires. Within a batch they are
 written in an order that makes a replay compute the same rows for whatever is still unwritten.
+
+A batch is read once. It scans only the key columns of what is stored, and shuffles none of it
+unless the batch is too large to broadcast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.operators.columns import fill_defaults, require_columns
 from starforge.operators.dedupe import first_per_key
-from starforge.operators.dimensions import attach_keys, extend_dimension
+from starforge.operators.dimensions import attach_keys, new_members
 from starforge.operators.joins import relevant_part
 from starforge.sources import landing
-from starforge.sources.tables import AppendTable
+from starforge.sources.tables import BatchTable
 from starforge.specs import DimensionSpec, StarSpec
-from starforge.streaming.runner import commit_name, run_batches
+from starforge.streaming.runner import run_batches
 from starforge.workspace import concurrently, materialize
 
+_LEDGER_SCHEMA = "request_id bigint, outcome string"
+
 
 def land(
     responses: DataFrame, folder: str, interval: str | None = None
@@ -26,19 +34,23 @@ def land(
     Returns the ledger of requests with their outcomes, and the landed records.
     """
     spark = responses.sparkSession
-    ledger = AppendTable(spark, f"{folder}/requests", "request_id bigint, outcome string")
-    records = AppendTable(spark, f"{folder}/records", landing.RECORD_SCHEMA, "json")
-    failed = AppendTable(spark, f"{folder}/failed", landing.FAILED_SCHEMA, "json")
+    by_request = ["request_id"]
+    ledger = BatchTable(spark, f"{folder}/requests", _LEDGER_SCHEMA, by_request)
+    records = BatchTable(spark, f"{folder}/records", landing.RECORD_SCHEMA, by_request, "json")
+    failed = BatchTable(spark, f"{folder}/failed", landing.FAILED_SCHEMA, by_request, "json")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit = commit_name(batch_id)
-        seen = relevant_part(ledger.read(), batch, ["request_id"])
-        unseen = materialize(landing.open_responses(batch).join(seen, "request_id", "left_anti"))
-        records.append(landing.records_of(unseen), commit)
-        failed.append(landing.failures_of(unseen), commit)
-        ledger.append(unseen.select("request_id", "outcome"), commit)
-
-    run_batches(responses, handle, folder, interval)
+        batch = materialize(batch)
+        # Request ids rise, so their range rules out nearly all files of the ledger.
+        first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
+        near = ledger.read().where(F.col("request_id").between(first, last))
+        seen = relevant_part(near, batch, by_request)
+        unseen = materialize(landing.open_responses(batch.join(seen, by_request, "left_anti")))
+        records.add_batch(landing.records_of(unseen), batch_id)
+        failed.add_batch(landing.failures_of(unseen), batch_id)
+        ledger.add_batch(unseen.select("request_id", "outcome"), batch_id)
+
+    run_batches(responses, handle, folder, interval, [ledger, records, failed])
     return ledger.read(), records.read()
 
 
@@ -47,14 +59,14 @@ def insert_first_seen(
 ) -> DataFrame:
     """Append the first row of each key that is not among ``stored_keys``; return all such rows."""
     keys = stored_keys.columns
-    table = AppendTable(rows.sparkSession, f"{folder}/table", rows.schema)
+    table = BatchTable(rows.sparkSession, f"{folder}/table", rows.schema, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = relevant_part(stored_keys.union(table.read().select(*keys)), batch, keys)
-        fresh = first_per_key(batch, keys, [order]).join(known, keys, "left_anti")
-        table.append(fresh, commit_name(batch_id))
+        firsts = materialize(first_per_key(batch, keys, [order]))
+        known = relevant_part(stored_keys.union(table.read().select(*keys)), firsts, keys)
+        table.add_batch(firsts.join(known, keys, "left_anti"), batch_id)
 
-    run_batches(rows, handle, folder, interval)
+    run_batches(rows, handle, folder, interval, [table])
     return table.read()
 
 
@@ -67,26 +79,25 @@ def grow_star(
     filled = fill_defaults(records.select(*spec.input_columns), spec.defaults)
     fact_columns = list(dict.fromkeys([spec.order, *spec.fact_columns]))
 
-    def table(name: str, columns: list[str]) -> AppendTable:
+    def table(name: str, columns: list[str], order: Sequence[str]) -> BatchTable:
         types = {field.name: field.dataType for field in filled.schema}
         fields = [StructField(column, types.get(column, LongType())) for column in columns]
-        return AppendTable(spark, f"{folder}/{name}", StructType(fields))
+        return BatchTable(spark, f"{folder}/{name}", StructType(fields), order)
 
-    tables = {each.name: table(each.name, [each.key, *each.columns]) for each in spec.dimensions}
-    tables[spec.fact_name] = table(spec.fact_name, fact_columns)
+    tables = {d.name: table(d.name, [d.key, *d.columns], d.columns) for d in spec.dimensions}
+    tables[spec.fact_name] = table(spec.fact_name, fact_columns, [spec.order])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit = commit_name(batch_id)
+        batch = materialize(batch)
 
         def extend(dimension: DimensionSpec) -> tuple[str, DataFrame]:
             members = tables[dimension.name]
-            added, _ = extend_dimension(batch, members.read(), dimension, spec.order)
-            members.append(added, commit)
+            members.add_batch(new_members(batch, members.read(), dimension, spec.order), batch_id)
             return dimension.name, members.read()
 
         extended = dict(concurrently(batch.sparkSession, extend, spec.dimensions))
         keyed = attach_keys(batch, spec.dimensions, extended)
-        tables[spec.fact_name].append(keyed.select(*fact_columns), commit)
+        tables[spec.fact_name].add_batch(keyed.select(*fact_columns), batch_id)
 
-    run_batches(filled, handle, folder, interval)
+    run_batches(filled, handle, folder, interval, list(tables.values()))
     return {name: appended.read() for name, appended in tables.items()}

@@ -1,15 +1,17 @@
 """A stream that is stopped, replayed and fed in pieces ends where one batch run would."""
 
+import os
 from pathlib import Path
 
 import pytest
 
-from starforge.sources.tables import AppendTable
+from starforge import files
+from starforge.sources.tables import AppendTable, BatchTable
 from starforge.streaming import jobs
 from starforge.streaming.runner import FILES_PER_BATCH
 from tests.awkward_tables import awkward_tables, write_table
 from tests.stated_results import STATED_RESULTS
-from tests.support import Stop, assert_same_rows, run_sql, session_with
+from tests.support import Stop, assert_same_rows, rows_of, run_sql, session_with
 
 TABLES = awkward_tables(seed=1)
 IN_ORDER = sorted(TABLES["property_records"], key=lambda record: record["record_seq"])
@@ -87,3 +89,35 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
         feed.deliver(third)
     assert_same_rows(feed.run(), feed.expected())
     assert len(list(feed.output.glob("table/*-changes-*"))) == 3
+
+
+def test_many_batches_leave_few_live_folders_even_if_a_merge_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "TIER", 3)
+    table, move = BatchTable(spark, str(tmp_path), "id bigint", ["id"]), files.move
+
+    def stop_retiring(source: str, target: str) -> None:
+        if "_merged" in target and source.endswith("7"):
+            raise Stop
+        move(source, target)
+
+    for batch_id in range(20):
+        if batch_id == 9:
+            with monkeypatch.context() as patch, pytest.raises(Stop):
+                patch.setattr(files, "move", stop_retiring)
+                table.compact_before(batch_id)
+        table.compact_before(batch_id)
+        table.add_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len(files.names_in(table.path)) == 4
+    assert sorted(rows_of(table.read())) == [(number,) for number in range(20)]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_land_responses, jobs.stream_maintain_star])
+def test_merging_between_batches_changes_no_row(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(BatchTable, "TIER", 2)
+    feed = Feed(spark, tmp_path, job)
+    feed.spark.conf.set(FILES_PER_BATCH, "1")
+    for third in range(3):
+        feed.deliver(third)
+        os.utime(feed.data / f"{feed.table}.parquet/{third}.parquet", (third + 1, third + 1))
+    assert_same_rows(feed.run(), feed.expected())
+    assert list(feed.output.glob("*/*-span-2"))
