@@ -1,6 +1,7 @@
 """Dry runs of a load: what the staged tables would do to the warehouse. No table is changed."""
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from starforge.functions.cells import parse_cell
 from starforge.operators.conform import clean_cell, conform, is_faulty
 from starforge.operators.dedupe import first_per_key
+from starforge.operators.dimensions import normalised
 from starforge.operators.history import differences
 from starforge.operators.joins import lookup_all
 from starforge.operators.skew import spread
 from starforge.plans import model
-from starforge.plans.inputs import LINE_NO, STAGED, STORED, read_table
+from starforge.plans.inputs import EXTRACTS, LINE_NO, STAGED, STORED, read_table
 from starforge.registry import job
 from starforge.specs import TableSpec
 from starforge.workspace import concurrently, materialize
@@ -23,10 +25,13 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged foreign key values that a load would silently turn into null, and why.
 
     ``reason`` is ``not_a_key`` for a value that is no bigint, ``member_rejected`` if every line
-    of its member fails to load, and ``no_member`` if the dimension has no such line.
+    of its member fails to load, and ``no_member`` if the dimension has no such line. Lines that
+    the load rejects, or skips as repeats of an id, are not counted.
     """
     fact, value = model.FACT_PROPERTY, F.col("key_value")
-    lines = read_table(spark, data_dir, STAGED[fact.name])
+    loaded = _loadable_rows(spark, data_dir, fact).select(LINE_NO)
+    staged = read_table(spark, data_dir, STAGED[fact.name]).select(LINE_NO, *fact.foreign_keys)
+    lines = materialize(staged.join(loaded, LINE_NO, "left_semi"))
     reason = (
         F.when(F.col("rejected"), "member_rejected")
         .when(parse_cell(value, "bigint").isNull(), "not_a_key")
@@ -84,20 +89,41 @@ def staged_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_change_report(spark: SparkSession, data_dir: str, extract: str = "next") -> DataFrame:
     """List the properties that a reset and load would add, remove or change, for sign-off.
 
-    Foreign keys are not compared, as every extract numbers its members anew.
+    Every extract numbers its members anew, so each side's keys are followed to their members. A
+    property whose member has other values has ``location``, ``sale`` or ``features`` among its
+    changed columns; the spelling of a feature document does not count.
     """
     fact = model.FACT_PROPERTY
-    stored = read_table(spark, data_dir, STORED[fact.name]).drop(*fact.foreign_keys)
-    return differences(stored, _loadable_rows(spark, data_dir, fact), fact.key)
 
+    def resolved(rows_of: Callable[[TableSpec], DataFrame]) -> DataFrame:
+        lookups = []
+        for dimension in (model.LOCATION, model.SALE, model.FEATURES):
+            members = normalised(rows_of(fact.foreign_keys[dimension.key]), dimension)
+            values = F.struct(*dimension.columns).alias(dimension.name.removeprefix("dim_"))
+            lookups.append((materialize(members.select(dimension.key, values)), [dimension.key]))
+        return lookup_all(rows_of(fact).select(*fact.columns), lookups).drop(*fact.foreign_keys)
 
-def _conformed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return conform(spread(read_table(spark, data_dir, STAGED[spec.name])), spec, [LINE_NO])
+    def stored(spec: TableSpec) -> DataFrame:
+        return read_table(spark, data_dir, STORED[spec.name])
 
+    def staged(spec: TableSpec) -> DataFrame:
+        return materialize(_loadable_rows(spark, data_dir, spec, extract))
 
-def _loadable_rows(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    accepted = _conformed(spark, data_dir, spec).where(~is_faulty()).select(LINE_NO, "row.*")
-    return first_per_key(accepted, [spec.key], [LINE_NO]).drop(LINE_NO)
+    return differences(*concurrently(spark, resolved, [stored, staged]), fact.key)
+
+
+def _conformed(
+    spark: SparkSession, data_dir: str, spec: TableSpec, extract: str = "staged"
+) -> DataFrame:
+    lines = read_table(spark, data_dir, EXTRACTS[extract][spec.name])
+    return conform(spread(lines), spec, [LINE_NO])
+
+
+def _loadable_rows(
+    spark: SparkSession, data_dir: str, spec: TableSpec, extract: str = "staged"
+) -> DataFrame:
+    accepted = _conformed(spark, data_dir, spec, extract).where(~is_faulty())
+    return first_per_key(accepted.select(LINE_NO, "row.*"), [spec.key], [LINE_NO])

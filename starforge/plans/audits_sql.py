@@ -1,9 +1,9 @@
 """The results of the dry runs, stated in DuckDB SQL."""
 
 from starforge.plans import model
-from starforge.plans.inputs import STORED
-from starforge.plans.load_sql import WITH_LOADED_TABLES, typed_cell
-from starforge.plans.sql_fragments import INTEGER
+from starforge.plans.inputs import NEXT, STORED
+from starforge.plans.load_sql import WITH_LOADED_TABLES, loaded_tables, typed_cell
+from starforge.plans.sql_fragments import INTEGER, normalised
 from starforge.specs import TableSpec
 
 _FACT = model.FACT_PROPERTY
@@ -20,6 +20,7 @@ SELECT '{spec.key}' AS column_name, key_value,
     count(*) AS n_lines, min(line_no) AS first_line_no
 FROM (SELECT line_no, {typed_cell(_FACT, spec.key, "string")} AS key_value FROM staged_fact)
 WHERE key_value IS NOT NULL AND key_value NOT IN (SELECT {spec.key}::VARCHAR FROM {spec.name})
+    AND line_no IN (SELECT line_no FROM fact_property)
 GROUP BY key_value"""
 
 
@@ -36,15 +37,30 @@ FROM {spec.name} AS staged LEFT JOIN {STORED[spec.name]} AS held USING ({key})""
 ORPHAN_KEYS = WITH_LOADED_TABLES + " UNION ALL".join(map(_orphans, _FACT.foreign_keys.values()))
 KEY_CROSSWALK = WITH_LOADED_TABLES + " UNION ALL".join(map(_crosswalk, _FACT.foreign_keys.values()))
 
+
+def _resolved(tables: dict[str, str]) -> str:
+    location, sale, features, fact = (tables[spec.name] for spec in model.TABLES)
+    return f"""(
+    FROM {fact}
+    LEFT JOIN (SELECT location_id, (city, state, zip_code, county) AS location FROM {location})
+        USING (location_id)
+    LEFT JOIN (SELECT sales_id, (last_sale_date, last_sale_price) AS sale FROM {sale})
+        USING (sales_id)
+    LEFT JOIN (SELECT features_id, {normalised("features")} AS features FROM {features})
+        USING (features_id))"""
+
+
 _CHANGED_COLUMNS = ", ".join(
     f"CASE WHEN held.{name} IS DISTINCT FROM staged.{name} THEN '{name}' END"
-    for name in _FACT.columns
+    for name in [*_FACT.columns, "location", "sale", "features"]
     if name != _FACT.key and name not in _FACT.foreign_keys
 )
-REFRESH_CHANGES = f"""{WITH_LOADED_TABLES}
+REFRESH_CHANGES = f"""
+WITH {loaded_tables(lambda spec: NEXT[spec.name])}
 SELECT id,
     CASE WHEN held.id IS NULL THEN 'added' WHEN staged.id IS NULL THEN 'removed'
         ELSE 'changed' END AS change,
     CASE WHEN change = 'changed' THEN concat_ws(',', {_CHANGED_COLUMNS}) END AS changed_columns
-FROM stored_fact AS held FULL JOIN fact_property AS staged USING (id)
+FROM {_resolved(STORED)} AS held
+FULL JOIN {_resolved({name: name for name in NEXT})} AS staged USING (id)
 WHERE changed_columns IS DISTINCT FROM ''"""

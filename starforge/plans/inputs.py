@@ -20,6 +20,9 @@ STAGED = {
     model.FACT_PROPERTY.name: "staged_fact",
 }
 STORED = {table: staged.replace("staged_", "stored_") for table, staged in STAGED.items()}
+# A later extract of mostly the stored properties, staged but not loaded yet.
+NEXT = {table: staged.replace("staged_", "next_") for table, staged in STAGED.items()}
+EXTRACTS = {"staged": STAGED, "next": NEXT}
 
 
 def _staged_columns(spec: TableSpec) -> dict[str, str]:
@@ -44,6 +47,7 @@ SCHEMAS = {
         "props": "string",
     },
     **{STAGED[spec.name]: _staged_columns(spec) for spec in model.TABLES},
+    **{NEXT[spec.name]: _staged_columns(spec) for spec in model.TABLES},
     **{STORED[spec.name]: spec.columns for spec in model.TABLES},
 }
 

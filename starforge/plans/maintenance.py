@@ -21,6 +21,7 @@ from starforge.sources.tables import replace_partitioned, replace_tables
 from starforge.workspace import materialize, scratch_path
 
 _MEASURES = ["bedrooms", "square_footage", "last_sale_date", "last_sale_price"]
+_NO_DOCUMENT = rf"^[ \t\r\n]*+(?:NaN|null|{model.UNKNOWN})?[ \t\r\n]*+\z"
 
 
 def with_stored_location(records: DataFrame, locations: DataFrame) -> DataFrame:
@@ -94,14 +95,18 @@ def merge_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each property's records into one, taking every column's latest known value.
 
     Where the latest record has a gap, an earlier one often fills it better than a default would.
-    Null, NaN, an empty text and ``unknown`` are gaps.
+    Null, NaN, an empty text and ``unknown`` are gaps, and so is a document that is JSON null.
     """
     known = (
         words_to_null(F.col(name), ["", model.UNKNOWN]).alias(name) if kind == "string" else name
         for name, (_, kind) in model.SCALAR_FIELDS.items()
         if name != "id"
     )
-    records = nans_to_null(identified_records(spark, data_dir, "fetched_at", *known))
+    nested = (
+        F.when(~F.col(name).rlike(_NO_DOCUMENT), F.col(name)).alias(name)
+        for name in model.NESTED_FIELDS
+    )
+    records = nans_to_null(identified_records(spark, data_dir, "fetched_at", *known, *nested))
     n_records = F.count("*").alias("n_records")
     return last_known_per_key(records, ["id"], ["fetched_at", "record_seq"], n_records)
 

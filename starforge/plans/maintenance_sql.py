@@ -91,10 +91,11 @@ _IS_KNOWN = {
     "string": "{} NOT IN ('', 'unknown')",
     "double": "NOT isnan({})",
     "boolean": "{} IS NOT NULL",
+    "json": r"trim({}, e' \t\r\n') NOT IN ('', 'NaN', 'null', 'unknown')",
 }
 _LATEST_KNOWN = ", ".join(
     f"first({name} {LATEST_FIRST}) FILTER ({_IS_KNOWN[kind].format(name)}) AS {name}"
-    for name, (_, kind) in model.SCALAR_FIELDS.items()
+    for name, (_, kind) in model.RECORD_FIELDS.items()
     if name != "id"
 )
 MERGED_RECORDS = f"""

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starforge.plans import model
-from starforge.plans.inputs import SCHEMAS
+from starforge.plans.inputs import NEXT, SCHEMAS, STAGED
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -129,7 +129,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         maker.shuffle(rows)
-    return tables
+    return tables | {NEXT[table]: tables[staged] for table, staged in STAGED.items()}
 
 
 class _Maker(random.Random):
