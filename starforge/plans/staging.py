@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import files
-from starforge.operators.columns import count_true
+from starforge.operators.columns import count_true, free_names
 from starforge.operators.dimensions import build_star
 from starforge.operators.skew import spread
 from starforge.operators.type_inference import infer_cell_types, with_inferred_types
@@ -14,6 +14,7 @@ from starforge.plans import model
 from starforge.plans.inputs import LINE_NO, read_table
 from starforge.registry import job
 from starforge.sources import csv_files, csv_tables
+from starforge.sources.evolving import EvolvingTable
 from starforge.workspace import concurrently, materialize, scratch_path
 
 
@@ -135,5 +136,26 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the fact files with missing-value tokens as null and every column's type inferred."""
-    return with_inferred_types(materialize(read_csv_text(spark, data_dir)))
+    """Read the fact files with missing-value tokens as null and every column's type inferred.
+
+    There is a column for each lower-cased header that any file has.
+    """
+    fact_files = spread(read_table(spark, data_dir, "fact_csv_files"))
+    lines, place = materialize(csv_tables.named_cells(fact_files)), ["file_id", "row_no"]
+    heads = lines.where(F.col("row_no") == 0).select(F.explode(F.map_keys("cells"))).distinct()
+    headers = sorted(header for (header,) in heads.collect())
+    cells = (F.col("cells")[h].alias(name) for h, name in zip(headers, free_names(headers, place)))
+    table = lines.where(F.col("row_no") > 0).select(*place, *cells)
+    return with_inferred_types(table) if headers else table
+
+
+@job
+def load_evolving_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append new fact files to one typed table, adding columns and widening types as they demand.
+
+    Gives each file's columns with their type in that file and in all files up to it, the number
+    of values that the table holds for them, and the greatest if they are numbers.
+    """
+    table = EvolvingTable(spark, output or scratch_path(spark, "raw-facts"))
+    table.add(spread(read_table(spark, data_dir, "fact_csv_files")))
+    return table.report()

@@ -64,7 +64,7 @@ WHERE row_no > 0"""
 
 CSV_TEXT_CELLS = csv_rows({name: name for name in [*model.FACT_PROPERTY.columns, "hoa"]}, "_")
 
-CSV_COLUMN_TYPES = f"""
+_WITH_CELLS = f"""
 WITH lines AS {_CSV_LINES},
 headers AS (
     SELECT file_id, lower(name) AS column_name, min(place) AS place
@@ -73,9 +73,11 @@ headers AS (
         FROM lines WHERE row_no = 0)
     GROUP BY ALL),
 cells AS (
-    SELECT column_name, row_no,
+    SELECT file_id, column_name, row_no,
         CASE WHEN cells[place] NOT IN {MISSING_TOKENS} THEN cells[place] END AS cell
-    FROM headers LEFT JOIN (SELECT * FROM lines WHERE row_no > 0) USING (file_id))
+    FROM headers LEFT JOIN (SELECT * FROM lines WHERE row_no > 0) USING (file_id))"""
+
+CSV_COLUMN_TYPES = f"""{_WITH_CELLS}
 SELECT column_name,
     CASE WHEN count(cell) = 0 THEN 'double'
         WHEN bool_and(regexp_full_match(cell, {INTEGER}))
@@ -86,3 +88,23 @@ SELECT column_name,
     count(row_no) AS n_cells, count(row_no) - count(cell) AS n_missing,
     count(*) FILTER (regexp_full_match(cell, {DECIMAL_NUMBER})) AS n_numeric
 FROM cells GROUP BY column_name"""
+
+
+def _narrowest(count: str) -> str:
+    """The type for the counts of values, where ``count`` says how a count is totalled."""
+    kinds = ("bigint", "double", "boolean")
+    fits = " ".join(f"WHEN {count.format(f'n_{kind}')} THEN '{kind}'" for kind in kinds)
+    return f"CASE {count.format('n')} WHEN 0 THEN 'void' {fits} ELSE 'string' END"
+
+
+EVOLVING_COLUMN_TYPES = f"""{_WITH_CELLS},
+counts AS (
+    SELECT file_id, column_name, count(cell) AS n, max(try_cast(cell AS DOUBLE)) AS greatest,
+        count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, {INTEGER})) AS n_bigint,
+        count(*) FILTER (regexp_full_match(cell, {DECIMAL_NUMBER})) AS n_double,
+        count(*) FILTER (lower(cell) IN ('true', 'false')) AS n_boolean
+    FROM cells WHERE column_name <> '' GROUP BY ALL)
+SELECT file_id, column_name, {_narrowest("{}")} AS file_type,
+    {_narrowest("sum({}) OVER so_far")} AS table_type, n AS n_values,
+    CASE WHEN file_type IN ('bigint', 'double') THEN greatest END AS max_value
+FROM counts WINDOW so_far AS (PARTITION BY column_name ORDER BY file_id)"""

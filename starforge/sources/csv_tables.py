@@ -44,17 +44,37 @@ def cells_by_header(csv_files: DataFrame) -> DataFrame:
 
     ``is_cell`` is false in the single row that each header of a file without data lines gives.
     """
-    named = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
-    distinct = F.filter(named, lambda head, at: F.array_position("header", head["name"]) == at + 1)
     return (
         _split_files(csv_files)
-        .transform(with_costly_columns, heads=distinct)
+        .transform(with_costly_columns, heads=_distinct_heads())
         .select("heads", F.explode_outer(_data_lines()).alias("line"))
         .transform(with_costly_columns, cells=split_cells(F.col("line")))
         .select(F.inline(F.transform("heads", _cell_under)))
     )
 
 
+def named_cells(csv_files: DataFrame) -> DataFrame:
+    """``file_id``, ``row_no`` and ``cells``, a map from each lower-cased, non-empty header.
+
+    Every file also gives a row 0 in which all cells are null, so even one without lines shows.
+    """
+    heads = F.filter(_distinct_heads(), lambda head: head["name"] != "")
+    lines = F.posexplode(F.array_prepend(_data_lines(), F.lit(None).cast("string")))
+    cells = F.transform("heads", lambda head: F.struct(head["name"], F.get("cells", head["at"])))
+    return (
+        _split_files(csv_files)
+        .transform(with_costly_columns, heads=heads)
+        .select("file_id", "heads", lines.alias("row_no", "line"))
+        .transform(with_costly_columns, cells=split_cells(F.col("line")))
+        .select("file_id", "row_no", F.map_from_entries(cells).alias("cells"))
+    )
+
+
+def _distinct_heads() -> Column:
+    named = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    return F.filter(named, lambda head, at: F.array_position("header", head["name"]) == at + 1)
+
+
 def _cell_under(head: Column) -> Column:
     return F.struct(
         head["name"].alias("column_name"),

@@ -96,7 +96,7 @@ def test_one_type_per_column_is_inferred_over_files_with_other_headers(spark, tm
     texts = ['id,bedrooms,lotSize\r\n007, 3 ,NULL\r\n"a,b"', "LOTSIZE,id\n\n1e3,n/a\n", ""]
     fact_files = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
     typed = staging.read_csv_typed(spark, write_tables(tmp_path, {"fact_csv_files": fact_files}))
-    shown = typed.orderBy("file_id", "row_no").select("id", "bedrooms", "lot_size")
+    shown = typed.orderBy("file_id", "row_no").select("id", "bedrooms", "lotsize")
     assert [kind for _, kind in shown.dtypes] == ["string", "bigint", "double"]
     assert shown.collect() == [("007", 3, None), ("a,b", None, None), (None, None, 1000.0)]
 
