@@ -5,9 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions import parts
+from starforge.operators.dedupe import first_per_key
+from starforge.operators.joins import lookup
+from starforge.operators.neighbours import PLACE, nearest
 from starforge.operators.skew import spread
 from starforge.plans import model
-from starforge.plans.inputs import read_table
+from starforge.plans.inputs import has_id, read_table
 from starforge.registry import job
 from starforge.sources import http, landing
 from starforge.sources.record_fields import (
@@ -19,6 +23,7 @@ from starforge.sources.record_fields import (
 from starforge.workspace import materialize, scratch_path
 
 RECORDS_PER_REQUEST = 100_000
+NEIGHBOURS = 5
 
 
 def page_requests(
@@ -56,7 +61,7 @@ def land_records(responses: DataFrame, folder: str, strict: bool = False) -> Dat
         "element_no",
         "record_no",
         record_string("id").alias("id"),
-        F.size(F.array_distinct(F.json_object_keys("record_json"))).alias("n_fields"),
+        F.size(parts.keys(F.col("record_json"))).alias("n_fields"),
         "record_json",
     )
 
@@ -110,5 +115,36 @@ def encode_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_records(_records(spark, data_dir), fields).drop("n_mistyped")
 
 
+@job
+def nearest_sold_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each property's five nearest sold properties, from coordinates that the star drops.
+
+    A property is the first record of its id. Distances are along the globe in whole metres, and
+    the lower id wins a tie.
+    """
+    fields = {name: model.SCALAR_FIELDS[name] for name in ("id", "last_sale_price")}
+    fields |= {name: (name, "double") for name in PLACE}
+    records = typed_records(_records(spark, data_dir), fields).where(has_id())
+    firsts = first_per_key(records, ["id"], ["request_id", "element_no"]).select(*fields)
+    placed = materialize(firsts.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)))
+
+    # One more is sought, as a sold property is among the nearest to its own place.
+    found = nearest(placed, placed.where(F.col("last_sale_price") > 0), "id", NEIGHBOURS + 1)
+    neighbour = F.struct("distance_m", "target.id", "target.last_sale_price")
+    near = found.groupBy(*PLACE).agg(F.sort_array(F.collect_list(neighbour)).alias("near"))
+    others = F.slice(F.filter("near", lambda other: other["id"] != F.col("id")), 1, NEIGHBOURS)
+    return (
+        lookup(placed, materialize(near), PLACE)
+        .select("id", F.posexplode(others).alias("index", "other"))
+        .select(
+            "id",
+            (F.col("index") + 1).alias("neighbour_rank"),
+            F.col("other.id").alias("neighbour_id"),
+            "other.distance_m",
+            F.col("other.last_sale_price").alias("neighbour_price"),
+        )
+    )
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.records_of(landing.open_responses(read_table(spark, data_dir, "api_responses")))

@@ -1,7 +1,7 @@
 """The results of the extract jobs, stated in DuckDB SQL."""
 
 from starforge.plans import model
-from starforge.plans.sql_fragments import kind, member, strict_json
+from starforge.plans.sql_fragments import HAS_ID, kind, member, strict_json
 
 RESPONSES = f"""(
     SELECT request_id, status_code,
@@ -58,3 +58,24 @@ ENCODED_NESTED_FIELDS = f"""
 SELECT request_id, element_no, {_NESTED_COLUMNS},
     json_extract_string(record, '$.features') AS features_plain
 FROM {RAW_RECORDS}"""
+
+NEAREST_SOLD = f"""
+WITH placed AS (
+    FROM (
+        SELECT {member("record", "id", "string")} AS id,
+            {member("record", "lastSalePrice", "double")} AS price,
+            {member("record", "latitude", "double")} AS latitude,
+            {member("record", "longitude", "double")} AS longitude
+        FROM {RAW_RECORDS} QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1)
+    WHERE {HAS_ID} AND abs(latitude) <= 90 AND abs(longitude) <= 180),
+distances AS (
+    SELECT one.id, other.id AS neighbour_id,
+        round(2 * 6371000 * asin(least(1, sqrt(sin(radians(one.latitude - other.latitude) / 2) ** 2
+            + cos(radians(one.latitude)) * cos(radians(other.latitude))
+                * sin(radians(one.longitude - other.longitude) / 2) ** 2))))::BIGINT AS distance_m,
+        other.price AS neighbour_price
+    FROM placed AS one JOIN placed AS other ON one.id <> other.id AND other.price > 0)
+SELECT id,
+    (row_number() OVER (PARTITION BY id ORDER BY distance_m, neighbour_id))::INT AS neighbour_rank,
+    * EXCLUDE (id)
+FROM distances QUALIFY neighbour_rank <= 5"""
