@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,7 +30,9 @@ class Stop(Exception):
 
 
 def data_folder(name: str) -> str:
-    """One of the folders of sample tables."""
+    """One of the folders of sample tables. Without them, the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
