@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import identified
-from starforge.llm.crf import ChainModel
 from starforge.llm.embedding_dedup import near_duplicate_vectors
 from starforge.llm.jaccard_join import near_duplicate_groups
 from starforge.llm.language_id import LanguageModel, identify_languages, train_language_model
@@ -16,7 +15,12 @@ from starforge.llm.quality_rules import measure_texts, remove_frequent_lines
 from starforge.llm.substring_dedup import remove_repeated_passages
 from starforge.llm.suffix_dedup import remove_repeated_bytes
 from starforge.llm.token_counts import count_tokens
-from starforge.llm.toxicity import infer_toxic_spans, score_toxicity, train_span_tagger
+from starforge.llm.toxicity import (
+    ToxicityModel,
+    infer_toxic_spans,
+    score_toxicity,
+    train_span_tagger,
+)
 from starforge.operators.skew import spread
 from starforge.plans.inputs import table_path
 from starforge.workspace import short_lived_steps
@@ -127,7 +131,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
         return train_language_model(docs.where(~held_out()))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ChainModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A tagger for what the labels that are not held out call toxic."""
     with short_lived_steps(docs.sparkSession):
         return train_span_tagger(infer_toxic_spans(docs, labels.where(~held_out())))

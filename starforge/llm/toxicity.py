@@ -6,6 +6,7 @@ supplies those: the words that best explain why a document was called toxic.
 
 import functools
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,27 @@ from starforge.llm.words import characters_before, folded, hash_ranges, split_wo
 from starforge.operators.dedupe import first_per_key
 
 # A token's features, from general to specific: its last bytes, its first bytes, and the word.
-_SUFFIXES, _PREFIXES = (4,), (4, 5, 6)
+_SUFFIXES, _PREFIXES = (4,), (4, 5, 6, 7)
 _N_FEATURES = 1 + len(_PREFIXES) + len(_SUFFIXES)
 _SEQUENCE_TOKENS = 16
 
-# A cue is a feature whose documents are toxic in this share, with this log-likelihood ratio.
-_CUE_PRECISION, _CUE_EVIDENCE = 0.9, 7.0
+# A cue is a feature that multiplies the odds of toxicity by this, with this log-likelihood ratio.
+_CUE_ODDS, _CUE_EVIDENCE = 20, 5.5
 # Any other feature that is in this many clean documents clears a word of its more general cues.
 _CLEARING_DOCS = 2
 _MOST_RATED = 1_000_000
 # A word explains a toxic document if its cue has this share of the document's best evidence.
 _EXPLAINING_SHARE = 0.4
+# A lone toxic token is trusted as if this many more documents had shown that it is enough.
+_LONE_PRIOR = 3
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The field, and the chance that a text with just one toxic token is toxic."""
+
+    chain: ChainModel
+    lone_trust: float
 
 
 def infer_toxic_spans(docs: DataFrame, labels: DataFrame, docs_per_label: int = 5_000) -> DataFrame:
@@ -51,7 +62,7 @@ def infer_toxic_spans(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     return step(sample.select("text", spans.alias("spans")))
 
 
-def train_span_tagger(tagged: DataFrame, sequences_per_kind: int = 10_000) -> ChainModel:
+def train_span_tagger(tagged: DataFrame, sequences_per_kind: int = 10_000) -> ToxicityModel:
     """Fit the field to ``text`` with toxic ``spans``, in characters from ``start`` up to ``stop``.
 
     Texts are cut into sequences of 16 tokens. At most ``sequences_per_kind`` with a toxic token
@@ -71,27 +82,28 @@ def train_span_tagger(tagged: DataFrame, sequences_per_kind: int = 10_000) -> Ch
     )
     sample = clean.union(toxic).toArrow()
     features, tags = sample["features"].combine_chunks(), sample["tags"].combine_chunks()
-    return fit_chain(
+    chain = fit_chain(
         features.flatten().to_numpy().view(np.uint64).reshape(-1, _N_FEATURES),
         tags.flatten().to_numpy(),
         changes(owners_of(tags)),
     )
+    return ToxicityModel(chain, _lone_trust(tagged, chain))
 
 
-def toxicity_of_text(model: ChainModel, threshold: float = 0.5) -> Column:
+def toxicity_of_text(model: ToxicityModel, threshold: float = 0.5) -> Column:
     """A struct of ``score``, ``toxic`` and ``spans`` for the whole ``text``.
 
-    The score is the greatest marginal of any token, so it does not creep up with the length of a
-    harmless text. It is 0 for a null text or one without words. Spans are the runs of tokens that
-    reach ``threshold``, in characters from ``start`` up to ``stop``, each with its own ``score``.
+    The score is the second greatest marginal of any token, plus the excess of the greatest as far
+    as a lone token is trusted. So it does not creep up with the length of a harmless text. It is 0
+    for a null text or one without words. Spans are the runs of tokens that reach ``threshold``, in
+    characters from ``start`` up to ``stop``, each with its own ``score``.
     """
 
     def tag(texts: pa.Array) -> tuple:
         tokens = _Tokens(texts)
-        emissions = model.emissions(tokens.features)[tokens.words]
-        marginals = pair_marginals(emissions, changes(tokens.owners), model.moves)[:, 1].sum(axis=0)
-        marginals = np.minimum(marginals, 1)
-        scores = tokens.greatest_per_text(marginals)
+        marginals = tokens.marginals(model.chain)
+        greatest, second = tokens.two_greatest_per_text(marginals)
+        scores = np.minimum(second + model.lone_trust * (greatest - second), 1)
         tagged = np.flatnonzero(marginals >= threshold)
         opens = changes(tokens.owners[tagged], tagged - np.arange(len(tagged)))
         peaks = np.maximum.reduceat(marginals[tagged], np.flatnonzero(opens))
@@ -102,7 +114,7 @@ def toxicity_of_text(model: ChainModel, threshold: float = 0.5) -> Column:
     return over_texts(tag, f"score double, toxic boolean, spans {spans}", valid_text())
 
 
-def score_toxicity(docs: DataFrame, model: ChainModel, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add the fields of `toxicity_of_text` to every row, without a shuffle."""
     return with_fields(docs, toxicity_of_text(model, threshold))
 
@@ -127,6 +139,18 @@ class _Tokens:
         self.features = np.column_stack((*affixes, encoded.dictionary.to_numpy()))
         self.features += np.arange(_N_FEATURES, dtype=np.uint64)
 
+    def marginals(self, chain: ChainModel) -> np.ndarray:
+        """The chance of each token to be toxic."""
+        emissions = chain.emissions(self.features)[self.words]
+        return pair_marginals(emissions, changes(self.owners), chain.moves)[:, 1].sum(axis=0)
+
+    def two_greatest_per_text(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The greatest and the second greatest of each text's token ``values``, or 0."""
+        greatest, others = self.greatest_per_text(values), values.copy()
+        peaks = np.flatnonzero(values == greatest[self.owners])
+        others[peaks[changes(self.owners[peaks])]] = 0
+        return greatest, self.greatest_per_text(others)
+
     def greatest_per_text(self, values: np.ndarray) -> np.ndarray:
         """The greatest of each text's token ``values``, or 0."""
         greatest, filled = np.zeros(len(self.units.counts)), self.units.counts > 0
@@ -146,6 +170,19 @@ class _Tokens:
         return records(owners, len(self.units.counts), start=start, stop=stop, **fields)
 
 
+def _lone_trust(tagged: DataFrame, chain: ChainModel) -> float:
+    """The share of the texts with just one likely toxic token that do have a toxic span."""
+
+    def lone(texts: pa.Array) -> tuple:
+        tokens = _Tokens(texts)
+        return (np.subtract(*tokens.two_greatest_per_text(tokens.marginals(chain))),)
+
+    weighed = with_fields(tagged, over_texts(lone, "lone double", valid_text()))
+    toxic = F.sum(F.when(F.array_size("spans") > 0, F.col("lone")))
+    toxic, total = weighed.agg(toxic, F.sum("lone")).first()
+    return ((toxic or 0) + _LONE_PRIOR) / ((total or 0) + _LONE_PRIOR)
+
+
 def _rated_features(sample: DataFrame) -> DataFrame:
     """Each cue, a ``feature`` that is nearly confined to toxic documents, with its ``evidence``.
 
@@ -162,10 +199,10 @@ def _rated_features(sample: DataFrame) -> DataFrame:
     rated = partial.groupBy("feature").agg(
         total.alias("total"),
         (total - toxic).alias("clean"),
-        (toxic / total).alias("precision"),
+        (toxic * (1 - prior) >= _CUE_ODDS * (total - toxic) * prior).alias("is_confined"),
         (term(toxic, prior) + term(total - toxic, 1 - prior)).alias("evidence"),
     )
-    is_cue = (F.col("precision") >= _CUE_PRECISION) & (F.col("evidence") >= _CUE_EVIDENCE)
+    is_cue = F.col("is_confined") & (F.col("evidence") >= _CUE_EVIDENCE)
     telling = rated.where(is_cue | (F.col("clean") >= _CLEARING_DOCS))
     commonest = telling.orderBy(F.desc("total"), "feature").limit(_MOST_RATED)
     evidence = F.when(is_cue, F.col("evidence")).otherwise(-1.0)
