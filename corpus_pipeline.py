@@ -19,7 +19,7 @@ from starforge.llm.toxicity import toxicity_of_text
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows with a toxic span, as the folder's ``labels`` teach. Null texts stay."""
+    """Drop the rows that are toxic, as the folder's ``labels`` teach. Null texts stay."""
     model = queries.toxicity_model(docs, queries.read(spark, sf_dir, "labels"))
     return docs.where(~toxicity_of_text(model)["toxic"])
 
