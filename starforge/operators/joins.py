@@ -1,5 +1,6 @@
 """Many-to-one joins that match nulls and hold up under hot keys."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from starforge.workspace import concurrently, materialize
 
 _SALT = "_salt"
 # Salts are hashed to tasks, so with only a few of them some task would get several.
-_FEWEST_SALTS = 256
+_FEWEST_SALTS, _SALTS_PER_TASK = 256, 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -83,23 +84,25 @@ def resolve_foreign_keys(rows: DataFrame, known_keys: Mapping[str, DataFrame]) -
 
 
 def _salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_hashes: Sequence[int]
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Mapping[int, int]
 ) -> DataFrame:
-    """Deal the rows of each hot key out to all tasks, and copy its match to each of them.
+    """Deal the rows of each hot key out to several tasks, and copy its match to each of them.
 
+    Keys get salts in proportion to their rows, so no salt fills a task and the copies stay few.
     A row's salt comes from its partition and its first other column. A random one would not do:
     a task that runs again after an executor is lost must send every row where it went before.
     """
-    shares = max(shuffle_partitions(rows), _FEWEST_SALTS)
-    keys = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
-    is_hot = F.xxhash64(*keys).isin(*hot_hashes)
+    n_salts = max(_SALTS_PER_TASK * shuffle_partitions(rows), _FEWEST_SALTS)
+    total, by_shares = sum(hot.values()), defaultdict(list)
+    for key_hash, count in hot.items():
+        by_shares[1 << (n_salts * count // total).bit_length()].append(key_hash)
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    shares = F.coalesce(*(F.when(hashed.isin(keys), n) for n, keys in by_shares.items()), F.lit(1))
     others = [
         field.name
         for field in rows.schema
         if field.name not in on and isinstance(field.dataType, (NumericType, StringType))
     ]
-    share = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(shares))
-    salted = rows.withColumn(_SALT, F.when(is_hot, share).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(salts))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *others[:1]), shares))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return join_null_safe(salted, copied, [*on, _SALT], "left").drop(_SALT)

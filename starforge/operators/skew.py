@@ -12,8 +12,6 @@ from starforge.workspace import materialize
 HOT_KEY_ROWS = "spark.starforge.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
-# A key outside the most frequent thousand holds under 0.1% of the rows and is left whole.
-_MOST_HOT_KEYS = 1000
 _FEWEST_BYTES_PER_TASK = 128 * 1024
 
 
@@ -50,13 +48,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
 
 
-def hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
-    """For each set of key columns, the ``xxhash64`` of its hot values, from one sampled pass.
+def hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each set of key columns, the ``xxhash64`` of its hot values, with their sampled counts.
 
     The answer only steers how rows are spread. A missed key or a hash collision costs time but
     never changes a result.
     """
-    found: list[list[int]] = [[] for _ in key_sets]
+    found: list[dict[int, int]] = [{} for _ in key_sets]
     if not key_sets or is_small(rows):
         return found
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -72,9 +70,8 @@ def hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[l
         .orderBy(F.desc("count"))
     )
     # No more keys than twice the tasks can each fill half a task.
-    most_keys = min(2 * shuffle_partitions(rows), _MOST_HOT_KEYS)
-    for key_set, key_hash, _ in frequent.take(most_keys * len(key_sets)):
-        found[key_set].append(key_hash)
+    for key_set, key_hash, count in frequent.take(2 * shuffle_partitions(rows) * len(key_sets)):
+        found[key_set][key_hash] = count
     return found
 
 
