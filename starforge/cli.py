@@ -11,7 +11,7 @@ import logging
 import os
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from starforge.registry import JOBS
 from starforge.session import build_session
 from starforge.sources.jdbc import Database
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # Each holds a JSON object.
 HEADERS_VARIABLE = "STARFORGE_HTTP_HEADERS"
 DATABASE_VARIABLE = "STARFORGE_JDBC_PROPERTIES"
@@ -38,6 +40,7 @@ _HELP = {
     "pages": "number of requests to send",
     "staging": "folder for the landed records and the CSV files; by default inside the output",
     "strict": "fail on bad input instead of setting it aside",
+    "tokenizer_dir": "folder of vocabulary files; by default $TOKENIZER_DIR",
 }
 
 
@@ -50,11 +53,11 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands mirror the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="starforge", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in available_jobs().items():
+    for name, job in (jobs or available_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -65,10 +68,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Jobs | None = None,
+) -> int:
     """Run one job, and write its result or show the first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+    jobs = jobs or available_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_path = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starforge").setLevel(logging.INFO)
     spark = spark or build_session()
