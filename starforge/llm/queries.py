@@ -118,6 +118,20 @@ def packed_documents(
     return packing_layout(read(spark, data_dir, "documents"), tokenizer_dir)
 
 
+JOBS = (
+    repeated_bytes,
+    document_languages,
+    repeated_passages,
+    quality_verdicts,
+    similar_vectors,
+    document_token_counts,
+    piece_round_trips,
+    similar_documents,
+    toxicity_scores,
+    packed_documents,
+)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs``, with a checksum in place of each piece's ids."""
     path = tokenizer_path("word_bpe_49k.json", tokenizer_dir)

@@ -18,17 +18,7 @@ STATED_RESULTS = {
     queries.similar_documents: queries_sql.JACCARD_GROUPS,
     queries.similar_vectors: queries_sql.COSINE_GROUPS,
 }
-JOBS = [
-    corpus_pipeline.run,
-    *STATED_RESULTS,
-    queries.repeated_bytes,
-    queries.document_languages,
-    queries.quality_verdicts,
-    queries.document_token_counts,
-    queries.piece_round_trips,
-    queries.toxicity_scores,
-    queries.packed_documents,
-]
+JOBS = [corpus_pipeline.run, *queries.JOBS]
 
 
 def write_tables(folder, **rows: list[dict]) -> str:
