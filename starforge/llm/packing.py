@@ -47,7 +47,7 @@ def cut_pieces(
         return (_cut(_encode(tokenizer, cache, texts), end_id, capacity),)
 
     schema = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-    pieces = over_texts(cut, schema, valid_text(), slice_bytes=8 << 20)["pieces"]
+    pieces = over_texts(cut, schema, valid_text(), slice_bytes=4 << 20)["pieces"]
     return identified(docs.select("doc_id", "text")).select("doc_id", F.inline(pieces))
 
 

@@ -56,7 +56,7 @@ def encode_pieces(docs: DataFrame, model_path: str, check_every_text: bool = Fal
         return ids, decoded
 
     schema = "ids array<int>, decoded string"
-    return with_fields(docs, over_texts(round_trip, schema, valid_text(), slice_bytes=6 << 20))
+    return with_fields(docs, over_texts(round_trip, schema, valid_text(), slice_bytes=4 << 20))
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:

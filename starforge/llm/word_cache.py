@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-_MOST_BYTES = 48 << 20
+_MOST_BYTES = 64 << 20
 
 
 class WordCache:
@@ -21,13 +23,19 @@ class WordCache:
     def encode(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
         """The ids of each of ``words``. ``encode_new`` gets the distinct ones that are unknown."""
         slot, words = self._slot.value, words.dictionary_encode()
-        known = slot.get("words", words.dictionary[:0])
-        merged = pa.concat_arrays([known, words.dictionary]).dictionary_encode()
-        ids = encode_new(merged.dictionary[len(known) :])
-        ids = pa.concat_arrays([slot.get("ids", ids[:0]), ids])
-        latest = ids.take(merged.indices[len(known) :])
-        if merged.dictionary.nbytes + ids.nbytes <= _MOST_BYTES:
-            slot.update(words=merged.dictionary, ids=ids)
-        else:
-            slot.update(words=words.dictionary, ids=latest)
-        return latest.take(words.indices)
+        distinct = words.dictionary
+
+        def encoded(some: pa.Array) -> pa.Table:
+            return pa.table({"word": some, "ids": encode_new(some)})
+
+        # The cache is streamed past the few words at hand, so it needs no hash table of its own.
+        known = slot.get("known") or encoded(distinct[:0])
+        places = pc.index_in(known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = encoded(distinct.take(missing))
+        latest = pa.concat_tables([known.filter(places.is_valid()), new])
+        has_room = known.nbytes + new.nbytes <= _MOST_BYTES
+        slot["known"] = pa.concat_tables([known, new]) if has_room else latest
+        rows = np.argsort(np.concatenate((found, missing))).astype(np.int32)
+        return latest["ids"].combine_chunks().take(rows[words.indices.to_numpy()])
