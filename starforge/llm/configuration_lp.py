@@ -16,13 +16,13 @@ import numpy as np
 # How many sequences are filled in each way; lengths are in descending order.
 Plan = dict[tuple[int, ...], int]
 
-# One round covers this share of a length's demand at most, or else this many pieces.
+# One pass covers this share of a length's demand at most, or else this many pieces.
 _STEP, _LEAST_STEP = 0.5, 4
 # A price falls by the factor exp(-_DECAY) while the demand is covered.
 _DECAY = 0.01
 # Prices start a little steeper than lengths, so long pieces are seated while fillers are left.
 _STEEPNESS = 1.02
-# Configurations worth this share of the best one are used in the same round.
+# Configurations worth this share of the best one are used in the same pass.
 _NEARLY_BEST = 0.97
 _TOLERANCE = 1e-4
 
@@ -46,7 +46,7 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
 def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[tuple[int, ...], float]:
     """Fractional amounts of configurations that together cover the histogram.
 
-    One knapsack table prices the dearest configuration around every length, so a round uses all
+    One knapsack table prices the dearest configuration around every length, so a pass uses all
     that are nearly the best, until the lengths in them have had their step.
     """
     demand = np.zeros(capacity + 1)

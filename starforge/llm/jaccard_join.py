@@ -4,13 +4,14 @@ Order all shingles alike, rare ones first. Two sets that are similar enough have
 common within short prefixes, two within prefixes that are one longer, and so on (Wang, Li and
 Feng, SIGMOD 2012). Each document picks the length that it expects to cost least.
 
-Only groups are wanted, so documents that are already connected are not compared. A large family
+Where only groups are wanted, documents that are already connected are not compared. A large family
 of near copies therefore costs work in proportion to its size, not to its pairs.
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,16 @@ _MOST_BROADCAST = 2_000_000
 _BLOCK_SHINGLES, _PIVOTS = 1_000_000, 8
 
 
+class _Search(NamedTuple):
+    """What the prefix filter leaves to verify: groups of ``members``, and their ``sets``."""
+
+    least: Fraction
+    prefixes: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    sets: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -59,21 +70,8 @@ def near_duplicate_groups(
     ``long_list`` and ``block_docs`` change no result. Inverted lists above the first are never
     expanded into pairs, and a task verifies blocks of about the second.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
-    docs = identified(docs.select("doc_id", "text"))
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    prefixes = _prefixes(docs, shingle_words, least)
-    copies = later_copies(prefixes.where(F.col("size") > 0).select("doc_id", "digest"))
-
-    postings = _shared_postings(prefixes.join(copies, "doc_id", "left_anti"))
-    required = step(_required_matches(postings, least))
-    members = _candidate_groups(postings, required, least, long_list)
-    wanted = prefixes.join(members.select("doc_id").distinct().join(required, "doc_id"), "doc_id")
-    sets = docs.join(wanted, "doc_id").select(
-        "doc_id", "slack", "prefix", "required", shingles(shingle_words).alias("shingles")
-    )
-    components = _connect(members, step(sets), least, block_docs)
+    least, prefixes, copies, members, sets = _search(docs, shingle_words, threshold, long_list)
+    components = _connect(_with_shares(members, block_docs), sets, least)
 
     nodes = prefixes.join(copies, "doc_id", "left").select(
         "doc_id", "size", F.coalesce("original", "doc_id").alias("node")
@@ -85,6 +83,27 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    long_list: int = 64,
+    block_docs: int = 400,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `near_duplicate_groups`, under the same rules, as pairs and copies.
+
+    A pair of different texts is named by the smallest id of each, ``a`` below ``b``, with its
+    ``similarity``. Each later ``doc_id`` of a text with words is listed with that ``original``.
+    """
+    least, _, copies, members, sets = _search(docs, shingle_words, threshold, long_list)
+    members, n_blocks = _with_shares(members, block_docs), F.col("n_blocks")
+    sizes = step(members.groupBy("group").agg(F.ceil(F.sum("share")).alias("n_blocks")))
+    placed = members.join(sizes, "group").withColumn("component_id", F.col("doc_id"))
+    tiles = deal_to_tiles(placed, F.pmod(F.xxhash64("doc_id"), n_blocks), n_blocks, n_blocks)
+    pairs = _verify(tiles, sets, least, _Tile.all_links, "a bigint, b bigint, similarity double")
+    return pairs.distinct(), copies.select("doc_id", "original")
+
+
 def shingles(n_words: int) -> Column:
     """The sorted 64-bit hashes of the distinct runs of ``n_words`` words in ``text``.
 
@@ -109,6 +128,24 @@ def shingles(n_words: int) -> Column:
     return over_texts(compute, "shingles array<bigint>", text_bytes())["shingles"]
 
 
+def _search(docs: DataFrame, shingle_words: int, threshold: float, long_list: int) -> _Search:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
+    docs = identified(docs.select("doc_id", "text"))
+    least = Fraction(threshold).limit_denominator(1_000_000)
+    prefixes = _prefixes(docs, shingle_words, least)
+    copies = later_copies(prefixes.where(F.col("size") > 0).select("doc_id", "digest"))
+
+    postings = _shared_postings(prefixes.join(copies, "doc_id", "left_anti"))
+    required = step(_required_matches(postings, least))
+    members = _candidate_groups(postings, required, least, long_list)
+    wanted = prefixes.join(members.select("doc_id").distinct().join(required, "doc_id"), "doc_id")
+    sets = docs.join(wanted, "doc_id").select(
+        "doc_id", "slack", "prefix", "required", shingles(shingle_words).alias("shingles")
+    )
+    return _Search(least, prefixes, copies, members, step(sets))
+
+
 def _prefixes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Each set's ``size``, its ``slack`` (how many shingles a partner may lack) and ``prefix``.
 
@@ -198,24 +235,31 @@ def _candidate_groups(
     return step(paired.union(crowded).distinct())
 
 
-def _connect(members: DataFrame, sets: DataFrame, least: Fraction, block_docs: int) -> DataFrame:
+def _with_shares(members: DataFrame, block_docs: int) -> DataFrame:
+    """Add the ``share`` of a block that each member takes up."""
+    share = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / block_docs))
+    return members.withColumn("share", share)
+
+
+def _verify(
+    tiles: DataFrame, sets: DataFrame, least: Fraction, find: Callable, schema: str
+) -> DataFrame:
+    """Send each member's set to its tiles, and gather what ``find`` gives for each `_Tile`."""
+    filled = tiles.select("group", *TILE, "block", "doc_id", "component_id").join(sets, "doc_id")
+    by_tile = filled.groupBy("group", *TILE)
+    return step(by_tile.applyInArrow(lambda rows: find(_Tile(rows, least)), schema))
+
+
+def _connect(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The components of all links within the groups.
 
     First each block of a group is joined with itself and the group's pivots, which connects the
     bulk of a family. Then only members outside a group's largest component meet the other blocks.
     """
-    share = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / block_docs))
-    members, draw = members.withColumn("share", share), F.xxhash64("group", "doc_id")
+    draw = F.xxhash64("group", "doc_id")
 
     def links(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("group", *TILE, "block", "doc_id", "component_id").join(
-            sets, "doc_id"
-        )
-        return step(
-            filled.groupBy("group", *TILE).applyInArrow(
-                lambda tile: _Tile(tile, least).spanning_links(), "a bigint, b bigint"
-            )
-        )
+        return _verify(tiles, sets, least, _Tile.spanning_links, "a bigint, b bigint")
 
     sizes = members.groupBy("group").agg(
         F.count("*").alias("n_docs"), F.ceil(F.sum("share")).alias("n_blocks")
@@ -285,12 +329,26 @@ class _Tile:
         moved = components != self.components
         return pa.table({"a": self.ids[moved].astype(np.int64), "b": components[moved]})
 
+    def all_links(self) -> pa.Table:
+        """Every pair that reaches the threshold, with its similarity."""
+        earlier, later, similarities = [], [], []
+        for doc in range(len(self.ids)):
+            if len(others := self._candidates(doc)):
+                shared = self._overlaps(doc, others)
+                is_link = self._reaches(shared, doc, others)
+                others, shared = others[is_link], shared[is_link]
+                earlier.extend(others)
+                later.extend([doc] * len(others))
+                similarities.extend(shared / (self.sizes[doc] + self.sizes[others] - shared))
+        ids = self.ids.astype(np.int64)
+        return pa.table({"a": ids[earlier], "b": ids[later], "similarity": np.array(similarities)})
+
     def _partners(self, doc: int, components: np.ndarray) -> Iterator[np.ndarray]:
         """Verify candidates in growing batches, skipping those that have been connected since."""
         waiting, batch = self._candidates(doc), 1
         while len(waiting := waiting[components[waiting] != components[doc]]):
             others, waiting, batch = waiting[:batch], waiting[batch:], 8 * batch
-            if len(linked := others[self._is_similar(doc, others)]):
+            if len(linked := others[self._reaches(self._overlaps(doc, others), doc, others)]):
                 yield linked
 
     def _candidates(self, doc: int) -> np.ndarray:
@@ -306,11 +364,10 @@ class _Tile:
             others = others[self.blocks[others] != self.blocks[doc]]
         return others[self._reaches(np.minimum(self.sizes[others], self.sizes[doc]), doc, others)]
 
-    def _is_similar(self, doc: int, others: np.ndarray) -> np.ndarray:
+    def _overlaps(self, doc: int, others: np.ndarray) -> np.ndarray:
         own, theirs = self.sets[doc], np.concatenate(self.sets[others])
         found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared = np.add.reduceat(found, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
-        return self._reaches(shared, doc, others)
+        return np.add.reduceat(found, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
 
     def _reaches(self, shared: np.ndarray, doc: int, others: np.ndarray) -> np.ndarray:
         union = self.sizes[doc] + self.sizes[others] - shared

@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences without cutting those that fit.
 
-Only the histogram of piece lengths, with at most one row per length, comes to the driver. The
+Only the histogram of piece lengths, with at most one row per length, is collected. The
 plan made from it (see `starforge.llm.configuration_lp`) has a seat for every piece, and a piece
 finds its seat by its rank in length order.
 """

@@ -66,7 +66,7 @@ def train_span_tagger(tagged: DataFrame, sequences_per_kind: int = 10_000) -> To
     """Fit the field to ``text`` with toxic ``spans``, in characters from ``start`` up to ``stop``.
 
     Texts are cut into sequences of 16 tokens. At most ``sequences_per_kind`` with a toxic token
-    and as many without are brought to the driver. With no toxic token, nothing will be tagged.
+    and as many without are collected for the fit. With no toxic token, nothing will be tagged.
     """
     schema = "sequences array<struct<features: array<bigint>, tags: array<int>>>"
     cut = over_texts(_sequences, schema, valid_text(), F.col("spans"))["sequences"]

@@ -1,5 +1,6 @@
 """The two similarity searches against a comparison of all pairs."""
 
+import itertools
 import math
 from fractions import Fraction
 
@@ -9,8 +10,8 @@ import pytest
 
 from starforge.llm import jaccard_join
 from starforge.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
-from starforge.llm.jaccard_join import near_duplicate_groups
-from tests.llm.brute_force import jaccard_groups, vector_groups
+from starforge.llm.jaccard_join import near_duplicate_groups, similar_pairs
+from tests.llm.brute_force import jaccard_groups, shingle_set, vector_groups
 from tests.llm.corpora import documents, edited, prose, unruly_ids, with_repeats
 from tests.support import frame, rows_of
 
@@ -39,6 +40,21 @@ def test_groups_equal_those_of_all_pairs_however_the_work_is_split(huge, size, t
     assert sorted(rows_of(found)) == jaccard_groups(texts, size, Fraction(threshold))
 
 
+def test_pairs_and_copies_hold_every_link(huge):
+    texts = families()
+    originals = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
+    sets = {key: found for text, key in originals.items() if (found := shingle_set(text, 3))}
+    pairs, copies = similar_pairs(documents(huge, texts), 3, 0.75, long_list=9, block_docs=20)
+    assert sorted(rows_of(pairs)) == [
+        (a, b, similarity)
+        for a, b in itertools.combinations(sorted(sets), 2)
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.75
+    ]
+    assert dict(rows_of(copies)) == {
+        key: originals[text] for key, text in texts.items() if key != originals[text] in sets
+    }
+
+
 def test_a_prefix_grows_only_while_that_is_cheaper_than_verifying(spark):
     cheap_lists = [(1, 900, level, 3) for level in (1, 1, 2, 3, 4)]
     dear_lists = [(2, 30, 1, 2), (2, 30, 2, 5_000), (2, 30, 3, 5_000), (2, 30, 4, 5_000)]
