@@ -15,9 +15,9 @@ _FEATURE_PENALTY, _MOVE_PENALTY = 0.05, 0.5
 
 @dataclass(frozen=True)
 class ChainModel:
-    """The ``weights`` for tag 1 of sorted ``features``, and the scores of ``moves`` to each tag.
+    """The ``weights`` for tag 1 of sorted ``features``, and the scores of ``moves`` between tags.
 
-    The rows of ``moves`` are for coming from tag 0, from tag 1 and from the start of a sequence.
+    A sequence comes from tag 0 and goes back to it, so a span costs the same wherever it lies.
     """
 
     features: np.ndarray
@@ -43,8 +43,9 @@ def pair_marginals(emissions: np.ndarray, opens: np.ndarray, moves: np.ndarray)
     Sequences lie end to end, and ``opens`` marks their first tokens. Those ignore the tag before
     them, so one forward-backward sweep serves all sequences.
     """
-    steps = np.repeat(np.exp(moves[:2, :, None]), len(emissions), axis=2)
-    steps[:, :, opens] = np.exp(moves[2, :, None])
+    steps = np.repeat(np.exp(moves[:, :, None]), len(emissions), axis=2)
+    steps[:, :, opens] = np.exp(moves[0, :, None])
+    steps[:, :, np.roll(opens, -1)] *= np.exp(moves[:, :1])
     steps[:, 1] *= np.exp(emissions)
     forward, backward = _sweep(steps)
     return _normalised(forward[:, None] * steps * backward)
@@ -58,30 +59,34 @@ def fit_chain(features: np.ndarray, tags: np.ndarray, opens: np.ndarray) -> Chai
     known = np.unique(features[tags == 1])
     numbers = values_of(features, known, np.arange(1, len(known) + 1)).astype(np.int64)
     tokens, numbers = np.nonzero(numbers)[0], numbers[numbers > 0] - 1
-    sources = np.where(opens, 2, np.roll(tags, 1))
-    seen_moves = np.bincount(2 * sources + tags, minlength=6).reshape(3, 2)
+    closes = np.roll(opens, -1)
+    sources = np.where(opens, 0, np.roll(tags, 1))
+    seen_moves = np.bincount(np.append(2 * sources + tags, 2 * tags[closes]), minlength=4)
 
     def moves_of(parameters: np.ndarray) -> np.ndarray:
         """The last parameter is a bias for tag 1, which every move to that tag shares."""
-        return parameters[-7:-1].reshape(3, 2) + (0, parameters[-1])
+        return parameters[-5:-1].reshape(2, 2) + (0, parameters[-1])
 
     def slope_at(parameters: np.ndarray) -> np.ndarray:
         emissions = np.bincount(tokens, parameters[numbers], len(tags))
         pairs = pair_marginals(emissions, opens, moves_of(parameters))
         at_starts = pairs[:, :, opens].sum(axis=2)
-        excess = np.vstack((pairs.sum(axis=2) - at_starts, at_starts.sum(axis=0))) - seen_moves
+        expected = pairs.sum(axis=2) - at_starts
+        expected[0] += at_starts.sum(axis=0)
+        expected[:, 0] += pairs[:, :, closes].sum(axis=(0, 2))
+        of_moves = expected.ravel() - seen_moves
         errors = pairs[:, 1].sum(axis=0) - tags
         of_features = np.bincount(numbers, errors[tokens], len(known))
-        return np.hstack((of_features, excess.ravel(), errors.sum())) + penalties * parameters
+        return np.hstack((of_features, of_moves, errors.sum())) + penalties * parameters
 
-    penalties = np.repeat([_FEATURE_PENALTY, _MOVE_PENALTY, 0], [len(known), 6, 1])
-    start = np.append(np.zeros(len(known) + 6), np.log((tags.sum() + 0.01) / (len(tags) + 1)))
+    penalties = np.repeat([_FEATURE_PENALTY, _MOVE_PENALTY, 0], [len(known), 4, 1])
+    start = np.append(np.zeros(len(known) + 4), np.log((tags.sum() + 0.01) / (len(tags) + 1)))
     parameters = _minimum(slope_at, start)
-    return ChainModel(known, parameters[:-7], moves_of(parameters))
+    return ChainModel(known, parameters[:-5], moves_of(parameters))
 
 
 def _minimum(slope_at: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
-    """Descend a convex function by limited-memory BFGS, with steps of bounded length."""
+    """Descend a convex function by limited-memory BFGS, halving the steps that overshoot."""
     slope, history = slope_at(point), deque(maxlen=10)
     for _ in range(_TRAINING_PASSES):
         if np.abs(slope).max() < _FLAT:
@@ -95,8 +100,9 @@ def _minimum(slope_at: Callable[[np.ndarray], np.ndarray], point: np.ndarray) ->
         for moved, bent in history:
             direction += moved * (shares.pop() - bent @ direction / (moved @ bent))
         moved = direction / max(np.abs(direction).max() / _LONGEST_STEP, 1)
-        bent = slope_at(point + moved) - slope
-        point, slope = point + moved, slope + bent
+        while moved @ (ahead := slope_at(point + moved)) > abs(moved @ slope):
+            moved = moved / 2
+        point, slope, bent = point + moved, ahead, ahead - slope
         if moved @ bent > 0:
             history.append((moved, bent))
     return point

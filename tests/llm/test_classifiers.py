@@ -71,11 +71,12 @@ def test_a_sample_keeps_its_bound_and_every_rare_label(huge):
 
 def test_marginals_equal_those_of_all_taggings():
     chance, lengths = np.random.default_rng(0), [1, 6, 2, 8]
-    sequences, moves = [3 * chance.standard_normal(n) for n in lengths], chance.random((3, 2))
+    sequences, moves = [3 * chance.standard_normal(n) for n in lengths], chance.random((2, 2))
     expected = []
     for emissions in sequences:
         tags = np.array(list(itertools.product((0, 1), repeat=len(emissions))))
-        scores = tags @ emissions + moves[2, tags[:, 0]] + moves[tags[:, :-1], tags[:, 1:]].sum(1)
+        framed = np.pad(tags, ((0, 0), (1, 1)))
+        scores = tags @ emissions + moves[framed[:, :-1], framed[:, 1:]].sum(axis=1)
         expected.extend(np.exp(scores) @ tags / np.exp(scores).sum())
     opens = np.concatenate([np.arange(length) == 0 for length in lengths])
     pairs = crf.pair_marginals(np.concatenate(sequences), opens, moves)
