@@ -6,7 +6,9 @@ the records.
 """
 
 import logging
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,13 @@ FAILED_SCHEMA = ddl({**RESPONSE_COLUMNS, "outcome": "string"})
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Saved JSON array files as successful responses, numbered in the order of their paths."""
     saved = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "url")
-    numbers = number_rows(saved.select("url"), ["url"], "request_id")
-    return saved.join(numbers, "url").select(
+    # A scan gives no row for an empty file, which must still be reported as unreadable.
+    paths = [unquote(url).replace(":///", ":/", 1) for url in saved.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"url": pa.array(paths, pa.string())}))
+    numbers = number_rows(listed.union(saved.select("url")).distinct(), ["url"], "request_id")
+    empty = numbers.join(saved.select("url"), "url", "left_anti")
+    every_file = saved.join(numbers, "url").unionByName(empty, allowMissingColumns=True)
+    return every_file.select(
         "request_id",
         "url",
         F.col("modificationTime").alias("fetched_at"),

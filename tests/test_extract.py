@@ -106,6 +106,14 @@ def test_a_landing_is_replaced_unless_a_strict_extract_fails(spark, tmp_path):
     assert rows_of(landing.land_responses(later, folder).select("request_id")) == [(2,)]
 
 
+def test_an_empty_file_is_reported_and_keeps_its_place(spark, tmp_path):
+    for name, text in {"a b+%.json": "[{}]", "b.json": "", "c.json": "[]"}.items():
+        (tmp_path / name).write_text(text)
+    opened = landing.open_responses(landing.read_json_arrays(spark, str(tmp_path)))
+    outcomes = rows_of(opened.select("request_id", "outcome"))
+    assert outcomes == [(1, "landed"), (2, "unreadable"), (3, "landed")]
+
+
 def test_columns_are_inferred_from_all_records(spark, tmp_path):
     bodies = [
         '[{"zip": "02134", "beds": 2, "odd": 1, "a.\\"b`": true}, 7]',
