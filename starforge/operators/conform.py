@@ -10,6 +10,9 @@ from starforge.functions import cells
 from starforge.operators.columns import with_costly_columns
 from starforge.specs import CellRules, TableSpec, quoted
 
+# This many overflow every number type, and casting far more of them would take minutes.
+_TOO_MANY_DIGITS = 400
+
 
 def clean_cell(cell: Column, rules: CellRules) -> Column:
     """A text cell after the loader's cleaning, still as text."""
@@ -78,7 +81,7 @@ def _folded(name: str) -> str:
 
 def _typed(cell: Column, sql_type: str, rules: CellRules) -> Column:
     if rules.truncate_numerals and cells.is_number_type(sql_type):
-        value = cells.whole_number(cell).try_cast(sql_type)
+        value = F.substring(cells.whole_number(cell), 1, _TOO_MANY_DIGITS).try_cast(sql_type)
     elif rules.truncate_numerals and sql_type == "string":
         value = cells.truncate_numeral(cell)
     else:
