@@ -12,6 +12,8 @@ from starforge.operators.joins import lookup
 from starforge.workspace import materialize, scratch_path, short_lived_steps
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A sample is drawn in lots of this size, so that no label is ranked by a single task.
+_LOT_ROWS = 25
 
 
 def text_bytes() -> Column:
@@ -100,7 +102,10 @@ def labelled_sample(
     sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most_labels)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     thinned = labels.join(F.broadcast(sizes), "label").where(draw * F.col("count") < 2 * per_label)
-    chosen = top_per_key(thinned, ["label"], [draw, F.col("doc_id")], per_label, "rank")
+    n_lots = max(per_label // _LOT_ROWS, 1)
+    lots = thinned.withColumn("lot", F.pmod(F.hash("doc_id"), F.lit(n_lots)))
+    order = [draw, F.col("doc_id")]
+    chosen = top_per_key(lots, ["label", "lot"], order, per_label // n_lots, "rank")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.select("doc_id", "label", valid_text().alias("text"))
     return step(top_per_key(texts, ["doc_id", "label"], [F.desc("text")], 1, "rank").drop("rank"))
