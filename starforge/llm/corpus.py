@@ -90,23 +90,28 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, per_label: int, most_labels: int = 2
+    docs: DataFrame, labels: DataFrame, per_label: int, most_docs: int
 ) -> DataFrame:
     """``doc_id``, ``label`` and ``text`` of at most ``per_label`` documents for each label.
 
     ``labels`` has ``doc_id`` and ``label``; rows that lack either are ignored. The choice follows
-    a hash of the id, so it does not depend on partitioning. Only the ``most_labels`` most frequent
-    labels are sampled, which bounds the ids that are broadcast and the texts that are shuffled.
+    a hash of the id, so it does not depend on partitioning. Every label is sampled. Where that
+    would take over ``most_docs`` documents, the labels share that number, with one each at least.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most_labels)
+    sizes = step(labels.groupBy("label").count())
+    n_labels = max(sizes.count(), 1)
+    per_label = max(min(per_label, most_docs // n_labels), 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    thinned = labels.join(F.broadcast(sizes), "label").where(draw * F.col("count") < 2 * per_label)
+    is_drawn = draw * F.col("count") < 2 * max(per_label, _LOT_ROWS)
+    thinned = lookup(labels, sizes, ["label"]).where(is_drawn)
     n_lots = max(per_label // _LOT_ROWS, 1)
     lots = thinned.withColumn("lot", F.pmod(F.hash("doc_id"), F.lit(n_lots)))
     order = [draw, F.col("doc_id")]
     chosen = top_per_key(lots, ["label", "lot"], order, per_label // n_lots, "rank")
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    if n_labels <= most_docs:
+        chosen = F.broadcast(chosen)
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     texts = texts.select("doc_id", "label", valid_text().alias("text"))
     return step(top_per_key(texts, ["doc_id", "label"], [F.desc("text")], 1, "rank").drop("rank"))
 

@@ -62,16 +62,16 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, docs_per_language: int = 2_000, most_languages: int = 256
+    docs: DataFrame, docs_per_language: int = 2_000, most_docs: int = 200_000
 ) -> LanguageModel:
     """Learn from the whole ``text`` of at most ``docs_per_language`` documents for each ``lang``.
 
-    The sample takes the ``most_languages`` most frequent ones. Rows without an id, a language or a
-    letter teach nothing. Each classifier weighs an n-gram by its log odds between the languages on
-    the two sides of its bit, and is then calibrated.
+    Every language is learned; if there are many, they share a sample of ``most_docs``. Rows without
+    an id, a language or a letter teach nothing. Each classifier weighs an n-gram by its log odds
+    between the languages on the two sides of its bit, and is then calibrated.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(docs, labels, docs_per_language, most_languages)
+    sample = labelled_sample(docs, labels, docs_per_language, most_docs)
     sample = sample.where(F.col("text").rlike(r"\p{L}"))
     partial = sample.mapInArrow(_count_grams, "label string, gram int, count bigint")
     counts = partial.groupBy("label", "gram").agg(F.sum("count").alias("count")).toArrow()
@@ -80,9 +80,8 @@ def train_language_model(
     def numbers(labelled: pa.Table) -> np.ndarray:
         return pc.index_in(labelled["label"], languages).to_numpy()
 
-    profiles = np.zeros((len(languages), 1 << _FEATURE_BITS))
-    profiles[numbers(counts), counts["gram"].to_numpy()] = counts["count"].to_numpy()
-    model = _uncalibrated(tuple(languages.to_pylist()), profiles)
+    seen = numbers(counts), counts["gram"].to_numpy(), counts["count"].to_numpy()
+    model = _uncalibrated(tuple(languages.to_pylist()), *seen)
     if len(languages) < 2:
         return model
     margins = over_texts(
@@ -133,7 +132,7 @@ def codewords(n_languages: int) -> np.ndarray:
         splits = list(itertools.product((1, -1), repeat=n_languages - 1))[1:]
         return np.array([(1, *split) for split in splits]).T
     random, n_bits = np.random.default_rng(0), math.ceil(10 * math.log2(n_languages))
-    halves = np.tile(np.resize((1, -1), (n_languages, 1)), n_bits)
+    halves = np.tile(np.resize((1.0, -1.0), (n_languages, 1)), n_bits)
     codes = (random.permuted(halves, axis=0) for _ in range(200))
     return min(codes, key=lambda code: np.triu(code @ code.T, 1).max())
 
@@ -164,15 +163,20 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"label": [label] * len(seen), "gram": seen, "count": counts[seen]})
 
 
-def _uncalibrated(languages: tuple[str, ...], counts: np.ndarray) -> LanguageModel:
+def _uncalibrated(
+    languages: tuple[str, ...], labels: np.ndarray, grams: np.ndarray, counts: np.ndarray
+) -> LanguageModel:
+    """The classifiers for the ``counts`` of those ``grams`` that each of the ``labels`` has."""
     code = codewords(len(languages))
-    profiles = counts / counts.sum(axis=1, keepdims=True)
-    floor = _SMOOTHING * profiles.sum(axis=0) / max(len(languages), 1) + 1 / (counts.sum() + 1)
+    shares = counts / np.bincount(labels, counts)[labels]
 
-    def log_profile(side: np.ndarray) -> np.ndarray:
-        return np.log(profiles.T @ (side / side.sum(axis=0)) + floor[:, None])
+    def mean_profile(side: np.ndarray) -> np.ndarray:
+        return np.bincount(grams, shares * side[labels], 1 << _FEATURE_BITS) / max(side.sum(), 1)
 
-    gram_weights = (log_profile(code > 0) - log_profile(code < 0)).astype(np.float32, order="C")
+    floor = _SMOOTHING * mean_profile(np.ones(len(languages))) + 1 / (counts.sum() + 1)
+    gram_weights = np.empty((1 << _FEATURE_BITS, code.shape[1]), np.float32)
+    for weights, bit in zip(gram_weights.T, code.T):
+        weights[:] = np.log(mean_profile(bit > 0) + floor) - np.log(mean_profile(bit < 0) + floor)
     biases = np.zeros(code.shape[1])
     return LanguageModel(languages, code, np.ones(code.shape), gram_weights, biases)
 

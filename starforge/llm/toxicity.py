@@ -29,7 +29,6 @@ _SEQUENCE_TOKENS = 16
 _CUE_ODDS, _CUE_EVIDENCE = 20, 5.5
 # Any other feature that is in this many clean documents clears a word of its more general cues.
 _CLEARING_DOCS = 2
-_MOST_RATED = 1_000_000
 # A word explains a toxic document if its cue has this share of the document's best evidence.
 _EXPLAINING_SHARE = 0.4
 # A lone toxic token is trusted as if this many more documents had shown that it is enough.
@@ -51,7 +50,7 @@ def infer_toxic_spans(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     would make all their rare words look like cues, so of texts with one minimum hash one is used.
     """
     labels = labels.select("doc_id", (F.col("toxic") != 0).alias("label"))
-    sample = labelled_sample(docs, labels, docs_per_label)
+    sample = labelled_sample(docs, labels, docs_per_label, most_docs=2 * docs_per_label)
     families = sample.withColumn("family", F.array_min(shingles(5)))
     sample = step(first_per_key(families, ["family", "label"], ["doc_id"]))
     rated = _rated_features(sample).toArrow()
@@ -186,7 +185,8 @@ def _lone_trust(tagged: DataFrame, chain: ChainModel) -> float:
 def _rated_features(sample: DataFrame) -> DataFrame:
     """Each cue, a ``feature`` that is nearly confined to toxic documents, with its ``evidence``.
 
-    Features that clear a word have an evidence of -1.
+    Features that clear a word have an evidence of -1. They matter only in toxic documents and for
+    words that have a cue, so the bulk of the vocabulary is not returned.
     """
     sizes = dict(sample.groupBy("label").count().collect())
     prior = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
@@ -204,9 +204,22 @@ def _rated_features(sample: DataFrame) -> DataFrame:
     )
     is_cue = F.col("is_confined") & (F.col("evidence") >= _CUE_EVIDENCE)
     telling = rated.where(is_cue | (F.col("clean") >= _CLEARING_DOCS))
-    commonest = telling.orderBy(F.desc("total"), "feature").limit(_MOST_RATED)
     evidence = F.when(is_cue, F.col("evidence")).otherwise(-1.0)
-    return commonest.select("feature", evidence.alias("evidence"))
+    telling = step(telling.select("feature", evidence.alias("evidence")))
+    cues = telling.where(F.col("evidence") > 0).toArrow()["feature"].to_numpy().view(np.uint64)
+    return telling.join(_features_of_cued_words(sample.where("label"), cues), "feature")
+
+
+def _features_of_cued_words(docs: DataFrame, cues: np.ndarray) -> DataFrame:
+    """Each ``feature`` of the words that have one of ``cues``. A slice's first row carries them."""
+
+    def find(texts: pa.Array) -> tuple:
+        features = _Tokens(texts).features
+        cued = np.unique(features[np.isin(features, cues).any(axis=1)]).view(np.int64)
+        return (records(np.zeros(len(cued)), len(texts), feature=cued),)
+
+    found = over_texts(find, "found array<struct<feature: bigint>>", F.col("text"))["found"]
+    return docs.select(F.inline(found)).distinct()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,10 +65,28 @@ def test_a_wrong_bit_is_corrected(n_languages):
 def test_a_sample_keeps_its_bound_and_every_rare_label(huge):
     labels = [(number, "common" if number else "rare") for number in range(300)]
     docs = documents(huge, dict.fromkeys(range(300), "text"), (0, "text"))
-    sample = labelled_sample(docs, frame(huge, "doc_id bigint, label string", labels), 20)
+    sample = labelled_sample(docs, frame(huge, "doc_id bigint, label string", labels), 20, 40)
     assert rows_of(sample.groupBy("label").count()) == [("common", 20), ("rare", 1)]
 
 
+@pytest.mark.parametrize(("most_docs", "each"), [(100, 3), (10, 1)])
+def test_many_labels_share_the_sample(spark, most_docs, each):
+    labels = frame(spark, "doc_id bigint, label int", [(n, n % 30) for n in range(3_000)])
+    docs = documents(spark, dict.fromkeys(range(3_000), "text"))
+    sample = labelled_sample(docs, labels, 20, most_docs)
+    assert dict(rows_of(sample.groupBy("label").count())) == dict.fromkeys(range(30), each)
+
+
+def test_hundreds_of_languages_are_all_learned(spark):
+    # Each made-up language is written in four ideographs of its own.
+    scripts = {f"l{n}": " ".join(chr(0x4E00 + 4 * n + k) for k in range(4)) for n in range(300)}
+    rows = [(n, prose(n, 40, scripts[lang]), lang) for n, lang in enumerate(3 * list(scripts))]
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows)
+    model = train_language_model(docs.where("doc_id < 600"))
+    found = identify_languages(docs.where("doc_id >= 600"), model)
+    assert dict(rows_of(found.select("lang", "lang_pred"))) == {lang: lang for lang in scripts}
+
+
 def test_marginals_equal_those_of_all_taggings():
     chance, lengths = np.random.default_rng(0), [1, 6, 2, 8]
     sequences, moves = [3 * chance.standard_normal(n) for n in lengths], chance.random((2, 2))
@@ -106,6 +124,16 @@ def test_toxic_words_are_learned_from_document_labels_and_located(spark):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_a_harmless_word_that_starts_like_a_toxic_one_is_not_tagged(spark):
+    texts = {n: f"{prose(n, 30)} grobnak" for n in range(60)}
+    texts |= {n: prose(n, 30) for n in range(60, 400)}
+    texts |= {n: f"{texts[n]} grobnery" for n in (0, 100, 101)}
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n < 60)) for n in texts])
+    tagged = infer_toxic_spans(documents(spark, texts), labels).collect()
+    (mixed,) = (row for row in tagged if row.text == texts[0])
+    assert [mixed.text[span.start : span.stop] for span in mixed.spans] == ["grobnak"]
+
+
 def test_given_spans_teach_a_phrase_whose_second_word_is_harmless_alone(spark):
     rows = [(f"grobnak head {prose(n, 9)}", [{"start": 0, "stop": 12}]) for n in range(60)]
     rows += [(f"{prose(n, 3)} head {prose(n + 500, 9)}", None) for n in range(300)]
