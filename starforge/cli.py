@@ -21,6 +21,7 @@ from starforge.errors import StarforgeError
 from starforge.registry import JOBS
 from starforge.session import build_session
 from starforge.sources.jdbc import Database
+from starforge.sources.warehouse import short_lived_schemas
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -84,15 +85,16 @@ def main(
         options["headers"] = _secrets(HEADERS_VARIABLE)
     if options.get("database"):
         options["database"] = Database(spark, options["database"], _secrets(DATABASE_VARIABLE))
-    try:
-        result = job(spark, **options)
-    except (StarforgeError, AnalysisException) as error:
-        print(f"{job.__name__} failed: {error}", file=sys.stderr)
-        return 1
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=40)
+    with short_lived_schemas(spark):
+        try:
+            result = job(spark, **options)
+        except (StarforgeError, AnalysisException) as error:
+            print(f"{job.__name__} failed: {error}", file=sys.stderr)
+            return 1
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(truncate=40)
     return 0
 
 

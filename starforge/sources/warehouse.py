@@ -1,7 +1,8 @@
 """A warehouse of typed Parquet tables in the Spark catalog."""
 
+import contextlib
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,10 +14,32 @@ from starforge.operators.dedupe import first_per_key
 from starforge.operators.joins import relevant_part, resolve_foreign_keys
 from starforge.sources.tables import AppendTable
 from starforge.specs import TableSpec, ddl, load_order, quoted
+from starforge.workspace import is_scratch
 
 # Stored beside each row but outside its declared columns: the line, record or file it is from.
 SOURCE = "source_no"
 
+_SCHEMA_PREFIX = "star_"
+
+
+@contextlib.contextmanager
+def short_lived_schemas(spark: SparkSession) -> Iterator[None]:
+    """Drop the warehouses that a block creates in scratch space at its end.
+
+    Their files go when the application ends, but a lasting metastore would still list them.
+    """
+
+    def listed() -> set[str]:
+        return {name for (name,) in spark.sql(f"SHOW SCHEMAS LIKE '{_SCHEMA_PREFIX}*'").collect()}
+
+    before = listed()
+    try:
+        yield
+    finally:
+        for name in listed() - before:
+            if is_scratch(spark, spark.catalog.getDatabase(name).locationUri):
+                spark.sql(f"DROP SCHEMA {quoted(name)} CASCADE")
+
 
 class Warehouse:
     """The tables of ``specs``, kept in folders under ``location`` and named ``schema.table``.
@@ -35,7 +58,8 @@ class Warehouse:
         self.spark = spark
         self.location = files.qualified(location)
         self.specs = [spec for wave in load_order(specs) for spec in wave]
-        self.schema = schema or f"star_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        derived = hashlib.sha256(self.location.encode()).hexdigest()[:12]
+        self.schema = schema or f"{_SCHEMA_PREFIX}{derived}"
 
     def create(self) -> None:
         """Create the schema and any table that is absent, keeping all stored rows."""

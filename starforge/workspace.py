@@ -30,6 +30,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies in the scratch space that this application made."""
+    return files.qualified(path).startswith(f"{files.qualified(_scratch_folder(spark))}/")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a scan of the result.
 

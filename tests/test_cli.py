@@ -26,6 +26,17 @@ def test_a_job_writes_its_output_and_its_result(spark, awkward_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == rows_of(stored) != []
 
 
+def test_only_a_run_with_an_output_leaves_a_schema(spark, awkward_dir, tmp_path):
+    before = set(rows_of(spark.sql("SHOW SCHEMAS")))
+    assert cli.main(["load_dim_sale", awkward_dir, "--result", f"{tmp_path}/result"], spark) == 0
+    assert set(rows_of(spark.sql("SHOW SCHEMAS"))) == before
+
+    assert cli.main(["load_dim_sale", awkward_dir, "--output", f"{tmp_path}/kept"], spark) == 0
+    ((schema,),) = set(rows_of(spark.sql("SHOW SCHEMAS"))) - before
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert rows_of(spark.table(f"{schema}.dim_sale")) == rows_of(result) != []
+
+
 def test_bad_input_ends_a_strict_run_with_a_message(spark, awkward_dir, capsys):
     assert cli.main(["load_dim_sale", awkward_dir, "--strict"], spark) == 1
     assert "do not fit dim_sale" in capsys.readouterr().err
