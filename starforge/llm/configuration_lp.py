@@ -1,50 +1,186 @@
 """Bin packing from a histogram, through the configuration linear program.
 
-A *configuration* is a multiset of lengths that fits one sequence. The program asks for as few
-configurations as cover the demand for every length. It is solved by multiplicative weights
-(Plotkin, Shmoys and Tardos, 1995): a length's price falls exponentially with the share of its
-demand that is covered, and a knapsack table finds the configurations worth most at those prices.
-The work depends on the capacity, not on the number of pieces.
+A *configuration* is a multiset of lengths, its *seats*, that fits one sequence. A piece may take a
+longer seat, so the program asks for as few configurations as have, for every length, a seat for
+each piece at least that long. It is solved by multiplicative weights with a look-ahead (mirror
+prox; Nemirovski, 2004), and a knapsack table finds the configurations worth most at their prices.
+
+At any prices, the worth of all pieces over that of the dearest configuration is a lower bound on
+every packing. The weights start from a greedy cover, and stop only when a cover is within `GAP` of
+such a bound. The work depends on the capacity and the gap, not on the number of pieces.
 """
 
 import bisect
+import itertools
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 
 # How many sequences are filled in each way; lengths are in descending order.
 Plan = dict[tuple[int, ...], int]
+# Fractional amounts of configurations that together have a seat for every piece.
+Cover = dict[tuple[int, ...], float]
+
+# The solved program exceeds its proven lower bound by this share at most.
+GAP = 0.001
 
-# One pass covers this share of a length's demand at most, or else this many pieces.
+# One pass of the greedy cover takes this share of a length's demand at most, or this many pieces.
 _STEP, _LEAST_STEP = 0.5, 4
-# A price falls by the factor exp(-_DECAY) while the demand is covered.
+# Its prices fall by the factor exp(-_DECAY) while the demand is covered.
 _DECAY = 0.01
-# Prices start a little steeper than lengths, so long pieces are seated while fillers are left.
+# They start a little steeper than lengths, so long pieces are seated while fillers are left.
 _STEEPNESS = 1.02
 # Configurations worth this share of the best one are used in the same pass.
 _NEARLY_BEST = 0.97
 _TOLERANCE = 1e-4
 
+# The n-th knapsack table is followed by n times this many updates of the weights.
+_UPDATES = 10
+# One table yields the dearest configuration of each of this many bands of lengths.
+_BANDS = 256
+# No weight falls below this, so that each can grow back.
+_LEAST_WEIGHT = 1e-12
+
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Configurations that hold exactly the pieces of ``histogram``, a count for each length.
 
-    The fractional solution is rounded down. That leaves less than one sequence's pieces for each
-    configuration, however large the counts are, and those go where they fit best.
+    Rounding the fractional solution leaves less than one sequence's pieces for each configuration,
+    however large the counts are, and those go where they fit best. With small counts that can cost
+    more than the program gains, so the cover that it started from is rounded too.
+    """
+    start = _greedy_cover(histogram, capacity)
+    cover, _ = solve_relaxation(histogram, capacity, start)
+    roundings = (_round_down(start), _round_down(cover), _round_evenly(cover, capacity))
+    plans = (_best_fit(*_take_seats(seats, histogram), capacity) for seats in roundings)
+    return min(plans, key=lambda plan: sum(plan.values()))
+
+
+def solve_relaxation(
+    histogram: Mapping[int, int], capacity: int, start: Cover | None = None
+) -> tuple[Cover, float]:
+    """A cover of the histogram, and a lower bound on all covers that it is within `GAP` of."""
+    cover = _greedy_cover(histogram, capacity) if start is None else start
+    if not cover:
+        return {}, 0.0
+    game, bound = _PricingGame(histogram, capacity, cover), 0.0
+    for updates in itertools.count(_UPDATES, _UPDATES):
+        prices = game.prices()
+        worth = knapsack_table(prices)
+        bound = max(bound, game.lower_bound(prices, worth))
+        if sum(cover.values()) <= (1 + GAP) * bound:
+            return cover, bound
+        game.admit_dearer(prices, worth)
+        game.play(updates)
+        cover = min(cover, game.cover(), key=lambda amounts: sum(amounts.values()))
+
+
+class _PricingGame:
+    """Weights of lengths against shares of configurations, both updated by factors.
+
+    A length's weight grows while the pieces at least that long lack seats, and adds to the price of
+    them all. A configuration's share grows while its seats are worth more than one sequence.
     """
-    left, plan = Counter(histogram), {}
-    for lengths, amount in solve_relaxation(histogram, capacity).items():
-        needs = Counter(lengths)
-        in_stock = (left[length] // count for length, count in needs.items())
-        if repeats := min(int(amount + _TOLERANCE), *in_stock):
-            plan[lengths] = repeats
-            left.subtract({length: count * repeats for length, count in needs.items()})
-    return _best_fit(plan, +left, capacity)
 
+    def __init__(self, histogram: Mapping[int, int], capacity: int, start: Cover):
+        self.lengths, self.demand = np.array(sorted((+Counter(histogram)).items())).T
+        self.sizes, self.copies = self.lengths / capacity, capacity // self.lengths
+        self.capacity, self.unit = capacity, sum(start.values())
+        self.weights = np.diff(self.lengths, prepend=0) / self.lengths
+        self.numbers, self.shares = {}, np.empty(0)
+        self.owners = self.places = self.counts = np.empty(0, np.int64)
+        # The first configurations repeat one length each, and make up for the seats that lack.
+        self._admit((length,) * (capacity // length) for length in self.lengths.tolist())
+        self._admit(start)
+        self.shares[[*map(self.numbers.get, start)]] += np.array([*start.values()]) / self.unit
+
+    def prices(self) -> np.ndarray:
+        """The price of each length up to the capacity; minus infinity where no piece has it."""
+        prices = np.full(self.capacity + 1, -np.inf)
+        prices[self.lengths] = np.cumsum(self.weights * self.sizes)
+        return prices
+
+    def lower_bound(self, prices: np.ndarray, worth: np.ndarray) -> float:
+        """The worth of all pieces, at prices mended so that no configuration is worth over one.
+
+        Dividing each price by the worth of the dearest configuration with its length does that. It
+        often loses less if the excess is first taken off the prices of the rarest lengths.
+        """
+        trimmed, table = prices.copy(), np.zeros(len(prices))
+        for length in self.lengths[np.argsort(-self.demand, kind="stable")].tolist():
+            beside = table[self.capacity - length :: -length]
+            most = ((1 - beside) / np.arange(1, len(beside) + 1)).min()
+            trimmed[length] = min(prices[length], max(most, 0))
+            _offer(table, length, trimmed[length])
+        rooms = self.capacity - self.lengths
+        choices = ((prices[self.lengths], worth[rooms]), (trimmed[self.lengths], table[rooms]))
+        return max(float(self.demand @ (own / (own + beside))) for own, beside in choices)
+
+    def admit_dearer(self, prices: np.ndarray, worth: np.ndarray) -> None:
+        """Add configurations that are worth more than all known ones, the dearest among them."""
+        values, known = prices + worth[::-1], self._values(self.weights).max()
+        bands = np.array_split(np.flatnonzero(values > known), _BANDS)
+        firsts = (int(band[values[band].argmax()]) for band in bands if len(band))
+        self._admit(tuple(sorted(_around(first, prices, worth), reverse=True)) for first in firsts)
+
+    def play(self, updates: int) -> None:
+        """Update the weights and shares, and then set them to their averages over the updates.
+
+        Each update follows the slopes found one step ahead. A step is taken only if it is short
+        enough for the averages to converge, which a short enough one always is.
+        """
+        point = np.concatenate((self.weights, self.shares))
+        total, travelled, step = np.zeros(len(point)), 0.0, 1.0
+        for _ in range(updates):
+            slopes = self._slopes(point)
+            step = min(1.05 * step, 1 / max(slopes.max(), GAP))
+            while True:
+                ahead = point * np.exp(step * slopes)
+                growth = step * self._slopes(ahead)
+                if growth.max() <= 2 and (point * np.expm1(growth) - ahead * growth).sum() <= 1e-15:
+                    break
+                step /= 2
+            total += step * ahead
+            travelled += step
+            point = np.maximum(point * np.exp(growth), _LEAST_WEIGHT)
+        self.weights, self.shares = np.split(total / travelled, [len(self.lengths)])
+
+    def cover(self) -> Cover:
+        """The shares as amounts, with what they leave uncovered added."""
+        amounts = self.shares * self.unit
+        lacking = np.maximum.accumulate(self._shortfalls(self.shares)[::-1].clip(0)) * self.unit
+        amounts[: len(self.lengths)] += np.diff(lacking, prepend=0)[::-1] / self.copies
+        return dict(zip(self.numbers, amounts.tolist()))
 
-def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[tuple[int, ...], float]:
-    """Fractional amounts of configurations that together cover the histogram.
+    def _admit(self, configurations: Iterable[tuple[int, ...]]) -> None:
+        entries, known = [], len(self.numbers)
+        for seats in configurations:
+            if seats not in self.numbers:
+                number = self.numbers[seats] = len(self.numbers)
+                entries += ((number, *need) for need in Counter(seats).items())
+        if added := len(self.numbers) - known:
+            owners, lengths, counts = np.array(entries).T
+            self.owners = np.append(self.owners, owners)
+            self.places = np.append(self.places, np.searchsorted(self.lengths, lengths))
+            self.counts = np.append(self.counts, counts.astype(float))
+            self.shares = np.append(self.shares, np.full(added, GAP / added))
+
+    def _slopes(self, point: np.ndarray) -> np.ndarray:
+        weights, shares = point[: len(self.lengths)], point[len(self.lengths) :]
+        return np.concatenate((self.sizes * self._shortfalls(shares), self._values(weights) - 1))
+
+    def _values(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners, np.cumsum(weights * self.sizes)[self.places] * self.counts)
+
+    def _shortfalls(self, shares: np.ndarray) -> np.ndarray:
+        seats = np.bincount(self.places, shares[self.owners] * self.counts)
+        return np.cumsum((self.demand / self.unit - seats)[::-1])[::-1]
+
+
+def _greedy_cover(histogram: Mapping[int, int], capacity: int) -> Cover:
+    """A cover that takes the fullest configurations first, and so may use up fillers too early.
 
     One knapsack table prices the dearest configuration around every length, so a pass uses all
     that are nearly the best, until the lengths in them have had their step.
@@ -74,13 +210,17 @@ def knapsack_table(prices: np.ndarray) -> np.ndarray:
     """For each room, the most that pieces within it are worth, given a price for each length."""
     worth = np.zeros(len(prices))
     for length in np.flatnonzero(prices > 0).tolist():
-        price = prices[length]
-        while length < len(worth) and price > worth[length]:
-            np.maximum(worth[length:], worth[:-length] + price, out=worth[length:])
-            length, price = 2 * length, 2 * price
+        _offer(worth, length, prices[length])
     return worth
 
 
+def _offer(worth: np.ndarray, length: int, price: float) -> None:
+    """Let a knapsack table use any number of pieces of one more length."""
+    while length < len(worth) and price > worth[length]:
+        np.maximum(worth[length:], worth[:-length] + price, out=worth[length:])
+        length, price = 2 * length, 2 * price
+
+
 def _dear_configurations(prices: np.ndarray) -> Iterator[tuple[int, ...]]:
     """Configurations that are nearly the dearest, of lengths whose price has not been withdrawn.
 
@@ -93,15 +233,61 @@ def _dear_configurations(prices: np.ndarray) -> Iterator[tuple[int, ...]]:
     for first in np.argsort(-values, kind="stable")[: np.count_nonzero(values >= least)].tolist():
         promised = first + np.searchsorted(worth, worth[capacity - first] * (1 - 1e-12))
         while prices[first] > 0:
-            chosen, room = [first], capacity - first
-            while length := int((prices[: room + 1] + worth[room::-1]).argmax()):
-                chosen.append(length)
-                room -= length
+            chosen = _around(first, prices, worth)
             if sum(chosen) < promised or prices[chosen].sum() < least:
                 break
             yield tuple(sorted(chosen, reverse=True))
 
 
+def _around(first: int, prices: np.ndarray, worth: np.ndarray) -> list[int]:
+    """The length ``first``, and those that the knapsack table puts in the room beside it."""
+    chosen, room = [first], len(prices) - 1 - first
+    while length := int((prices[: room + 1] + worth[room::-1]).argmax()):
+        chosen.append(length)
+        room -= length
+    return chosen
+
+
+def _round_down(cover: Cover) -> Plan:
+    return {seats: int(amount + _TOLERANCE) for seats, amount in cover.items()}
+
+
+def _round_evenly(cover: Cover, capacity: int) -> Plan:
+    """Round each amount up or down, whichever better offsets the seats won and lost so far."""
+    plan, surplus = {}, np.zeros(capacity + 1)
+    for seats, amount in sorted(cover.items(), reverse=True):
+        at_least = np.cumsum(np.bincount(seats, minlength=capacity + 1)[::-1], dtype=float)
+        ideal = round(amount - surplus @ at_least / (at_least @ at_least))
+        plan[seats] = min(max(ideal, math.floor(amount)), math.ceil(amount))
+        surplus += (plan[seats] - amount) * at_least
+    return plan
+
+
+def _take_seats(plan: Plan, histogram: Mapping[int, int]) -> tuple[Plan, Counter]:
+    """Give each seat the longest piece that fits it: what the sequences hold, and what is left."""
+    held, left = Counter(), +Counter(histogram)
+    waiting = sorted(left)
+    for seats, repeats in plan.items():
+        while repeats:
+            taken = Counter()
+            for seat in seats:
+                if place := bisect.bisect_right(waiting, seat):
+                    length = waiting[place - 1]
+                    taken[length] += 1
+                    if taken[length] == left[length]:
+                        del waiting[place - 1]
+            if not taken:
+                break
+            alike = min(repeats, *(left[length] // count for length, count in taken.items()))
+            held[tuple(taken.elements())] += alike
+            repeats -= alike
+            for length, count in taken.items():
+                left[length] -= alike * count
+                if alike > 1 and not left[length]:
+                    waiting.remove(length)
+    return held, +left
+
+
 def _best_fit(plan: Plan, left: Mapping[int, int], capacity: int) -> Plan:
     """Add the pieces ``left``, longest first, each to the fullest sequence with room for it."""
     shelves = sorted((capacity - sum(lengths), lengths, count) for lengths, count in plan.items())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starforge.llm.configuration_lp import knapsack_table, plan_packing
+from starforge.llm.configuration_lp import knapsack_table, plan_packing, solve_relaxation
 from starforge.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starforge.llm.piece_codec import decode_pieces, encode_pieces
 from starforge.llm.queries import tokenizer_path
@@ -118,3 +118,21 @@ def test_the_program_finds_the_packing_that_longest_first_misses():
     histogram = {51: 6_000, 27: 6_000, 26: 6_000, 23: 12_000}
     least = math.sumprod(histogram, histogram.values()) / 100
     assert sum(plan_packing(histogram, 100).values()) == least
+
+
+@pytest.mark.parametrize("copies", [3_000, 3 * 10**11])
+def test_fillers_are_saved_for_a_frequent_long_piece(copies):
+    # Five fillers make the fullest sequence, but the best packing puts two beside each long piece.
+    plan = plan_packing({2_100: copies, 800: 2 * copies}, 4_096)
+    assert copies <= sum(plan.values()) <= 1.001 * copies
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_plan_is_within_the_gap_of_the_lower_bound(seed):
+    chance = random.Random(seed)
+    histogram = {chance.randint(15, 130): chance.randint(1, 10**9) for _ in range(20)}
+    cover, bound = solve_relaxation(histogram, 200)
+    for least in histogram:
+        seats = sum(amount for lengths, amount in cover.items() for n in lengths if n >= least)
+        assert seats + 0.01 >= sum(count for n, count in histogram.items() if n >= least)
+    assert bound <= sum(plan_packing(histogram, 200).values()) <= 1.001 * bound + len(cover)
