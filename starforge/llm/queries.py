@@ -85,7 +85,7 @@ def piece_round_trips(
 ) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     path = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
-    return encode_pieces(read(spark, data_dir, "documents"), path).select(
+    return encode_pieces(read(spark, data_dir, "documents"), path, check_every_text=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -7,15 +7,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starforge.llm.configuration_lp import knapsack_table, plan_packing, solve_relaxation
 from starforge.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from starforge.llm.piece_codec import decode_pieces, encode_pieces
-from starforge.llm.queries import tokenizer_path
+from starforge.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
+from starforge.llm.queries import piece_round_trips, tokenizer_path
 from starforge.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_TEXTS, documents, prose, unruly_ids
 from tests.support import frame, rows_of
@@ -54,6 +56,20 @@ def test_piece_ids_and_their_decoding_equal_the_library(spark, texts):
     assert [row.decoded for row in found] == [library.decode(row.ids) for row in found]
 
 
+def test_round_trips_check_the_texts_after_the_first(spark, tmp_path, monkeypatch):
+    class FaultyCodec(PieceCodec):
+        def decode(self, ids):
+            # The corruption is made up for the test; it spares the first text of each batch.
+            first, *others = super().decode(ids).to_pylist()
+            return pa.array([first, *(f"{text}!" for text in others)])
+
+    docs = documents(spark, {number: prose(number, 5) for number in range(200)})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("starforge.llm.piece_codec.PieceCodec", FaultyCodec)
+    with pytest.raises(PythonException, match="a decoded text differs"):
+        piece_round_trips(spark, str(tmp_path)).collect()
+
+
 def test_any_ids_decode_as_in_the_library(spark):
     path, chance = tokenizer_path("piece_bpe_32k.model"), random.Random(0)
     library = SentencePieceProcessor(model_file=path)
