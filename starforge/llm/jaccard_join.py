@@ -5,7 +5,8 @@ common within short prefixes, two within prefixes that are one longer, and so on
 Feng, SIGMOD 2012). Each document picks the length that it expects to cost least.
 
 Where only groups are wanted, documents that are already connected are not compared. A large family
-of near copies therefore costs work in proportion to its size, not to its pairs.
+of near copies therefore costs work in proportion to its size, not to its pairs. Members that just
+miss the threshold do meet the whole family, but the places of their matches rule most pairs out.
 """
 
 import functools
@@ -29,7 +30,7 @@ from starforge.llm.corpus import (
     text_bytes,
 )
 from starforge.llm.tiles import TILE, deal_to_tiles
-from starforge.llm.words import split_words, window_hashes
+from starforge.llm.words import mix, split_words, window_hashes
 from starforge.operators.joins import lookup
 
 # The most prefix matches that a document may require.
@@ -38,8 +39,8 @@ _MOST_MATCHES = 4
 _PROBE_COST = 20
 # For the order, one in so many occurrences is counted; a shingle counted so often is frequent.
 _ORDER_THINNING, _FREQUENT = 8, 3
-# Up to this many frequent shingles, two numbers each, are broadcast.
-_MOST_BROADCAST = 2_000_000
+# The table of grades has one byte per cell, and is built in pages. It takes 32 MB at most.
+_CELLS_PER_SHINGLE, _PAGE_CELLS, _MOST_PAGES = 16, 1 << 13, 1 << 12
 # A block of a group holds about this many shingles at most, and all its blocks share some pivots.
 _BLOCK_SHINGLES, _PIVOTS = 1_000_000, 8
 
@@ -112,22 +113,26 @@ def shingles(n_words: int) -> Column:
     """
 
     def compute(texts: pa.Array) -> tuple:
-        words = split_words(pc.ascii_lower(texts.cast(pa.string(), safe=False)))
-        firsts = words.offsets + n_words * np.arange(len(texts) + 1)
-        padded = np.zeros(firsts[-1], np.uint64)
-        padded[ranges(firsts[:-1], words.counts)] = words.hashes()
-        counts = np.maximum(words.window_counts(n_words), words.counts > 0)
-        hashes = window_hashes(padded, n_words)[ranges(firsts[:-1], counts)].view(np.int64)
-        offsets = offsets_of(counts)
-        for of_one_text in np.split(hashes, offsets[1:-1]):
-            of_one_text.sort()
-        distinct = changes(hashes)
-        distinct[offsets[:-1][counts > 0]] = True
-        return (lists(offsets_of(distinct)[offsets], hashes[distinct]),)
+        return (_shingle_sets(texts, n_words),)
 
     return over_texts(compute, "shingles array<bigint>", text_bytes())["shingles"]
 
 
+def _shingle_sets(texts: pa.Array, n_words: int) -> pa.ListArray:
+    words = split_words(pc.ascii_lower(texts.cast(pa.string(), safe=False)))
+    firsts = words.offsets + n_words * np.arange(len(texts) + 1)
+    padded = np.zeros(firsts[-1], np.uint64)
+    padded[ranges(firsts[:-1], words.counts)] = words.hashes()
+    counts = np.maximum(words.window_counts(n_words), words.counts > 0)
+    hashes = window_hashes(padded, n_words)[ranges(firsts[:-1], counts)].view(np.int64)
+    offsets = offsets_of(counts)
+    for of_one_text in np.split(hashes, offsets[1:-1]):
+        of_one_text.sort()
+    distinct = changes(hashes)
+    distinct[offsets[:-1][counts > 0]] = True
+    return lists(offsets_of(distinct)[offsets], hashes[distinct])
+
+
 def _search(docs: DataFrame, shingle_words: int, threshold: float, long_list: int) -> _Search:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
@@ -149,29 +154,66 @@ def _search(docs: DataFrame, shingle_words: int, threshold: float, long_list: in
 def _prefixes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Each set's ``size``, its ``slack`` (how many shingles a partner may lack) and ``prefix``.
 
-    Any common order gives the same links. Putting frequent shingles last only keeps the inverted
-    lists short, for which a thinned count over all documents is enough.
+    Any common order gives the same links. This one is by `_grades`, then by hash, which keeps the
+    inverted lists short. A set is ordered where its text is read, so neither is shuffled for it.
     """
-    occurrences = docs.select("doc_id", F.explode(shingles(shingle_words)).alias("shingle"))
-    counted = occurrences.where(F.xxhash64("doc_id", "shingle") % _ORDER_THINNING == 0)
-    frequent = step(counted.groupBy("shingle").count().where(F.col("count") >= _FREQUENT))
-    if frequent.count() <= _MOST_BROADCAST:
-        frequent = F.broadcast(frequent)
-    in_order = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    tails = occurrences.join(frequent, "shingle").groupBy("doc_id").agg(in_order.alias("tail"))
-
-    sets = docs.join(tails, "doc_id", "left").select(
-        "doc_id",
-        digest(text_bytes()).alias("digest"),
-        F.coalesce("tail", F.array()).alias("tail"),
-        shingles(shingle_words).alias("shingles"),
-    )
-    size = F.size("shingles").cast("bigint")
-    spare = size * (least.denominator - least.numerator)
-    slack = F.call_function("div", spare, F.lit(least.denominator)).cast("int")
-    ordered = F.concat(F.array_except("shingles", "tail"), "tail")
-    prefix = F.slice(ordered, 1, slack + _MOST_MATCHES).alias("prefix")
-    return step(sets.select("doc_id", "digest", size.alias("size"), slack.alias("slack"), prefix))
+    table = docs.sparkSession.sparkContext.broadcast(_grades(docs, shingle_words))
+
+    def cut(texts: pa.Array) -> tuple:
+        sets = _shingle_sets(texts, shingle_words)
+        hashes, offsets = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)
+        grades = table.value[hashes % len(table.value)]
+        order = np.argsort(owners_of(sets) << 8 | grades, kind="stable")
+        sizes = np.diff(offsets)
+        slack = sizes * (least.denominator - least.numerator) // least.denominator
+        lengths = np.minimum(slack + _MOST_MATCHES, sizes)
+        rarest = order[ranges(offsets[:-1], lengths)]
+        return sizes, slack, lists(offsets_of(lengths), hashes[rarest])
+
+    found = over_texts(cut, "size bigint, slack int, prefix array<bigint>", text_bytes())
+    rows = docs.select("doc_id", digest(text_bytes()).alias("digest"), found.alias("found"))
+    prefixes = step(rows.select("doc_id", "digest", "found.*"))
+    table.destroy()
+    return prefixes
+
+
+def _grades(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """A table in which a shingle's cell is its hash modulo the table's length.
+
+    A cell holds the logarithmic count of its most frequent shingle, or 0 if none is frequent. So
+    however full the table is, no frequent shingle passes for rare. A rare one may pass for
+    frequent, which only leaves its place in a prefix to another.
+    """
+    frequent = _frequent_shingles(docs, shingle_words)
+    n_pages = min(frequent.count() * _CELLS_PER_SHINGLE // _PAGE_CELLS + 1, _MOST_PAGES)
+    cell = F.pmod("shingle", F.lit(n_pages * _PAGE_CELLS)).alias("cell")
+    graded = frequent.groupBy(cell).agg(F.ceil(4 * F.log2(F.max("count"))).alias("grade"))
+
+    def fill(rows: pa.Table) -> pa.Table:
+        page = np.zeros(_PAGE_CELLS, np.uint8)
+        page[rows["cell"].to_numpy() % _PAGE_CELLS] = rows["grade"].to_numpy()
+        return pa.table({"page": rows["page"][:1], "grades": [page.tobytes()]})
+
+    by_page = graded.withColumn("page", F.floor(F.col("cell") / _PAGE_CELLS)).groupBy("page")
+    table = np.zeros((n_pages, _PAGE_CELLS), np.uint8)
+    for page, grades in by_page.applyInArrow(fill, "page bigint, grades binary").collect():
+        table[page] = np.frombuffer(grades, np.uint8)
+    return table.ravel()
+
+
+def _frequent_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each frequent ``shingle`` with its ``count`` among the thinned shingles of all documents."""
+
+    def thin(texts: pa.Array, salts: pa.Array) -> tuple:
+        sets = _shingle_sets(texts, shingle_words)
+        hashes = sets.values.to_numpy()
+        draws = mix((hashes ^ salts.to_numpy()[owners_of(sets)]).view(np.uint64))
+        drawn = np.flatnonzero(draws % _ORDER_THINNING == 0)
+        return (lists(np.searchsorted(drawn, sets.offsets), hashes[drawn]),)
+
+    found = over_texts(thin, "drawn array<bigint>", text_bytes(), F.xxhash64("doc_id"))
+    counted = docs.select(F.explode(found["drawn"]).alias("shingle")).groupBy("shingle").count()
+    return step(counted.where(F.col("count") >= _FREQUENT))
 
 
 def _shared_postings(prefixes: DataFrame) -> DataFrame:
@@ -315,9 +357,17 @@ class _Tile:
         self.sizes = pc.list_value_length(rows["shingles"]).to_numpy().astype(np.int64)
 
         listed, holders = np.concatenate(self.prefixes), owners_of(rows["prefix"])
-        levels = ranges(1 - self.slack, np.bincount(holders))
         order = np.argsort(listed)
-        self.listed, self.holders, self.levels = listed[order], holders[order], levels[order]
+        self.listed, self.holders = listed[order], holders[order]
+        places = ranges(0, np.bincount(holders))[order]
+        self.levels = places + 1 - self.slack[self.holders]
+
+        # Linked sets have their first common shingle in both prefixes, and share none before it.
+        is_first = changes(self.listed)
+        is_match = ~(is_first & np.roll(is_first, -1))
+        matched = self.holders[is_match]
+        self.most_shared = np.zeros_like(self.sizes)
+        np.maximum.at(self.most_shared, matched, self.sizes[matched] - places[is_match])
 
     def spanning_links(self) -> pa.Table:
         """For each document whose component has grown, one link to the smallest id in it."""
@@ -352,17 +402,20 @@ class _Tile:
                 yield linked
 
     def _candidates(self, doc: int) -> np.ndarray:
-        """The earlier documents of a fitting size that have the required prefix matches."""
+        """The earlier documents that could share enough and have the required prefix matches."""
+        most_shared = np.minimum(self.most_shared[:doc], self.most_shared[doc])
+        others = np.flatnonzero(self._reaches(most_shared, doc, np.arange(doc)))
+        if self.blocks.min() < self.blocks.max():
+            others = others[self.blocks[others] != self.blocks[doc]]
+        if not len(others):
+            return others
         required = self.required[doc]
         find = functools.partial(
             np.searchsorted, self.listed, self.prefixes[doc][: self.slack[doc] + required]
         )
         entries = ranges(find("left"), find("right") - find("left"))
-        matches = np.bincount(self.holders[entries[self.levels[entries] <= required]])
-        others = np.flatnonzero(matches[:doc] >= required)
-        if self.blocks.min() < self.blocks.max():
-            others = others[self.blocks[others] != self.blocks[doc]]
-        return others[self._reaches(np.minimum(self.sizes[others], self.sizes[doc]), doc, others)]
+        matched = self.holders[entries[self.levels[entries] <= required]]
+        return others[np.bincount(matched, minlength=doc)[others] >= required]
 
     def _overlaps(self, doc: int, others: np.ndarray) -> np.ndarray:
         own, theirs = self.sets[doc], np.concatenate(self.sets[others])

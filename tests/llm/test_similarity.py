@@ -9,12 +9,15 @@ import pyarrow as pa
 import pytest
 
 from starforge.llm import jaccard_join
+from starforge.llm.corpus import step
 from starforge.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from starforge.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from tests.llm.brute_force import jaccard_groups, shingle_set, vector_groups
 from tests.llm.corpora import documents, edited, prose, unruly_ids, with_repeats
 from tests.support import frame, rows_of
 
+IDS = range(200)
+
 
 def families() -> dict[int, str | None]:
     """A family on both sides of the threshold, a chain, and pairs that just do and do not link."""
@@ -55,6 +58,48 @@ def test_pairs_and_copies_hold_every_link(huge):
     }
 
 
+def test_sets_are_ordered_without_a_join_on_their_shingles(huge, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return step(rows)
+
+    monkeypatch.setattr(jaccard_join, "step", explained)
+    common = prose(60, 80)
+    docs = documents(huge, {n: f"{common} {' '.join(f'{n}w{k}' for k in range(20))}" for n in IDS})
+    prefixes = jaccard_join._prefixes(docs, 3, Fraction("0.9"))
+    listed = [shingle for (prefix,) in rows_of(prefixes.select("prefix")) for shingle in prefix]
+    assert len(set(listed)) == len(listed) == 13 * len(IDS)
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_an_overfull_table_of_grades_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PAGE_CELLS", 16)
+    monkeypatch.setattr(jaccard_join, "_MOST_PAGES", 3)
+    texts = families()
+    found = near_duplicate_groups(documents(spark, texts), 3, 0.9)
+    assert sorted(rows_of(found)) == jaccard_groups(texts, 3, Fraction("0.9"))
+
+
+def test_members_that_just_miss_a_family_are_not_verified_pair_by_pair(monkeypatch):
+    def member(doc_id: int, n_own: int) -> dict:
+        ordered = [*range(1_000 * (doc_id + 1), 1_000 * (doc_id + 1) + n_own), *range(90)]
+        slack = len(ordered) // 10
+        sets = {"slack": slack, "prefix": ordered[: slack + 4], "shingles": sorted(ordered)}
+        return {"doc_id": doc_id, "component_id": doc_id, "block": 0, "required": 1, **sets}
+
+    verified, overlaps = [], jaccard_join._Tile._overlaps
+
+    def counted(tile, doc, others):
+        verified.extend((other, doc) for other in others)
+        return overlaps(tile, doc, others)
+
+    monkeypatch.setattr(jaccard_join._Tile, "_overlaps", counted)
+    rows = pa.Table.from_pylist([member(n, 5 if n in (7, 70) else 6) for n in IDS])
+    links = jaccard_join._Tile(rows, Fraction("0.9")).spanning_links()
+    assert links.to_pylist() == [{"a": 70, "b": 7}]
+    assert len(verified) == 1
+
+
 def test_a_prefix_grows_only_while_that_is_cheaper_than_verifying(spark):
     cheap_lists = [(1, 900, level, 3) for level in (1, 1, 2, 3, 4)]
     dear_lists = [(2, 30, 1, 2), (2, 30, 2, 5_000), (2, 30, 3, 5_000), (2, 30, 4, 5_000)]
