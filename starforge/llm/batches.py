@@ -1,5 +1,7 @@
 """Running array code over slices of texts, and the ragged arrays that it works with."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -22,14 +24,19 @@ def over_texts(
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
+    def in_slices(batch: pa.Array) -> Iterator[pa.Array]:
+        sizes = pc.binary_length(batch.field(0)).to_numpy()
+        firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // slice_bytes))
+        for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
+            found = compute(*batch[first:stop].flatten())
+            arrays = [_as_type(values, field.type) for values, field in zip(found, fields)]
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = pc.binary_length(batch.field(0)).to_numpy()
-            firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // slice_bytes))
-            for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
-                found = compute(*batch[first:stop].flatten())
-                arrays = [_as_type(values, field.type) for values, field in zip(found, fields)]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+            _release_freed_memory()
+            yield from in_slices(batch)
+        _release_freed_memory()
 
     # Catalyst would copy a deterministic function into each filter on its result.
     function = F.arrow_udf(run, result).asNondeterministic()
@@ -97,5 +104,16 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def _release_freed_memory() -> None:
+    """Give back the pages that Arrow's allocator and the system's, which numpy uses, hold unused.
+
+    Neither can reuse what the other has freed, and Spark keeps its Python workers from job to job.
+    A worker would otherwise grow to the sum of their peaks over all the operators that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _as_type(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)

@@ -41,10 +41,12 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold one token or more")
-    tokenizer, cache = load_tokenizer(tokenizer_path), WordCache(docs.sparkSession)
+    # A tokenizer's merge cache outlives it, so a copy for each task would pile up in the workers.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    cache = WordCache(docs.sparkSession)
 
     def cut(texts: pa.Array) -> tuple:
-        return (_cut(_encode(tokenizer, cache, texts), end_id, capacity),)
+        return (_cut(_encode(tokenizer.value, cache, texts), end_id, capacity),)
 
     schema = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
     pieces = over_texts(cut, schema, valid_text(), slice_bytes=4 << 20)["pieces"]
