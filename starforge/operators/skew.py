@@ -1,5 +1,6 @@
 """Measuring inputs and finding keys that are too frequent for one task."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -35,6 +36,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """About the number of tasks that adaptive execution would give a shuffle of this scan."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    advised = _size_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return min(max(cores, math.ceil(size / advised)), shuffle_partitions(rows))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input that would leave cores idle out to them, ahead of costly per-row work.
 

refresh_from_files: read and parse the saved files once

Symptom: A refresh passed over every saved file four times and parsed most landed records twice.
Evidence: On 10,000 files, numbering them, finding empty ones, sampling range bounds and the real read were four stages of about 2,480 tasks each; the dimensions then raced to fill one cold cache.
Fix: Numbers, empty files and range bounds now come from the file listing, and the parsed records are cached before the dimensions share them.
Effect: at 1 GB of input CPU 1268 -> 972 s, shuffle 0.65 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.26 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 4267 -> 2866 s, shuffle 4.57 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 31.00 -> 20.55 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1158 -> 936 s, shuffle 0.65 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.26 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -26,16 +26,20 @@ from starforge.workspace import concurrently, materialize, scratch_path, short_l
 
 
 def refresh(
-    responses: DataFrame, staging: str, warehouse: Warehouse, strict: bool = False
+    responses: DataFrame,
+    staging: str,
+    warehouse: Warehouse,
+    strict: bool = False,
+    sliced: bool = False,
 ) -> dict[str, DataFrame]:
     """Land the responses, stage their star as CSV, then reset the warehouse and load it.
 
     The landing and the CSV files are kept in ``landing`` and ``csv`` under ``staging``. With
     ``strict``, a failed response or a staged line that does not fit fails the run before the
     warehouse is touched. So does an extract without any record, as after an outage, if it would
-    replace stored rows. Returns each table's conformed lines.
+    replace stored rows. ``sliced`` is passed to the landing. Returns each table's conformed lines.
     """
-    landed = landing.land_responses(responses, f"{staging}/landing", strict)
+    landed = landing.land_responses(responses, f"{staging}/landing", strict, sliced)
     if warehouse.has_rows() and landed.isEmpty():
         raise ExtractError(f"no response holds a record; see {staging}/landing/failed")
     numbered = landed.select(F.col("record_no").alias(model.PROPERTY_STAR.order), "record_json")
@@ -43,6 +47,8 @@ def refresh(
     # A lost block of this cache is parsed again from the landed files.
     records = typed_records(spread(numbered), fields).drop("n_mistyped").persist()
     try:
+        # The dimensions are built side by side, and each would parse what is not cached yet.
+        records.count()
         staged = stage_star(records, f"{staging}/csv")
     finally:
         records.unpersist()
@@ -161,7 +167,8 @@ def refresh_from_files(
     folder, and costs no other file its records.
     """
     responses = landing.read_json_arrays(spark, json_path)
-    return _rebuild(responses, output, strict, database, staging).read(model.FACT_PROPERTY)
+    warehouse = _rebuild(responses, output, strict, database, staging, sliced=True)
+    return warehouse.read(model.FACT_PROPERTY)
 
 
 @job
@@ -205,10 +212,11 @@ def _rebuild(
     strict: bool,
     database: Database | None,
     staging: str | None = None,
+    sliced: bool = False,
 ) -> Warehouse:
     warehouse = property_warehouse(responses.sparkSession, f"{output}/warehouse")
     with short_lived_steps(responses.sparkSession):
-        refresh(responses, staging or f"{output}/staging", warehouse, strict)
+        refresh(responses, staging or f"{output}/staging", warehouse, strict, sliced)
         # An extract without records must not empty the database either.
         if database and warehouse.has_rows():
             publish(warehouse, database)

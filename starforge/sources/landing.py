@@ -17,6 +17,7 @@ from starforge.functions import documents, parts
 from starforge.operators.columns import with_costly_columns
 from starforge.operators.dedupe import drop_copies
 from starforge.operators.ordering import PLACE, SLICE, earlier_total, number_rows, place_in_slice
+from starforge.operators.skew import tasks_for
 from starforge.sources.http import RESPONSE_COLUMNS
 from starforge.sources.tables import replace_tables
 from starforge.specs import ddl
@@ -30,14 +31,26 @@ FAILED_SCHEMA = ddl({**RESPONSE_COLUMNS, "outcome": "string"})
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Saved JSON array files as successful responses, numbered in the order of their paths."""
+    """Saved JSON array files as successful responses, numbered in the order of their paths.
+
+    The files are scanned once. Each partition holds a run of them that follows the one before.
+    """
     saved = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "url")
-    # A scan gives no row for an empty file, which must still be reported as unreadable.
     paths = [unquote(url).replace(":///", ":/", 1) for url in saved.inputFiles()]
     listed = spark.createDataFrame(pa.table({"url": pa.array(paths, pa.string())}))
-    numbers = number_rows(listed.union(saved.select("url")).distinct(), ["url"], "request_id")
-    empty = numbers.join(saved.select("url"), "url", "left_anti")
-    every_file = saved.join(numbers, "url").unionByName(empty, allowMissingColumns=True)
+    numbers = number_rows(listed, ["url"], "request_id")
+    # A scan gives no row for an empty file, which must still be reported as unreadable.
+    read_or_listed = saved.join(numbers, "url").unionByName(numbers, allowMissingColumns=True)
+    # The numbers have no gaps, so they are cut into even runs without a pass that samples them.
+    n_files = max(len(paths), 1)
+    n_slices = min(tasks_for(saved), n_files)
+    run = ((F.col("request_id") - 1) * n_slices / n_files).cast("int")
+    every_file = (
+        read_or_listed.withColumn(SLICE, run)
+        .repartitionById(n_slices, SLICE)
+        .groupBy("request_id", "url", SLICE)
+        .agg(*(F.any_value(name, True).alias(name) for name in ("modificationTime", "content")))
+    )
     return every_file.select(
         "request_id",
         "url",
@@ -65,17 +78,21 @@ def failures_of(opened: DataFrame) -> DataFrame:
     return opened.where(F.col("outcome") != "landed").drop("records")
 
 
-def land_responses(responses: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+def land_responses(
+    responses: DataFrame, folder: str, strict: bool = False, sliced: bool = False
+) -> DataFrame:
     """Replace the landing in ``folder`` and return its records as read back.
 
     ``records`` holds the raw records as JSON Lines, numbered without gaps in ``record_no``, and
     ``failed`` the other responses. In strict mode any of those leaves the old landing in place.
 
     The bodies are shuffled once. That range sort brings copies together and cuts the records into
-    slices, which are numbered on their own and then shifted.
+    slices, which are numbered on their own and then shifted. ``sliced`` says that the responses are
+    distinct and partitioned into rising ranges already, as `read_json_arrays` gives them.
     """
-    ordered = responses.repartitionByRange("request_id").dropDuplicates(["request_id"])
-    opened = _open_distinct(ordered.sortWithinPartitions("request_id"))
+    if not sliced:
+        responses = responses.repartitionByRange("request_id").dropDuplicates(["request_id"])
+    opened = _open_distinct(responses.sortWithinPartitions("request_id"))
     is_record, has_failed = F.col("element_no").isNotNull(), F.col("outcome") != "landed"
     rows = materialize(
         opened.select(*RESPONSE_COLUMNS, "outcome", F.inline_outer("records")).withColumns(

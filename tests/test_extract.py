@@ -13,7 +13,7 @@ from starforge.plans.extract import page_requests, parse_inferred_records
 from starforge.sources import http, landing
 from starforge.specs import ddl
 from tests.awkward_tables import write_tables
-from tests.support import frame, physical_plan, rows_of
+from tests.support import frame, physical_plan, rows_of, session_with
 
 # Made up for the tests; it opens nothing.
 HEADERS = {"Authorization": "made-up-token"}
@@ -114,6 +114,48 @@ def test_an_empty_file_is_reported_and_keeps_its_place(spark, tmp_path):
     assert outcomes == [(1, "landed"), (2, "unreadable"), (3, "landed")]
 
 
+@pytest.mark.parametrize("session", ["spark", "huge"])
+def test_saved_files_are_scanned_once_and_land_in_the_order_of_their_paths(
+    request, session, tmp_path
+):
+    spark = request.getfixturevalue(session)
+    # Made up for the test: repeated and null ids, and empty, cut off and undecodable files.
+    contents = [b'[{"id": "a"}, 7, {"id": null}]', b"", b'[{"id": "a"}]', b"[{", b"\xff", b"[]"] * 5
+    (tmp_path / "in").mkdir()
+    paths = [tmp_path / "in" / f"{n:02d} %20+#?.json" for n in range(len(contents))]
+    for path, content in zip(paths, contents):
+        path.write_bytes(content)
+    saved = landing.read_json_arrays(spark, f"{tmp_path}/in")
+    assert physical_plan(saved).count("FileScan binaryFile") == 1
+
+    landed = landing.land_responses(saved, f"{tmp_path}/out", sliced=True)
+    places = [(n + file, at) for n in range(0, 30, 6) for file, at in [(1, 1), (1, 3), (3, 1)]]
+    numbered = landed.orderBy("record_no").select("request_id", "element_no", "record_no")
+    assert numbered.collect() == [(*place, number) for number, place in enumerate(places, 1)]
+    failed = landing.read_failed(spark, f"{tmp_path}/out").select("request_id", "url")
+    assert sorted(rows_of(failed)) == [
+        (n + 1, f"file:{path}") for n, path in enumerate(paths) if n % 6 in (1, 3, 4)
+    ]
+
+
+def test_saved_files_are_sliced_by_the_advised_task_size(spark, tmp_path):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    for number in range(2 * n_tasks):
+        (tmp_path / f"{number}.json").write_text("[]".ljust(512))
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": str(4 * n_tasks),
+    }
+    saved = landing.read_json_arrays(session_with(spark, settings), str(tmp_path))
+    assert saved.rdd.getNumPartitions() == n_tasks
+
+
+def test_a_folder_without_files_lands_nothing(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    saved = landing.read_json_arrays(spark, f"{tmp_path}/in")
+    assert landing.land_responses(saved, f"{tmp_path}/out", sliced=True).isEmpty()
+
+
 def test_columns_are_inferred_from_all_records(spark, tmp_path):
     bodies = [
         '[{"zip": "02134", "beds": 2, "odd": 1, "a.\\"b`": true}, 7]',

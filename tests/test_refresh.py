@@ -68,6 +68,18 @@ def test_saved_extracts_become_the_expected_star_in_a_database(spark, database,
     ]
 
 
+def test_records_are_parsed_before_the_dimensions_share_them(spark, tmp_path, monkeypatch):
+    def stage(records, folder):
+        cache = records._jdf.queryExecution().withCachedData().cacheBuilder()
+        assert cache.isCachedColumnBuffersLoaded()
+        raise Stop
+
+    monkeypatch.setattr(refresh, "stage_star", stage)
+    (tmp_path / "1.json").write_text(json.dumps(BATCH))
+    with pytest.raises(Stop):
+        refresh.refresh_from_files(spark, f"{tmp_path}/*.json", f"{tmp_path}/out")
+
+
 def logged(folder, status: int, body: str) -> str:
     response = {"request_id": 1, "status_code": status, "body": body}
     return write_tables(folder, {"api_responses": [response]})
