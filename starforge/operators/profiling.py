nested_key_census: parse each document outline once

Symptom: The census spent most of its CPU parsing documents that differ only in their values and dates.
Evidence: On 500,000 records the scan stage took 59 of 63 CPU seconds; it parsed every document twice and every inner object again, to emit 4,311 rows of shapes.
Fix: Documents are counted by their outline, the text with values and dates blanked, and only distinct outlines are parsed. Deeper or irregular documents are still parsed one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 747 -> 379 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 71 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3643 -> 1547 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 105 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 712 -> 378 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 62 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import cells, documents, parts
+from starforge.functions import cells, documents, outlines, parts
 from starforge.operators.columns import is_missing
 from starforge.operators.joins import lookup
 from starforge.specs import CellRules, quoted
@@ -93,7 +93,8 @@ def key_census(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key paths, two levels deep, and the kinds of value in each column's JSON objects.
 
     Top-level keys that start with a digit, such as years and days, are written ``*``. Documents
-    are first counted by their shape, so that only the few distinct shapes are exploded.
+    are first counted by their outline, so that only the few distinct outlines are parsed and
+    exploded. Those that have none are parsed one by one and counted by their shape.
     """
 
     def leaf(path: Column, part: Column) -> Column:
@@ -111,12 +112,18 @@ def key_census(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def flag_first(found: Column, index: Column) -> Column:
         return found.withField("is_first", F.array_position("shape", found) == index + 1)
 
-    shape = F.flatten(F.transform(parts.entries(parts.from_document(F.col("text"))), leaves))
+    def shape(document: Column) -> Column:
+        return F.flatten(F.transform(parts.entries(parts.from_document(document)), leaves))
+
+    text, outline = F.col("text"), F.col("outline")
     return (
         rows.unpivot([], list(columns), "column_name", "text")
-        .where(F.col("text").isNotNull())
-        .groupBy("column_name", shape.alias("shape"))
+        # An object has a brace, which only an escape can hide.
+        .where(text.contains("{") | text.contains("\\"))
+        .withColumn("outline", outlines.outline(text))
+        .groupBy("column_name", outline, F.when(outline.isNull(), shape(text)).alias("shape"))
         .count()
+        .withColumn("shape", F.coalesce("shape", shape(outlines.example(outline))))
         .select("column_name", "count", F.inline(F.transform("shape", flag_first)))
         .groupBy("column_name", "key_path", "kind")
         .agg(
