nearest_sold_neighbours: send fewer, narrower rows to the grids

Symptom: The search shuffled 339 MB for 20 MB of responses.
Evidence: Each place went to 12 grids and back to bound its radius (95 MB), targets and places were copied about 16 times for the join (114 MB), and the matches were shuffled twice (76 MB).
Fix: A place now bisects the grids for a tighter radius and searches at most 8 cubes on every second grid. Rows carry two angles and a cube hash, and matches are ranked and collected in one shuffle. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 746 s, shuffle 3.40 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.90 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 3440 -> 2421 s, shuffle 24.65 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.67 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 883 -> 808 s, shuffle 3.40 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.90 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 738 -> 302 MB.

@@ -1,83 +1,122 @@
 """Exact nearest neighbours on the globe, however far away they are.
 
-Points are put into grids of cubes at doubling sizes. A few targets from the smallest cube that has
+Points are put into grids of cubes at growing sizes. A few targets from the smallest cube that has
 enough bound a point's search radius, and the point then meets only the targets in the cubes of
 about that size around it. Dense and sparse regions thus each get a grid that suits them.
+
+Points are shuffled as two angles and cubes as a hash; positions in space are worked out afterwards.
+Two cubes with one hash would only add candidates, which their distance then rules out.
 """
 
+import itertools
 import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.binding import let
 from starforge.operators.dedupe import top_per_key
 from starforge.operators.joins import lookup
+from starforge.specs import quoted
 from starforge.workspace import materialize
 
 EARTH_RADIUS_M = 6_371_000
 PLACE = ["latitude", "longitude"]
+SITE = "site"
 
+_THERE = [f"target_{name}" for name in PLACE]
+_CUBE = ["level", "cube"]
 # Cubes have an edge of 2 ** level metres. The largest holds the whole globe.
 _FINEST, _COARSEST = 2, 25
 _BOUNDING_LEVELS = range(_COARSEST, _FINEST, -2)
+# Sums of these lead from two above the coarsest level to every bounding level.
+_STRIDES = (16, 8, 4, 2)
+# A cube covers 16 times the area of the next smaller one, so the smallest with enough targets has
+# about 1 to 16 times as many. The more of them its sample holds, the tighter the radius.
+_OVERSAMPLING = 8
 
 
 def nearest(places: DataFrame, targets: DataFrame, key: str, count: int) -> DataFrame:
     """For each distinct `PLACE`, its ``count`` nearest ``targets``, or all if there are fewer.
 
     Gives the place, the struct ``target`` and ``distance_m`` in whole metres. Ties go to the lowest
-    ``key``. Any number of rows may share a place on either side.
+    ``key``. Any number of rows may share a place on either side. The result is partitioned by
+    `SITE`, a number for the place, so grouping by that as well takes no shuffle.
     """
+    names = {name: f"target_{name}" for name in targets.columns}
     targets = top_per_key(targets, PLACE, [F.col(key)], count, "_rank").drop("_rank")
-    targets = materialize(targets.select(F.struct("*").alias("target"), _in_space().alias("there")))
-    sites = places.select(*PLACE).distinct().withColumn("here", _in_space())
-    searches = materialize(_with_reach(sites, targets, count))
+    targets = materialize(targets.toDF(*names.values()))
+    sites = _with_reach(places.select(*PLACE).distinct(), targets, count)
+    searches = materialize(sites.withColumn(SITE, F.monotonically_increasing_id()))
 
     levels = [level for (level,) in searches.select("level").distinct().collect()]
-    candidates = _in_cubes(targets, "there", levels).join(_cubes_in_reach(searches), "cube")
-    chord = _chord(F.col("here"), F.col("there"))
+    candidates = _in_cubes(targets, levels).join(_cubes_in_reach(searches), _CUBE)
+    chord = _chord(_in_space(PLACE), _in_space(_THERE))
     half_angle = F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
-    distance = F.round(2 * EARTH_RADIUS_M * half_angle).cast("bigint").alias("distance_m")
-    found = candidates.where(chord <= F.col("reach")).select(*PLACE, "target", distance)
-    order = [F.col("distance_m"), F.col("target")[key]]
-    return top_per_key(found, PLACE, order, count, "_rank").drop("_rank")
+    distance = F.round(2 * EARTH_RADIUS_M * half_angle).cast("bigint")
+    found = candidates.where(chord <= F.col("reach")).withColumn("distance_m", distance)
+    order = [F.col("distance_m"), F.col(f"target_{key}")]
+    target = F.struct(*(F.col(quoted(alias)).alias(name) for name, alias in names.items()))
+    closest = top_per_key(found, [SITE], order, count, "_rank")
+    return closest.select(*PLACE, target.alias("target"), "distance_m", SITE)
 
 
 def _with_reach(sites: DataFrame, targets: DataFrame, count: int) -> DataFrame:
-    """Add a ``reach`` within which a site has ``count`` targets, and the ``level`` to search at."""
-    listed = _in_cubes(targets.select("there"), "there", _BOUNDING_LEVELS)
-    some = top_per_key(listed, ["cube"], [F.xxhash64("there")], count, "_rank")
-    samples = some.groupBy("cube").agg(F.collect_list("there").alias("sample"))
-    full = materialize(samples.where(F.size("sample") == count))
-    farthest = F.array_max(F.transform("sample", lambda there: _chord(F.col("here"), there)))
-    # The margin takes in every target whose distance rounds to the same metre.
-    reach = F.coalesce(F.min(farthest), F.lit(2.0 * EARTH_RADIUS_M)) + 1.5
-    sampled = lookup(_in_cubes(materialize(sites), "here", _BOUNDING_LEVELS), full, ["cube"])
-    bounded = sampled.groupBy(*PLACE, "here").agg(reach.alias("reach"))
-    return bounded.withColumn("level", F.greatest(F.ceil(F.log2("reach")), F.lit(_FINEST)))
-
-
-def _in_cubes(rows: DataFrame, point: str, levels: range | list[int]) -> DataFrame:
-    level = F.col("_level")
-    cube = F.array(level, *(_step(F.col(point)[axis], level) for axis in "xyz"))
-    graded = rows.withColumn("_level", F.explode(F.lit(list(levels)).cast("array<bigint>")))
-    return graded.withColumn("cube", cube).drop("_level")
+    """Add a ``reach`` within which a site has ``count`` targets, and the ``level`` to search at.
+
+    If a cube has enough targets, so has each larger one around it. The smallest is therefore found
+    by bisecting the levels, with one row per site.
+    """
+    listed = _in_cubes(targets.select(*_THERE), _BOUNDING_LEVELS)
+    some = top_per_key(listed, _CUBE, [F.xxhash64(*_THERE)], _OVERSAMPLING * count, "_rank")
+    samples = some.groupBy(*_CUBE).agg(F.collect_list(_in_space(_THERE)).alias("sample"))
+    full = materialize(samples.where(F.size("sample") >= count))
+
+    def enough(here: Column) -> Column:
+        chords = F.transform("sample", lambda there: _chord(here, there))
+        # The margin takes in every target whose distance rounds to the same metre.
+        return F.ceil(F.sort_array(chords)[count - 1] + 1.5)
+
+    level, top = F.col("level"), _COARSEST + 2
+    sites = sites.withColumns({"level": F.lit(top), "reach": F.lit(2 * EARTH_RADIUS_M + 2)})
+    for stride in _STRIDES:
+        tried = materialize(sites).withColumn("level", level - stride)
+        at_tried_levels = full.where((top - level) % (2 * stride) == stride)
+        sampled = lookup(tried.withColumn("cube", _cube(_in_space(PLACE))), at_tried_levels, _CUBE)
+        sites = sampled.select(
+            *PLACE,
+            F.when(F.col("sample").isNull(), level + stride).otherwise(level).alias("level"),
+            F.least("reach", let(_in_space(PLACE), enough)).alias("reach"),
+        )
+    # Targets are copied to every level in use, so only even ones are used.
+    wider_than_search = 2 * F.ceil(F.log2(2 * F.col("reach") + 1) / 2)
+    return sites.withColumn("level", wider_than_search.cast("int"))
+
+
+def _in_cubes(targets: DataFrame, levels: Iterable[int]) -> DataFrame:
+    graded = targets.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
+    return graded.withColumn("cube", _cube(_in_space(_THERE)))
 
 
 def _cubes_in_reach(searches: DataFrame) -> DataFrame:
-    for axis in "xyz":
-        ends = (F.col("here")[axis] + sign * F.col("reach") for sign in (-1, 1))
-        steps = F.sequence(*(_step(end, F.col("level")) for end in ends))
-        searches = searches.withColumn(axis, F.explode(steps))
-    return searches.withColumn("cube", F.array("level", *"xyz")).drop(*"xyz")
+    """A search is narrower than its cubes, so each that it touches holds one of its corners."""
+    reach = F.col("reach")
+    corners = itertools.product([-reach, reach], repeat=3)
+    cubes = F.array_distinct(F.array(*(_cube(F.col("here"), corner) for corner in corners)))
+    return searches.withColumn("here", _in_space(PLACE)).withColumn("cube", F.explode(cubes))
+
+
+def _cube(point: Column, shift: Sequence[Column | int] = (0, 0, 0)) -> Column:
+    return F.xxhash64(*(_step(point[axis] + by, F.col("level")) for axis, by in zip("xyz", shift)))
 
 
 def _step(coordinate: Column, level: Column) -> Column:
     return F.floor((coordinate + 2 * EARTH_RADIUS_M) / F.pow(2.0, level))
 
 
-def _in_space() -> Column:
-    latitude, longitude = (F.col(name) * (math.pi / 180) for name in PLACE)
+def _in_space(place: Sequence[str]) -> Column:
+    latitude, longitude = (F.col(name) * (math.pi / 180) for name in place)
     across = EARTH_RADIUS_M * F.cos(latitude)
     return F.struct(
         (across * F.cos(longitude)).alias("x"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions import parts
 from starforge.operators.dedupe import first_per_key
 from starforge.operators.joins import lookup
-from starforge.operators.neighbours import PLACE, nearest
+from starforge.operators.neighbours import PLACE, SITE, nearest
 from starforge.operators.skew import spread
 from starforge.plans import model
 from starforge.plans.inputs import has_id, read_table
@@ -131,10 +131,10 @@ def nearest_sold_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     # One more is sought, as a sold property is among the nearest to its own place.
     found = nearest(placed, placed.where(F.col("last_sale_price") > 0), "id", NEIGHBOURS + 1)
     neighbour = F.struct("distance_m", "target.id", "target.last_sale_price")
-    near = found.groupBy(*PLACE).agg(F.sort_array(F.collect_list(neighbour)).alias("near"))
+    near = found.groupBy(SITE, *PLACE).agg(F.sort_array(F.collect_list(neighbour)).alias("near"))
     others = F.slice(F.filter("near", lambda other: other["id"] != F.col("id")), 1, NEIGHBOURS)
     return (
-        lookup(placed, materialize(near), PLACE)
+        lookup(placed, materialize(near.drop(SITE)), PLACE)
         .select("id", F.posexplode(others).alias("index", "other"))
         .select(
             "id",
